@@ -8,3 +8,10 @@ def total(column: str, where: Column | None = None) -> Column:
     """The sum of a column, over the rows that meet ``where`` if given; 0 where SQL gives null."""
     values = F.col(column) if where is None else F.when(where, F.col(column))
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def correlation(left: str, right: str) -> Column:
+    """Pearson's correlation, or null if either column is constant, where ``corr`` would raise."""
+    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
+    spread = F.stddev_pop(left) * F.stddev_pop(right)
+    return F.when(both_vary, F.try_divide(F.covar_pop(left, right), spread))

@@ -1,0 +1,89 @@
+"""Grouped sums of NumPy arrays: the aggregation behind least squares and boosting."""
+
+import json
+import math
+from collections.abc import Callable, Hashable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from worthline.shipping import ship_package
+
+Key = tuple[str | int, ...]
+Batches = Iterable[pa.RecordBatch]
+
+# No task adds up more than this many partial sums of one key.
+FAN_IN = 64
+PARTIAL_SCHEMA = "key string, lane bigint, size bigint, places binary, amounts binary"
+
+
+def sum_arrays(
+    rows: DataFrame,
+    n_tasks: int,
+    emit: Callable[[pa.RecordBatch], Iterable[tuple[Key, np.ndarray]]],
+    finish: Callable[[Key, np.ndarray], np.ndarray],
+) -> dict[Key, np.ndarray]:
+    """Add up, per key, the flattened arrays that ``emit`` makes of each batch of ``rows``.
+
+    Each of the ``n_tasks`` partitions is summed where it lies. The partial sums are shuffled by
+    key, in several steps if there are many, and ``finish`` boils each total down on an executor.
+    Only its results are collected, so they must be of a model's size, not the data's.
+    """
+
+    def start(batches: Batches) -> Iterator[pa.RecordBatch]:
+        lane = TaskContext.get().partitionId()
+        arrays = (((key, lane), array) for batch in batches for key, array in emit(batch))
+        return _pack(_add_up(arrays))
+
+    def merge(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return _pack(_add_up(_unpack(batches)))
+
+    def conclude(batches: Batches) -> Iterator[pa.RecordBatch]:
+        totals = _add_up((key, array) for (key, _), array in _unpack(batches))
+        results = [np.asarray(finish(*total), float).tobytes() for total in totals.items()]
+        if totals:
+            yield pa.record_batch({"key": list(map(json.dumps, totals)), "result": results})
+
+    ship_package(rows.sparkSession)
+    partials, n_lanes = rows.mapInArrow(start, PARTIAL_SCHEMA), n_tasks
+    while n_lanes > FAN_IN:
+        n_lanes = math.ceil(n_lanes / FAN_IN)
+        narrowed = partials.withColumn("lane", F.col("lane") % n_lanes)
+        partials = narrowed.repartition(n_tasks, "key", "lane").mapInArrow(merge, PARTIAL_SCHEMA)
+    finished = partials.repartition(n_tasks, "key").mapInArrow(conclude, "key string, result binary")
+    return {tuple(json.loads(key)): np.frombuffer(result) for key, result in finished.collect()}
+
+
+def _add_up(arrays: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
+    totals = {}
+    for key, array in arrays:
+        if key in totals:
+            totals[key] += array.ravel()
+        else:
+            totals[key] = np.asarray(array, float).ravel()
+    return totals
+
+
+def _pack(totals: dict) -> Iterator[pa.RecordBatch]:
+    """Histograms are mostly empty, so only the non-zero elements travel."""
+    for (key, lane), total in totals.items():
+        places = np.flatnonzero(total != 0)
+        row = {
+            "key": json.dumps(key),
+            "lane": lane,
+            "size": total.size,
+            "places": places.astype(np.int32).tobytes(),
+            "amounts": total[places].tobytes(),
+        }
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def _unpack(batches: Batches) -> Iterator[tuple[tuple[Key, int], np.ndarray]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            array = np.zeros(row["size"])
+            array[np.frombuffer(row["places"], np.int32)] = np.frombuffer(row["amounts"])
+            yield (tuple(json.loads(row["key"])), row["lane"]), array

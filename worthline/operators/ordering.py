@@ -81,3 +81,22 @@ def tile_of(position: Column, n_total: Column, n_tiles: int) -> Column:
         .otherwise(_quotient(position - remainder, F.greatest(size, F.lit(1))))
         .cast("int")
     )
+
+
+def ranked_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct non-null values with their ``count``, ``position`` and ``n_total``."""
+    counts = rows.where(F.isnotnull(value)).groupBy(*by, value).count()
+    return with_position(counts, [value], by, weight="count")
+
+
+def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median``: the middle value, or the mean of the middle two.
+
+    Spark's own ``median`` gathers all of a group's distinct values in one task.
+    """
+    start, end = F.col("position"), F.col("position") + F.col("count")
+    lower, upper = (
+        F.max(F.when((start <= middle) & (middle < end), F.col(value)))
+        for middle in (_quotient(F.col("n_total") - 1, 2), _quotient(F.col("n_total"), 2))
+    )
+    return ranked_values(rows, by, value).groupBy(*by).agg(((lower + upper) / 2).alias("median"))

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import channels, features, targets, visitors
-from worthline.plans.features import build_features
-from worthline.queries.inputs import clean_logs, logs_with_repeated_visits
-from worthline.sources.storage import scratch_folder
-from worthline.sources.tables import table_paths
+from worthline.queries.inputs import clean_logs, logs_with_repeated_visits, stored_features
 
 
 def feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 33-column feature table, stored and read back."""
-    return build_features(spark, table_paths(data_dir), scratch_folder(spark, "features"))
+    return stored_features(spark, data_dir)
 
 
 def behavioral_features(spark: SparkSession, data_dir: str) -> DataFrame:

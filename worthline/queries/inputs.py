@@ -1,9 +1,11 @@
-"""The typed logs of a data folder, cleaned as far as a report needs."""
+"""What the reports start from: a data folder's logs, cleaned as needed, or their features."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators.cleaning import clean_typed_logs, complete_rows, distinct_rows
+from worthline.plans.features import build_features
 from worthline.sources.schemas import Logs
+from worthline.sources.storage import scratch_folder
 from worthline.sources.tables import read_logs, table_paths
 
 
@@ -16,3 +18,15 @@ def logs_with_repeated_visits(spark: SparkSession, data_dir: str) -> Logs[DataFr
     """Like ``clean_logs`` but for reports that repeats cannot sway: it spares the largest shuffle."""
     visits, orders, costs = map(complete_rows, read_logs(spark, table_paths(data_dir)))
     return Logs(visits, distinct_rows(orders), distinct_rows(costs))
+
+
+def stored_features_path(spark: SparkSession, data_dir: str) -> str:
+    """Build the feature table in a new scratch folder and return its path."""
+    path = scratch_folder(spark, "features")
+    build_features(spark, table_paths(data_dir), path)
+    return path
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature table in a new scratch folder and read it back."""
+    return build_features(spark, table_paths(data_dir), scratch_folder(spark, "features"))

@@ -19,7 +19,13 @@ def _dependencies(name: str) -> list[str]:
     return list(dict.fromkeys(step for used in direct for step in [*_dependencies(used), used]))
 
 
-def statement(name: str) -> str:
-    """The self-contained SQL for ``name``, over views named after a data folder's tables."""
-    steps = [f"{step} AS MATERIALIZED (\n{_text(step)})" for step in [*_dependencies(name), name]]
+def statement(name: str, **replaced: str) -> str:
+    """The self-contained SQL for ``name``, over views named after a data folder's tables.
+
+    A keyword gives other SQL for the statement of that name.
+    """
+    steps = [
+        f"{step} AS MATERIALIZED (\n{replaced.get(step) or _text(step)})"
+        for step in [*_dependencies(name), name]
+    ]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

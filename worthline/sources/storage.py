@@ -9,6 +9,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,19 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write one small file and return its fully qualified address."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toString()
+
+
+def mark_written(spark: SparkSession, path: str) -> None:
+    """Leave the marker that ``is_written`` looks for, in a folder filled by several writes."""
+    write_file(spark, f"{path}/_SUCCESS", b"")
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders in ``path``; none if it does not exist."""
     file_system, folder = _locate(spark, path)

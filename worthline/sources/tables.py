@@ -1,6 +1,10 @@
 """Whole tables: the input logs, the feature table and job results."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from worthline.sources.csv_files import read_typed_csv, write_csv
@@ -56,3 +60,13 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(path)
     uid_type = stored.schema["uid"].dataType.simpleString()
     return stored.to(StructType.fromDDL(feature_schema(uid_type)))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of values held in Python, such as a model's parameters.
+
+    Passed through Arrow, it is part of the plan and is read without starting Python workers.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
