@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,3 +24,8 @@ def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> d
             for key, action in actions.items()
         }
         return {key: future.result() for key, future in running.items()}
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """``run_together`` for actions given, and answered, in order."""
+    return list(run_together(spark, dict(enumerate(actions))).values())

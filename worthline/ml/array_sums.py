@@ -1,8 +1,12 @@
 """Grouped sums of NumPy arrays: the aggregation behind least squares and boosting."""
 
+import functools
+import gc
 import json
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +19,7 @@ from worthline.shipping import ship_package
 Key = tuple[str | int, ...]
 Batches = Iterable[pa.RecordBatch]
 
-# No task adds up more than this many partial sums of one key.
+# No task adds up more than about this many partial sums of one key.
 FAN_IN = 64
 PARTIAL_SCHEMA = "key string, lane bigint, size bigint, places binary, amounts binary"
 
@@ -28,62 +32,67 @@ def sum_arrays(
 ) -> dict[Key, np.ndarray]:
     """Add up, per key, the flattened arrays that ``emit`` makes of each batch of ``rows``.
 
-    Each of the ``n_tasks`` partitions is summed where it lies. The partial sums are shuffled by
-    key, in several steps if there are many, and ``finish`` boils each total down on an executor.
+    Each partition, of which there are about ``n_tasks``, is summed where it lies. The partial sums
+    are shuffled by key, in steps if there are many, and ``finish`` boils each total down in a task.
     Only its results are collected, so they must be of a model's size, not the data's.
     """
 
     def start(batches: Batches) -> Iterator[pa.RecordBatch]:
-        lane = TaskContext.get().partitionId()
-        arrays = (((key, lane), array) for batch in batches for key, array in emit(batch))
-        return _pack(_add_up(arrays))
+        _freeze_worker_heap()
+        totals = {}
+        for batch in batches:
+            for key, array in emit(batch):
+                totals[key] = totals[key] + array if key in totals else array
+        for key, total in totals.items():
+            yield _pack(json.dumps(key), TaskContext.get().partitionId(), total.ravel())
 
     def merge(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return _pack(_add_up(_unpack(batches)))
+        return (_pack(*merged) for merged in _merged(batches))
 
     def conclude(batches: Batches) -> Iterator[pa.RecordBatch]:
-        totals = _add_up((key, array) for (key, _), array in _unpack(batches))
-        results = [np.asarray(finish(*total), float).tobytes() for total in totals.items()]
-        if totals:
-            yield pa.record_batch({"key": list(map(json.dumps, totals)), "result": results})
+        results = {
+            key: np.asarray(finish(tuple(json.loads(key)), total), float).tobytes()
+            for key, _, total in _merged(batches)
+        }
+        if results:
+            yield pa.record_batch({"key": list(results), "result": list(results.values())})
+
+    def gathered(partials: DataFrame, n_lanes: int) -> DataFrame:
+        narrowed = partials.withColumn("lane", F.expr(f"lane % {n_lanes}"))
+        return narrowed.repartition(n_tasks, "key", "lane").sortWithinPartitions("key", "lane")
 
     ship_package(rows.sparkSession)
     partials, n_lanes = rows.mapInArrow(start, PARTIAL_SCHEMA), n_tasks
-    while n_lanes > FAN_IN:
-        n_lanes = math.ceil(n_lanes / FAN_IN)
-        narrowed = partials.withColumn("lane", F.col("lane") % n_lanes)
-        partials = narrowed.repartition(n_tasks, "key", "lane").mapInArrow(merge, PARTIAL_SCHEMA)
-    finished = partials.repartition(n_tasks, "key").mapInArrow(conclude, "key string, result binary")
+    while (n_lanes := math.ceil(n_lanes / FAN_IN)) > 1:
+        partials = gathered(partials, n_lanes).mapInArrow(merge, PARTIAL_SCHEMA)
+    finished = gathered(partials, 1).mapInArrow(conclude, "key string, result binary")
     return {tuple(json.loads(key)): np.frombuffer(result) for key, result in finished.collect()}
 
 
-def _add_up(arrays: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
-    totals = {}
-    for key, array in arrays:
-        if key in totals:
-            totals[key] += array.ravel()
-        else:
-            totals[key] = np.asarray(array, float).ravel()
-    return totals
+@functools.cache
+def _freeze_worker_heap() -> None:
+    """Spark collects garbage after every Python task; this spares it the imported modules."""
+    gc.freeze()
 
 
-def _pack(totals: dict) -> Iterator[pa.RecordBatch]:
+def _pack(key: str, lane: int, total: np.ndarray) -> pa.RecordBatch:
     """Histograms are mostly empty, so only the non-zero elements travel."""
-    for (key, lane), total in totals.items():
-        places = np.flatnonzero(total != 0)
-        row = {
-            "key": json.dumps(key),
-            "lane": lane,
-            "size": total.size,
-            "places": places.astype(np.int32).tobytes(),
-            "amounts": total[places].tobytes(),
-        }
-        yield pa.RecordBatch.from_pylist([row])
-
-
-def _unpack(batches: Batches) -> Iterator[tuple[tuple[Key, int], np.ndarray]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            array = np.zeros(row["size"])
-            array[np.frombuffer(row["places"], np.int32)] = np.frombuffer(row["amounts"])
-            yield (tuple(json.loads(row["key"])), row["lane"]), array
+    places = np.flatnonzero(total != 0)
+    row = {
+        "key": key,
+        "lane": lane,
+        "size": total.size,
+        "places": places.astype(np.int32).tobytes(),
+        "amounts": total[places].astype(float, copy=False).tobytes(),
+    }
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _merged(batches: Batches) -> Iterator[tuple[str, int, np.ndarray]]:
+    """The total of each run of packed sums with the same key and lane."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (key, lane, size), parts in groupby(rows, itemgetter("key", "lane", "size")):
+        total = np.zeros(size)
+        for part in parts:
+            total[np.frombuffer(part["places"], np.int32)] += np.frombuffer(part["amounts"])
+        yield key, lane, total

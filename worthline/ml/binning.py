@@ -37,7 +37,7 @@ def learn_bins(sets: TrainingSets) -> dict[str, Bins]:
     With bins of equal size alone, the few huge spenders who carry most of the squared error would
     share a bin with thousands of ordinary ones. A slot gets under 256 bins at any data size.
     """
-    cells = sets.rows.select("name", F.posexplode("features").alias("slot", "value"))
+    cells = sets.spread_rows().select("name", F.posexplode("features").alias("slot", "value"))
     below = F.col("position") + F.col("count") / 2
     above = F.col("n_total") - below
     bin_number = (
@@ -50,12 +50,12 @@ def learn_bins(sets: TrainingSets) -> dict[str, Bins]:
         .groupBy("name", "slot", bin_number)
         .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
     )
-    spans = defaultdict(list)
+    spans = defaultdict(lambda: defaultdict(list))
     for row in bounds.collect():
-        spans[row.name, row.slot].append((row.lowest, row.highest))
+        spans[row.name][row.slot].append((row.lowest, row.highest))
     return {
-        name: Bins([_midpoints(spans[name, slot]) for slot in range(summary.n_slots)])
-        for name, summary in sets.summaries.items()
+        name: Bins([_midpoints(slots[slot]) for slot in sorted(slots)])
+        for name, slots in spans.items()
     }
 
 

@@ -135,7 +135,7 @@ def _first_blocks(
                 }
                 yield pa.RecordBatch.from_pylist([block])
 
-    return sets.rows.mapInArrow(pack, BLOCK_SCHEMA)
+    return sets.spread_rows().mapInArrow(pack, BLOCK_SCHEMA)
 
 
 def _open(block: dict, batches: Batches) -> Iterator[tuple[ModelKey, np.ndarray, np.ndarray]]:

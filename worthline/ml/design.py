@@ -19,14 +19,21 @@ class Design:
     """The modelling view of a feature table, for one or more targets.
 
     The encodings and the training sets are computed when first needed and then shared by every
-    fit. ``features`` is read several times, so it should be a stored table.
+    fit. ``features`` is read several times, so it should be a stored table. To keep an input from
+    the models, drop its column; to treat a number as a category, cast it to text. Without
+    ``exact_medians`` the fill values are estimated, which saves a sort.
     """
 
     def __init__(
-        self, features: DataFrame, targets: Sequence[str] = TARGETS, periods: Periods = Periods()
+        self,
+        features: DataFrame,
+        targets: Sequence[str] = TARGETS,
+        periods: Periods = Periods(),
+        exact_medians: bool = True,
     ):
         self.targets = targets
         self.periods = periods
+        self.exact_medians = exact_medians
         self.inputs = model_inputs(features)
         self.rows = labelled_rows(features, targets, periods)
         self.train = self.rows.where(periods.is_train())
@@ -35,7 +42,7 @@ class Design:
     @cached_property
     def encodings(self) -> dict[str, Encoding]:
         """Each target's encoding. That of a target without train rows has no slots."""
-        learned = fit_encodings(self.train, "target", self.inputs)
+        learned = fit_encodings(self.train, "target", self.inputs, self.exact_medians)
         return {target: learned.get(target, Encoding()) for target in self.targets}
 
     @cached_property

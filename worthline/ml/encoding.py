@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from worthline.concurrency import run_together
+from worthline.concurrency import run_all
 from worthline.ml.stored_params import StoredTransformer, param
 from worthline.operators.ordering import exact_medians
 from worthline.operators.sketches import QUANTILE_ACCURACY
@@ -199,14 +199,15 @@ def fit_encodings(
 ) -> dict[str, Encoding]:
     """Learn an encoding for each value of ``by``. An input without a value there gets no slot."""
     categories = category_counts(train, by, inputs).where(F.col("rank") <= MAX_CATEGORIES + 1)
-    learned = run_together(
+    numeric_rows, category_rows = run_all(
         train.sparkSession,
-        {"numeric": numeric_stats(train, by, inputs, exact).collect, "categories": categories.collect},
+        lambda: numeric_stats(train, by, inputs, exact).collect(),
+        categories.collect,
     )
     numeric, seen, fills = defaultdict(dict), defaultdict(list), {}
-    for row in learned["numeric"]:
+    for row in numeric_rows:
         numeric[row[by]][row.input_name] = row
-    for row in learned["categories"]:
+    for row in category_rows:
         if row.rank > MAX_CATEGORIES:
             raise ValueError(
                 f"{row.input_name} has over {MAX_CATEGORIES} categories, too many for a slot each."

@@ -1,5 +1,6 @@
 """The regressors that are trained for each target, and fitting several of them side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -36,7 +37,8 @@ def fit_with_mllib(
 
     def fit_one(name: str, summary: SetSummary) -> Transformer:
         rows = (
-            sets.rows.where(F.col("name") == name)
+            sets.spread_rows()
+            .where(F.col("name") == name)
             .repartition(task_count(sets.spark, summary.n_rows), "uid")
             .sortWithinPartitions("uid")
             .select(array_to_vector(F.col("features")).alias("feature_vector"), "label")
@@ -61,14 +63,14 @@ class IterativeLinear:
 
     def _fit_one(self, rows: DataFrame, summary: SetSummary) -> LinearModel:
         if summary.label_deviation == 0:
-            flat = [0.0] * summary.n_slots
-            return LinearModel(intercept=summary.label_mean, weights=flat, iterations=0)
+            return LinearModel(intercept=summary.label_mean, weights=[], iterations=0)
+        # MLlib divides its penalty by the sample deviation of the labels.
+        deviation = summary.label_deviation * math.sqrt(summary.n_rows / (summary.n_rows - 1))
         model = LinearRegression(
             featuresCol="feature_vector",
             solver="l-bfgs",
             standardization=False,
-            # MLlib divides the penalty by the deviation of the labels.
-            regParam=self.penalty * summary.label_deviation,
+            regParam=self.penalty * deviation,
             maxIter=self.max_iterations,
             tol=self.tolerance,
         ).fit(rows)

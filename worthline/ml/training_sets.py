@@ -1,6 +1,7 @@
 """Several training sets in one table, so that one pass over the rows serves every fit."""
 
 import math
+import threading
 from collections.abc import Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.ml.encoding import Encoding
@@ -24,7 +25,6 @@ class SetSummary(NamedTuple):
     """What learners need to know of a training set before they read it."""
 
     n_rows: int
-    n_slots: int
     label_mean: float
     label_deviation: float
 
@@ -36,22 +36,40 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
 
 
 class TrainingSets:
-    """Encoded rows, checkpointed once and named by the training set they belong to.
+    """Encoded rows, each under the ``name`` of its training set: the value of ``by``.
 
-    ``rows`` has ``name``, ``uid``, ``features`` and ``label``, spread evenly over ``n_tasks``
-    partitions with each set's rows together. A row that several sets use appears once for each.
+    ``rows`` also has ``uid``, ``features`` and ``label``. A row that several sets use appears
+    once for each.
     """
 
     def __init__(self, encoded: DataFrame, by: str):
         self.spark = encoded.sparkSession
         ship_package(self.spark)
-        rows = encoded.select(F.col(by).alias("name"), "uid", "features", "label")
-        figures = rows.groupBy("name").agg(
-            F.count("*"), F.max(F.size("features")), F.avg("label"), F.stddev_pop("label")
-        )
+        self.rows = encoded.select(F.col(by).alias("name"), "uid", "features", "label")
+        figures = self.rows.groupBy("name").agg(F.count("*"), F.avg("label"), F.stddev_pop("label"))
         self.summaries = {name: SetSummary(*rest) for name, *rest in sorted(figures.collect())}
-        self.n_tasks = task_count(self.spark, sum(s.n_rows for s in self.summaries.values()))
-        self.rows = pin(rows.repartitionByRange(self.n_tasks, "name", "uid"))
+        self.n_rows = sum(summary.n_rows for summary in self.summaries.values())
+        self.n_tasks = task_count(self.spark, self.n_rows)
+        self._spread = None
+        self._lock = threading.Lock()
+
+    def spread_rows(self) -> DataFrame:
+        """``rows`` for learners that read them often: checkpointed once, in ``n_tasks`` equal parts.
+
+        The sets lie one after the other, so that a task works for as few models as possible.
+        """
+        with self._lock:
+            if self._spread is None:
+                self._spread = pin(self.rows.repartitionById(self.n_tasks, self._task()))
+            return self._spread
+
+    def _task(self) -> Column:
+        within_set = F.xxhash64("uid") / 2.0**64 + 0.5
+        place, before = F.lit(0.0), 0
+        for name, summary in self.summaries.items():
+            place = F.when(F.col("name") == name, before + within_set * summary.n_rows).otherwise(place)
+            before += summary.n_rows
+        return (place * self.n_tasks / max(self.n_rows, 1)).cast("int")
 
 
 def as_matrix(features: pa.Array) -> np.ndarray:

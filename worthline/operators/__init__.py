@@ -1,5 +1,7 @@
 """DataFrame-to-DataFrame steps.
 
-Unless a docstring says otherwise, ``visits``, ``orders`` and ``costs`` are clean logs: typed,
-complete and free of repeated rows (see ``cleaning``). ``uid`` may be of any orderable type.
+``visits``, ``orders`` and ``costs`` are logs as ``cleaning.usable_logs`` gives them: typed and
+complete. Repeated visits and orders count once; each operator removes them only if they would
+sway its result, and in a shuffle that it needs anyway. Every row of ``costs`` counts. ``uid`` may
+be of any orderable type.
 """

@@ -1,10 +1,10 @@
 """Crediting purchases to the visits, and so the marketing sources, that led to them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.times import hour_number, whole_days_between
-from worthline.operators.joins import busy_keys, salted_join, with_slices
+from worthline.operators.joins import BusyKeys, join_distinct, salted_join
 from worthline.operators.visitors import (
     conversions,
     first_logged_source,
@@ -14,19 +14,18 @@ from worthline.operators.visitors import (
 )
 
 
-def _visits_up_to_conversion(visits: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each buyer's visits that start at or before ``conversion_ts``, their first purchase."""
-    in_time = F.col("start_ts") <= F.col("conversion_ts")
-    return salted_join(visits, conversions(orders), ["uid"], where=in_time)
+def up_to_conversion() -> Column:
+    """Whether a visit starts at or before ``conversion_ts``, its visitor's first purchase."""
+    return F.col("start_ts") <= F.col("conversion_ts")
 
 
 def last_touches(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Per buyer: the first purchase and the last visit that started at or before it.
 
-    Buyers without such a visit have no row. Repeated visits and orders do no harm.
+    Buyers without such a visit have no row.
     """
     return (
-        _visits_up_to_conversion(visits, orders)
+        salted_join(visits.drop("end_ts"), conversions(orders), where=up_to_conversion())
         .groupBy("uid")
         .agg(F.min("conversion_ts").alias("conversion_ts"), latest_visit().alias("touch"))
         .select("uid", "conversion_ts", "touch.*")
@@ -40,16 +39,16 @@ def attribute_orders(visits: DataFrame, orders: DataFrame) -> DataFrame:
     Visits and orders are merged into one timeline per visitor, along which the latest visit and
     the earliest purchase are carried forward, so no order is ever paired with all the visits.
     """
-    touches = (
-        visits.groupBy("uid", F.col("start_ts").alias("at"))
-        .agg(F.max("source_id").alias("source_id"))
-        .select("uid", "at", F.struct(F.col("at").alias("touch_ts"), "source_id").alias("touch"))
-    )
+    touch = F.struct(F.col("start_ts").alias("touch_ts"), "source_id").alias("touch")
+    touches = visits.select("uid", F.col("start_ts").alias("at"), touch)
     purchases = orders.select("uid", F.col("buy_ts").alias("at"), "buy_ts", "revenue")
-    timeline = _cut_busy_timelines(touches.unionByName(purchases, allowMissingColumns=True))
+    busy = BusyKeys(visits.select("uid").union(orders.select("uid")))
+    ordinary, _ = busy.split(touches.unionByName(purchases.distinct(), allowMissingColumns=True))
+    _, crowded = busy.split(touches.unionByName(purchases, allowMissingColumns=True))
     so_far = Window.partitionBy("uid", "hour").orderBy(F.asc_nulls_first("at"))
     return (
-        timeline.withColumns(
+        ordinary.unionByName(_cut_into_hours(crowded), allowMissingColumns=True)
+        .withColumns(
             {
                 "touch": F.max("touch").over(so_far),
                 "is_first": F.col("buy_ts") == F.min("buy_ts").over(so_far),
@@ -60,25 +59,20 @@ def attribute_orders(visits: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _cut_busy_timelines(timeline: DataFrame) -> DataFrame:
-    """Give a busy visitor's events an ``hour``, so that many tasks can share their timeline.
+def _cut_into_hours(timelines: DataFrame) -> DataFrame:
+    """The distinct events of busy visitors with their ``hour``, so that many tasks can share them.
 
-    Each such hour opens with an extra, timeless row that sums up all the hours before it.
+    Each hour opens with an extra, timeless row that sums up all the hours before it.
     """
-    busy = busy_keys(timeline.select("uid", "at"), ["uid"])
-    events = with_slices(timeline, busy)
-    is_busy = F.isnotnull("_slices")
+    events = timelines.withColumn("hour", hour_number("at"))
     earlier = Window.partitionBy("uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = {"touch": F.max("touch"), "buy_ts": F.min("buy_ts")}
     openings = (
-        events.where(is_busy)
-        .groupBy("uid", hour_number("at").alias("hour"))
-        .agg(F.max("touch").alias("touch"), F.min("buy_ts").alias("buy_ts"))
-        .withColumns(
-            {"touch": F.max("touch").over(earlier), "buy_ts": F.min("buy_ts").over(earlier)}
-        )
+        events.groupBy("uid", "hour")
+        .agg(*(value.alias(name) for name, value in carried.items()))
+        .withColumns({name: value.over(earlier) for name, value in carried.items()})
     )
-    cut = events.withColumn("hour", F.when(is_busy, hour_number("at"))).drop("_slices")
-    return cut.unionByName(openings, allowMissingColumns=True)
+    return events.distinct().unionByName(openings, allowMissingColumns=True)
 
 
 def compare_attribution_rules(visits: DataFrame, orders: DataFrame) -> DataFrame:
@@ -88,9 +82,9 @@ def compare_attribution_rules(visits: DataFrame, orders: DataFrame) -> DataFrame
     ``latest`` is the feature table's own ``source_id``.
     """
     sources = summarise_visits(
-        salted_join(visits, conversions(orders), ["uid"]),
+        salted_join(visits.drop("end_ts"), conversions(orders)),
         first_logged_source(),
-        latest_visit(F.col("start_ts") <= F.col("conversion_ts")).alias("touch"),
+        latest_visit(up_to_conversion()).alias("touch"),
     )
     credits = (
         sources.join(order_totals(orders), "uid")
@@ -112,7 +106,7 @@ def compare_attribution_rules(visits: DataFrame, orders: DataFrame) -> DataFrame
 def conversion_delays(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Per last-touch source: the days and visits that its buyers took to convert."""
     journeys = summarise_visits(
-        _visits_up_to_conversion(visits, orders),
+        join_distinct(visits, conversions(orders), where=up_to_conversion()),
         whole_days_between(F.min("start_ts"), F.min("conversion_ts")).alias("delay"),
         F.count("*").alias("n_visits"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from worthline.functions.aggregates import total
 from worthline.functions.times import month_of, whole_days_between
 from worthline.operators.attribution import last_touches
-from worthline.operators.joins import lookup, salted_join
+from worthline.operators.joins import Lookup, join_distinct
 from worthline.operators.targets import HORIZON_DAYS, LTV, lifetime_values
 from worthline.operators.visitors import buyers, first_logged_source, summarise_visits
 from worthline.sources.schemas import CHANNEL_COLUMNS
@@ -36,19 +36,19 @@ def source_rates(visitors: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
-def with_source_rates(visitors: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add the conversion rate and spend per user of each visitor's latest ``source_id``."""
-    rates = source_rates(visitors, costs).drop("n_users", "n_buyers", "spend")
-    return lookup(visitors, rates, ["source_id"])
+def source_rate_lookup(visitors: DataFrame, costs: DataFrame) -> Lookup:
+    """The conversion rate and spend per user of ``source_rates``, to attach by ``source_id``."""
+    return Lookup(source_rates(visitors, costs).drop("n_users", "n_buyers", "spend"), ["source_id"])
 
 
 def marketing_features(visits: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
     """Per visitor: latest device and source, with that source's rates.
 
-    The rates are null for a source that is nobody's first. Repeated visits and orders do no harm.
+    The rates are null for a source that is nobody's first.
     """
-    visitors = summarise_visits(visits, first_logged_source()).join(buyers(orders), "uid", "left")
-    return with_source_rates(pin(visitors), costs).select("uid", *CHANNEL_COLUMNS)
+    channels = summarise_visits(visits, first_logged_source())
+    visitors = pin(channels.join(buyers(orders), "uid", "left"))
+    return source_rate_lookup(visitors, costs).attach(visitors).select("uid", *CHANNEL_COLUMNS)
 
 
 def source_summary(visits: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def payback_periods(visits: DataFrame, orders: DataFrame, costs: DataFrame) -> D
     group = ["source_id", "conversion_month"]
     touches = last_touches(visits, orders).select("uid", "conversion_ts", "source_id")
     by_age = (
-        salted_join(orders, touches, ["uid"])
+        join_distinct(orders, touches)
         .groupBy(
             "source_id",
             month_of("conversion_ts").alias("conversion_month"),

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from worthline.functions.aggregates import total
 from worthline.functions.times import month_of, whole_days_between
-from worthline.operators.joins import lookup
-from worthline.operators.visitors import CHURN_DAYS, visitor_behavior
+from worthline.operators.joins import Lookup
+from worthline.operators.visitors import (
+    CHURN_DAYS,
+    end_of_log,
+    order_totals,
+    summarise_visits,
+    with_churn,
+)
 
 SHORTEST_MONTH_DAYS = 28
 
@@ -17,8 +23,10 @@ def churn_by_segment(
     visits: DataFrame, orders: DataFrame, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
     """Churn rate, and the past revenue of those who left, per latest source and device."""
+    latest = summarise_visits(visits, F.max("start_ts").alias("last_session"))
     return (
-        visitor_behavior(visits, orders, churn_days)
+        with_churn(latest, end_of_log(visits), churn_days)
+        .join(order_totals(orders), "uid", "left")
         .groupBy("source_id", "device")
         .agg(
             F.count("*").alias("n_users"),
@@ -50,7 +58,8 @@ def monthly_snapshots(visits: DataFrame, churn_days: int = CHURN_DAYS) -> DataFr
         F.max("start_ts").alias("as_of")
     )
     months = (
-        lookup(standing, month_ends, ["snapshot_month"], "inner")
+        Lookup(month_ends, ["snapshot_month"])
+        .attach(standing, "inner")
         .groupBy("snapshot_month", "as_of")
         .agg(
             F.count_if(F.col("is_first") & (F.col("months_on") == 0)).alias("n_new"),

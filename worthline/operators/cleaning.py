@@ -49,9 +49,10 @@ def distinct_rows(log: DataFrame) -> DataFrame:
     return log.groupBy(*content).agg(F.min(LINE_NO).alias(LINE_NO)).select(*log.columns)
 
 
-def clean_typed_logs(logs: Logs[DataFrame]) -> Logs[DataFrame]:
-    """The complete, distinct rows of three logs that are already typed."""
-    return Logs(*(distinct_rows(complete_rows(log)) for log in logs))
+def usable_logs(logs: Logs[DataFrame]) -> Logs[DataFrame]:
+    """Three typed logs as the operators take them: complete rows only, and distinct costs."""
+    visits, orders, costs = map(complete_rows, logs)
+    return Logs(visits, orders, distinct_rows(costs))
 
 
 def _text(name: str) -> Column:

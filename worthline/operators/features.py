@@ -5,31 +5,39 @@ alone and does the heavy work. ``features_from_profiles`` adds what depends on e
 on the costs. An incremental refresh repeats the first step only for visitors with new rows.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthline.concurrency import run_all
 from worthline.functions.times import month_of
-from worthline.operators.channels import with_source_rates
+from worthline.operators.attribution import up_to_conversion
+from worthline.operators.channels import source_rate_lookup
 from worthline.operators.cohorts import cohort_summary
-from worthline.operators.joins import lookup, salted_join
+from worthline.operators.joins import Lookup, join_distinct
 from worthline.operators.targets import (
+    CAC,
     HORIZON_DAYS,
     LTV,
     SPEND_DAYS,
+    SpendWindows,
+    acquisition_costs,
     buyer_values,
-    with_acquisition_cost,
 )
 from worthline.operators.visitors import (
     CHURN_DAYS,
     conversions,
     first_logged_source,
+    first_sessions,
     latest_visit,
     session_aggregates,
     summarise_visits,
-    with_behavior,
     with_calendar,
+    with_churn,
+    with_minutes,
+    with_order_rhythm,
 )
 from worthline.sources.schemas import COHORT_COLUMNS, FEATURE_COLUMNS
 from worthline.sources.storage import pin
@@ -51,56 +59,63 @@ def visitor_profiles(
     ``first_logged_source`` is that of the first visit in the file, ``touch_source`` that of the
     last visit up to the first purchase, and ``source_id`` that of the latest visit.
     """
-    touch = latest_visit(F.col("start_ts") <= F.col("conversion_ts"))
     sessions = summarise_visits(
-        salted_join(visits, conversions(orders), ["uid"], "left"),
+        with_minutes(join_distinct(visits, conversions(orders), "left")),
         *session_aggregates(),
         first_logged_source(),
-        touch["source_id"].alias("touch_source"),
+        latest_visit(up_to_conversion())["source_id"].alias("touch_source"),
     )
     return sessions.join(buyer_values(visits, orders, horizon_days), "uid", "left")
 
 
-def price_profiles(
-    profiles: DataFrame, costs: DataFrame, spend_days: int = SPEND_DAYS
+def visitor_targets(
+    visits: DataFrame, orders: DataFrame, costs: DataFrame, spans: Spans = Spans()
 ) -> DataFrame:
-    """Add the acquisition cost to ``visitor_profiles``."""
-    return with_acquisition_cost(profiles, costs, "touch_source", "first_order", spend_days)
+    """Per visitor: ``first_session``, ``n_orders`` and both targets, without the other features."""
+    values = buyer_values(visits, orders, spans.horizon_days).select("uid", "n_orders", LTV)
+    priced = acquisition_costs(visits, orders, costs, spans.spend_days).select("uid", CAC)
+    return first_sessions(visits).join(values, "uid", "left").join(priced, "uid", "left")
 
 
-def _with_cohort_values(rows: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Add the figures of their cohort among ``visitors`` to the rows with a lifetime value."""
+def _cohort_lookup(visitors: DataFrame) -> Lookup:
+    """Each cohort's figures, to attach by ``cohort_month`` to visitors with a lifetime value."""
     cohorts = cohort_summary(visitors).select("cohort_month", *COHORT_COLUMNS)
-    keyed = rows.withColumn("cohort_month", month_of("first_session"))
-    return lookup(keyed, cohorts, ["cohort_month"], where=F.isnotnull(LTV))
+    return Lookup(cohorts, ["cohort_month"], F.isnotnull(LTV))
 
 
 def cohort_features(
     visits: DataFrame, orders: DataFrame, costs: DataFrame, spans: Spans = Spans()
 ) -> DataFrame:
     """Per visitor with a lifetime value: their cohort's mean targets and conversion rate."""
-    profiles = visitor_profiles(visits, orders, spans.horizon_days)
-    needed = profiles.select("uid", "first_session", "first_order", "touch_source", "n_orders", LTV)
-    visitors = pin(price_profiles(needed, costs, spans.spend_days))
-    valued = visitors.where(F.isnotnull(LTV))
-    return _with_cohort_values(valued, visitors).select("uid", *COHORT_COLUMNS)
+    visitors = pin(visitor_targets(visits, orders, costs, spans))
+    valued = visitors.where(F.isnotnull(LTV)).withColumn("cohort_month", month_of("first_session"))
+    return _cohort_lookup(visitors).attach(valued).select("uid", *COHORT_COLUMNS)
 
 
 def features_from_profiles(
-    profiles: DataFrame, costs: DataFrame, spans: Spans = Spans(), keep: tuple[str, ...] = ()
+    profiles: DataFrame, costs: DataFrame, spend: SpendWindows, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
-    """The feature table for ``visitor_profiles``, followed by their ``keep`` columns."""
-    priced = price_profiles(profiles, costs, spans.spend_days)
-    visitors = pin(priced).withColumn("is_buyer", F.isnotnull("n_orders"))
-    as_of = visitors.agg(F.max("last_session")).scalar()
-    rows = _with_cohort_values(with_source_rates(visitors, costs), visitors)
-    rows = with_calendar(with_behavior(rows, as_of, spans.churn_days))
-    return rows.select("uid", *FEATURE_COLUMNS, *keep)
+    """Add the remaining feature columns to stored ``visitor_profiles``, which are read four times."""
+    visitors = spend.price(profiles, "touch_source", "first_order").withColumns(
+        {"is_buyer": F.isnotnull("n_orders"), "cohort_month": month_of("first_session")}
+    )
+    rates, cohorts = run_all(
+        profiles.sparkSession,
+        partial(source_rate_lookup, visitors, costs),
+        partial(_cohort_lookup, visitors),
+    )
+    rows = with_calendar(with_order_rhythm(cohorts.attach(rates.attach(visitors))))
+    return with_churn(rows, profiles.agg(F.max("last_session")).scalar(), churn_days)
 
 
 def feature_table(
     visits: DataFrame, orders: DataFrame, costs: DataFrame, spans: Spans = Spans()
 ) -> DataFrame:
     """One row of 33 columns per visitor. What a visitor does not have is null, never 0."""
-    profiles = visitor_profiles(visits, orders, spans.horizon_days)
-    return features_from_profiles(profiles, costs, spans)
+    profiles, spend = run_all(
+        visits.sparkSession,
+        lambda: pin(visitor_profiles(visits, orders, spans.horizon_days)),
+        lambda: SpendWindows(costs, spans.spend_days),
+    )
+    table = features_from_profiles(profiles, costs, spend, spans.churn_days)
+    return table.select("uid", *FEATURE_COLUMNS)

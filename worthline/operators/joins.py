@@ -1,87 +1,142 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and deduplication that stay balanced when one key holds a large share of the rows.
+
+Spark's adaptive skew handling does not cover the joins here: it leaves a join alone when one side
+is an aggregate on the join key. So busy keys are found beforehand and only they are salted.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthline.operators.cleaning import distinct_rows
+from worthline.sources.schemas import LINE_NO
 from worthline.sources.storage import pin
 
 MAX_BROADCAST_ROWS = 1_000_000
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 100_000
+PROBES_PER_SLICE = 100
 MAX_SLICES = 65_536
 MAX_BUSY_KEYS = 10_000
-PROBES_PER_SLICE = 50
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too frequent for one task, each with the number of ``_slices`` to cut it into.
+class BusyKeys:
+    """The keys of ``rows`` that are too frequent for one task, and the slices to cut each into.
 
-    Frequencies are estimated from the rows whose hash falls into a narrow band. The list only
-    steers how work is spread, never what is computed, and being a function of the rows' content
-    it comes out the same whenever a lost task is rerun. It is short enough to broadcast, and a
-    key that misses it holds about a ten-thousandth of the rows at most.
+    Frequencies are estimated once, now, from a thin probe of the key columns. They only steer how
+    work is spread, never what is computed. The list is short enough to broadcast, and a key that
+    misses it holds about a ten-thousandth of the rows at most. It is false when it is empty.
     """
-    band = min(2**63 * PROBES_PER_SLICE // ROWS_PER_SLICE, 2**63 - 1)
-    slices = F.least(F.ceil(F.count("*") / PROBES_PER_SLICE), F.lit(MAX_SLICES))
-    return F.broadcast(
-        rows.where(F.xxhash64(*rows.columns).between(-band, band))
-        .groupBy(*keys)
-        .agg(slices.cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_BUSY_KEYS)
-    )
-
 
-def with_slices(rows: DataFrame, busy: DataFrame) -> DataFrame:
-    """Add ``_slices`` from ``busy_keys``, null for ordinary keys. Null can be a busy key too."""
-    renamed = {key: f"_busy_{key}" for key in busy.columns if key != "_slices"}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(busy.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+    def __init__(self, rows: DataFrame, keys: Sequence[str] = ("uid",)):
+        self.keys = list(keys)
+        slices = F.least(F.ceil(F.count("*") / PROBES_PER_SLICE), F.lit(MAX_SLICES))
+        busiest = (
+            rows.select(self.keys)
+            .sample(min(1.0, PROBES_PER_SLICE / ROWS_PER_SLICE), seed=0)
+            .groupBy(self.keys)
+            .agg(slices.cast("int").alias("_slices"))
+            .where(F.col("_slices") > 1)
+            .orderBy(F.desc("_slices"))
+            .limit(MAX_BUSY_KEYS)
+        )
+        found = busiest.toArrow()
+        self._table = rows.sparkSession.createDataFrame(found, busiest.schema) if found else None
+
+    def __bool__(self) -> bool:
+        return self._table is not None
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join with the list. Null can be a busy key too."""
+        renamed = {key: f"_busy_{key}" for key in self.keys}
+        same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+        listed = F.broadcast(self._table.withColumnsRenamed(renamed))
+        return rows.join(listed, same_key, how).drop(*renamed.values())
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of busy ones."""
+        if not self:
+            return rows, rows.limit(0)
+        return self._match(rows, "left_anti"), self._match(rows, "left_semi")
+
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns on which dealt rows meet copied ones."""
+        return [*self.keys, "_slice"] if self else self.keys
+
+    def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Send each row of a busy key to one of its slices, chosen by the columns ``by``."""
+        return self._with_slice(rows, lambda slices: F.pmod(F.hash(*by), slices))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of a busy key for all of its slices."""
+        return self._with_slice(table, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
+
+    def _with_slice(self, rows: DataFrame, choose) -> DataFrame:
+        if not self:
+            return rows
+        chosen = choose(F.coalesce("_slices", F.lit(1))).alias("_slice")
+        return self._match(rows, "left").select(*rows.columns, chosen)
+
+    def deal_distinct(self, log: DataFrame) -> DataFrame:
+        """``distinct_rows``, partitioned by ``salted_keys`` so that one shuffle serves what follows.
+
+        Copies of a row must meet in one task, so a busy key's copies are thinned out beforehand.
+        """
+        ordinary, busy = self.split(log)
+        dealt = self.deal(ordinary.unionByName(distinct_rows(busy)), log.drop(LINE_NO).columns)
+        return distinct_rows(dealt.repartition(*self.salted_keys))
+
+
+def distinct_by_visitor(log: DataFrame) -> DataFrame:
+    """A log's distinct rows, laid out so that grouping them by ``uid`` shuffles little or nothing."""
+    return BusyKeys(log).deal_distinct(log).drop("_slice")
+
+
+def join_distinct(
+    log: DataFrame, visitors: DataFrame, how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """``salted_join`` of a log's distinct rows to a table with a row per ``uid``, in one shuffle."""
+    busy = BusyKeys(log)
+    joined = _join(busy.deal_distinct(log), busy.copy(visitors), busy.salted_keys, how, where)
+    return joined.drop("_slice")
 
 
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[str] = ("uid",),
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Join distinct ``rows``, of which a key can have any number, to a ``table`` with few per key.
+    """Join ``rows``, of which a key can have any number, to a ``table`` with few rows per key.
 
-    A busy key's rows are dealt over several slices and only its own ``table`` rows are copied to
-    each. Spark's adaptive skew handling does not cover this case: it leaves a join alone when one
-    side is an aggregate on the join key. ``how`` is inner, left, left_semi or left_anti, and
-    ``where`` is an extra join condition.
+    Rows are dealt to slices by their content, so copies should at least differ in ``line_no``.
+    ``how`` is inner, left, left_semi or left_anti, and ``where`` is an extra join condition.
     """
-    busy = busy_keys(rows, keys)
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = with_slices(rows, busy).select(
-        *rows.columns, F.pmod(F.hash(*rows.columns), slices).alias("_slice")
-    )
-    copied = with_slices(table, busy).select(
-        *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    )
-    return _join(dealt, copied, [*keys, "_slice"], how, where).drop("_slice")
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    where: Column | None = None,
-) -> DataFrame:
-    """Attach a ``table`` that should be small, such as one with a row per source or month.
+    busy = BusyKeys(rows, keys)
+    joined = _join(busy.deal(rows, rows.columns), busy.copy(table), busy.salted_keys, how, where)
+    return joined.drop("_slice")
+
 
-    The table is computed now and counted. It is broadcast if it is indeed small, so that ``rows``
-    are not shuffled, and joined with salt otherwise.
+class Lookup:
+    """A table that should be small, such as one with a row per source or month.
+
+    It is computed and counted now. If it is indeed small, it is broadcast and the rows that it is
+    attached to are not shuffled; otherwise they are joined with salt.
     """
-    table = pin(table)
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return _join(rows, F.broadcast(table), keys, how, where)
-    return salted_join(rows, table, keys, how, where)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], where: Column | None = None):
+        self._table = pin(table)
+        self._is_small = self._table.count() <= MAX_BROADCAST_ROWS
+        self._keys = keys
+        self._where = where
+
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join the table to ``rows`` on its keys and its extra condition."""
+        if self._is_small:
+            return _join(rows, F.broadcast(self._table), self._keys, how, self._where)
+        return salted_join(rows, self._table, self._keys, how, self._where)
 
 
 def _join(

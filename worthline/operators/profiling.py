@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from worthline.functions.aggregates import total
 from worthline.functions.parsing import INTEGER, NUMBER, is_spelled
 from worthline.functions.times import day_of
-from worthline.operators.joins import salted_join
+from worthline.operators.joins import distinct_by_visitor, join_distinct
 from worthline.operators.visitors import first_sessions
 from worthline.sources.schemas import LINE_NO, Logs
 
@@ -68,10 +68,11 @@ def profile_log(raw: DataFrame) -> DataFrame:
 
 def consistency_audit(visits: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
     """Count the rows that are valid one by one but bend the features and targets."""
+    sessions = distinct_by_visitor(visits.drop(LINE_NO))
     checks = [
-        _visit_checks(visits),
+        _visit_checks(sessions),
         _order_checks(visits, orders),
-        _source_checks(visits, costs),
+        _source_checks(sessions, costs),
     ]
     return reduce(DataFrame.unionByName, checks)
 
@@ -106,7 +107,7 @@ def _order_checks(visits: DataFrame, orders: DataFrame) -> DataFrame:
         "non_positive_revenue": F.col("revenue") <= 0,
     }
     return _tally(
-        salted_join(orders, first_sessions(visits), ["uid"], "left"),
+        join_distinct(orders, first_sessions(visits), "left"),
         {name: (F.count("*"), F.count_if(condition)) for name, condition in conditions.items()},
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.times import day_of, minutes_between, month_of
+from worthline.operators.cleaning import distinct_rows
 from worthline.operators.visitors import buyers
 
 # 2**14 registers: at most 16 KB per sketch and a standard error of 0.8%.
@@ -61,7 +62,8 @@ def session_length_quantiles(visits: DataFrame) -> DataFrame:
     """Per source and month: the sessions, and about their median, 90th and 99th minute mark."""
     minutes = minutes_between("start_ts", "end_ts")
     quantiles = F.percentile_approx(minutes, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return visits.groupBy("source_id", month_of("start_ts").alias("visit_month")).agg(
+    sessions = distinct_rows(visits)
+    return sessions.groupBy("source_id", month_of("start_ts").alias("visit_month")).agg(
         F.count("*").alias("n_sessions"),
         *(quantiles[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from worthline.functions.aggregates import total
 from worthline.functions.times import day_of, days, end_of_day
 from worthline.operators.attribution import last_touches
-from worthline.operators.joins import lookup, salted_join
+from worthline.operators.joins import Lookup, join_distinct
 from worthline.operators.visitors import first_sessions, order_aggregates
 
 LTV = "ltv_180"
@@ -28,7 +28,7 @@ def orders_in_horizon(
     visits: DataFrame, orders: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """The orders that count towards lifetime value, each with its buyer's ``first_session``."""
-    return salted_join(orders, first_sessions(visits), ["uid"], where=in_horizon(horizon_days))
+    return join_distinct(orders, first_sessions(visits), where=in_horizon(horizon_days))
 
 
 def lifetime_values(
@@ -51,7 +51,7 @@ def buyer_values(
 ) -> DataFrame:
     """Per visitor with any order: totals of all orders, and lifetime value or null."""
     value = F.sum(F.when(in_horizon(horizon_days), F.col("revenue"))).alias(LTV)
-    dated = salted_join(orders, first_sessions(visits), ["uid"])
+    dated = join_distinct(orders, first_sessions(visits))
     return dated.groupBy("uid").agg(*order_aggregates(), value)
 
 
@@ -63,22 +63,25 @@ def acquisition_costs(
     The spend is not divided among the source's buyers.
     """
     touches = last_touches(visits, orders).select("uid", "conversion_ts", "source_id")
-    return with_acquisition_cost(touches, costs, "source_id", "conversion_ts", spend_days)
+    return SpendWindows(costs, spend_days).price(touches, "source_id", "conversion_ts")
 
 
-def with_acquisition_cost(
-    rows: DataFrame, costs: DataFrame, source: str, start: str, spend_days: int = SPEND_DAYS
-) -> DataFrame:
-    """Add the spend of the ``source`` column from ``start`` until before ``spend_days`` later.
+class SpendWindows:
+    """What each source spent from any moment until before ``spend_days`` later."""
 
-    It is 0 if the source spent nothing then, and null for a row without a source.
-    """
-    keyed = rows.withColumns({"_source": F.col(source), "_day": day_of(start)})
-    steps = spend_steps(costs, spend_days).toDF("_source", "_day", "_after", "_until", "_spend")
-    in_step = (F.col(start) > F.col("_after")) & (F.col(start) <= F.col("_until"))
-    priced = lookup(keyed, steps, ["_source", "_day"], where=in_step)
-    spend = F.when(F.isnotnull(source), F.coalesce("_spend", F.lit(0.0)))
-    return priced.select(*rows.columns, spend.alias(CAC))
+    def __init__(self, costs: DataFrame, spend_days: int = SPEND_DAYS):
+        steps = spend_steps(costs, spend_days).toDF("_source", "_day", "_after", "_until", "_spend")
+        in_step = (F.col("_start") > F.col("_after")) & (F.col("_start") <= F.col("_until"))
+        self._steps = Lookup(steps, ["_source", "_day"], in_step)
+
+    def price(self, rows: DataFrame, source: str, start: str) -> DataFrame:
+        """Add the acquisition cost for the columns ``source`` and ``start``.
+
+        It is 0 if the source spent nothing in the window, and null for a row without a source.
+        """
+        keys = {"_source": F.col(source), "_day": day_of(start), "_start": F.col(start)}
+        spend = F.when(F.isnotnull(source), F.coalesce("_spend", F.lit(0.0)))
+        return self._steps.attach(rows.withColumns(keys)).select(*rows.columns, spend.alias(CAC))
 
 
 def _daily_spend_seen_from(costs: DataFrame, max_days_ahead: int) -> DataFrame:

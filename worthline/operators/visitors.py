@@ -4,21 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.times import is_weekend, minutes_between, whole_days_between
-from worthline.operators.joins import salted_join
+from worthline.operators.joins import distinct_by_visitor, join_distinct
 from worthline.sources.schemas import BEHAVIOR_COLUMNS, CALENDAR_COLUMNS, LINE_NO
 
 CHURN_DAYS = 30
 
 
+def with_minutes(visits: DataFrame) -> DataFrame:
+    """Add each visit's length in ``minutes``, which is negative if it ends before it starts."""
+    return visits.withColumn("minutes", minutes_between("start_ts", "end_ts"))
+
+
 def session_aggregates() -> list[Column]:
-    """Count, first and last start, and mean and sample deviation of minutes over visits."""
-    minutes = minutes_between("start_ts", "end_ts")
+    """Count, first and last start, and mean and sample deviation of ``with_minutes``."""
     return [
         F.count("*").alias("n_sessions"),
         F.min("start_ts").alias("first_session"),
         F.max("start_ts").alias("last_session"),
-        F.avg(minutes).alias("avg_session_duration"),
-        F.stddev_samp(minutes).alias("session_duration_std"),
+        F.avg("minutes").alias("avg_session_duration"),
+        F.stddev_samp("minutes").alias("session_duration_std"),
     ]
 
 
@@ -69,13 +73,13 @@ def summarise_visits(visits: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def session_stats(visits: DataFrame) -> DataFrame:
-    """Per visitor: session statistics and the latest channel. Works on a stream as well."""
-    return summarise_visits(visits, *session_aggregates())
+    """Per visitor: session statistics and the latest device and source."""
+    return summarise_visits(with_minutes(distinct_by_visitor(visits)), *session_aggregates())
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
     """Per buyer: order count, revenue, and first and last purchase."""
-    return orders.groupBy("uid").agg(*order_aggregates())
+    return distinct_by_visitor(orders).groupBy("uid").agg(*order_aggregates())
 
 
 def order_stats(visits: DataFrame, orders: DataFrame) -> DataFrame:
@@ -90,22 +94,33 @@ def order_stats(visits: DataFrame, orders: DataFrame) -> DataFrame:
 
 def visits_of_buyers(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Every visit of everyone who has an order, before or after it."""
-    return salted_join(visits, buyers(orders), ["uid"], "left_semi")
+    return join_distinct(visits, buyers(orders), "left_semi")
 
 
-def with_behavior(visitors: DataFrame, as_of: Column, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Add delay, rhythm, recency and churn to session statistics joined with order totals."""
+def with_order_rhythm(visitors: DataFrame) -> DataFrame:
+    """Add conversion delay and purchase rhythm to session statistics joined with order totals."""
     order_span = whole_days_between("first_order", "last_order")
-    idle_days = whole_days_between("last_session", as_of)
     return visitors.withColumns(
         {
             "conversion_delay_days": whole_days_between("first_session", "first_order"),
             "order_span_days": order_span,
             "orders_per_session": F.col("n_orders") / F.col("n_sessions"),
             "avg_days_between_orders": F.try_divide(order_span, F.col("n_orders") - 1),
-            "days_since_last_session": idle_days,
         }
-    ).withColumn("is_churned", F.col("days_since_last_session") > churn_days)
+    )
+
+
+def with_churn(visitors: DataFrame, as_of: Column, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """Add the whole days from ``last_session`` to ``as_of``, and whether they are too many."""
+    idle_days = whole_days_between("last_session", as_of)
+    return visitors.withColumn("days_since_last_session", idle_days).withColumn(
+        "is_churned", F.col("days_since_last_session") > churn_days
+    )
+
+
+def end_of_log(visits: DataFrame) -> Column:
+    """The start of the latest visit. Recency runs to it, not to today, so that reruns agree."""
+    return visits.agg(F.max("start_ts")).scalar()
 
 
 def with_calendar(visitors: DataFrame) -> DataFrame:
@@ -123,22 +138,12 @@ def with_calendar(visitors: DataFrame) -> DataFrame:
     )
 
 
-def visitor_behavior(
-    visits: DataFrame, orders: DataFrame, churn_days: int = CHURN_DAYS
-) -> DataFrame:
-    """Per visitor: ``session_stats``, ``order_totals`` and what ``with_behavior`` adds.
-
-    Recency runs to the latest visit in the log, not to today, so a rerun gives the same result.
-    """
-    visitors = session_stats(visits).join(order_totals(orders), "uid", "left")
-    return with_behavior(visitors, visits.agg(F.max("start_ts")).scalar(), churn_days)
-
-
 def behavioral_features(
     visits: DataFrame, orders: DataFrame, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
     """Per visitor: sessions, orders, recency and churn. Without orders, theirs are null, not 0."""
-    return visitor_behavior(visits, orders, churn_days).select("uid", *BEHAVIOR_COLUMNS)
+    visitors = with_order_rhythm(session_stats(visits).join(order_totals(orders), "uid", "left"))
+    return with_churn(visitors, end_of_log(visits), churn_days).select("uid", *BEHAVIOR_COLUMNS)
 
 
 def temporal_features(visits: DataFrame, orders: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.operators.cleaning import clean_typed_logs
+from worthline.operators.cleaning import usable_logs
 from worthline.operators.features import Spans, feature_table
 from worthline.plans.preparation import read_clean_logs, save_clean_logs
 from worthline.plans.stages import run_stage
@@ -28,7 +28,7 @@ def build_features(
     spark: SparkSession, log_paths: Logs[str], output_path: str, spans: Spans = Spans()
 ) -> DataFrame:
     """Clean three typed Parquet logs and store their feature table."""
-    return save_features(clean_typed_logs(read_logs(spark, log_paths)), output_path, spans)
+    return save_features(usable_logs(read_logs(spark, log_paths)), output_path, spans)
 
 
 def feature_path(work_folder: str) -> str:

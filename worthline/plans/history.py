@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.operators.cleaning import distinct_rows
-from worthline.operators.joins import lookup
+from worthline.operators.joins import Lookup
 from worthline.sources.batch_tables import AppendTable
 from worthline.sources.schemas import LINE_NO
 from worthline.sources.storage import pin
@@ -18,7 +18,7 @@ def as_events(visits: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 class Touched(NamedTuple):
-    """The ``uid`` of each customer in a batch, and all their distinct visits and orders."""
+    """The ``uid`` of each customer in a batch, and all their visits and orders so far."""
 
     customers: DataFrame
     visits: DataFrame
@@ -38,9 +38,11 @@ class CustomerHistory:
 
         The history is scanned, but only those customers' rows are shuffled if they are few.
         """
-        customers = self.events.write(batch, distinct_rows(events)).select("uid").distinct()
-        so_far = self.events.read(self.events.batches(before=batch + 1))
-        theirs = pin(distinct_rows(lookup(so_far, customers, ["uid"], "left_semi")))
+        theirs = self.events.write(batch, distinct_rows(events))
+        customers = theirs.select("uid").distinct()
+        if earlier := self.events.batches(before=batch):
+            past = Lookup(customers, ["uid"]).attach(self.events.read(earlier), "left_semi")
+            theirs = theirs.unionByName(pin(past))
         return Touched(
             customers,
             theirs.where(F.isnull("buy_ts")).select(self.visit_columns),

@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthline.concurrency import run_all
 from worthline.operators.cleaning import complete_rows, distinct_rows
 from worthline.operators.features import Spans, features_from_profiles, visitor_profiles
+from worthline.operators.targets import SpendWindows
 from worthline.plans.history import CustomerHistory, as_events
 from worthline.sources.batch_tables import AppendTable, batch_folder, written_batches
-from worthline.sources.schemas import Logs
+from worthline.sources.schemas import FEATURE_COLUMNS, Logs
 from worthline.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -48,11 +50,19 @@ class RefreshableFeatures:
         """
         version = max(self._versions(), default=-1) + 1
         visits, orders, new_costs = map(complete_rows, new_rows)
-        costs = AppendTable(self.spark, f"{self.folder}/costs", new_costs.schema)
-        costs.write(version, new_costs)
-        profiles = self._update_profiles(version, visits, orders)
-        table = features_from_profiles(profiles, distinct_rows(costs.read()), self.spans, ("is_new",))
-        stored = write_table(table, batch_folder(f"{self.folder}/features", version))
+        cost_history = AppendTable(self.spark, f"{self.folder}/costs", new_costs.schema)
+        cost_history.write(version, new_costs)
+        costs = distinct_rows(cost_history.read())
+        profiles, spend = run_all(
+            self.spark,
+            lambda: self._update_profiles(version, visits, orders),
+            lambda: SpendWindows(costs, self.spans.spend_days),
+        )
+        table = features_from_profiles(profiles, costs, spend, self.spans.churn_days)
+        stored = write_table(
+            table.select("uid", *FEATURE_COLUMNS, "is_new"),
+            batch_folder(f"{self.folder}/features", version),
+        )
         log.info("Wrote version %d of the feature table in %s", version, self.folder)
         return stored
 

@@ -3,63 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import churn, cohorts, segments, sketches, targets, visitors
-from worthline.operators.features import price_profiles, visitor_profiles
-from worthline.queries.inputs import clean_logs, logs_with_repeated_visits
+from worthline.operators.features import visitor_targets
+from worthline.queries.inputs import typed_logs
 
 
 def order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase totals of every buyer, including those who never visited."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return visitors.order_stats(logs.visits, logs.orders)
 
 
 def visits_of_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full visit history of everyone who ever bought."""
-    logs = clean_logs(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return visitors.visits_of_buyers(logs.visits, logs.orders)
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, conversion, mean 180-day value and mean acquisition cost of each monthly cohort."""
-    visits, orders, costs = logs_with_repeated_visits(spark, data_dir)
-    return cohorts.cohort_summary(price_profiles(visitor_profiles(visits, orders), costs))
+    return cohorts.cohort_summary(visitor_targets(*typed_logs(spark, data_dir)))
 
 
 def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each monthly cohort's value builds up, day by day, over the 180-day horizon."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return cohorts.value_curves(logs.visits, logs.orders)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each monthly cohort that visits, and that also buys, in each later month."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return cohorts.retention(logs.visits, logs.orders)
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate, and past revenue of the churned, by latest source and device."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return churn.churn_by_segment(logs.visits, logs.orders)
 
 
 def monthly_churn_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn figure as it stood at the end of every month."""
-    return churn.monthly_snapshots(logs_with_repeated_visits(spark, data_dir).visits)
+    return churn.monthly_snapshots(typed_logs(spark, data_dir).visits)
 
 
 def conversion_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rate and mean 180-day value by weekday and hour of the first visit."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return segments.conversion_by_weekday_hour(logs.visits, logs.orders)
 
 
 def ltv_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of all 180-day value each tenth of the customers holds."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return segments.value_deciles(targets.lifetime_values(logs.visits, logs.orders))
 
 
 def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated visitors active each day, in the 30 days up to it, and ever."""
-    return sketches.active_visitors(logs_with_repeated_visits(spark, data_dir).visits)
+    return sketches.active_visitors(typed_logs(spark, data_dir).visits)

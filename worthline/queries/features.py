@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import channels, features, targets, visitors
-from worthline.queries.inputs import clean_logs, logs_with_repeated_visits, stored_features
+from worthline.queries.inputs import stored_features, typed_logs
 
 
 def feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,33 +13,33 @@ def feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavioral_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session and order statistics, conversion delay, purchase rhythm, recency and churn."""
-    logs = clean_logs(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return visitors.behavioral_features(logs.visits, logs.orders)
 
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar position of the first visit and weekday of the first purchase."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return visitors.temporal_features(logs.visits, logs.orders)
 
 
 def marketing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest device and source, with that source's conversion rate and spend per user."""
-    return channels.marketing_features(*logs_with_repeated_visits(spark, data_dir))
+    return channels.marketing_features(*typed_logs(spark, data_dir))
 
 
 def ltv_180(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's revenue up to 180 whole days after the first visit."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return targets.lifetime_values(logs.visits, logs.orders).select("uid", targets.LTV)
 
 
 def cac_source_30(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each buyer's last-touch source spent in the 30 days from the first purchase."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return targets.acquisition_costs(*logs).select("uid", targets.CAC)
 
 
 def cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valued customer, the mean targets and conversion rate of their monthly cohort."""
-    return features.cohort_features(*logs_with_repeated_visits(spark, data_dir))
+    return features.cohort_features(*typed_logs(spark, data_dir))

@@ -1,23 +1,17 @@
-"""What the reports start from: a data folder's logs, cleaned as needed, or their features."""
+"""What the reports start from: a data folder's logs, or their feature table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthline.operators.cleaning import clean_typed_logs, complete_rows, distinct_rows
+from worthline.operators.cleaning import usable_logs
 from worthline.plans.features import build_features
 from worthline.sources.schemas import Logs
 from worthline.sources.storage import scratch_folder
 from worthline.sources.tables import read_logs, table_paths
 
 
-def clean_logs(spark: SparkSession, data_dir: str) -> Logs[DataFrame]:
-    """The complete, distinct rows of the three logs."""
-    return clean_typed_logs(read_logs(spark, table_paths(data_dir)))
-
-
-def logs_with_repeated_visits(spark: SparkSession, data_dir: str) -> Logs[DataFrame]:
-    """Like ``clean_logs`` but for reports that repeats cannot sway: it spares the largest shuffle."""
-    visits, orders, costs = map(complete_rows, read_logs(spark, table_paths(data_dir)))
-    return Logs(visits, distinct_rows(orders), distinct_rows(costs))
+def typed_logs(spark: SparkSession, data_dir: str) -> Logs[DataFrame]:
+    """The three logs, ready for the operators."""
+    return usable_logs(read_logs(spark, table_paths(data_dir)))
 
 
 def stored_features_path(spark: SparkSession, data_dir: str) -> str:

@@ -3,59 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import attribution, channels, sketches, targets
-from worthline.queries.inputs import clean_logs, logs_with_repeated_visits
+from worthline.queries.inputs import typed_logs
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's first purchase with the last visit that started at or before it."""
-    logs = logs_with_repeated_visits(spark, data_dir)
-    return attribution.last_touches(logs.visits.drop("end_ts"), logs.orders)
+    logs = typed_logs(spark, data_dir)
+    return attribution.last_touches(logs.visits, logs.orders)
 
 
 def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with the visit that preceded it."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return attribution.attribute_orders(logs.visits, logs.orders)
 
 
 def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers and revenue that each source is credited with under three rules."""
-    logs = logs_with_repeated_visits(spark, data_dir)
-    return attribution.compare_attribution_rules(logs.visits.drop("end_ts"), logs.orders)
+    logs = typed_logs(spark, data_dir)
+    return attribution.compare_attribution_rules(logs.visits, logs.orders)
 
 
 def conversion_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days and visits buyers take to convert, per last-touch source."""
-    logs = clean_logs(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return attribution.conversion_delays(logs.visits, logs.orders)
 
 
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, buyers, conversion rate, spend and spend per user of each source."""
-    return channels.source_summary(*logs_with_repeated_visits(spark, data_dir))
+    return channels.source_summary(*typed_logs(spark, data_dir))
 
 
 def source_spend_next_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and day, the acquisition cost that a conversion at that midnight would get."""
-    return targets.forward_spend(clean_logs(spark, data_dir).costs)
+    return targets.forward_spend(typed_logs(spark, data_dir).costs)
 
 
 def source_romi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on marketing spend: the 180-day value of a source's buyers against all it spent."""
-    return channels.return_on_spend(*logs_with_repeated_visits(spark, data_dir))
+    return channels.return_on_spend(*typed_logs(spark, data_dir))
 
 
 def source_cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the buyers won by a source in a month take to pay back that month's spend."""
-    return channels.payback_periods(*logs_with_repeated_visits(spark, data_dir))
+    return channels.payback_periods(*typed_logs(spark, data_dir))
 
 
 def approx_source_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors and buyers per source and month, with totals over both."""
-    logs = logs_with_repeated_visits(spark, data_dir)
+    logs = typed_logs(spark, data_dir)
     return sketches.source_reach(logs.visits, logs.orders)
 
 
 def approx_session_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme session lengths per source and month."""
-    return sketches.session_length_quantiles(clean_logs(spark, data_dir).visits)
+    return sketches.session_length_quantiles(typed_logs(spark, data_dir).visits)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import cleaning, profiling
 from worthline.plans.preparation import quarantine_rejects
-from worthline.queries.inputs import clean_logs
+from worthline.queries.inputs import typed_logs
 from worthline.sources.storage import scratch_folder
 from worthline.sources.tables import read_exports
 
@@ -31,4 +31,4 @@ def rejected_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the oddities that survive cleaning, within and across the three logs."""
-    return profiling.consistency_audit(*clean_logs(spark, data_dir))
+    return profiling.consistency_audit(*typed_logs(spark, data_dir))

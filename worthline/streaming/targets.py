@@ -9,16 +9,16 @@ with the operators of the batch jobs.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from worthline.operators.attribution import last_touches
 from worthline.operators.cleaning import complete_rows, distinct_rows
 from worthline.operators.targets import (
     CAC,
     HORIZON_DAYS,
     LTV,
     SPEND_DAYS,
-    acquisition_costs,
+    SpendWindows,
     lifetime_values,
 )
 from worthline.plans.history import CustomerHistory, as_events
@@ -54,13 +54,13 @@ def keep_acquisition_costs(
 ) -> LiveTable:
     """Keep each buyer's first purchase, its last-touch source and that source's spend after it.
 
-    ``costs`` is a table, not a stream. A buyer is priced whenever a row of theirs arrives.
+    ``costs`` is a table, read when the job starts. A buyer is priced whenever a row of theirs arrives.
     """
-    clean_costs = distinct_rows(complete_rows(costs))
+    spend = SpendWindows(distinct_rows(complete_rows(costs)), spend_days)
     return _keep_per_customer(
         complete_rows(visits).select("uid", "start_ts", "source_id", "device"),
         complete_rows(orders).select("uid", "buy_ts"),
-        lambda *history: acquisition_costs(*history, clean_costs, spend_days),
+        lambda *history: spend.price(last_touches(*history), "source_id", "conversion_ts"),
         f"conversion_ts timestamp_ntz, source_id bigint, {CAC} double",
         folder,
         every,

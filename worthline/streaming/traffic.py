@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from worthline.functions.times import day_of
 from worthline.operators.cleaning import complete_rows, distinct_rows, valid_visits
-from worthline.operators.visitors import session_stats
+from worthline.operators.visitors import session_aggregates, summarise_visits, with_minutes
 from worthline.sources.batch_tables import KeyedTable
 from worthline.sources.schemas import LINE_NO
 from worthline.streaming.runner import LiveTable, start
@@ -30,7 +30,8 @@ def _new_visits(visits: DataFrame) -> DataFrame:
 
 def keep_session_stats(visits: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each visitor's session statistics and latest device and source."""
-    spark, stats = visits.sparkSession, session_stats(_new_visits(visits))
+    spark = visits.sparkSession
+    stats = summarise_visits(with_minutes(_new_visits(visits)), *session_aggregates())
     table = KeyedTable(spark, f"{folder}/table", stats.schema, ["uid"])
     writer = stats.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch: table.upsert(batch, changed)
