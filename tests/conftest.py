@@ -2,7 +2,14 @@ import os
 
 import pytest
 
+from tests.helpers import write_parquet
+from tests.sample_logs import odd_logs
+from worthline.ml.design import Design
+from worthline.operators import joins
+from worthline.queries.inputs import stored_features_path
 from worthline.session import build_session
+from worthline.sources.schemas import LOG_SCHEMAS
+from worthline.sources.tables import LOG_TABLES, read_features
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +35,42 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    """A data folder with the typed logs of ``odd_logs``."""
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows, schema in zip(LOG_TABLES, odd_logs(), LOG_SCHEMAS):
+        write_parquet(folder / f"{table}.parquet", rows, schema)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def features_path(spark, small_data):
+    return stored_features_path(spark, small_data)
+
+
+@pytest.fixture(scope="session")
+def features(spark, features_path):
+    return read_features(spark, features_path)
+
+
+@pytest.fixture(scope="session")
+def design(features):
+    return Design(features)
+
+
+@pytest.fixture(scope="session")
+def labelled(design):
+    """Each target's labelled rows in ``uid`` order, as pandas frames."""
+    rows = design.rows.toPandas().sort_values("uid")
+    return {target: part.reset_index(drop=True) for target, part in rows.groupby("target")}
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Make a few rows enough for a key to be salted and a table to be too large to broadcast."""
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 8)
+    monkeypatch.setattr(joins, "PROBES_PER_SLICE", 8)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)

@@ -2,9 +2,11 @@
 
 import math
 from datetime import datetime
+from operator import itemgetter
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,14 +17,18 @@ DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 at = datetime.fromisoformat
 
 
-def arrow_table(rows, ddl):
+def write_parquet(path, rows, ddl):
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
 
 
-def frame(spark, rows, ddl):
-    """A DataFrame of tuples that needs no Python workers to be read."""
-    return spark.createDataFrame(arrow_table(rows, ddl), StructType.fromDDL(ddl))
+def by_key(result, *keys):
+    """The rows of a DataFrame by one column, or by a tuple of several."""
+    rows = result.collect()
+    found = {itemgetter(*keys)(row): row for row in rows}
+    assert len(found) == len(rows), f"{keys} is not a key"
+    return found
 
 
 def connect(data_dir, tables=(*LOG_TABLES, *EXPORT_TABLES)):
