@@ -11,7 +11,7 @@ from worthline.ml.boosting import BoostedTrees, fit_boosted
 from worthline.ml.encoding import Encoding
 from worthline.ml.evaluation import staged_errors
 from worthline.ml.importance import gain_importance
-from worthline.ml.learners import RandomForest
+from worthline.ml.learners import RANDOM_FOREST, MLlibLearner
 from worthline.ml.training_sets import TrainingSets
 from worthline.sources.tables import small_table
 
@@ -110,18 +110,21 @@ def test_nothing_to_learn_gives_the_mean(fitted):
 def test_held_out_accuracy_is_on_a_par_with_mllib(spark, rows, model):
     unseen = AS_THEY_ARE.transform(as_rows(spark, *planted(600, seed=2)))
     # MLlib fits twice the residual, so this step size is the same learning rate.
-    mllib = GBTRegressor(featuresCol="feature_vector", maxIter=30, maxDepth=3, stepSize=0.05)
+    mllib = MLlibLearner(GBTRegressor, {"maxIter": 30, "maxDepth": 3, "stepSize": 0.05})
 
     def error(regressor):
         return regressor.transform(unseen).selectExpr("avg(abs(label - prediction))").first()[0]
 
-    assert error(model.stages[-1]) < 1.1 * error(mllib.fit(AS_THEY_ARE.transform(rows)))
-    assert error(RandomForest(n_trees=10).fit(as_sets(rows))["set"]) < 0.2 * LABELS.std()
+    assert error(model.stages[-1]) < 1.1 * error(mllib.fit(as_sets(rows))["set"])
+    assert error(RANDOM_FOREST.fit(as_sets(rows))["set"]) < 0.2 * LABELS.std()
 
 
 def test_an_extreme_value_gets_a_bin_of_its_own(spark):
     values = spark.range(100_000).selectExpr(
-        "'set' AS name", "id AS uid", "array(if(id = 0, 1e12, double(id))) AS features", "0d AS label"
+        "'set' AS name",
+        "id AS uid",
+        "array(if(id = 0, 1e12, double(id))) AS features",
+        "0d AS label",
     )
     (thresholds,) = learn_bins(TrainingSets(values, "name"))["set"].thresholds
     assert len(thresholds) < 128 and thresholds[-1] > 100_000

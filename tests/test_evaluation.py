@@ -68,7 +68,8 @@ def test_permutation_importance_is_the_mean_rise_over_all_donors(spark):
     found = by_key(permutation_importance(model, rows, inputs), "input_name")
     errors = np.abs(2 * x[:, None] - (2 * x + 0.5))
     assert found["x"].baseline_mae == pytest.approx(0.5)
-    assert found["x"].importance == pytest.approx(errors.mean() - 0.5, abs=6 * errors.std() / 3000**0.5)
+    standard_error = errors.std() / np.sqrt(10 * len(x))
+    assert found["x"].importance == pytest.approx(errors.mean() - 0.5, abs=6 * standard_error)
     assert len(set(found["x"].rises)) == 10
     assert [(found[name].rises, found[name].position) for name in ("idle", "same")] == [
         ([0] * 10, 2),

@@ -78,7 +78,11 @@ def test_a_refresh_survives_a_stop_and_a_repeat_and_equals_a_full_build(
 def test_the_ledger_counts_resent_orders_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     # Made-up deliveries: the second respells an order of the first and holds a spoiled one.
     first = [(1, "7", "2017-01-02", "10"), (2, "8", "2017-01-03", "1")]
-    second = [(3, "07", "2017-01-02T00:00", "1e1"), (4, "7", "2017-01-01", "-2"), (5, "9", "x", "1")]
+    second = [
+        (3, "07", "2017-01-02T00:00", "1e1"),
+        (4, "7", "2017-01-01", "-2"),
+        (5, "9", "soon", "1"),
+    ]
     first, second = (small_table(spark, r, raw_schema(RAW_FIELDS.orders)) for r in (first, second))
     OrderLedger(spark, str(tmp_path)).merge(first)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -37,7 +37,7 @@ def test_constant_slots_constant_labels_and_single_rows_are_fitted(spark, learne
 
 def test_the_iterative_fit_comes_within_two_percent_of_least_squares(design, labelled):
     train = labelled[CAC].query("split == 'train'")
-    least = np.sqrt(np.mean((train.label - linear_predictions(train, train, design.inputs, 0)) ** 2))
+    least = np.std(train.label - linear_predictions(train, train, design.inputs, penalty=0))
     scored = design.predict(design.fit(IterativeLinear()))
     errors = scored.where(f"target = '{CAC}' AND split = 'train'").selectExpr("label - prediction")
     assert least <= np.sqrt(np.mean(np.square(errors.collect()))) <= 1.02 * least
@@ -59,7 +59,8 @@ def test_leaving_out_inputs_equals_a_fit_without_them(features, labelled):
     errors = by_key(compare_input_sets(design, left_out), "input_set", "split")
     assert errors["all", "test"].n_slots - errors["no_orders", "test"].n_slots == 8
     for (name, split), found in errors.items():
-        part, inputs = rows[rows.split == split], [i for i in design.inputs if i not in left_out[name]]
+        part = rows[rows.split == split]
+        inputs = [each for each in design.inputs if each not in left_out[name]]
         expected = linear_predictions(rows[rows.split == "train"], part, inputs)
         assert found.mae == pytest.approx(np.abs(part.label - expected).mean())
 

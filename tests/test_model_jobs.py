@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from tests.helpers import assert_same_rows, by_key
 from tests.plain_models import linear_predictions
 from worthline.ml.boosting import BoostedTrees
 from worthline.ml.design import Design
-from worthline.ml.learners import RIDGE, IterativeLinear, RandomForest
+from worthline.ml.learners import RIDGE, IterativeLinear, MLlibLearner
 from worthline.ml.splits import Periods
 from worthline.ml.stacking import fit_stacks
 from worthline.ml.store import ModelStore
@@ -22,7 +23,7 @@ BOOSTED = BoostedTrees(n_trees=10, max_depth=2, learning_rate=0.3)
 LEARNERS = {
     "ridge": RIDGE,
     "sgd": IterativeLinear(max_iterations=3),
-    "rf": RandomForest(n_trees=3, max_depth=3),
+    "rf": MLlibLearner(RandomForestRegressor, {"numTrees": 3, "maxDepth": 3, "seed": 1}),
     "boost": BOOSTED,
 }
 NO_TRAIN_ROWS = Periods(validation_from="2000-01-01")
@@ -85,7 +86,8 @@ def test_every_visitor_is_scored_by_both_stored_models(
     for target, column in scoring.PREDICTIONS.items():
         train = labelled[target].query("split == 'train'")
         visitors[column] = linear_predictions(train, visitors, design.inputs)
-        np.testing.assert_allclose([scores[u][column] for u in visitors.uid], visitors[column], 1e-7)
+        found = [scores[uid][column] for uid in visitors.uid]
+        np.testing.assert_allclose(found, visitors[column], rtol=1e-7)
 
     holdout = visitors.dropna(subset=list(TARGETS)).query("'2018-01' <= first_session < '2018-07'")
     months = holdout.first_session.dt.to_period("M").dt.start_time.dt.date
@@ -99,7 +101,9 @@ def test_every_visitor_is_scored_by_both_stored_models(
 
 
 def test_the_training_curve_has_a_row_per_tree(spark, features_path, labelled, tmp_path):
-    curve = training.write_training_curve(spark, features_path, LTV, str(tmp_path), settings=BOOSTED)
+    curve = training.write_training_curve(
+        spark, features_path, LTV, str(tmp_path), settings=BOOSTED
+    )
     iterations, errors, sizes, baselines = zip(*curve.orderBy("iteration").collect())
     labels = labelled[LTV].query("split == 'train'").label
     assert iterations == tuple(range(10)) and set(sizes) == {len(labels)}

@@ -99,7 +99,8 @@ def test_source_reach_is_close_to_the_exact_counts(spark, data):
         data,
         """SELECT coalesce(source, 'all'), coalesce(period, 'all'), count(DISTINCT uid),
                count(DISTINCT uid) FILTER (uid IN (SELECT uid FROM o))
-           FROM (SELECT uid, source_id::TEXT AS source, strftime(start_ts, '%Y-%m') AS period FROM v)
+           FROM (SELECT uid, source_id::TEXT AS source, strftime(start_ts, '%Y-%m') AS period
+                 FROM v)
            GROUP BY CUBE (source, period)""",
     )
     assert len(estimates) == len(counts)

@@ -22,7 +22,8 @@ class Landing:
         self.stream = read_landing_folder(spark, str(folder), schema, files_per_batch=1)
 
     def deliver(self, rows):
-        write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", rows, self.schema)
+        number = len(list(self.folder.iterdir()))
+        write_parquet(self.folder / f"{number}.parquet", rows, self.schema)
 
 
 @pytest.fixture
@@ -112,7 +113,7 @@ def test_late_rows_change_the_source_or_remove_the_buyer(spark, visits, orders,
 
 
 def test_a_late_visit_corrects_its_own_day_once(spark, visits, folder):
-    booked = [(1, at("2017-01-01"), 5.0), (1, at("2017-01-01"), 5.0), (1, at("2017-01-01 09:00"), 1)]
+    booked = [(1, at("2017-01-01"), 5.0)] * 2 + [(1, at("2017-01-01 09:00"), 1.0)]
     costs = small_table(spark, booked, LOG_SCHEMAS.costs)
     visits.deliver([visit(1, "2017-01-01 10:00"), visit(1, "2018-06-01")])
     traffic.keep_daily_traffic(visits.stream, costs, folder).when_done()

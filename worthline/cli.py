@@ -50,7 +50,7 @@ OPTIONS = {
     "model": {"required": True, "help": "a stored model's name, such as ridge or best_tscv"},
     "target": {"required": True, "choices": TARGETS},
     "strict": {"action": "store_true", "help": "stop at a malformed value instead of dropping it"},
-    "name": {"required": True, "choices": sorted(REPORTS), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {"required": True, "choices": list(REPORTS), "metavar": "NAME", "help": "%(choices)s"},
     "data": {"required": True, "help": "the data folder"},
     "save_to": {"help": "also store the report there, as CSV if the path ends in .csv"},
 }

@@ -10,7 +10,7 @@ from worthline.ml.evaluation import error_metrics
 from worthline.ml.learners import RIDGE, Learner
 from worthline.ml.training_sets import TrainingSets, encode_each, predict_each
 
-# Inputs drawn from a customer's own orders. They span all history, so they give lifetime value away.
+# Inputs from a customer's own orders. They span all history, so they give lifetime value away.
 ORDER_INPUTS = (
     "n_orders",
     "revenue_total",
@@ -35,4 +35,5 @@ def compare_input_sets(
     rows = design.rows.withColumn("input_set", F.explode(F.lit(list(left_out))))
     encoded = encode_each(rows, "input_set", encodings).withColumn("n_slots", F.size("features"))
     models = learner.fit(TrainingSets(encoded.where(design.periods.is_train()), "input_set"))
-    return error_metrics(predict_each(encoded, "input_set", models), "input_set", "split", "n_slots")
+    scored = predict_each(encoded, "input_set", models)
+    return error_metrics(scored, "input_set", "split", "n_slots")

@@ -66,8 +66,10 @@ def approx_medians(train: DataFrame, by: str, inputs: Sequence[str]) -> DataFram
     )
 
 
-def numeric_stats(train: DataFrame, by: str, inputs: Sequence[str], exact: bool = True) -> DataFrame:
-    """Per group and numeric input: the ``median``, and ``mean`` and ``scale`` after filling with it.
+def numeric_stats(
+    train: DataFrame, by: str, inputs: Sequence[str], exact: bool = True
+) -> DataFrame:
+    """Per group and numeric input: ``median``, and ``mean`` and ``scale`` after filling with it.
 
     The filled rows' share of the mean and variance is added by formula instead of a second pass.
     Without ``exact`` the median is estimated, which saves sorting the distinct values.
@@ -89,6 +91,7 @@ def numeric_stats(train: DataFrame, by: str, inputs: Sequence[str], exact: bool
     filled = F.col("n_missing") / F.col("n_rows")
     shift = F.col("median") - F.col("average")
     deviation = F.sqrt((1 - filled) * (F.col("variance") + filled * shift * shift))
+    mean = F.col("average") + filled * shift
     is_constant = F.col("is_constant")
     return observed.join(medians, [by, "place"], "left").select(
         by,
@@ -96,7 +99,7 @@ def numeric_stats(train: DataFrame, by: str, inputs: Sequence[str], exact: bool
         "n_rows",
         "n_missing",
         "median",
-        F.when(is_constant, F.col("median")).otherwise(F.col("average") + filled * shift).alias("mean"),
+        F.when(is_constant, F.col("median")).otherwise(mean).alias("mean"),
         F.when(is_constant, 1.0).otherwise(deviation).alias("scale"),
     )
 
@@ -206,7 +209,7 @@ def fit_encodings(
     )
     numeric, seen, fills = defaultdict(dict), defaultdict(list), {}
     for row in numeric_rows:
-        numeric[row[by]][row.input_name] = row
+        numeric[row[by]][row.input_name] = [row.input_name, row.median, row.mean, row.scale]
     for row in category_rows:
         if row.rank > MAX_CATEGORIES:
             raise ValueError(
@@ -219,7 +222,7 @@ def fit_encodings(
     def encoding(group: str) -> Encoding:
         stats = [numeric[group][name] for name in inputs if name in numeric[group]]
         return Encoding(
-            numeric=[[s.input_name, s.median, s.mean, s.scale] for s in stats if s.scale is not None],
+            numeric=[entry for entry in stats if None not in entry],
             categorical=[
                 [name, fills[group, name], sorted(seen[group, name])]
                 for name in inputs

@@ -46,7 +46,7 @@ def error_metrics(scored: DataFrame, *by: str) -> DataFrame:
 
 
 def score_models(rows: DataFrame, loaders: Mapping[str, Callable[[], Transformer]]) -> DataFrame:
-    """``error_metrics`` of each named model. One that fails to load or score is logged and skipped."""
+    """``error_metrics`` of each model. One that fails to load or score is logged and skipped."""
 
     def score(name: str) -> DataFrame | None:
         try:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.ml import Transformer
+from pyspark.ml import Predictor, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ class Learner(Protocol):
         """One model per training set; each adds ``prediction`` to encoded rows."""
 
 
-def fit_with_mllib(
+def _fit_each(
     sets: TrainingSets, fit: Callable[[DataFrame, SetSummary], Transformer]
 ) -> dict[str, Transformer]:
     """Call ``fit`` on the ``feature_vector`` and ``label`` of every training set at once.
@@ -51,7 +51,7 @@ def fit_with_mllib(
 
 @dataclass(frozen=True)
 class IterativeLinear:
-    """Approaches the least mean squared error plus ``penalty`` times the squared weights, by L-BFGS."""
+    """Minimises the mean squared error plus ``penalty`` times the squared weights, by L-BFGS."""
 
     penalty: float = 1e-4
     max_iterations: int = 1000
@@ -59,7 +59,7 @@ class IterativeLinear:
 
     def fit(self, sets: TrainingSets) -> dict[str, Transformer]:
         """One model per training set."""
-        return fit_with_mllib(sets, self._fit_one)
+        return _fit_each(sets, self._fit_one)
 
     def _fit_one(self, rows: DataFrame, summary: SetSummary) -> LinearModel:
         if summary.label_deviation == 0:
@@ -82,31 +82,25 @@ class IterativeLinear:
 
 
 @dataclass(frozen=True)
-class RandomForest:
-    """Averages trees grown on resamples of the rows, with every slot a candidate at every split."""
+class MLlibLearner:
+    """Any ``pyspark.ml`` regressor, given as its class and the parameters to create it with."""
 
-    n_trees: int = 100
-    max_depth: int = 8
-    max_bins: int = 64
-    seed: int = SEED
+    regressor: type[Predictor]
+    params: Mapping[str, object]
 
     def fit(self, sets: TrainingSets) -> dict[str, Transformer]:
         """One model per training set."""
-        return fit_with_mllib(sets, self._fit_one)
-
-    def _fit_one(self, rows: DataFrame, _: SetSummary) -> Transformer:
-        return RandomForestRegressor(
-            featuresCol="feature_vector",
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            featureSubsetStrategy="all",
-            seed=self.seed,
-        ).fit(rows)
+        create = partial(self.regressor, featuresCol="feature_vector", **self.params)
+        return _fit_each(sets, lambda rows, _: create().fit(rows))
 
 
 RIDGE = LeastSquares(penalty=1.0)
 
+RANDOM_FOREST = MLlibLearner(
+    RandomForestRegressor,
+    {"numTrees": 100, "maxDepth": 8, "maxBins": 64, "featureSubsetStrategy": "all", "seed": SEED},
+)
+
 BOOSTING_PRESETS = {
     "boost_fast": BoostedTrees(n_trees=100, max_depth=6, learning_rate=0.3, trees_per_batch=5),
     "boost_medium": BoostedTrees(n_trees=100, max_depth=5, learning_rate=0.1, trees_per_batch=5),
@@ -117,7 +111,7 @@ BASE_LEARNERS: Mapping[str, Learner] = {
     "linear": LeastSquares(),
     "ridge": RIDGE,
     "sgd": IterativeLinear(),
-    "rf": RandomForest(),
+    "rf": RANDOM_FOREST,
     **BOOSTING_PRESETS,
 }
 

@@ -80,7 +80,7 @@ def labelled_rows(
 def expanding_folds(
     train: DataFrame, date_column: str = "first_session", n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """Repeat each target's rows once per time-ordered ``fold`` that holds them, with their ``role``.
+    """Each target's rows, once per time-ordered ``fold`` that holds them, with their ``role``.
 
     The last rows are cut into ``n_folds`` equal blocks. A fold scores one block and fits all the
     rows before it, so it never learns from the future. Too few rows for that give no folds.

@@ -30,7 +30,7 @@ class SetSummary(NamedTuple):
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Tasks for an iterative fit: one per core, fewer if they would idle, more if they would swell."""
+    """The tasks for a fit: one per core, unless that gives each too few or too many rows."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
     return max(1, busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
@@ -54,7 +54,7 @@ class TrainingSets:
         self._lock = threading.Lock()
 
     def spread_rows(self) -> DataFrame:
-        """``rows`` for learners that read them often: checkpointed once, in ``n_tasks`` equal parts.
+        """``rows`` for learners that read them often: checkpointed in ``n_tasks`` equal parts.
 
         The sets lie one after the other, so that a task works for as few models as possible.
         """
@@ -67,7 +67,8 @@ class TrainingSets:
         within_set = F.xxhash64("uid") / 2.0**64 + 0.5
         place, before = F.lit(0.0), 0
         for name, summary in self.summaries.items():
-            place = F.when(F.col("name") == name, before + within_set * summary.n_rows).otherwise(place)
+            own_place = before + within_set * summary.n_rows
+            place = F.when(F.col("name") == name, own_place).otherwise(place)
             before += summary.n_rows
         return (place * self.n_tasks / max(self.n_rows, 1)).cast("int")
 
@@ -92,7 +93,9 @@ def _transform_each(rows: DataFrame, by: str, stages: Mapping[str, Transformer])
 
 def encode_each(rows: DataFrame, by: str, encodings: Mapping[str, Encoding]) -> DataFrame:
     """Encode each row with the encoding that its ``by`` column names; other rows are left out."""
-    return _transform_each(rows, by, encodings) if encodings else Encoding().transform(rows.limit(0))
+    if not encodings:
+        return Encoding().transform(rows.limit(0))
+    return _transform_each(rows, by, encodings)
 
 
 def predict_each(rows: DataFrame, by: str, models: Mapping[str, Transformer]) -> DataFrame:

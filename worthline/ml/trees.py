@@ -1,5 +1,6 @@
 """A fitted ensemble of regression trees, and the transformer that scores rows with it."""
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -52,10 +53,11 @@ class Trees(NamedTuple):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The predictions of all the trees together."""
-        predictions = np.full(len(features), self.base)
-        for predictions in self.staged_predictions(features):
-            pass
-        return predictions
+        return deque(self.staged_predictions(features), maxlen=1).pop()
+
+    def mean_train_prediction(self) -> float:
+        """The mean prediction over the rows that the trees were fitted to."""
+        return self.base + float(np.average(self.leaf_values, 1, self.leaf_counts).sum())
 
     def split_gains(self) -> np.ndarray:
         """The fall in squared error that each node's split brings, up to a common factor."""

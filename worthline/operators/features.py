@@ -95,7 +95,7 @@ def cohort_features(
 def features_from_profiles(
     profiles: DataFrame, costs: DataFrame, spend: SpendWindows, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
-    """Add the remaining feature columns to stored ``visitor_profiles``, which are read four times."""
+    """Add the other feature columns to stored ``visitor_profiles``, which are read four times."""
     visitors = spend.price(profiles, "touch_source", "first_order").withColumns(
         {"is_buyer": F.isnotnull("n_orders"), "cohort_month": month_of("first_session")}
     )

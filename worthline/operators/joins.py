@@ -79,7 +79,7 @@ class BusyKeys:
         return self._match(rows, "left").select(*rows.columns, chosen)
 
     def deal_distinct(self, log: DataFrame) -> DataFrame:
-        """``distinct_rows``, partitioned by ``salted_keys`` so that one shuffle serves what follows.
+        """``distinct_rows``, partitioned by ``salted_keys`` so that the shuffle serves a join too.
 
         Copies of a row must meet in one task, so a busy key's copies are thinned out beforehand.
         """
@@ -89,14 +89,14 @@ class BusyKeys:
 
 
 def distinct_by_visitor(log: DataFrame) -> DataFrame:
-    """A log's distinct rows, laid out so that grouping them by ``uid`` shuffles little or nothing."""
+    """A log's distinct rows, laid out so that grouping by ``uid`` shuffles little or nothing."""
     return BusyKeys(log).deal_distinct(log).drop("_slice")
 
 
 def join_distinct(
     log: DataFrame, visitors: DataFrame, how: str = "inner", where: Column | None = None
 ) -> DataFrame:
-    """``salted_join`` of a log's distinct rows to a table with a row per ``uid``, in one shuffle."""
+    """``salted_join`` of a log's distinct rows to a table keyed by ``uid``, in one shuffle."""
     busy = BusyKeys(log)
     joined = _join(busy.deal_distinct(log), busy.copy(visitors), busy.salted_keys, how, where)
     return joined.drop("_slice")

@@ -104,7 +104,7 @@ def forward_spend(costs: DataFrame, spend_days: int = SPEND_DAYS) -> DataFrame:
 
 
 def spend_steps(costs: DataFrame, spend_days: int = SPEND_DAYS) -> DataFrame:
-    """A source's ``spend`` in a window that opens on ``day``, later than ``after`` and by ``until``.
+    """A source's ``spend`` in a window that opens on ``day``, past ``after`` and by ``until``.
 
     As the opening time moves through a day, the sum changes only when a cost of that day leaves
     the window or a cost of the closing day enters it; the days between stay in until midnight.

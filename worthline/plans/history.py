@@ -13,7 +13,7 @@ from worthline.sources.storage import pin
 
 
 def as_events(visits: DataFrame, orders: DataFrame) -> DataFrame:
-    """Complete visits and orders as one table, in which the orders are the rows with a ``buy_ts``."""
+    """Complete visits and orders as one table; the orders are the rows with a ``buy_ts``."""
     return visits.unionByName(orders.drop(LINE_NO), allowMissingColumns=True)
 
 

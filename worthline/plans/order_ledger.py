@@ -25,7 +25,9 @@ class OrderLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._orders = AppendTable(spark, f"{folder}/orders", StructType.fromDDL(ORDER_SCHEMA))
-        self._totals = KeyedTable(spark, f"{folder}/totals", StructType.fromDDL(TOTALS_SCHEMA), ["uid"])
+        self._totals = KeyedTable(
+            spark, f"{folder}/totals", StructType.fromDDL(TOTALS_SCHEMA), ["uid"]
+        )
 
     def orders(self) -> DataFrame:
         """The distinct clean orders of all finished deliveries."""

@@ -36,15 +36,17 @@ def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
         for target, model in RIDGE.fit(design.training_sets).items()
         for term, value in model.coefficients(design.encodings[target].slot_names()).items()
     ]
-    return small_table(spark, terms, "target string, term string, coefficient double, n_train bigint")
+    schema = "target string, term string, coefficient double, n_train bigint"
+    return small_table(spark, terms, schema)
 
 
 def fit_iterative_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acquisition cost as predicted by a weakly penalised linear model fitted in repeated passes."""
+    """Acquisition cost as predicted by a weakly penalised linear model, fitted iteratively."""
     design = Design(stored_features(spark, data_dir), [CAC])
     models = design.fit(BASE_LEARNERS["sgd"])
     n_iterations = models[CAC].stages[-1].getOrDefault("iterations") if models else 0
-    return design.predict(models).select(*PREDICTION_COLUMNS, F.lit(n_iterations).alias("n_iterations"))
+    scored = design.predict(models).select(*PREDICTION_COLUMNS)
+    return scored.withColumn("n_iterations", F.lit(n_iterations))
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both targets as predicted by boosted trees at their tuned settings, stored and loaded back."""
+    """Both targets as predicted by their tuned boosted trees, stored and loaded back."""
     features = stored_features(spark, data_dir)
     models = boosted_models(features, TARGETS, scratch_folder(spark, "models"))
     return Design(features).predict(models).select("target", *PREDICTION_COLUMNS)

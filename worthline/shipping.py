@@ -1,4 +1,4 @@
-"""Making this package importable in Python tasks, whether or not the executors have it installed."""
+"""Making this package importable in Python tasks, even where the executors lack it."""
 
 import io
 import threading

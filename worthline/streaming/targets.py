@@ -54,7 +54,7 @@ def keep_acquisition_costs(
 ) -> LiveTable:
     """Keep each buyer's first purchase, its last-touch source and that source's spend after it.
 
-    ``costs`` is a table, read when the job starts. A buyer is priced whenever a row of theirs arrives.
+    ``costs`` is a table, read when the job starts. A buyer is priced whenever they get a new row.
     """
     spend = SpendWindows(distinct_rows(complete_rows(costs)), spend_days)
     return _keep_per_customer(

@@ -47,8 +47,10 @@ def keep_daily_traffic(
     ``costs`` is a table, not a stream. A day is priced whenever it gets a visit.
     """
     spark, day = visits.sparkSession, ["source_id", "visit_day"]
-    sessions = _new_visits(visits).select("source_id", day_of("start_ts").alias("visit_day"))
-    visitors = complete_rows(visits).select("source_id", day_of("start_ts").alias("visit_day"), "uid")
+    visit_day = day_of("start_ts").alias("visit_day")
+    sessions = _new_visits(visits).select("source_id", visit_day)
+    # A stream cannot count distinct values, but it can count the rows that survive deduplication.
+    visitors = complete_rows(visits).select("source_id", visit_day, "uid")
     traffic = (
         sessions.unionByName(visitors.distinct(), allowMissingColumns=True)
         .groupBy(day)
