@@ -16,6 +16,8 @@ from worthline.sources.tables import LOG_TABLES, read_features
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, which end before heavier compilation would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any arithmetic that is not on wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",
@@ -69,8 +71,17 @@ def labelled(design):
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch):
-    """Make a few rows enough for a key to be salted and a table to be too large to broadcast."""
+def as_if_huge(spark, monkeypatch):
+    """Let a few rows make a key busy, a table too large to broadcast, and a task of their own."""
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 8)
     monkeypatch.setattr(joins, "PROBES_PER_SLICE", 8)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -58,7 +58,7 @@ def test_estimated_medians_can_stand_in_for_exact_ones(train):
 
 def test_too_many_categories_are_refused_rather_than_cut(train, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_CATEGORIES", 1)
-    with pytest.raises(ValueError, match="kind has over 1 categories"):
+    with pytest.raises(ValueError, match="kind has too many categories"):
         fit_encodings(train, "g", ["kind"])
 
 

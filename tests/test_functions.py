@@ -65,11 +65,10 @@ def test_elapsed_time_is_floored_and_ignores_daylight_saving(spark, start, end,
 def test_calendar_parts_keep_a_time_that_the_session_zone_skips(spark):
     row = small_table(spark, [(at("2017-03-12 02:30"),)], "t timestamp_ntz").select(
         times.month_of("t"),
-        times.hour_number("t") % 24,
         times.is_weekend("t"),
         times.end_of_day(times.day_of("t")),
     )
-    assert tuple(row.first()) == (date(2017, 3, 1), 2, True, at("2017-03-12 23:59:59.999999"))
+    assert tuple(row.first()) == (date(2017, 3, 1), True, at("2017-03-12 23:59:59.999999"))
 
 
 def test_empty_totals_are_zero_and_constants_have_no_correlation(spark):

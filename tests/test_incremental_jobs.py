@@ -98,3 +98,10 @@ def test_the_ledger_counts_resent_orders_once_even_after_a_stop(spark, tmp_path,
         (7, 2, 8.0, at("2017-01-01"), at("2017-01-02")),
         (8, 1, 1.0, at("2017-01-03"), at("2017-01-03")),
     ]
+
+
+def test_a_stage_whose_output_is_gone_runs_again(spark, tmp_path):
+    def run():
+        return run_stage(spark, str(tmp_path), "stage", "inputs", list, [f"{tmp_path}/absent"])
+
+    assert run() != run()

@@ -24,12 +24,14 @@ ON_LOGS = [
     features.cohort_features,
     marketing.last_touch_attribution,
     marketing.order_attribution,
+    marketing.visitor_sources,
     marketing.attribution_comparison,
     marketing.conversion_delay_by_source,
     marketing.source_summary,
     marketing.source_spend_next_30_days,
     marketing.source_romi,
     marketing.source_cohort_payback,
+    customers.session_stats,
     customers.order_stats,
     customers.visits_of_buyers,
     customers.cohort_summary,

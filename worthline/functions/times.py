@@ -45,11 +45,6 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
-def hour_number(moment: Column | str) -> Column:
-    """Whole hours since the start of 1970."""
-    return F.unix_date(day_of(moment)) * 24 + F.hour(moment)
-
-
 def end_of_day(day: Column | str) -> Column:
     """The last microsecond of a date."""
     return _column(day).cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND")

@@ -59,7 +59,8 @@ def sum_arrays(
 
     def gathered(partials: DataFrame, n_lanes: int) -> DataFrame:
         narrowed = partials.withColumn("lane", F.expr(f"lane % {n_lanes}"))
-        return narrowed.repartition(n_tasks, "key", "lane").sortWithinPartitions("key", "lane")
+        n_mergers = min(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+        return narrowed.repartition(n_mergers, "key", "lane").sortWithinPartitions("key", "lane")
 
     ship_package(rows.sparkSession)
     partials, n_lanes = rows.mapInArrow(start, PARTIAL_SCHEMA), n_tasks

@@ -5,20 +5,27 @@ The statistics are learned for many groups of rows at once, such as targets or f
 sample deviation where the exact median and the population deviation are wanted.
 """
 
+import statistics
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from worthline.concurrency import run_all
+from worthline.functions.aggregates import total
 from worthline.ml.stored_params import StoredTransformer, param
-from worthline.operators.ordering import exact_medians
+from worthline.operators.joins import Lookup
+from worthline.operators.ordering import exact_medians, with_position
 from worthline.operators.sketches import QUANTILE_ACCURACY
 
-MAX_CATEGORIES = 2_000
+NUMERIC_SLOT = "num__%s"
+CATEGORY_SLOT = "cat__%s_%s"
+
+# The categories are part of the fitted models, so there is a limit to them over all groups.
+MAX_CATEGORIES = 20_000
 
 
 def column_roles(rows: DataFrame, inputs: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -38,14 +45,14 @@ def _category(rows: DataFrame, name: str) -> Column:
     return F.when(F.col(name), "True").when(~F.col(name), "False") if is_flag else F.col(name)
 
 
-def _cells(rows: DataFrame, by: str, values: dict[str, Column], data_type: str) -> DataFrame:
+def _cells(rows: DataFrame, by: str, values: Sequence[Column], data_type: str) -> DataFrame:
     """The long form of some inputs: ``by``, the input's ``place`` among them, and its ``value``."""
-    cells = F.array(*values.values()).cast(f"array<{data_type}>")
+    cells = F.array(*values).cast(f"array<{data_type}>")
     return rows.select(by, F.posexplode(cells).alias("place", "value"))
 
 
 def _numeric_cells(rows: DataFrame, by: str, inputs: Sequence[str]) -> DataFrame:
-    return _cells(rows, by, {name: F.expr(_number(name)) for name in inputs}, "double")
+    return _cells(rows, by, [F.expr(_number(name)) for name in inputs], "double")
 
 
 def _input_name(inputs: Sequence[str]) -> Column:
@@ -107,26 +114,26 @@ def numeric_stats(
 def category_counts(train: DataFrame, by: str, inputs: Sequence[str]) -> DataFrame:
     """Per group, categorical input and category: ``n_rows`` after filling, and ``is_fill``.
 
-    Nulls are filled with the commonest category, the lowest on ties. ``rank`` numbers an input's
-    categories from 1 in ascending order.
+    Nulls are filled with the commonest category, the lowest on ties.
     """
     _, categorical = column_roles(train, inputs)
-    values = {name: _category(train, name) for name in categorical}
-    same_input = Window.partitionBy(by, "place")
-    n_missing = F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).over(same_input)
-    is_fill = F.row_number().over(same_input.orderBy(F.desc("count"), "value")) == 1
+    values = [_category(train, name) for name in categorical]
+    counts = _cells(train, by, values, "string").groupBy(by, "place", "value").count()
+    is_known = F.isnotnull("value")
+    # One row per group and input, whatever the data holds.
+    fills = counts.groupBy(by, "place").agg(
+        F.min(F.when(is_known, F.struct(-F.col("count"), "value")))["value"].alias("fill"),
+        total("count", ~is_known).alias("n_missing"),
+    )
+    is_fill = F.col("value") == F.col("fill")
     return (
-        _cells(train, by, values, "string")
-        .groupBy(by, "place", "value")
-        .count()
-        .withColumn("n_missing", n_missing)
-        .where(F.isnotnull("value"))
+        counts.join(F.broadcast(fills), [by, "place"])
+        .where(is_known)
         .select(
             by,
             "place",
             _input_name(categorical),
             F.col("value").alias("category"),
-            F.row_number().over(same_input.orderBy("value")).alias("rank"),
             (F.col("count") + F.when(is_fill, F.col("n_missing")).otherwise(0)).alias("n_rows"),
             is_fill.alias("is_fill"),
         )
@@ -137,20 +144,16 @@ def category_slots(train: DataFrame, by: str, inputs: Sequence[str]) -> DataFram
     """``category_counts`` with each category's ``slot`` name and its index in ``features``."""
     numeric, _ = column_roles(train, inputs)
     has_slot = [(F.count(F.expr(_number(name))) > 0).cast("int") for name in numeric]
-    numeric_slots = train.groupBy(by).agg(sum(has_slot, F.lit(0)).alias("n_numeric"))
-    place = F.row_number().over(Window.partitionBy(by).orderBy("place", "rank")) - 1
-    return (
-        category_counts(train, by, inputs)
-        .join(numeric_slots, by)
-        .select(
-            by,
-            "input_name",
-            "category",
-            F.format_string("cat__%s_%s", "input_name", "category").alias("slot"),
-            (F.col("n_numeric") + place).alias("slot_index"),
-            "n_rows",
-            "is_fill",
-        )
+    numeric_slots = Lookup(train.groupBy(by).agg(sum(has_slot, F.lit(0)).alias("n_numeric")), [by])
+    categories = with_position(category_counts(train, by, inputs), ["place", "category"], [by])
+    return numeric_slots.attach(categories).select(
+        by,
+        "input_name",
+        "category",
+        F.format_string(CATEGORY_SLOT, "input_name", "category").alias("slot"),
+        (F.col("n_numeric") + F.col("position")).cast("int").alias("slot_index"),
+        "n_rows",
+        "is_fill",
     )
 
 
@@ -169,9 +172,9 @@ class Encoding(StoredTransformer):
 
     def slot_names(self) -> list[str]:
         """The names of the elements of ``features``, in order."""
-        names = [f"num__{name}" for name, *_ in self.getOrDefault("numeric")]
+        names = [NUMERIC_SLOT % name for name, *_ in self.getOrDefault("numeric")]
         for name, _, categories in self.getOrDefault("categorical"):
-            names += [f"cat__{name}_{category}" for category in categories]
+            names += [CATEGORY_SLOT % (name, category) for category in categories]
         return names
 
     def without(self, inputs: Sequence[str]) -> "Encoding":
@@ -201,20 +204,18 @@ def fit_encodings(
     train: DataFrame, by: str, inputs: Sequence[str], exact: bool = True
 ) -> dict[str, Encoding]:
     """Learn an encoding for each value of ``by``. An input without a value there gets no slot."""
-    categories = category_counts(train, by, inputs).where(F.col("rank") <= MAX_CATEGORIES + 1)
     numeric_rows, category_rows = run_all(
         train.sparkSession,
         lambda: numeric_stats(train, by, inputs, exact).collect(),
-        categories.collect,
+        lambda: category_counts(train, by, inputs).take(MAX_CATEGORIES + 1),
     )
+    if len(category_rows) > MAX_CATEGORIES:
+        name = statistics.mode(row.input_name for row in category_rows)
+        raise ValueError(f"{name} has too many categories for a slot each; group or drop it.")
     numeric, seen, fills = defaultdict(dict), defaultdict(list), {}
     for row in numeric_rows:
         numeric[row[by]][row.input_name] = [row.input_name, row.median, row.mean, row.scale]
     for row in category_rows:
-        if row.rank > MAX_CATEGORIES:
-            raise ValueError(
-                f"{row.input_name} has over {MAX_CATEGORIES} categories, too many for a slot each."
-            )
         seen[row[by], row.input_name].append(row.category)
         if row.is_fill:
             fills[row[by], row.input_name] = row.category

@@ -24,6 +24,8 @@ NOT_INPUTS = (
     *TARGETS,
     *COHORT_COLUMNS,
 )
+# Nor are the columns that a refresh and ``labelled_rows`` add.
+BOOKKEEPING = ("is_new", "target", "split", "label")
 
 
 class Periods(NamedTuple):
@@ -55,8 +57,8 @@ class Periods(NamedTuple):
 
 
 def model_inputs(features: DataFrame) -> list[str]:
-    """The columns of a feature table that models may use."""
-    return [name for name in features.columns if name not in NOT_INPUTS]
+    """The columns of a feature table, or of its labelled rows, that models may use."""
+    return [name for name in features.columns if name not in NOT_INPUTS + BOOKKEEPING]
 
 
 def labelled_rows(

@@ -81,6 +81,11 @@ class TreeEnsemble(StoredTransformer, HasPredictionCol):
         """Wrap fitted trees."""
         return cls(arrays=[np.asarray(field).tolist() for field in trees])
 
+    @classmethod
+    def constant(cls, value: float) -> "TreeEnsemble":
+        """A model that predicts ``value`` for every row."""
+        return cls(arrays=[value, [[NO_SPLIT]], [[np.inf]], [[0.0, 0.0]], [[1.0, 0.0]]])
+
     def trees(self) -> Trees:
         """The fitted trees."""
         base, *fields = self.getOrDefault("arrays")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthline.functions.times import hour_number, whole_days_between
+from worthline.functions.times import whole_days_between
 from worthline.operators.joins import BusyKeys, join_distinct, salted_join
+from worthline.operators.ordering import in_ranges
 from worthline.operators.visitors import (
     conversions,
     first_logged_source,
@@ -43,12 +44,14 @@ def attribute_orders(visits: DataFrame, orders: DataFrame) -> DataFrame:
     touches = visits.select("uid", F.col("start_ts").alias("at"), touch)
     purchases = orders.select("uid", F.col("buy_ts").alias("at"), "buy_ts", "revenue")
     busy = BusyKeys(visits.select("uid").union(orders.select("uid")))
-    ordinary, _ = busy.split(touches.unionByName(purchases.distinct(), allowMissingColumns=True))
-    _, crowded = busy.split(touches.unionByName(purchases, allowMissingColumns=True))
-    so_far = Window.partitionBy("uid", "hour").orderBy(F.asc_nulls_first("at"))
+    timelines, _ = busy.split(touches.unionByName(purchases.distinct(), allowMissingColumns=True))
+    timelines = timelines.withColumn("_block", F.lit(0))
+    if busy:
+        _, crowded = busy.split(touches.unionByName(purchases, allowMissingColumns=True))
+        timelines = timelines.unionByName(_cut_into_blocks(crowded.distinct()))
+    so_far = Window.partitionBy("uid", "_block").orderBy(F.asc_nulls_first("at"))
     return (
-        ordinary.unionByName(_cut_into_hours(crowded), allowMissingColumns=True)
-        .withColumns(
+        timelines.withColumns(
             {
                 "touch": F.max("touch").over(so_far),
                 "is_first": F.col("buy_ts") == F.min("buy_ts").over(so_far),
@@ -59,42 +62,46 @@ def attribute_orders(visits: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_hours(timelines: DataFrame) -> DataFrame:
-    """The distinct events of busy visitors with their ``hour``, so that many tasks can share them.
+def _cut_into_blocks(timelines: DataFrame) -> DataFrame:
+    """Cut busy visitors' timelines into blocks of equal size, so that many tasks share them.
 
-    Each hour opens with an extra, timeless row that sums up all the hours before it.
+    Each block opens with an extra, timeless row that sums up all the blocks before it.
     """
-    events = timelines.withColumn("hour", hour_number("at"))
-    earlier = Window.partitionBy("uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    events = in_ranges(timelines, ["uid", "at", F.asc_nulls_first("revenue")])
+    earlier = Window.partitionBy("uid").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = {"touch": F.max("touch"), "buy_ts": F.min("buy_ts")}
     openings = (
-        events.groupBy("uid", "hour")
+        events.groupBy("uid", "_block")
         .agg(*(value.alias(name) for name, value in carried.items()))
         .withColumns({name: value.over(earlier) for name, value in carried.items()})
     )
-    return events.distinct().unionByName(openings, allowMissingColumns=True)
+    return events.unionByName(openings, allowMissingColumns=True)
 
 
-def compare_attribution_rules(visits: DataFrame, orders: DataFrame) -> DataFrame:
-    """Buyers and revenue per source under each of the three ways to give a visitor a source.
+def visitor_sources(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per visitor: the source that each of three rules gives them.
 
     ``first_logged`` is behind the source rates, ``last_touch`` behind the acquisition cost, and
     ``latest`` is the feature table's own ``source_id``.
     """
-    sources = summarise_visits(
-        salted_join(visits.drop("end_ts"), conversions(orders)),
-        first_logged_source(),
-        latest_visit(up_to_conversion()).alias("touch"),
+    return _sources(salted_join(visits.drop("end_ts"), conversions(orders), how="left"))
+
+
+def _sources(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("uid").agg(
+        first_logged_source().alias("first_logged"),
+        latest_visit(up_to_conversion())["source_id"].alias("last_touch"),
+        latest_visit()["source_id"].alias("latest"),
     )
+
+
+def compare_attribution_rules(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Buyers and revenue per source under each rule of ``visitor_sources``."""
+    revenues = order_totals(orders).select("uid", "revenue_total")
     credits = (
-        sources.join(order_totals(orders), "uid")
-        .select(
-            "revenue_total",
-            F.col("first_logged_source").alias("first_logged"),
-            F.col("touch.source_id").alias("last_touch"),
-            F.col("source_id").alias("latest"),
-        )
-        .unpivot("revenue_total", None, "rule", "source_id")
+        _sources(salted_join(visits.drop("end_ts"), conversions(orders)))
+        .join(revenues, "uid")
+        .unpivot(revenues.columns, None, "rule", "source_id")
         .where(F.isnotnull("source_id"))
         .groupBy("rule", "source_id")
         .agg(F.count("*").alias("n_buyers"), F.sum("revenue_total").alias("revenue"))

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from worthline.sources.storage import pin
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into ranges of about equal size, numbered in ``order`` as ``_block``.
+
+    The cuts come from a sample and differ from run to run, so the result is checkpointed.
+    """
+    return pin(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+
+
 def with_position(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -21,12 +29,10 @@ def with_position(
     that many equal ones and ``position`` is that of the first. The ``by`` columns are meant for
     labels such as target or fold: they have a handful of values and no nulls.
     """
-    ranges = rows.repartitionByRange(*by, *order)
     if weight is None:
-        return number_within_blocks(
-            ranges.sortWithinPartitions(*by, *order), F.spark_partition_id(), by
-        )
-    blocks = pin(ranges.withColumn("_block", F.spark_partition_id()))
+        ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+        return number_within_blocks(ranges, F.spark_partition_id(), by)
+    blocks = in_ranges(rows, [*by, *order])
     sizes = blocks.groupBy(*by, "_block").agg(F.sum(weight).alias("_size"))
     in_block = Window.partitionBy(*by, "_block").orderBy(*order)
     numbered = blocks.withColumn("_row", F.sum(weight).over(in_block) - F.col(weight))

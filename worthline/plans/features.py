@@ -1,13 +1,14 @@
 """Building and storing the feature table, from typed logs or all the way from raw CSV."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.operators.cleaning import usable_logs
 from worthline.operators.features import Spans, feature_table
-from worthline.plans.preparation import read_clean_logs, save_clean_logs
+from worthline.plans.preparation import clean_log_paths, read_clean_logs, save_clean_logs
 from worthline.plans.stages import run_stage
 from worthline.sources.csv_files import read_raw_logs
 from worthline.sources.schemas import Logs
@@ -50,8 +51,9 @@ def run_feature_stages(
         costs = logs.costs.select("source_id", F.col("date").alias("dt"), "costs")
         save_features(logs._replace(costs=costs), feature_path(work_folder), spans)
 
-    cleaned = run_stage(spark, work_folder, "clean", fingerprint(spark, raw_paths), clean)
-    return run_stage(spark, work_folder, "features", f"{cleaned} {spans}", build)
+    stage = partial(run_stage, spark, work_folder)
+    cleaned = stage("clean", fingerprint(spark, raw_paths), clean, clean_log_paths(clean_folder))
+    return stage("features", f"{cleaned} {spans}", build, [feature_path(work_folder)])
 
 
 def raw_logs_to_features(

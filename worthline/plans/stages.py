@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,14 @@ log = logging.getLogger(__name__)
 
 
 def run_stage(
-    spark: SparkSession, work_folder: str, name: str, inputs: str, job: Callable[[], object]
+    spark: SparkSession,
+    work_folder: str,
+    name: str,
+    inputs: str,
+    job: Callable[[], object],
+    outputs: Iterable[str] = (),
 ) -> str:
-    """Run ``job`` unless it has already finished in this folder for the same ``inputs``.
+    """Run ``job`` unless it has finished for the same ``inputs`` and its ``outputs`` still exist.
 
     Returns an id of the run whose output is in place. Passed on as the next stage's ``inputs``,
     it makes that stage run again whenever this one did.
@@ -23,7 +28,7 @@ def run_stage(
     record = f"{work_folder}/stages/{name}"
     if is_written(spark, record):
         last = spark.read.schema("inputs string, run_id string").json(record).first()
-        if last.inputs == inputs:
+        if last.inputs == inputs and all(is_written(spark, path) for path in outputs):
             log.info("Reusing finished stage %s", name)
             return last.run_id
         # Were this run to stop halfway, the old record would vouch for a half-replaced output.

@@ -7,6 +7,11 @@ from worthline.operators.features import visitor_targets
 from worthline.queries.inputs import typed_logs
 
 
+def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visitor's session statistics and latest channel, from the visit log alone."""
+    return visitors.session_stats(typed_logs(spark, data_dir).visits)
+
+
 def order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase totals of every buyer, including those who never visited."""
     logs = typed_logs(spark, data_dir)

@@ -8,7 +8,9 @@ from worthline.ml import importance, shapley
 from worthline.ml.design import Design
 from worthline.ml.evaluation import worst_segments
 from worthline.ml.learners import RIDGE, TUNED_BOOSTING, Learner
+from worthline.ml.splits import model_inputs
 from worthline.ml.training_sets import predict_each
+from worthline.ml.trees import TreeEnsemble
 from worthline.operators.targets import CAC, LTV
 from worthline.plans.diagnosis import N_LEADING, SEGMENTS, diagnose_model
 from worthline.queries.inputs import stored_features, stored_features_path
@@ -17,12 +19,12 @@ from worthline.sources.storage import pin, scratch_folder
 
 def _cost_model(
     spark: SparkSession, data_dir: str, learner: Learner = TUNED_BOOSTING[CAC]
-) -> tuple[Design, PipelineModel]:
+) -> tuple[PipelineModel, DataFrame]:
+    """A model of acquisition cost and its holdout rows; without train rows, nothing to explain."""
     design = Design(stored_features(spark, data_dir), [CAC])
-    models = design.fit(learner)
-    if not models:
-        raise ValueError(f"{CAC} has no train rows, so there is no model to explain.")
-    return design, models[CAC]
+    if models := design.fit(learner):
+        return models[CAC], design.holdout
+    return design.with_encoding(CAC, TreeEnsemble.constant(0.0)), design.holdout.limit(0)
 
 
 def segment_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,34 +35,34 @@ def segment_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot's share of the error that the boosted acquisition-cost model removes."""
-    _, model = _cost_model(spark, data_dir)
+    model, _ = _cost_model(spark, data_dir)
     return importance.gain_importance(spark, model)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the error of the ridge acquisition-cost model rises when an input is shuffled."""
-    design, model = _cost_model(spark, data_dir, RIDGE)
-    return importance.permutation_importance(model, design.holdout, design.inputs)
+    model, holdout = _cost_model(spark, data_dir, RIDGE)
+    return importance.permutation_importance(model, holdout, model_inputs(holdout))
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction of the boosted acquisition-cost model, split among its slots."""
-    design, model = _cost_model(spark, data_dir)
-    return shapley.per_slot(shapley.with_contributions(model, design.holdout))
+    model, holdout = _cost_model(spark, data_dir)
+    return shapley.per_slot(shapley.with_contributions(model, holdout))
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, spread and direction of the contributions of the 20 most influential slots."""
-    design, model = _cost_model(spark, data_dir)
-    explained = shapley.with_contributions(model, design.holdout)
+    model, holdout = _cost_model(spark, data_dir)
+    explained = shapley.with_contributions(model, holdout)
     summary = shapley.summarise_contributions(model, explained)
     return summary.where(F.col("position") <= N_LEADING).drop("slot_index")
 
 
 def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value against contribution for the five leading slots, with the slot that interacts most."""
-    design, model = _cost_model(spark, data_dir)
-    explained = pin(shapley.with_contributions(model, design.holdout))
+    model, holdout = _cost_model(spark, data_dir)
+    explained = pin(shapley.with_contributions(model, holdout))
     return shapley.dependence(explained, shapley.summarise_contributions(model, explained))
 
 

@@ -18,6 +18,12 @@ def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.attribute_orders(logs.visits, logs.orders)
 
 
+def visitor_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's source under the three rules, to trace why two reports disagree."""
+    logs = typed_logs(spark, data_dir)
+    return attribution.visitor_sources(logs.visits, logs.orders)
+
+
 def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers and revenue that each source is credited with under three rules."""
     logs = typed_logs(spark, data_dir)

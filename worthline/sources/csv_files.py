@@ -1,6 +1,7 @@
 """Headed CSV files: raw exports on the way in, typed tables in both directions."""
 
 import csv
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,7 +21,8 @@ DIALECT = {
 }
 TO_THE_SECOND = "yyyy-MM-dd HH:mm:ss"
 TO_THE_MICROSECOND = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def write_csv(rows: DataFrame, path: str, time_format: str = TO_THE_MICROSECOND) -> None:
@@ -93,6 +95,7 @@ def _read_alike(
     if absent := [name for name in fields if name not in names]:
         raise ValueError(f"{files[0]} has no column for {', '.join(absent)}.")
     schema = StructType([StructField(name, StringType()) for name in names])
-    records = spark.read.options(**DIALECT).csv(files, schema, multiLine=spans_lines)
+    literal_paths = [GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
+    records = spark.read.options(**DIALECT).csv(literal_paths, schema, multiLine=spans_lines)
     block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_file_block")
     return records.select(*(name for name in (LINE_NO, *fields) if name in names), block)

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +44,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    # Spark itself reads the setting only when it starts.
+    current = context.getCheckpointDir()
+    if current is None or urlparse(folder).path not in current:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
