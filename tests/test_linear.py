@@ -67,12 +67,12 @@ def test_leaving_out_inputs_equals_a_fit_without_them(features, labelled):
 
 def test_many_partial_sums_are_merged_in_steps(spark, monkeypatch):
     monkeypatch.setattr(array_sums, "FAN_IN", 2)
-    totals = array_sums.sum_arrays(
-        spark.range(90, numPartitions=7),
-        7,
-        lambda batch: [(("parity", n % 2), np.array([1, 0, n])) for n in batch["id"].to_pylist()],
-        lambda _, total: total,
-    )
+
+    def add(tally, batch):
+        for number in batch["id"].to_pylist():
+            tally.array(("parity", number % 2), 3)[:] += [1, 0, number]
+
+    totals = array_sums.sum_arrays(spark.range(90, numPartitions=7), 7, add, lambda _, total: total)
     assert {key: total.tolist() for key, total in totals.items()} == {
         ("parity", 0): [45, 0, 1980],
         ("parity", 1): [45, 0, 2025],

@@ -4,46 +4,67 @@ import functools
 import gc
 import json
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from worthline.shipping import ship_package
 
 Key = tuple[str | int, ...]
 Batches = Iterable[pa.RecordBatch]
+Result = TypeVar("Result")
 
 # No task adds up more than about this many partial sums of one key.
 FAN_IN = 64
-PARTIAL_SCHEMA = "key string, lane bigint, size bigint, places binary, amounts binary"
+PARTIAL_SCHEMA = pa.schema(
+    {
+        "key": pa.string(),
+        "lane": pa.int64(),
+        "size": pa.int64(),
+        "mask": pa.binary(),
+        "amounts": pa.binary(),
+    }
+)
+
+
+class Tally(dict):
+    """A task's running sums by key."""
+
+    def array(self, key: Key, shape: int | tuple[int, ...]) -> np.ndarray:
+        """The array to add to for a key; it starts as zeros."""
+        if key not in self:
+            self[key] = np.zeros(shape)
+        return self[key]
 
 
 def sum_arrays(
     rows: DataFrame,
     n_tasks: int,
-    emit: Callable[[pa.RecordBatch], Iterable[tuple[Key, np.ndarray]]],
-    finish: Callable[[Key, np.ndarray], np.ndarray],
-) -> dict[Key, np.ndarray]:
-    """Add up, per key, the flattened arrays that ``emit`` makes of each batch of ``rows``.
+    add: Callable[[Tally, pa.RecordBatch], None],
+    finish: Callable[[Key, np.ndarray], Result],
+) -> dict[Key, Result]:
+    """Sum, per key and over all ``rows``, what ``add`` adds to a tally for each Arrow batch.
 
     Each partition, of which there are about ``n_tasks``, is summed where it lies. The partial sums
-    are shuffled by key, in steps if there are many, and ``finish`` boils each total down in a task.
-    Only its results are collected, so they must be of a model's size, not the data's.
+    are shuffled by key, in steps if there are many, and ``finish`` boils each flattened total down
+    in a task. Only its results are collected, so they must be of a model's size, not the data's.
     """
 
     def start(batches: Batches) -> Iterator[pa.RecordBatch]:
         _freeze_worker_heap()
-        totals = {}
+        tally = Tally()
         for batch in batches:
-            for key, array in emit(batch):
-                totals[key] = totals[key] + array if key in totals else array
-        for key, total in totals.items():
+            add(tally, batch)
+        for key, total in tally.items():
             yield _pack(json.dumps(key), TaskContext.get().partitionId(), total.ravel())
 
     def merge(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -51,7 +72,7 @@ def sum_arrays(
 
     def conclude(batches: Batches) -> Iterator[pa.RecordBatch]:
         results = {
-            key: np.asarray(finish(tuple(json.loads(key)), total), float).tobytes()
+            key: pickle.dumps(finish(tuple(json.loads(key)), total))
             for key, _, total in _merged(batches)
         }
         if results:
@@ -63,11 +84,12 @@ def sum_arrays(
         return narrowed.repartition(n_mergers, "key", "lane").sortWithinPartitions("key", "lane")
 
     ship_package(rows.sparkSession)
-    partials, n_lanes = rows.mapInArrow(start, PARTIAL_SCHEMA), n_tasks
+    schema = from_arrow_schema(PARTIAL_SCHEMA)
+    partials, n_lanes = rows.mapInArrow(start, schema), n_tasks
     while (n_lanes := math.ceil(n_lanes / FAN_IN)) > 1:
-        partials = gathered(partials, n_lanes).mapInArrow(merge, PARTIAL_SCHEMA)
+        partials = gathered(partials, n_lanes).mapInArrow(merge, schema)
     finished = gathered(partials, 1).mapInArrow(conclude, "key string, result binary")
-    return {tuple(json.loads(key)): np.frombuffer(result) for key, result in finished.collect()}
+    return {tuple(json.loads(key)): pickle.loads(result) for key, result in finished.collect()}
 
 
 @functools.cache
@@ -78,15 +100,9 @@ def _freeze_worker_heap() -> None:
 
 def _pack(key: str, lane: int, total: np.ndarray) -> pa.RecordBatch:
     """Histograms are mostly empty, so only the non-zero elements travel."""
-    places = np.flatnonzero(total != 0)
-    row = {
-        "key": key,
-        "lane": lane,
-        "size": total.size,
-        "places": places.astype(np.int32).tobytes(),
-        "amounts": total[places].astype(float, copy=False).tobytes(),
-    }
-    return pa.RecordBatch.from_pylist([row])
+    mask = total != 0
+    row = key, lane, total.size, np.packbits(mask).tobytes(), total.compress(mask).tobytes()
+    return pa.record_batch([[value] for value in row], schema=PARTIAL_SCHEMA)
 
 
 def _merged(batches: Batches) -> Iterator[tuple[str, int, np.ndarray]]:
@@ -95,5 +111,6 @@ def _merged(batches: Batches) -> Iterator[tuple[str, int, np.ndarray]]:
     for (key, lane, size), parts in groupby(rows, itemgetter("key", "lane", "size")):
         total = np.zeros(size)
         for part in parts:
-            total[np.frombuffer(part["places"], np.int32)] += np.frombuffer(part["amounts"])
+            mask = np.unpackbits(np.frombuffer(part["mask"], np.uint8)).view(bool)
+            total[np.flatnonzero(mask)] += np.frombuffer(part["amounts"])
         yield key, lane, total

@@ -15,9 +15,8 @@ A batch of one tree is textbook boosting. Larger batches give up a little accura
 proportionally fewer passes.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +25,14 @@ from pyspark.sql import DataFrame
 from worthline.ml.array_sums import sum_arrays
 from worthline.ml.binning import Bins, learn_bins
 from worthline.ml.training_sets import TrainingSets, sets_in
-from worthline.ml.trees import NO_SPLIT, TreeEnsemble, Trees, find_leaves
+from worthline.ml.tree_batches import FittedLeaves, TreeBatch
+from worthline.ml.trees import TreeEnsemble, Trees
 from worthline.sources.storage import pin
 
+# A model is known by the name of its training set and its place among that set's models.
+ModelKey = tuple[str, int]
+Batches = Mapping[ModelKey, TreeBatch]
+
 BLOCK_SCHEMA = "name string, n_rows bigint, bins binary, residuals binary"
 
 
@@ -53,63 +57,35 @@ class BoostedTrees:
         return {name: models[0] for name, models in fitted.items()}
 
 
-@dataclass(frozen=True)
-class _Batch:
-    """The trees that one model is growing. ``cuts`` holds each node's last bin to go left."""
-
-    settings: BoostedTrees
-    bins: Bins
-    resolution: float
-    cuts: np.ndarray
-
-    def is_grown(self) -> bool:
-        return self.cuts.shape[1] == 2**self.settings.max_depth - 1
-
-    def slots(self, cuts: np.ndarray) -> np.ndarray:
-        return np.where(cuts == NO_SPLIT, NO_SPLIT, self.bins.slot[cuts])
-
-    def leaves(self, binned: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        return find_leaves(binned, self.slots(cuts), cuts % len(self.bins))
-
-    def rounded(self, residuals: np.ndarray) -> np.ndarray:
-        """Residuals on a grid on which sums are exact, and so the same in any order of adding.
-
-        Otherwise rounding would break ties between splits differently from one run to the next.
-        """
-        return np.round(residuals / self.resolution) * self.resolution
-
-
-ModelKey = tuple[str, int]
-Batches = Mapping[ModelKey, _Batch]
-
-
 def fit_boosted(
     sets: TrainingSets, settings: Mapping[str, Sequence[BoostedTrees]]
 ) -> dict[str, list[TreeEnsemble]]:
     """Fit, for every training set, one model for each of the settings listed under its name."""
     bins, summaries = learn_bins(sets), sets.summaries
     models = {(name, i): each for name in summaries for i, each in enumerate(settings[name])}
-    rmse = {key: summaries[key[0]].label_deviation for key in models}
+    rmse = {(name, i): summaries[name].label_deviation for name, i in models}
     grown = {key: [] for key in models}
 
-    def next_batch(key: ModelKey) -> _Batch:
-        size = min(models[key].trees_per_batch, models[key].n_trees - len(grown[key]))
-        largest_sum = summaries[key[0]].n_rows * rmse[key]
-        resolution = math.ldexp(1.0, max(math.frexp(largest_sum)[1] - 50, -1000))
-        return _Batch(models[key], bins[key[0]], resolution, np.empty((size, 0), int))
+    def next_batch(key: ModelKey) -> TreeBatch:
+        (name, _), model = key, models[key]
+        size = min(model.trees_per_batch, model.n_trees - len(grown[key]))
+        residual_bound = summaries[name].n_rows * rmse[key]
+        return TreeBatch(bins[name], model.learning_rate, residual_bound, np.empty((size, 0), int))
+
+    def too_shallow(batches: Batches) -> Batches:
+        return {key: b for key, b in batches.items() if b.n_leaves < 2 ** models[key].max_depth}
 
     blocks = _first_blocks(sets, bins, {name: len(settings[name]) for name in summaries})
     while unfinished := [key for key in models if len(grown[key]) < models[key].n_trees]:
         blocks = pin(blocks)
         batches = {key: next_batch(key) for key in unfinished}
-        while growing := {key: batch for key, batch in batches.items() if not batch.is_grown()}:
+        while growing := too_shallow(batches):
             batches |= _grow_level(blocks, sets.n_tasks, growing)
         leaves = _fit_leaves(blocks, sets.n_tasks, batches)
         for key, batch in batches.items():
             values, counts, rmse[key] = leaves[key]
-            thresholds = batch.bins.upper_edge[batch.cuts]
-            grown[key] += zip(batch.slots(batch.cuts), thresholds, values, counts)
-        blocks = _subtract(blocks, batches, {key: leaves[key][0] for key in batches})
+            grown[key] += zip(batch.slots, batch.thresholds(), values, counts)
+        blocks = _subtract(blocks, batches, leaves)
 
     fitted = {name: [] for name in summaries}
     for (name, _), trees in grown.items():
@@ -138,111 +114,52 @@ def _first_blocks(
     return sets.spread_rows().mapInArrow(pack, BLOCK_SCHEMA)
 
 
-def _open(block: dict, batches: Batches) -> Iterator[tuple[ModelKey, np.ndarray, np.ndarray]]:
-    """A block's bin numbers and residuals, for each of the given models that learns from it."""
-    keys = [key for key in batches if key[0] == block["name"]]
-    if keys:
-        within_slot = np.frombuffer(block["bins"], np.uint8).reshape(-1, block["n_rows"])
-        binned = within_slot + batches[keys[0]].bins.first[:, None]
-        residuals = np.frombuffer(block["residuals"]).reshape(-1, block["n_rows"])
-        yield from ((key, binned, residuals[key[1]]) for key in keys)
-
-
-def _grow_level(blocks: DataFrame, n_tasks: int, batches: Batches) -> dict[ModelKey, _Batch]:
-    """One pass: give every tree another level. Trees that are alike so far share a histogram."""
-    shapes = {key: np.unique(b.cuts, axis=0, return_inverse=True) for key, b in batches.items()}
-
-    def histograms(arrow_batch):
-        for block in arrow_batch.to_pylist():
-            for key, binned, residuals in _open(block, batches):
-                batch = batches[key]
-                weights = np.tile(batch.rounded(residuals), len(binned))
-                for shape, cuts in enumerate(shapes[key][0]):
-                    cells = (binned + batch.leaves(binned, cuts) * len(batch.bins)).ravel()
-                    size = (len(cuts) + 1) * len(batch.bins)
-                    sums, counts = np.bincount(cells, weights, size), np.bincount(cells, None, size)
-                    yield (*key, shape), np.concatenate([sums, counts])
-
-    def splits(key, histogram):
-        batch, n_alike = batches[key[:2]], np.sum(shapes[key[:2]][1] == key[2])
-        sums, counts = histogram.reshape(2, -1, len(batch.bins))
-        return _take_turns(_gains(sums, counts, batch.bins), batch, n_alike)
-
-    level = {key: np.empty(np.add(b.cuts.shape, (0, 1)), int) for key, b in batches.items()}
-    for (name, index, shape), cuts in sum_arrays(blocks, n_tasks, histograms, splits).items():
-        alike = shapes[name, index][1] == shape
-        level[name, index][alike] = cuts.reshape(alike.sum(), -1)
-    return {key: replace(b, cuts=np.hstack([b.cuts, level[key]])) for key, b in batches.items()}
-
-
-def _gains(sums: np.ndarray, counts: np.ndarray, bins: Bins) -> np.ndarray:
-    """Per node and bin: the fall in squared error if the slot's bins up to that one went left."""
-    total, n_rows = (each[:, bins.slot == 0].sum(axis=1, keepdims=True) for each in (sums, counts))
-    left_total = sums.cumsum(axis=1) - total * bins.slot
-    n_left = counts.cumsum(axis=1) - n_rows * bins.slot
-    sizes = n_left * (n_rows - n_left) * n_rows
-    squares = (left_total * n_rows - total * n_left) ** 2
-    return np.divide(squares, sizes, out=np.zeros_like(squares), where=sizes > 0)
-
-
-def _take_turns(gains: np.ndarray, batch: _Batch, n_trees: int) -> np.ndarray:
-    """Let trees that are alike so far each pick the best split of every node, in turn.
-
-    A tree takes the learning rate's share out of the gap that its split found, so for the next
-    tree that slot's gain has shrunk accordingly. This is what makes a batch's trees differ.
-    """
-    nodes, bins, picks = np.arange(len(gains)), batch.bins, []
-    remaining = np.maximum.reduceat(gains, bins.first, axis=1)
-    for _ in range(n_trees):
-        slots = remaining.argmax(axis=1)
-        cuts = np.where(bins.slot == slots[:, None], gains, 0).argmax(axis=1)
-        picks.append(np.where(remaining[nodes, slots] > 0, cuts, NO_SPLIT))
-        remaining[nodes, slots] *= (1 - batch.settings.learning_rate) ** 2
-    return np.array(picks)
-
-
-def _fit_leaves(
-    blocks: DataFrame, n_tasks: int, batches: Batches
-) -> dict[ModelKey, tuple[np.ndarray, np.ndarray, float]]:
-    """One pass: each model's leaf values and row counts, and its error before the batch.
-
-    What a tree leaves for a later one follows from how many rows each pair of their leaves has in
-    common, so the trees can be fitted in sequence without reading the rows again.
-    """
-
-    def overlaps(arrow_batch):
-        for block in arrow_batch.to_pylist():
-            for key, binned, residuals in _open(block, batches):
-                batch, n_leaves = batches[key], batches[key].cuts.shape[1] + 1
-                weights = batch.rounded(residuals)
-                leaves = np.array([batch.leaves(binned, cuts) for cuts in batch.cuts])
-                cells = (leaves + np.arange(len(leaves))[:, None] * n_leaves) * n_leaves
-                parts = [[residuals @ residuals]]
-                for tree, own in enumerate(leaves):
-                    parts += [np.bincount(own, weights, n_leaves), np.bincount(own, None, n_leaves)]
-                    parts += [np.bincount((cells[:tree] + own).ravel(), None, tree * n_leaves**2)]
-                yield key, np.concatenate(parts)
-
-    def leaf_values(key, totals):
-        batch, n_leaves = batches[key], batches[key].cuts.shape[1] + 1
-        values, counts = np.zeros((2, len(batch.cuts), n_leaves))
-        rest = totals[1:]
-        for tree in range(len(batch.cuts)):
-            ends = np.cumsum([n_leaves, n_leaves, tree * n_leaves**2])
-            sums, counts[tree], shared, rest = np.split(rest, ends)
-            unexplained = sums - values[:tree].ravel() @ shared.reshape(-1, n_leaves)
-            values[tree] = batch.settings.learning_rate * unexplained / np.maximum(counts[tree], 1)
-        rmse = math.sqrt(totals[0] / counts[0].sum())
-        return np.concatenate([values.ravel(), counts.ravel(), [rmse]])
+def _unpack(
+    blocks: Iterable[dict], batches: Batches
+) -> Iterator[tuple[ModelKey, np.ndarray, np.ndarray]]:
+    """Each block's bin numbers and residuals, for each of the given models that learns from it."""
+    for block in blocks:
+        if keys := [(name, index) for name, index in batches if name == block["name"]]:
+            within_slot = np.frombuffer(block["bins"], np.uint8).reshape(-1, block["n_rows"])
+            binned = within_slot + batches[keys[0]].bins.first[:, None]
+            residuals = np.frombuffer(block["residuals"]).reshape(-1, block["n_rows"])
+            for name, index in keys:
+                yield (name, index), binned, residuals[index]
+
+
+def _grow_level(blocks: DataFrame, n_tasks: int, batches: Batches) -> dict[ModelKey, TreeBatch]:
+    """One pass: sum the histograms of every model's trees and give each tree another level."""
+
+    def add(tally, arrow_batch):
+        for key, binned, residuals in _unpack(arrow_batch.to_pylist(), batches):
+            batch, groups = batches[key], range(len(batches[key].twins))
+            totals = [tally.array((*key, group), batch.histogram_shape) for group in groups]
+            batch.add_histograms(totals, binned, residuals)
 
+    def choose(key, histogram):
+        name, index, group = key
+        return batches[name, index].choose_cuts(histogram, group)
+
+    chosen = sum_arrays(blocks, n_tasks, add, choose)
     return {
-        key: (*result[:-1].reshape(2, len(batches[key].cuts), -1), result[-1])
-        for key, result in sum_arrays(blocks, n_tasks, overlaps, leaf_values).items()
+        key: batch.deepened([chosen[(*key, group)] for group in range(len(batch.twins))])
+        for key, batch in batches.items()
     }
 
 
+def _fit_leaves(blocks: DataFrame, n_tasks: int, batches: Batches) -> dict[ModelKey, FittedLeaves]:
+    """One pass: sum how the leaves of every model's trees overlap, and fit their values."""
+
+    def add(tally, arrow_batch):
+        for key, binned, residuals in _unpack(arrow_batch.to_pylist(), batches):
+            totals = tally.array(key, batches[key].overlap_shape)
+            batches[key].add_overlaps(totals, binned, residuals)
+
+    return sum_arrays(blocks, n_tasks, add, lambda key, totals: batches[key].fit_leaves(totals))
+
+
 def _subtract(
-    blocks: DataFrame, batches: Batches, leaf_values: Mapping[ModelKey, np.ndarray]
+    blocks: DataFrame, batches: Batches, leaves: Mapping[ModelKey, FittedLeaves]
 ) -> DataFrame:
     """The blocks with the batches' predictions taken off their residuals."""
 
@@ -250,9 +167,9 @@ def _subtract(
         for arrow_batch in arrow_batches:
             for block in arrow_batch.to_pylist():
                 block["residuals"] = bytearray(block["residuals"])
-                for key, binned, residuals in _open(block, batches):
-                    for cuts, values in zip(batches[key].cuts, leaf_values[key]):
-                        residuals -= values[batches[key].leaves(binned, cuts)]
-                yield pa.RecordBatch.from_pylist([block])
+                for key, binned, residuals in _unpack([block], batches):
+                    for tree, values in enumerate(leaves[key].values):
+                        residuals -= values[batches[key].leaves(binned, tree)]
+                yield pa.RecordBatch.from_pylist([block], arrow_batch.schema)
 
     return blocks.mapInArrow(update, BLOCK_SCHEMA)

@@ -58,15 +58,17 @@ class LeastSquares:
     def fit(self, sets: TrainingSets) -> dict[str, LinearModel]:
         """One model per training set."""
 
-        def cross_products(batch):
+        def add_cross_products(tally, batch):
             for name, features, labels in sets_in(batch):
                 columns = np.column_stack([np.ones(len(labels)), features, labels])
-                yield (name, columns.shape[1]), columns.T @ columns
+                width = columns.shape[1]
+                products = tally.array((name, width), (width, width))
+                products += columns.T @ columns
 
         def solve(key, products):
             return self._solve(products.reshape(key[1], key[1]))
 
-        solutions = sum_arrays(sets.rows, sets.n_tasks, cross_products, solve)
+        solutions = sum_arrays(sets.rows, sets.n_tasks, add_cross_products, solve)
         return {
             name: LinearModel(intercept=float(terms[0]), weights=terms[1:].tolist())
             for (name, _), terms in sorted(solutions.items())

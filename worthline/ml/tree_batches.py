@@ -1,0 +1,170 @@
+"""The arithmetic of boosting: what a task sums for a batch of trees, and what the totals decide."""
+
+import math
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+
+from worthline.ml.binning import Bins
+from worthline.ml.trees import NO_SPLIT, find_leaves
+
+
+class FittedLeaves(NamedTuple):
+    """Values and train rows per tree and leaf, and the model's error before these trees."""
+
+    values: np.ndarray
+    counts: np.ndarray
+    rmse: float
+
+
+@dataclass(frozen=True)
+class TreeBatch:
+    """Consecutive trees of one model that grow together, a level at a time.
+
+    ``cuts`` has a line per tree and holds, for each node so far, the last bin that goes left.
+    ``residual_bound`` is at least the sum of the absolute residuals. Methods take a block's rows as
+    ``binned``, their bin numbers with a line per slot, and their ``residuals``.
+    """
+
+    bins: Bins
+    learning_rate: float
+    residual_bound: float
+    cuts: np.ndarray
+
+    @property
+    def n_leaves(self) -> int:
+        """The places in the bottom level of each tree."""
+        return self.cuts.shape[1] + 1
+
+    @cached_property
+    def twins(self) -> list[np.ndarray]:
+        """The groups of trees that are alike so far, and so need only one histogram."""
+        _, groups = np.unique(self.cuts, axis=0, return_inverse=True)
+        return [np.flatnonzero(groups == group) for group in range(groups.max() + 1)]
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """The slot that each node splits."""
+        return np.where(self.cuts == NO_SPLIT, NO_SPLIT, self.bins.slot[self.cuts])
+
+    def thresholds(self) -> np.ndarray:
+        """The highest value that each node sends left."""
+        return np.where(self.cuts == NO_SPLIT, np.inf, self.bins.upper_edge[self.cuts])
+
+    def leaves(self, binned: np.ndarray, tree: int) -> np.ndarray:
+        """Each row's leaf in one of the trees."""
+        cuts = np.where(self.cuts[tree] == NO_SPLIT, len(self.bins), self.cuts[tree])
+        return find_leaves(binned, self.slots[tree], cuts)
+
+    def _on_grid(self, residuals: np.ndarray) -> np.ndarray:
+        """Round to a grid on which sums are exact, and so the same in any order of adding.
+
+        Otherwise rounding would break ties between splits differently from one run to the next.
+        """
+        step = math.ldexp(1.0, max(math.frexp(self.residual_bound)[1] - 50, -1000))
+        return np.round(residuals / step) * step
+
+    @property
+    def histogram_shape(self) -> tuple[int, int, int]:
+        """Residual sums and row counts, by leaf and bin."""
+        return 2, self.n_leaves, len(self.bins)
+
+    def add_histograms(
+        self, totals: list[np.ndarray], binned: np.ndarray, residuals: np.ndarray
+    ) -> None:
+        """Add a block to the histogram of each group of ``twins``."""
+        by_row, weights = np.ascontiguousarray(binned.T), self._on_grid(residuals)
+        roots = _sums_and_counts(by_row, weights, len(self.bins))
+        for total, trees in zip(totals, self.twins):
+            leaves = self.leaves(binned, trees[0])
+            # The fullest leaf often has most of the rows. It is the root less the other leaves.
+            fullest = np.bincount(leaves).argmax()
+            rest = np.flatnonzero(leaves != fullest)
+            cells = by_row.take(rest, axis=0)
+            cells += (leaves[rest] * len(self.bins))[:, None]
+            tallies = _sums_and_counts(cells, weights[rest], total[0].size)
+            for by_leaf, root, tally in zip(total, roots, tallies):
+                tally = tally.reshape(by_leaf.shape)
+                by_leaf += tally
+                by_leaf[fullest] += root - tally.sum(axis=0)
+
+    def choose_cuts(self, histogram: np.ndarray, group: int) -> np.ndarray:
+        """Let a group of ``twins`` each pick the best split of every leaf, in turn.
+
+        A tree takes the learning rate's share out of the gap that its split found, so for the next
+        tree that slot's gain has shrunk accordingly. This is what makes a batch's trees differ.
+        """
+        gains = _gains(*histogram.reshape(self.histogram_shape), self.bins)
+        remaining = np.maximum.reduceat(gains, self.bins.first, axis=1)
+        leaves, picks = np.arange(self.n_leaves), []
+        for _ in self.twins[group]:
+            slots = remaining.argmax(axis=1)
+            cuts = np.where(self.bins.slot == slots[:, None], gains, 0).argmax(axis=1)
+            picks.append(np.where(remaining[leaves, slots] > 0, cuts, NO_SPLIT))
+            remaining[leaves, slots] *= (1 - self.learning_rate) ** 2
+        return np.array(picks)
+
+    def deepened(self, chosen: list[np.ndarray]) -> "TreeBatch":
+        """The batch with another level, from what ``choose_cuts`` gave for each group."""
+        level = np.empty((len(self.cuts), self.n_leaves), int)
+        for trees, cuts in zip(self.twins, chosen):
+            level[trees] = cuts.reshape(len(trees), -1)
+        return replace(self, cuts=np.hstack([self.cuts, level]))
+
+    @property
+    def overlap_shape(self) -> tuple[int, int]:
+        """The lines of ``_overlap_lines`` for every tree, then one for the squared error."""
+        return self._first_overlap_line(len(self.cuts)) + 1, self.n_leaves
+
+    def _first_overlap_line(self, tree: int) -> int:
+        return 2 * tree + math.comb(tree, 2) * self.n_leaves
+
+    def _overlap_lines(self, totals: np.ndarray, tree: int) -> tuple[np.ndarray, ...]:
+        """Per leaf of a tree: residual sum, rows, and rows shared with each earlier leaf."""
+        lines = totals[self._first_overlap_line(tree) : self._first_overlap_line(tree + 1)]
+        return lines[0], lines[1], lines[2:]
+
+    def add_overlaps(self, totals: np.ndarray, binned: np.ndarray, residuals: np.ndarray) -> None:
+        """Add a block to the figures that ``fit_leaves`` needs."""
+        weights, trees = self._on_grid(residuals), np.arange(len(self.cuts))
+        leaves = np.array([self.leaves(binned, tree) for tree in trees])
+        line_starts = (leaves + trees[:, None] * self.n_leaves) * self.n_leaves
+        for tree, own in enumerate(leaves):
+            sums, counts, shared = self._overlap_lines(totals, tree)
+            sums += np.bincount(own, weights, self.n_leaves)
+            counts += np.bincount(own, None, self.n_leaves)
+            pairs = (line_starts[:tree] + own).ravel()
+            shared += np.bincount(pairs, None, shared.size).reshape(shared.shape)
+        totals[-1, 0] += residuals @ residuals
+
+    def fit_leaves(self, totals: np.ndarray) -> FittedLeaves:
+        """Fit the trees one after the other, each to what the earlier ones leave.
+
+        What they leave in a leaf follows from the rows that it shares with each of theirs, so the
+        rows need not be read again.
+        """
+        totals = totals.reshape(self.overlap_shape)
+        values, counts = np.zeros((2, len(self.cuts), self.n_leaves))
+        for tree in range(len(self.cuts)):
+            sums, counts[tree], shared = self._overlap_lines(totals, tree)
+            unexplained = sums - values[:tree].ravel() @ shared
+            values[tree] = self.learning_rate * unexplained / np.maximum(counts[tree], 1)
+        return FittedLeaves(values, counts, math.sqrt(totals[-1, 0] / counts[0].sum()))
+
+
+def _sums_and_counts(cells: np.ndarray, weights: np.ndarray, size: int) -> list[np.ndarray]:
+    """Per cell, the weights and the number of the rows that list it in their line of ``cells``."""
+    repeated = np.repeat(weights, cells.shape[1])
+    return [np.bincount(cells.ravel(), each, size) for each in (repeated, None)]
+
+
+def _gains(sums: np.ndarray, counts: np.ndarray, bins: Bins) -> np.ndarray:
+    """Per leaf and bin: the fall in squared error if the slot's bins up to that one went left."""
+    total, n_rows = (each[:, bins.slot == 0].sum(axis=1, keepdims=True) for each in (sums, counts))
+    left_total = sums.cumsum(axis=1) - total * bins.slot
+    n_left = counts.cumsum(axis=1) - n_rows * bins.slot
+    sizes = n_left * (n_rows - n_left) * n_rows
+    squares = (left_total * n_rows - total * n_left) ** 2
+    return np.divide(squares, sizes, out=np.zeros_like(squares), where=sizes > 0)

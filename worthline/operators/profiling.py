@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from worthline.functions.aggregates import total
 from worthline.functions.parsing import INTEGER, NUMBER, is_spelled
 from worthline.functions.times import day_of
-from worthline.operators.joins import distinct_by_visitor, join_distinct
+from worthline.operators.joins import join_distinct
 from worthline.operators.visitors import first_sessions
 from worthline.sources.schemas import LINE_NO, Logs
 
@@ -68,7 +68,7 @@ def profile_log(raw: DataFrame) -> DataFrame:
 
 def consistency_audit(visits: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
     """Count the rows that are valid one by one but bend the features and targets."""
-    sessions = distinct_by_visitor(visits.drop(LINE_NO))
+    sessions = visits.drop(LINE_NO).distinct()
     checks = [
         _visit_checks(sessions),
         _order_checks(visits, orders),

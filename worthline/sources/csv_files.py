@@ -45,7 +45,8 @@ def read_raw_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataF
     """Read a file or folder of headed CSV as ``line_no`` and the text of ``fields``.
 
     Each file's columns are bound by its own header. Unless all files carry a ``line_no`` column,
-    records are numbered from 1 in order of file name and position in the file.
+    records are numbered from 1 in order of file name and position in the file. In a record with
+    too many or too few fields, each field holds the whole record, so that cleaning rejects it.
     """
     parts = [
         _read_alike(spark, layout.files, layout.header, layout.spans_lines, fields)
@@ -94,8 +95,11 @@ def _read_alike(
     names = [RAW_HEADERS.get(name.strip(), name.strip()) for name in headers]
     if absent := [name for name in fields if name not in names]:
         raise ValueError(f"{files[0]} has no column for {', '.join(absent)}.")
-    schema = StructType([StructField(name, StringType()) for name in names])
+    schema = StructType([StructField(name, StringType()) for name in [*names, "_misfit"]])
+    reader = spark.read.options(**DIALECT, columnNameOfCorruptRecord="_misfit", columnPruning=False)
     literal_paths = [GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-    records = spark.read.options(**DIALECT).csv(literal_paths, schema, multiLine=spans_lines)
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_file_block")
-    return records.select(*(name for name in (LINE_NO, *fields) if name in names), block)
+    return reader.csv(literal_paths, schema, multiLine=spans_lines).select(
+        *([LINE_NO] if LINE_NO in names else []),
+        *(F.coalesce("_misfit", name).alias(name) for name in fields),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_file_block"),
+    )
