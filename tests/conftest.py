@@ -16,8 +16,6 @@ from worthline.sources.tables import LOG_TABLES, read_features
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run many tiny jobs, which end before heavier compilation would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any arithmetic that is not on wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",

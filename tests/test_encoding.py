@@ -5,6 +5,7 @@ from tests import plain_models
 from tests.helpers import by_key
 from worthline.ml import encoding
 from worthline.ml.encoding import fit_encodings
+from worthline.ml.linear import LinearModel
 from worthline.sources.tables import small_table
 
 SCHEMA = "g string, x double, same double, empty bigint, flag boolean, kind string, day date"
@@ -62,6 +63,15 @@ def test_too_many_categories_are_refused_rather_than_cut(train, monkeypatch):
         fit_encodings(train, "g", ["kind"])
 
 
+def test_a_thousand_categories_are_encoded_and_scored(spark):
+    categories = [f"{number:04}" for number in range(1000)]
+    rows = spark.range(1001).selectExpr("id", "lpad(id, 4, '0') AS kind")
+    encoded = encoding.Encoding(categorical=[["kind", "0000", categories]]).transform(rows)
+    model = LinearModel(intercept=0.0, weights=[number + 1.0 for number in range(1000)])
+    scored = dict(model.transform(encoded).select("id", "prediction").collect())
+    assert scored == {number: (number + 1) % 1001 for number in range(1001)}
+
+
 def test_design_matrix_equals_a_direct_encoding(design, labelled):
     encoded = by_key(design.encoded.select("target", "uid", "features"), "target", "uid")
     for target, rows in labelled.items():

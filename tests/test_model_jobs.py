@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from tests.helpers import assert_same_rows, by_key
+from tests.helpers import assert_matches_sql, assert_same_rows, by_key, connect
 from tests.plain_models import linear_predictions
 from worthline.ml.boosting import BoostedTrees
 from worthline.ml.design import Design
@@ -15,9 +15,10 @@ from worthline.ml.store import ModelStore
 from worthline.ml.tuning import TIMINGS, Grid
 from worthline.operators.targets import CAC, LTV, TARGETS
 from worthline.plans import diagnosis, end_to_end, scoring, training
+from worthline.queries.sql import statement
 from worthline.sources.csv_files import write_csv
 from worthline.sources.schemas import Logs
-from worthline.sources.tables import read_exports
+from worthline.sources.tables import read_exports, read_features
 
 BOOSTED = BoostedTrees(n_trees=10, max_depth=2, learning_rate=0.3)
 LEARNERS = {
@@ -62,6 +63,13 @@ def test_the_leaderboard_uses_stored_models_and_skips_a_damaged_one(
     assert {row.model: row.mae for row in rows} == expected
 
 
+def test_only_boosted_models_are_explained(spark, features_path, store, report, tmp_path):
+    with pytest.raises(ValueError, match="ridge is not one"):
+        diagnosis.diagnose_model(
+            spark, features_path, CAC, store.folder, str(tmp_path), name="ridge"
+        )
+
+
 def test_a_stack_predicts_the_same_after_saving_over_an_older_model(spark, features, tmp_path):
     learners = {name: LEARNERS[name] for name in ("ridge", "rf", "boost")}
     stack = fit_stacks(Design(features, [LTV]), learners, n_folds=2)[LTV]
@@ -144,6 +152,15 @@ def test_the_whole_chain_resumes_at_the_first_unfinished_stage(
     monkeypatch.setattr(end_to_end, "tune_model", stop)
     sizes = by_key(run().groupBy("target", "measure").count(), "target", "measure")
 
+    of_exports = statement(
+        "feature_dataset",
+        visits=statement("clean_visits"),
+        purchases=statement("clean_orders"),
+        spending=f"SELECT source_id, date AS dt, costs FROM ({statement('clean_costs')})",
+    )
+    built = read_features(spark, str(tmp_path / "work" / "features"))
+    assert_matches_sql(built, connect(small_data), of_exports)
+
     expected = {"leaderboard": 3, "tuning": 2, "gain": 20, "permutation": 20, "shapley": 20}
     for target in TARGETS:
         assert {measure: sizes[target, measure]["count"] for measure in expected} == expected

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.ml.design import Design
+from worthline.ml.encoding import encode_each
 from worthline.ml.evaluation import error_metrics
 from worthline.ml.learners import RIDGE, Learner
-from worthline.ml.training_sets import TrainingSets, encode_each, predict_each
+from worthline.ml.training_sets import TrainingSets, predict_each
 
 # Inputs from a customer's own orders. They span all history, so they give lifetime value away.
 ORDER_INPUTS = (

@@ -7,10 +7,10 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
 from worthline.ml.boosting import BoostedTrees, fit_boosted
-from worthline.ml.encoding import Encoding, fit_encodings
+from worthline.ml.encoding import Encoding, encode_each, fit_encodings
 from worthline.ml.learners import TUNED_BOOSTING, Learner
 from worthline.ml.splits import Periods, labelled_rows, model_inputs
-from worthline.ml.training_sets import TrainingSets, encode_each, predict_each
+from worthline.ml.training_sets import TrainingSets, predict_each
 from worthline.operators.targets import TARGETS
 from worthline.sources.tables import small_table
 

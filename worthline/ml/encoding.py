@@ -5,9 +5,11 @@ The statistics are learned for many groups of rows at once, such as targets or f
 sample deviation where the exact median and the population deviation are wanted.
 """
 
+import json
 import statistics
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,10 @@ from worthline.operators.joins import Lookup
 from worthline.operators.ordering import exact_medians, with_position
 from worthline.operators.sketches import QUANTILE_ACCURACY
 
+ROLES = ("numeric", "categorical")
+CONSTANTS_TYPE = (
+    "struct<numbers: array<double>, fills: array<string>, categories: array<array<string>>>"
+)
 NUMERIC_SLOT = "num__%s"
 CATEGORY_SLOT = "cat__%s_%s"
 
@@ -181,23 +187,77 @@ class Encoding(StoredTransformer):
         """The same encoding less the slots of some inputs."""
         kept = {
             role: [entry for entry in self.getOrDefault(role) if entry[0] not in inputs]
-            for role in ("numeric", "categorical")
+            for role in ROLES
         }
         return Encoding(**kept)
 
+    def inputs(self) -> tuple[tuple[str, ...], tuple[str, ...]]:
+        """The numeric and the categorical inputs that have slots."""
+        numeric, categorical = (self.getOrDefault(role) for role in ROLES)
+        return tuple(entry[0] for entry in numeric), tuple(entry[0] for entry in categorical)
+
+    def constants(self) -> dict[str, list]:
+        """What was learned, in the form of ``CONSTANTS_TYPE``."""
+        numeric, categorical = (self.getOrDefault(role) for role in ROLES)
+        return {
+            "numbers": [number for _, *numbers in numeric for number in numbers],
+            "fills": [fill for _, fill, _ in categorical],
+            "categories": [categories for *_, categories in categorical],
+        }
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        slots = [
-            F.expr(
-                f"(coalesce({_number(name)}, double('{fill}')) - double('{centre}'))"
-                f" / double('{scale}')"
-            )
-            for name, fill, centre, scale in self.getOrDefault("numeric")
-        ]
-        for name, fill, categories in self.getOrDefault("categorical"):
-            value = F.coalesce(_category(rows, name), F.lit(fill))
-            slots += [(value == category).cast("double") for category in categories]
-        encoded = rows.withColumn("features", F.array(*slots).cast("array<double>"))
-        return encoded.withColumn("feature_vector", array_to_vector(F.col("features")))
+        return _encode(rows, *self.inputs(), _literal(self.constants(), CONSTANTS_TYPE))
+
+
+def encode_each(rows: DataFrame, by: str, encodings: Mapping[str, Encoding]) -> DataFrame:
+    """Encode each row with the encoding that its ``by`` column names; other rows are left out.
+
+    Encodings of the same inputs differ only in their constants, so they share one scan.
+    """
+    alike = defaultdict(dict)
+    for name, encoding in encodings.items():
+        alike[encoding.inputs()][name] = encoding.constants()
+    parts = [
+        _encode(
+            rows.where(F.col(by).isin(*constants)),
+            *inputs,
+            _literal(constants, f"map<string, {CONSTANTS_TYPE}>")[F.col(by)],
+        )
+        for inputs, constants in alike.items()
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else Encoding().transform(rows.limit(0))
+
+
+def _literal(value: dict, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _encode(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], constants: Column
+) -> DataFrame:
+    numbers = F.array(*map(_standardised, range(len(numeric)), numeric)).cast("array<double>")
+    indicators = [
+        _indicators(
+            F.coalesce(_category(rows, name), F.col("_learned.fills")[place]),
+            F.col("_learned.categories")[place],
+        )
+        for place, name in enumerate(categorical)
+    ]
+    return (
+        rows.withColumn("_learned", constants)
+        .withColumn("features", F.concat(numbers, *indicators))
+        .withColumn("feature_vector", array_to_vector(F.col("features")))
+        .drop("_learned")
+    )
+
+
+def _standardised(place: int, name: str) -> Column:
+    fill, centre, scale = (f"_learned.numbers[{3 * place + offset}]" for offset in range(3))
+    return F.expr(f"(coalesce({_number(name)}, {fill}) - {centre}) / {scale}")
+
+
+def _indicators(value: Column, categories: Column) -> Column:
+    return F.transform(categories, lambda category: (value == category).cast("double"))
 
 
 def fit_encodings(

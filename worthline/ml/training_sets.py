@@ -13,7 +13,6 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.ml.encoding import Encoding
 from worthline.shipping import ship_package
 from worthline.sources.storage import pin
 
@@ -86,20 +85,9 @@ def sets_in(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray
         yield name.as_py(), as_matrix(rows["features"]), rows["label"].to_numpy()
 
 
-def _transform_each(rows: DataFrame, by: str, stages: Mapping[str, Transformer]) -> DataFrame:
-    parts = [stage.transform(rows.where(F.col(by) == name)) for name, stage in stages.items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def encode_each(rows: DataFrame, by: str, encodings: Mapping[str, Encoding]) -> DataFrame:
-    """Encode each row with the encoding that its ``by`` column names; other rows are left out."""
-    if not encodings:
-        return Encoding().transform(rows.limit(0))
-    return _transform_each(rows, by, encodings)
-
-
 def predict_each(rows: DataFrame, by: str, models: Mapping[str, Transformer]) -> DataFrame:
     """Score each row with the model that its ``by`` column names; other rows are left out."""
     if not models:
         return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-    return _transform_each(rows, by, models)
+    parts = [model.transform(rows.where(F.col(by) == name)) for name, model in models.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -98,7 +98,7 @@ def _sources(visits: DataFrame) -> DataFrame:
 def compare_attribution_rules(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Buyers and revenue per source under each rule of ``visitor_sources``."""
     revenues = order_totals(orders).select("uid", "revenue_total")
-    credits = (
+    tallies = (
         _sources(salted_join(visits.drop("end_ts"), conversions(orders)))
         .join(revenues, "uid")
         .unpivot(revenues.columns, None, "rule", "source_id")
@@ -107,7 +107,7 @@ def compare_attribution_rules(visits: DataFrame, orders: DataFrame) -> DataFrame
         .agg(F.count("*").alias("n_buyers"), F.sum("revenue_total").alias("revenue"))
     )
     credited = F.sum("n_buyers").over(Window.partitionBy("rule"))
-    return credits.withColumn("buyer_share", F.col("n_buyers") / credited)
+    return tallies.withColumn("buyer_share", F.col("n_buyers") / credited)
 
 
 def conversion_delays(visits: DataFrame, orders: DataFrame) -> DataFrame:
