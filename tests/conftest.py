@@ -15,7 +15,6 @@ from worthline.sources.tables import LOG_TABLES, read_features
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any arithmetic that is not on wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",

@@ -13,12 +13,14 @@ K = TypeVar("K")
 V = TypeVar("V")
 
 
-def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
+def run_together(
+    spark: SparkSession, actions: Mapping[K, Callable[[], V]], at_once: int = MAX_THREADS
+) -> dict[K, V]:
     """Call every action on a thread and return the results under the same keys.
 
     The threads inherit the caller's job group and tags, so cancelling those cancels the actions.
     """
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = {
             key: pool.submit(inheritable_thread_target(spark)(action))
             for key, action in actions.items()

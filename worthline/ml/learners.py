@@ -19,6 +19,9 @@ from worthline.ml.splits import SEED
 from worthline.ml.training_sets import SetSummary, TrainingSets, task_count
 from worthline.operators.targets import CAC, LTV
 
+# A growing forest holds all its nodes and split statistics in memory.
+MLLIB_FITS_AT_ONCE = 4
+
 
 class Learner(Protocol):
     """Settings that know how to fit themselves."""
@@ -30,7 +33,7 @@ class Learner(Protocol):
 def _fit_each(
     sets: TrainingSets, fit: Callable[[DataFrame, SetSummary], Transformer]
 ) -> dict[str, Transformer]:
-    """Call ``fit`` on the ``feature_vector`` and ``label`` of every training set at once.
+    """Call ``fit`` on the ``feature_vector`` and ``label`` of every training set.
 
     The rows are laid out by ``uid``, so that seeded resampling draws the same ones on every run.
     """
@@ -46,7 +49,7 @@ def _fit_each(
         return fit(rows, summary)
 
     fits = {name: partial(fit_one, name, summary) for name, summary in sets.summaries.items()}
-    return run_together(sets.spark, fits)
+    return run_together(sets.spark, fits, at_once=MLLIB_FITS_AT_ONCE)
 
 
 @dataclass(frozen=True)

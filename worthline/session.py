@@ -18,8 +18,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Shortens the delay of a Python task. On a cluster the socket's path can be too long for it.
-LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+LOCAL_SETTINGS = {
+    # One JVM does all the work, and Spark's default of 1 GB is too little to train the forests.
+    "spark.driver.memory": "4g",
+    # Shortens the delay of a Python task. On a cluster the socket's path can be too long for it.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
 
 def build_session(
