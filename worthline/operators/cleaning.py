@@ -4,9 +4,10 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from worthline.functions.aggregates import total
 from worthline.functions.parsing import (
     is_blank,
     parse_amount,
@@ -33,12 +34,16 @@ REQUIRED_FIELDS: Logs[Parsers] = Logs(
 )
 
 
-def complete_rows(log: DataFrame) -> DataFrame:
-    """The rows of a typed log that have no null or NaN outside the optional columns."""
+def _is_complete(log: DataFrame) -> Column:
     required = {name: kind for name, kind in log.dtypes if name not in OPTIONAL_COLUMNS}
     present = [F.isnotnull(name) for name in required]
     numbers = [~F.isnan(name) for name, kind in required.items() if kind == "double"]
-    return log.where(reduce(and_, present + numbers))
+    return reduce(and_, present + numbers)
+
+
+def complete_rows(log: DataFrame) -> DataFrame:
+    """The rows of a typed log that have no null or NaN outside the optional columns."""
+    return log.where(_is_complete(log))
 
 
 def distinct_rows(log: DataFrame) -> DataFrame:
@@ -59,43 +64,64 @@ def _text(name: str) -> Column:
     return F.col(name).cast("string")
 
 
-def _valid_records(raw: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``line_no`` and ``columns`` of the records that are complete after typing."""
+def _typed(raw: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``line_no`` and ``columns`` of every record."""
     record = F.struct(LINE_NO, *(value.alias(name) for name, value in columns.items()))
-    # After a plain projection the filter would be pushed down and parse every field once more.
-    return complete_rows(raw.select(F.inline(F.array(record))))
+    # After a plain projection a filter would be pushed down and parse every field once more.
+    return raw.select(F.inline(F.array(record)))
 
 
 def _parsed(parsers: Parsers) -> dict[str, Column]:
     return {name: parse(_text(name)) for name, parse in parsers.items()}
 
 
+def _typed_visits(raw: DataFrame) -> DataFrame:
+    columns = {**_parsed(REQUIRED_FIELDS.visits), "device": F.nullif("device", F.lit(""))}
+    return _typed(raw, columns).select(LINE_NO, "uid", "start_ts", "end_ts", "device", "source_id")
+
+
+def _clean(typed: DataFrame, counts: Observation | None) -> DataFrame:
+    """The complete, distinct records. ``counts`` learns ``n_read`` and ``n_rejected`` on the way.
+
+    They are taken after the shuffle, where a task that runs twice still counts once.
+    """
+    if counts is None:
+        return distinct_rows(complete_rows(typed))
+    copies = typed.groupBy(typed.drop(LINE_NO).columns).agg(
+        F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("n_copies")
+    )
+    n_read, n_rejected = total("n_copies"), total("n_copies", ~_is_complete(typed))
+    observed = copies.observe(counts, n_read.alias("n_read"), n_rejected.alias("n_rejected"))
+    return complete_rows(observed.select(typed.columns))
+
+
 def valid_visits(raw: DataFrame) -> DataFrame:
     """Typed visits, repeats included. ``device`` is kept as written; an empty one is null."""
-    columns = {**_parsed(REQUIRED_FIELDS.visits), "device": F.nullif("device", F.lit(""))}
-    typed = _valid_records(raw, columns)
-    return typed.select(LINE_NO, "uid", "start_ts", "end_ts", "device", "source_id")
+    return complete_rows(_typed_visits(raw))
 
 
-def clean_visits(raw: DataFrame) -> DataFrame:
+def clean_visits(raw: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Typed, complete, distinct sessions. Those that end before they start stay."""
-    return distinct_rows(valid_visits(raw))
+    return _clean(_typed_visits(raw), counts)
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Typed, complete, distinct purchases. Orders have no id, so equal ones are one order."""
-    return distinct_rows(_valid_records(raw, _parsed(REQUIRED_FIELDS.orders)))
+    return _clean(_typed(raw, _parsed(REQUIRED_FIELDS.orders)), counts)
 
 
-def clean_costs(raw: DataFrame) -> DataFrame:
+def clean_costs(raw: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Typed, complete, distinct costs. ``dt`` stays the booked text and ``date`` is its value."""
     parsed = _parsed(REQUIRED_FIELDS.costs)
-    return distinct_rows(_valid_records(raw, {**parsed, "dt": _text("dt"), "date": parsed["dt"]}))
+    return _clean(_typed(raw, {**parsed, "dt": _text("dt"), "date": parsed["dt"]}), counts)
 
 
-def clean_raw_logs(raw: Logs[DataFrame]) -> Logs[DataFrame]:
+def clean_raw_logs(
+    raw: Logs[DataFrame], counts: Logs[Observation | None] = Logs(None, None, None)
+) -> Logs[DataFrame]:
     """Clean the three raw exports."""
-    return Logs(clean_visits(raw.visits), clean_orders(raw.orders), clean_costs(raw.costs))
+    cleaners = zip((clean_visits, clean_orders, clean_costs), raw, counts)
+    return Logs(*(clean(records, observation) for clean, records, observation in cleaners))
 
 
 def is_rejected(parsers: Parsers) -> Column:

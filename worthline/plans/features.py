@@ -38,13 +38,17 @@ def feature_path(work_folder: str) -> str:
 
 
 def run_feature_stages(
-    spark: SparkSession, raw_paths: Logs[str], work_folder: str, spans: Spans = Spans()
+    spark: SparkSession,
+    raw_paths: Logs[str],
+    work_folder: str,
+    spans: Spans = Spans(),
+    multi_line: bool = False,
 ) -> str:
     """Bring the work folder's clean logs and feature table up to date; returns the run's id."""
     clean_folder = f"{work_folder}/clean"
 
     def clean() -> None:
-        save_clean_logs(read_raw_logs(spark, raw_paths), clean_folder)
+        save_clean_logs(read_raw_logs(spark, raw_paths, multi_line), clean_folder)
 
     def build() -> None:
         logs = read_clean_logs(spark, clean_folder)
@@ -52,16 +56,21 @@ def run_feature_stages(
         save_features(logs._replace(costs=costs), feature_path(work_folder), spans)
 
     stage = partial(run_stage, spark, work_folder)
-    cleaned = stage("clean", fingerprint(spark, raw_paths), clean, clean_log_paths(clean_folder))
+    raw = f"{fingerprint(spark, raw_paths)} {multi_line}"
+    cleaned = stage("clean", raw, clean, clean_log_paths(clean_folder))
     return stage("features", f"{cleaned} {spans}", build, [feature_path(work_folder)])
 
 
 def raw_logs_to_features(
-    spark: SparkSession, raw_paths: Logs[str], work_folder: str, spans: Spans = Spans()
+    spark: SparkSession,
+    raw_paths: Logs[str],
+    work_folder: str,
+    spans: Spans = Spans(),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Clean three CSV exports, then build the feature table from the saved clean logs.
 
     Started again after a stop, it keeps a finished stage unless the raw files have changed.
     """
-    run_feature_stages(spark, raw_paths, work_folder, spans)
+    run_feature_stages(spark, raw_paths, work_folder, spans, multi_line)
     return read_features(spark, feature_path(work_folder))

@@ -1,16 +1,25 @@
-"""Headed CSV files: raw exports on the way in, typed tables in both directions."""
+"""Headed CSV files: raw exports on the way in, typed tables in both directions.
+
+A line is a record, so Spark can split a file among tasks and a stray quote spoils one record only.
+Files with line breaks inside quoted fields cannot be split. They are read as such on request, or
+if ``write_csv`` has marked their folder.
+"""
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from worthline.concurrency import run_together
 from worthline.operators.ordering import number_within_blocks
 from worthline.sources.schemas import LINE_NO, RAW_FIELDS, RAW_HEADERS, Logs, raw_schema
+from worthline.sources.storage import exists, first_line, write_file
 
 # RFC 4180 quoting. Spaces are data, and Spark's writer would otherwise trim them.
 DIALECT = {
@@ -23,72 +32,82 @@ TO_THE_SECOND = "yyyy-MM-dd HH:mm:ss"
 TO_THE_MICROSECOND = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 BYTE_ORDER_MARK = "\ufeff"
 GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+MULTI_LINE_MARKER = "_MULTI_LINE"
+# Bounds a task even where files cannot be split.
+RECORDS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, path: str, time_format: str = TO_THE_MICROSECOND) -> None:
     """Write a folder of headed CSV files, replacing earlier output."""
-    rows.write.options(**DIALECT, timestampNTZFormat=time_format).csv(path, mode="overwrite")
+    texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    written = Observation()
+    observed = rows.observe(written, F.count_if(texts.rlike("[\r\n]")).alias("n_broken"))
+    writer = observed.write.options(**DIALECT, timestampNTZFormat=time_format)
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path, mode="overwrite")
+    if written.get["n_broken"]:
+        write_file(rows.sparkSession, f"{path}/{MULTI_LINE_MARKER}", b"")
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or value that does not fit ``schema`` is an error."""
     reader = spark.read.options(**DIALECT, timestampNTZFormat=TO_THE_MICROSECOND)
-    return reader.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    multi_line = exists(spark, f"{path}/{MULTI_LINE_MARKER}")
+    return reader.csv(path, schema, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
 
 
-def read_raw_logs(spark: SparkSession, paths: Logs[str]) -> Logs[DataFrame]:
+def read_raw_logs(spark: SparkSession, paths: Logs[str], multi_line: bool = False) -> Logs[DataFrame]:
     """Read the three raw exports with ``read_raw_csv``."""
-    return Logs(*(read_raw_csv(spark, path, fields) for path, fields in zip(paths, RAW_FIELDS)))
+    return Logs(*(read_raw_csv(spark, *source, multi_line) for source in zip(paths, RAW_FIELDS)))
 
 
-def read_raw_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = False
+) -> DataFrame:
     """Read a file or folder of headed CSV as ``line_no`` and the text of ``fields``.
 
     Each file's columns are bound by its own header. Unless all files carry a ``line_no`` column,
     records are numbered from 1 in order of file name and position in the file. In a record with
-    too many or too few fields, each field holds the whole record, so that cleaning rejects it.
+    too many or too few fields, or an unreadable ``line_no``, each field holds the whole record, so
+    that cleaning rejects it. With ``multi_line``, a quote that is never closed is an error, since
+    it would swallow the records after it.
     """
+    multi_line = multi_line or exists(spark, f"{path}/{MULTI_LINE_MARKER}")
+    if multi_line:
+        _refuse_open_quotes(spark, path)
     parts = [
-        _read_alike(spark, layout.files, layout.header, layout.spans_lines, fields)
-        for layout in _layouts(spark, path).collect()
+        _read_alike(spark, files, header, multi_line, fields)
+        for header, files in _files_by_header(spark, path).items()
     ]
     if not parts:
         return spark.createDataFrame([], raw_schema(fields))
     records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     if all(LINE_NO in part.columns for part in parts):
-        return records.select(F.col(LINE_NO).cast("bigint"), *fields)
+        return records.select(LINE_NO, *fields)
     numbered = number_within_blocks(records, F.col("_file_block"))
     return numbered.select((F.col("position") + 1).alias(LINE_NO), *fields)
 
 
-def _layouts(spark: SparkSession, path: str) -> DataFrame:
-    """Group the files by header line and by whether a quoted field spans lines.
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Group the files that Spark lists by their first line; nothing more of them is read."""
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    headers = run_together(spark, {file: partial(first_line, spark, file) for file in files})
+    alike = defaultdict(list)
+    for file, header in headers.items():
+        if header is not None:
+            alike[header].append(file)
+    return alike
 
-    Spark cannot split a file with such a field among tasks, so that mode is kept for the files
-    that need it: those with a line holding an odd number of quotes.
-    """
-    lines = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    files = (
-        lines.where(F.trim("value") != "")
-        .groupBy("file")
-        .agg(
-            F.min_by("value", F.struct("block", "line")).alias("header"),
-            F.bool_or(quotes % 2 == 1).alias("spans_lines"),
-        )
-    )
-    # File paths come URL-encoded, with plus signs left as they are.
-    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    return files.groupBy("header", "spans_lines").agg(F.collect_list(file_name).alias("files"))
+
+def _refuse_open_quotes(spark: SparkSession, path: str) -> None:
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(path).select("_metadata.file_path", n_quotes.alias("n_quotes"))
+    files = lines.groupBy("file_path").agg(F.sum("n_quotes").alias("n_quotes"))
+    if file := files.where(F.col("n_quotes") % 2 == 1).first():
+        raise ValueError(f"{file.file_path} has a quote that is never closed.")
 
 
 def _read_alike(
-    spark: SparkSession, files: list[str], header: str, spans_lines: bool, fields: Sequence[str]
+    spark: SparkSession, files: list[str], header: str, multi_line: bool, fields: Sequence[str]
 ) -> DataFrame:
     """Read files that share a header, noting the file and block that each record came from."""
     headers = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
@@ -97,9 +116,17 @@ def _read_alike(
         raise ValueError(f"{files[0]} has no column for {', '.join(absent)}.")
     schema = StructType([StructField(name, StringType()) for name in [*names, "_misfit"]])
     reader = spark.read.options(**DIALECT, columnNameOfCorruptRecord="_misfit", columnPruning=False)
+    if multi_line:
+        reader = reader.options(multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
+
+    misfit, numbers = F.col("_misfit"), []
+    if LINE_NO in names:
+        number = F.col(LINE_NO).try_cast("bigint")
+        misfit = F.coalesce(misfit, F.when(number.isNull(), F.concat_ws(",", LINE_NO, *fields)))
+        numbers.append(number.alias(LINE_NO))
     literal_paths = [GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-    return reader.csv(literal_paths, schema, multiLine=spans_lines).select(
-        *([LINE_NO] if LINE_NO in names else []),
-        *(F.coalesce("_misfit", name).alias(name) for name in fields),
+    return reader.csv(literal_paths, schema).select(
+        *numbers,
+        *(F.coalesce(misfit, name).alias(name) for name in fields),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_file_block"),
     )

@@ -70,10 +70,26 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
-    file_system, marker = _locate(spark, f"{path}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line that is not blank of a text file, which may be compressed."""
+    file_system, location = _locate(spark, path)
+    hadoop_io, java_io = spark._jvm.org.apache.hadoop.io, spark._jvm.java.io
+    codec = hadoop_io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    with closing(file_system.open(location)) as stream:
+        content = codec.createInputStream(stream) if codec else stream
+        with closing(java_io.BufferedReader(java_io.InputStreamReader(content, "UTF-8"))) as lines:
+            return next((line for line in iter(lines.readLine, None) if line.strip()), None)
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> str:
