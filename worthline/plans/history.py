@@ -1,5 +1,6 @@
 """Everyone's visits and orders so far, for jobs that recompute only the customers with news."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from worthline.operators.cleaning import distinct_rows
 from worthline.operators.joins import Lookup
-from worthline.sources.batch_tables import AppendTable
+from worthline.sources.batch_tables import BucketedTable
 from worthline.sources.schemas import LINE_NO
 from worthline.sources.storage import pin
 
+Condense = Callable[[DataFrame], DataFrame]
+
 
 def as_events(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Complete visits and orders as one table; the orders are the rows with a ``buy_ts``."""
@@ -26,25 +29,43 @@ class Touched(NamedTuple):
 
 
 class CustomerHistory:
-    """A stored table of events with the columns of ``visits`` and ``orders``."""
+    """A stored table of events with the columns of ``visits`` and ``orders``, bucketed by ``uid``.
+
+    A job that needs less than every distinct row, such as only each customer's earliest, says so
+    with ``keep_visits`` and ``keep_orders``.
+    """
 
-    def __init__(self, path: str, visits: DataFrame, orders: DataFrame):
-        self.visit_columns = visits.columns
-        self.order_columns = orders.drop(LINE_NO).columns
-        self.events = AppendTable(visits.sparkSession, path, as_events(visits, orders).schema)
+    def __init__(
+        self,
+        path: str,
+        visits: DataFrame,
+        orders: DataFrame,
+        keep_visits: Condense = distinct_rows,
+        keep_orders: Condense = distinct_rows,
+    ):
+        self.visit_columns, self.keep_visits = visits.columns, keep_visits
+        self.order_columns, self.keep_orders = orders.drop(LINE_NO).columns, keep_orders
+        schema = as_events(visits, orders).schema
+        self.events = BucketedTable(visits.sparkSession, path, schema, ["uid"], self._condense)
 
     def record(self, batch: int, events: DataFrame) -> Touched:
         """Store a batch of ``as_events`` and gather the history of the customers in it.
 
-        The history is scanned, but only those customers' rows are shuffled if they are few.
+        Only their buckets are read, and only their own rows are shuffled if they are few.
         """
-        theirs = self.events.write(batch, distinct_rows(events))
+        theirs = self.events.write(batch, self._condense(events))
         customers = theirs.select("uid").distinct()
-        if earlier := self.events.batches(before=batch):
-            past = Lookup(customers, ["uid"]).attach(self.events.read(earlier), "left_semi")
-            theirs = theirs.unionByName(pin(past))
-        return Touched(
-            customers,
-            theirs.where(F.isnull("buy_ts")).select(self.visit_columns),
-            theirs.where(F.isnotnull("buy_ts")).select(self.order_columns),
+        if batch:
+            nearby = self.events.read(before=batch, near=theirs).drop("batch")
+            theirs = theirs.unionByName(pin(Lookup(customers, ["uid"]).attach(nearby, "left_semi")))
+        return Touched(customers, *self._split(theirs))
+
+    def _split(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            events.where(F.isnull("buy_ts")).select(self.visit_columns),
+            events.where(F.isnotnull("buy_ts")).select(self.order_columns),
         )
+
+    def _condense(self, events: DataFrame) -> DataFrame:
+        visits, orders = self._split(events)
+        return as_events(self.keep_visits(visits), self.keep_orders(orders))

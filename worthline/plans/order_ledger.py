@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from worthline.functions.times import day_of
 from worthline.operators.cleaning import clean_orders
 from worthline.operators.visitors import order_totals
-from worthline.sources.batch_tables import AppendTable, KeyedTable
+from worthline.sources.batch_tables import BucketedTable, KeyedTable
 from worthline.sources.schemas import UNSIGNED_UID
+from worthline.sources.storage import pin
 
 ORDER_SCHEMA = f"uid {UNSIGNED_UID}, buy_ts timestamp_ntz, revenue double"
 TOTALS_SCHEMA = (
@@ -20,18 +22,21 @@ class OrderLedger:
     """Counts each order once, in whichever deliveries and spellings it comes.
 
     A delivery takes effect when its totals are written, which comes last. After a stop before
-    that, its orders count as unseen, and merging it again is safe either way.
+    that, its orders count as unseen, and merging it again is safe either way. Orders are bucketed
+    by day and totals by buyer, so a delivery is held against its own days and buyers only.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._orders = AppendTable(spark, f"{folder}/orders", StructType.fromDDL(ORDER_SCHEMA))
+        self._orders = BucketedTable(
+            spark, f"{folder}/orders", StructType.fromDDL(ORDER_SCHEMA), [day_of("buy_ts")]
+        )
         self._totals = KeyedTable(
             spark, f"{folder}/totals", StructType.fromDDL(TOTALS_SCHEMA), ["uid"]
         )
 
     def orders(self) -> DataFrame:
         """The distinct clean orders of all finished deliveries."""
-        return self._orders.read(self._totals.changes.batches())
+        return self._orders.read(before=self._totals.changes.next_batch()).drop("batch")
 
     def totals(self) -> DataFrame:
         """Each buyer's order count, revenue, and first and last purchase."""
@@ -40,10 +45,12 @@ class OrderLedger:
     def merge(self, delivery: DataFrame) -> None:
         """Clean a delivery of raw order records, store the unseen ones and update their buyers."""
         batch = self._totals.changes.next_batch()
-        unseen = clean_orders(delivery).join(self.orders(), self._orders.schema.names, "left_anti")
-        added = order_totals(self._orders.write(batch, unseen)).drop("avg_order_value")
+        orders = pin(clean_orders(delivery))
+        stored = self._orders.read(before=batch, near=orders)
+        unseen = self._orders.write(batch, orders.join(stored, stored.drop("batch").columns, "anti"))
+        added = order_totals(unseen).drop("avg_order_value")
         updated = (
-            self._totals.read(before=batch)
+            self._totals.read(before=batch, near=unseen)
             .join(added, "uid", "left_semi")
             .unionByName(added)
             .groupBy("uid")

@@ -10,7 +10,7 @@ from worthline.operators.cleaning import complete_rows, distinct_rows
 from worthline.operators.features import Spans, features_from_profiles, visitor_profiles
 from worthline.operators.targets import SpendWindows
 from worthline.plans.history import CustomerHistory, as_events
-from worthline.sources.batch_tables import AppendTable, batch_folder, written_batches
+from worthline.sources.batch_tables import BucketedTable, batch_folder, written_batches
 from worthline.sources.schemas import FEATURE_COLUMNS, Logs
 from worthline.sources.tables import write_table
 
@@ -50,9 +50,9 @@ class RefreshableFeatures:
         """
         version = max(self._versions(), default=-1) + 1
         visits, orders, new_costs = map(complete_rows, new_rows)
-        cost_history = AppendTable(self.spark, f"{self.folder}/costs", new_costs.schema)
+        cost_history = BucketedTable(self.spark, f"{self.folder}/costs", new_costs.schema, ["dt"])
         cost_history.write(version, new_costs)
-        costs = distinct_rows(cost_history.read())
+        costs = distinct_rows(cost_history.read().drop("batch"))
         profiles, spend = run_all(
             self.spark,
             lambda: self._update_profiles(version, visits, orders),

@@ -5,15 +5,16 @@ replaces it, so a job that repeats its last batch after a stop neither loses nor
 A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from worthline.sources.storage import is_written, subfolders
+from worthline.sources.storage import is_written, pin, subfolders
 
-SNAPSHOT_EVERY = 16
+MERGE_EVERY = 4
+ROWS_PER_BUCKET = 1_000_000
 
 
 def batch_folder(path: str, batch: int) -> str:
@@ -31,76 +32,126 @@ def written_batches(spark: SparkSession, path: str) -> list[int]:
     return numbers
 
 
-class AppendTable:
-    """A table that is the union of its batches."""
+class BucketedTable:
+    """A growing table in which the rows of a few keys are found in a few files.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    Rows are divided into buckets of about equal size by a hash of ``keys``. Every fourth batch is
+    stored together with the three before it, every sixteenth with the fifteen before it, and so
+    on, after passing through ``condense``. So the folders that a reader opens, and the times that
+    a row is rewritten, both grow with the logarithm of the number of batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[Column | str],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
-
-    def _folder(self, batch: int) -> str:
-        return batch_folder(self.path, batch)
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the fully written batches, ascending; with ``before``, the lower ones."""
-        numbers = written_batches(self.spark, self.path)
-        return [number for number in numbers if before is None or number < before]
+        self.keys = list(keys)
+        self.condense = condense
 
     def next_batch(self) -> int:
         """The number after that of the last fully written batch."""
-        return max(self.batches(), default=-1) + 1
+        return max(written_batches(self.spark, self.path), default=-1) + 1
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch and return it as read back."""
-        rows.select(self.schema.names).write.parquet(self._folder(batch), mode="overwrite")
-        return self.read([batch])
-
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of some batches, each with the number of its ``batch``."""
-        schema = StructType([*self.schema, StructField("batch", LongType())])
+        """Store the batch that follows, or repeats, the last one. Returns its rows, pinned."""
+        new = pin(rows.select(self.schema.names))
+        merged = new.withColumn("batch", F.lit(batch))
+        absorbed = _current_batches(batch, since=batch + 1 - _span(batch))
+        if absorbed:
+            merged = merged.unionByName(self._scan([batch_folder(self.path, n) for n in absorbed]))
+        n_buckets = 1 << (merged.count() // ROWS_PER_BUCKET).bit_length()
+        (
+            (self.condense(merged) if absorbed else merged)
+            .select(*self.schema.names, self._bucket(n_buckets).alias("bucket"))
+            # Unlike a plain repartition, this splits the bucket of a busy key among tasks.
+            .hint("rebalance", F.col("bucket"))
+            .sortWithinPartitions("bucket", *self.keys)
+            .write.parquet(batch_folder(self.path, batch), mode="overwrite", partitionBy="bucket")
+        )
+        return new
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows stored so far, or ``before`` a batch, with the ``batch`` that now holds them.
+
+        With ``near``, only the buckets are read that can hold the keys of those rows.
+        """
+        batches = _current_batches(self.next_batch() if before is None else before)
+        folders = [batch_folder(self.path, batch) for batch in batches]
+        return self._scan(folders if near is None else self._buckets_of(near, folders))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        """Buckets count from ``n_buckets``, a power of two, so their numbers tell how many."""
+        return n_buckets + F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets))
+
+    def _buckets_of(self, rows: DataFrame, folders: Sequence[str]) -> list[str]:
+        stored = {
+            f"{folder}/{name}": int(name.removeprefix("bucket="))
+            for folder in folders
+            for name in subfolders(self.spark, folder)
+            if name.startswith("bucket=")
+        }
+        sizes = {1 << (bucket.bit_length() - 1) for bucket in stored.values()}
+        if sizes <= {1}:
+            return list(stored)
+        buckets = rows.select(F.explode(F.array(*map(self._bucket, sizes)))).distinct()
+        wanted = {bucket for (bucket,) in buckets.collect()}
+        return [path for path, bucket in stored.items() if bucket in wanted]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, *StructType.fromDDL("batch bigint, bucket bigint")])
         reader = self.spark.read.schema(schema)
-        if not batches:
-            return reader.parquet()
-        return reader.option("basePath", self.path).parquet(*map(self._folder, batches))
+        if paths:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).drop("bucket")
+
+
+def _span(batch: int) -> int:
+    """How many batches, ending with this one, its folder holds."""
+    span = 1
+    while (batch + 1) % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return span
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some batches, by default of all that are fully written."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
+
+def _current_batches(before: int, since: int = 0) -> list[int]:
+    """The batches whose folders hold, once each, all from ``since`` up to ``before``."""
+    batches = []
+    while before > since:
+        batches.append(before - 1)
+        before -= _span(before - 1)
+    return batches
 
 
 class KeyedTable:
     """A table with one row per key, in which a batch replaces or removes some keys' rows.
 
-    A batch stores its changes only, so its cost does not grow with the table. Every
-    ``SNAPSHOT_EVERY``-th batch stores the whole table instead, which bounds what readers merge.
+    A batch stores its changes only, so its cost does not grow with the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        flagged = StructType([*schema, StructField("is_removed", BooleanType())])
-        self.changes = AppendTable(spark, path, flagged)
+        flagged = StructType([*schema, *StructType.fromDDL("is_removed boolean")])
         self.keys = list(keys)
+        self.changes = BucketedTable(spark, path, flagged, keys, self._latest)
 
     def upsert(self, batch: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Insert or replace ``rows``. The ``touched`` keys that are not among them are removed."""
         changes = rows.withColumn("is_removed", F.lit(False))
         if touched is not None:
             changes = touched.join(changes, self.keys, "left").fillna(True, ["is_removed"])
-        if batch % SNAPSHOT_EVERY == 0 and (earlier := self._needed(batch)):
-            numbered = changes.withColumn("batch", F.lit(batch))
-            changes = self._latest(self.changes.read_numbered(earlier).unionByName(numbered))
         self.changes.write(batch, changes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those as they stood before a batch."""
-        return self._latest(self.changes.read_numbered(self._needed(before))).drop("is_removed")
-
-    def _needed(self, before: int | None) -> list[int]:
-        batches = self.changes.batches(before)
-        snapshot = max((n for n in batches if n % SNAPSHOT_EVERY == 0), default=0)
-        return [number for number in batches if number >= snapshot]
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; ``before`` and ``near`` are as for a ``BucketedTable``."""
+        latest = self._latest(self.changes.read(before, near))
+        return latest.where(~F.col("is_removed")).drop("is_removed")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("batch")))
-        current = changes.withColumn("age", age).where((F.col("age") == 1) & ~F.col("is_removed"))
-        return current.drop("age", "batch")
+        return changes.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch")

@@ -9,6 +9,7 @@ with the operators of the batch jobs.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from worthline.operators.attribution import last_touches
@@ -21,7 +22,7 @@ from worthline.operators.targets import (
     SpendWindows,
     lifetime_values,
 )
-from worthline.plans.history import CustomerHistory, as_events
+from worthline.plans.history import Condense, CustomerHistory, as_events
 from worthline.sources.batch_tables import KeyedTable
 from worthline.streaming.runner import LiveTable, start
 
@@ -41,6 +42,7 @@ def keep_lifetime_values(
         f"first_session timestamp_ntz, n_orders bigint, {LTV} double",
         folder,
         every,
+        keep_visits=_earliest("start_ts"),
     )
 
 
@@ -64,9 +66,14 @@ def keep_acquisition_costs(
         f"conversion_ts timestamp_ntz, source_id bigint, {CAC} double",
         folder,
         every,
+        keep_orders=_earliest("buy_ts"),
     )
 
 
+def _earliest(time: str) -> Condense:
+    return lambda rows: rows.groupBy("uid").agg(F.min(time).alias(time))
+
+
 def _keep_per_customer(
     visits: DataFrame,
     orders: DataFrame,
@@ -74,10 +81,11 @@ def _keep_per_customer(
     result_columns: str,
     folder: str,
     every: str | None,
+    **kept: Condense,
 ) -> LiveTable:
     """Maintain ``compute(visits, orders)``, whose row for a customer rests on their rows alone."""
     spark = visits.sparkSession
-    history = CustomerHistory(f"{folder}/history", visits, orders)
+    history = CustomerHistory(f"{folder}/history", visits, orders, **kept)
     schema = StructType([visits.schema["uid"], *StructType.fromDDL(result_columns)])
     table = KeyedTable(spark, f"{folder}/table", schema, ["uid"])
 
