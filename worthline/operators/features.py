@@ -65,16 +65,18 @@ def visitor_profiles(
         first_logged_source(),
         latest_visit(up_to_conversion())["source_id"].alias("touch_source"),
     )
-    return sessions.join(buyer_values(visits, orders, horizon_days), "uid", "left")
+    stored = pin(sessions)
+    return stored.join(buyer_values(stored, orders, horizon_days), "uid", "left")
 
 
 def visitor_targets(
     visits: DataFrame, orders: DataFrame, costs: DataFrame, spans: Spans = Spans()
 ) -> DataFrame:
     """Per visitor: ``first_session``, ``n_orders`` and both targets, without the other features."""
-    values = buyer_values(visits, orders, spans.horizon_days).select("uid", "n_orders", LTV)
+    visitors = first_sessions(visits)
+    values = buyer_values(visitors, orders, spans.horizon_days).select("uid", "n_orders", LTV)
     priced = acquisition_costs(visits, orders, costs, spans.spend_days).select("uid", CAC)
-    return first_sessions(visits).join(values, "uid", "left").join(priced, "uid", "left")
+    return visitors.join(values, "uid", "left").join(priced, "uid", "left")
 
 
 def _cohort_lookup(visitors: DataFrame) -> Lookup:

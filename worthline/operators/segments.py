@@ -12,7 +12,8 @@ DECILES = 10
 
 def conversion_by_weekday_hour(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Conversion rate and mean lifetime value by weekday and hour of the first visit."""
-    visitors = first_sessions(visits).join(buyer_values(visits, orders), "uid", "left")
+    visitors = first_sessions(visits)
+    visitors = visitors.join(buyer_values(visitors, orders), "uid", "left")
     return (
         with_calendar(visitors)
         .groupBy("session_weekday", "session_hour")

@@ -47,11 +47,14 @@ def lifetime_values(
 
 
 def buyer_values(
-    visits: DataFrame, orders: DataFrame, horizon_days: int = HORIZON_DAYS
+    visitors: DataFrame, orders: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Per visitor with any order: totals of all orders, and lifetime value or null."""
+    """Per visitor with any order: totals of all orders, and lifetime value or null.
+
+    ``visitors`` has one row per ``uid``, with its ``first_session``.
+    """
     value = F.sum(F.when(in_horizon(horizon_days), F.col("revenue"))).alias(LTV)
-    dated = join_distinct(orders, first_sessions(visits))
+    dated = join_distinct(orders, visitors.select("uid", "first_session"))
     return dated.groupBy("uid").agg(*order_aggregates(), value)
 
 
