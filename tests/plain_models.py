@@ -76,7 +76,7 @@ def shapley_values(trees, train_features, row):
         return sum(cover[child] * expected(tree, child, known) for child in children) / cover[node]
 
     def worth(known):
-        return trees.base + sum(expected(tree, 0, known) for tree in range(len(covers)))
+        return sum(expected(tree, 0, known) for tree in range(len(covers)))
 
     def value(slot):
         others = [other for other in range(n_slots) if other != slot]

@@ -6,20 +6,18 @@ from pyspark.ml.regression import GBTRegressor
 from tests import plain_models
 from tests.helpers import by_key
 from worthline.ml import shapley, training_sets
-from worthline.ml.binning import learn_bins
-from worthline.ml.boosting import BoostedTrees, fit_boosted
+from worthline.ml.boosting import BoostedTrees
 from worthline.ml.encoding import Encoding
 from worthline.ml.evaluation import staged_errors
 from worthline.ml.importance import gain_importance
-from worthline.ml.learners import RANDOM_FOREST, MLlibLearner
+from worthline.ml.learners import RANDOM_FOREST, MLlibLearner, fit_learners
 from worthline.ml.training_sets import TrainingSets
 from worthline.sources.tables import small_table
 
 INPUTS = ["a", "b", "c", "d", "unused"]
 AS_THEY_ARE = Encoding(numeric=[[name, 0.0, 0.0, 1.0] for name in INPUTS])
-ONE_BY_ONE = BoostedTrees(n_trees=4, max_depth=3, learning_rate=0.5, trees_per_batch=1)
-BATCHED = BoostedTrees(n_trees=30, max_depth=3, learning_rate=0.1, trees_per_batch=8)
-SHORTER = BoostedTrees(n_trees=11, max_depth=3, learning_rate=0.1, trees_per_batch=8)
+LONGER = BoostedTrees(n_trees=30, max_depth=3, learning_rate=0.1)
+SHORTER = BoostedTrees(n_trees=11, max_depth=3, learning_rate=0.1)
 
 
 def planted(n_rows, seed):
@@ -50,64 +48,63 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def fitted(spark, rows):
-    """Three models of the planted rows, spread over several tasks, and one each of two odd sets."""
+    """Two models each of the planted rows, spread over several tasks, and of two odd sets."""
     flat = as_rows(spark, FEATURES[:20], np.full(20, 0.1), "flat")
     single = as_rows(spark, FEATURES[:1], [7.0], "single")
-    settings = {"set": [ONE_BY_ONE, BATCHED, SHORTER], "flat": [SHORTER], "single": [SHORTER]}
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(training_sets, "MAX_ROWS_PER_TASK", 150)
-        return fit_boosted(as_sets(rows.union(flat).union(single)), settings)
+        patch.setattr(training_sets, "ROWS_PER_TASK", 150)
+        sets = as_sets(rows.union(flat).union(single))
+        return fit_learners(sets, {"longer": LONGER, "shorter": SHORTER})
 
 
 @pytest.fixture(scope="module")
 def trees(fitted):
-    return fitted["set"][1].trees()
+    return fitted["longer"]["set"].trees()
 
 
 @pytest.fixture(scope="module")
 def model(fitted):
-    return PipelineModel([AS_THEY_ARE, fitted["set"][1]])
+    return PipelineModel([AS_THEY_ARE, fitted["longer"]["set"]])
 
 
 def residuals_before_each_tree(trees):
-    return [LABELS - each for each in [trees.base, *trees.staged_predictions(FEATURES)]][:-1]
+    return [LABELS - each for each in [0, *trees.staged_predictions(FEATURES)]][:-1]
 
 
-def test_batches_of_one_tree_are_textbook_boosting(fitted):
-    expected = np.full(len(LABELS), LABELS.mean())
-    for found in fitted["set"][0].trees().staged_predictions(FEATURES):
-        expected += 0.5 * plain_models.greedy_tree(FEATURES, LABELS - expected, depth=3)
+def test_every_tree_is_the_best_for_the_residuals_of_all_earlier_trees(trees):
+    expected = np.zeros(len(LABELS))
+    for rate, found in zip([1] + [0.1] * 29, trees.staged_predictions(FEATURES), strict=True):
+        expected += rate * plain_models.greedy_tree(FEATURES, LABELS - expected, depth=3)
         np.testing.assert_allclose(found, expected, atol=1e-9)
 
 
-def test_every_leaf_of_a_batch_fits_what_the_trees_before_it_left(trees):
-    assert len(trees.slots) == 30
+def test_every_leaf_holds_the_count_and_shrunken_mean_residual_of_its_rows(trees):
     for tree, residuals in enumerate(residuals_before_each_tree(trees)):
-        leaves = plain_models.rows_by_node(trees, tree, FEATURES)[7:]
-        expected = [0.1 * residuals[leaf].mean() if leaf.any() else 0 for leaf in leaves]
+        leaves, rate = plain_models.rows_by_node(trees, tree, FEATURES)[7:], 0.1 if tree else 1
+        expected = [rate * residuals[leaf].mean() if leaf.any() else 0 for leaf in leaves]
         np.testing.assert_allclose(trees.leaf_values[tree], expected, atol=1e-9)
         assert trees.leaf_counts[tree].tolist() == [leaf.sum() for leaf in leaves]
 
 
 def test_a_shorter_model_is_the_start_of_a_longer_one(fitted, trees):
-    shorter = fitted["set"][2].trees()
+    shorter = fitted["shorter"]["set"].trees()
     assert np.array_equal(shorter.thresholds, trees.thresholds[:11])
     assert np.array_equal(shorter.leaf_values, trees.leaf_values[:11])
 
 
 def test_the_model_does_not_depend_on_how_rows_are_divided(rows, fitted):
-    alone, shared = SHORTER.fit(as_sets(rows.repartition(3)))["set"], fitted["set"][2]
+    alone, shared = SHORTER.fit(as_sets(rows.repartition(3)))["set"], fitted["shorter"]["set"]
     assert np.array_equal(alone.trees().slots, shared.trees().slots)
     np.testing.assert_allclose(alone.trees().leaf_values, shared.trees().leaf_values, atol=1e-12)
 
 
 def test_nothing_to_learn_gives_the_mean(fitted):
-    assert fitted["flat"][0].trees().predict(FEATURES) == pytest.approx(0.1)
-    assert fitted["single"][0].trees().predict(FEATURES) == pytest.approx(7)
-    assert not fitted["flat"][0].trees().split_gains().any()
+    assert fitted["shorter"]["flat"].trees().predict(FEATURES) == pytest.approx(0.1)
+    assert fitted["shorter"]["single"].trees().predict(FEATURES) == pytest.approx(7)
+    assert not fitted["shorter"]["flat"].trees().split_gains().any()
 
 
-def test_held_out_accuracy_is_on_a_par_with_mllib(spark, rows, model):
+def test_unseen_rows_are_predicted_as_by_mllibs_own_model(spark, rows, model):
     unseen = AS_THEY_ARE.transform(as_rows(spark, *planted(600, seed=2)))
     # MLlib fits twice the residual, so this step size is the same learning rate.
     mllib = MLlibLearner(GBTRegressor, {"maxIter": 30, "maxDepth": 3, "stepSize": 0.05})
@@ -115,23 +112,12 @@ def test_held_out_accuracy_is_on_a_par_with_mllib(spark, rows, model):
     def error(regressor):
         return regressor.transform(unseen).selectExpr("avg(abs(label - prediction))").first()[0]
 
-    assert error(model.stages[-1]) < 1.1 * error(mllib.fit(as_sets(rows))["set"])
+    assert error(model.stages[-1]) == pytest.approx(error(mllib.fit(as_sets(rows))["set"]))
     assert error(RANDOM_FOREST.fit(as_sets(rows))["set"]) < 0.2 * LABELS.std()
 
 
-def test_an_extreme_value_gets_a_bin_of_its_own(spark):
-    values = spark.range(100_000).selectExpr(
-        "'set' AS name",
-        "id AS uid",
-        "array(if(id = 0, 1e12, double(id))) AS features",
-        "0d AS label",
-    )
-    (thresholds,) = learn_bins(TrainingSets(values, "name"))["set"].thresholds
-    assert len(thresholds) < 128 and thresholds[-1] > 100_000
-
-
 def test_staged_errors_match_the_predictions_and_never_rise(rows, fitted, trees):
-    stages = staged_errors(AS_THEY_ARE.transform(rows), "name", {"set": [fitted["set"][1]]})
+    stages = staged_errors(AS_THEY_ARE.transform(rows), fitted["longer"]["set"])
     found = np.array(stages.orderBy("n_trees").select("mae", "rmse").collect())
     errors = LABELS - np.array(list(trees.staged_predictions(FEATURES)))
     np.testing.assert_allclose(found.T, [np.abs(errors).mean(1), np.sqrt((errors**2).mean(1))])

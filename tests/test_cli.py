@@ -32,6 +32,22 @@ def test_a_report_is_saved_as_csv(odd_data, tmp_path):
     assert next(output.glob("*.csv")).read_text().startswith("source_id,n_users,n_buyers")
 
 
+def test_the_forest_depth_and_the_grid_reach_their_jobs(spark, monkeypatch):
+    settings = []
+
+    def job(*arguments):
+        settings.append(arguments[-1])
+        return spark.range(0)
+
+    monkeypatch.setattr(cli.training, "train_models", job)
+    monkeypatch.setattr(cli.training, "tune_model", job)
+    common = ["--features=f", "--target=ltv_180", "--models=m"]
+    cli.main(["train", *common, "--forest-depth=30"])
+    cli.main(["tune", *common, "--output=o", "--max-depths", "1", "5", "--learning-rates", "0.5"])
+    assert settings[0]["rf"].params["maxDepth"] == 30
+    assert settings[1] == ([0.5], [1, 5], (200, 300, 400))
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_every_command_names_the_options_that_it_lacks(command, capsys):
     with pytest.raises(SystemExit):

@@ -1,11 +1,13 @@
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 
 from tests import plain_models
 from tests.helpers import by_key
 from worthline.ml import encoding
 from worthline.ml.encoding import fit_encodings
 from worthline.ml.linear import LinearModel
+from worthline.ml.sparse import as_dense
 from worthline.sources.tables import small_table
 
 SCHEMA = "g string, x double, same double, empty bigint, flag boolean, kind string, day date"
@@ -46,7 +48,7 @@ def test_each_group_gets_slots_for_what_it_saw(encodings):
 def test_nulls_are_filled_and_unseen_categories_set_no_slot(spark, encodings):
     rows = small_table(spark, [("n", None, None), ("u", 20.0, 2.1, 5, False, "Z")], SCHEMA)
     reordered = rows.select(rows.columns[::-1])
-    encoded = dict(encodings["a"].transform(reordered).select("g", "features").collect())
+    encoded = dict(encodings["a"].transform(reordered).select("g", as_dense()).collect())
     filled = np.array([1, 2, 10, 20, 6])
     assert encoded["n"] == pytest.approx([(6 - filled.mean()) / filled.std(), 0, 1, 0, 0, 1])
     assert encoded["u"] == pytest.approx([(20 - filled.mean()) / filled.std(), 2, 0, 0, 1, 0])
@@ -57,12 +59,6 @@ def test_estimated_medians_can_stand_in_for_exact_ones(train):
     assert stats["a", "x"].median in (2, 10)
 
 
-def test_too_many_categories_are_refused_rather_than_cut(train, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 1)
-    with pytest.raises(ValueError, match="kind has too many categories"):
-        fit_encodings(train, "g", ["kind"])
-
-
 def test_a_thousand_categories_are_encoded_and_scored(spark):
     categories = [f"{number:04}" for number in range(1000)]
     rows = spark.range(1001).selectExpr("id", "lpad(id, 4, '0') AS kind")
@@ -70,10 +66,11 @@ def test_a_thousand_categories_are_encoded_and_scored(spark):
     model = LinearModel(intercept=0.0, weights=[number + 1.0 for number in range(1000)])
     scored = dict(model.transform(encoded).select("id", "prediction").collect())
     assert scored == {number: (number + 1) % 1001 for number in range(1001)}
+    assert encoded.where("id = 7").first().feature_vector == SparseVector(1000, {7: 1.0})
 
 
 def test_design_matrix_equals_a_direct_encoding(design, labelled):
-    encoded = by_key(design.encoded.select("target", "uid", "features"), "target", "uid")
+    encoded = by_key(design.encoded.select("target", "uid", as_dense().alias("features")), "target", "uid")
     for target, rows in labelled.items():
         expected = plain_models.encode(rows[rows.split == "train"], rows, design.inputs)
         found = [encoded[target, uid].features for uid in rows.uid]

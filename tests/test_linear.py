@@ -3,9 +3,9 @@ import pytest
 
 from tests.helpers import by_key
 from tests.plain_models import least_squares, linear_predictions
-from worthline.ml import array_sums
 from worthline.ml.ablation import ORDER_INPUTS, compare_input_sets
 from worthline.ml.design import Design
+from worthline.ml.encoding import fit_encodings
 from worthline.ml.learners import RIDGE, IterativeLinear
 from worthline.ml.linear import LeastSquares
 from worthline.ml.training_sets import TrainingSets
@@ -65,15 +65,31 @@ def test_leaving_out_inputs_equals_a_fit_without_them(features, labelled):
         assert found.mae == pytest.approx(np.abs(part.label - expected).mean())
 
 
-def test_many_partial_sums_are_merged_in_steps(spark, monkeypatch):
-    monkeypatch.setattr(array_sums, "FAN_IN", 2)
-
-    def add(tally, batch):
-        for number in batch["id"].to_pylist():
-            tally.array(("parity", number % 2), 3)[:] += [1, 0, number]
-
-    totals = array_sums.sum_arrays(spark.range(90, numPartitions=7), 7, add, lambda _, total: total)
-    assert {key: total.tolist() for key, total in totals.items()} == {
-        ("parity", 0): [45, 0, 1980],
-        ("parity", 1): [45, 0, 2025],
-    }
+def test_overlapping_sets_are_summarised_without_copying_their_rows(spark):
+    rows = [(part, n, [0.0], float(n * n)) for n, part in enumerate("aabbbc")]
+    unions = {"ab": ["a", "b"], "bc": ["b", "c", "absent"], "none": ["absent"]}
+    sets = TrainingSets(small_table(spark, rows, SET_SCHEMA), "name", unions)
+    labels = {"ab": np.arange(5) ** 2, "bc": np.arange(2, 6) ** 2}
+    assert sets.rows.count() == 6
+    assert sets.summaries == {n: pytest.approx((len(y), y.mean(), y.std())) for n, y in labels.items()}
+
+
+def test_ridge_is_exact_with_fifty_thousand_categories(spark):
+    rows = spark.range(150_000).selectExpr(
+        "'set' AS name",
+        "id AS uid",
+        "sin(id) AS x",
+        "string(id % 50000) AS device",
+        "id % 7 = 0 AS flag",
+        "3 * x + id % 50000 % 11 + int(flag) + cos(id) AS label",
+    )
+    encoding = fit_encodings(rows, "name", ["x", "device", "flag"])["set"]
+    model = RIDGE.fit(TrainingSets(encoding.transform(rows), "name"))["set"]
+    weights = model.coefficients(encoding.slot_names())
+    scored = model.transform(encoding.transform(rows))
+    errors = scored.selectExpr("x", "device", "label - prediction AS error").toArrow().to_pandas()
+    # At the minimum, the errors sum to zero and, times a slot, to that slot's weight.
+    by_device = errors.groupby("device").error.sum()
+    assert len(weights) == 50_004 and errors.error.sum() == pytest.approx(0, abs=1e-6)
+    np.testing.assert_allclose([weights[f"cat__device_{d}"] for d in by_device.index], by_device, atol=1e-8)
+    assert errors.error @ errors.x / errors.x.std(ddof=0) == pytest.approx(weights["num__x"])

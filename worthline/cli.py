@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from worthline.ml.learners import BASE_LEARNERS, FOREST_DEPTH, Learner, random_forest
 from worthline.ml.splits import Periods
+from worthline.ml.tuning import Grid
 from worthline.operators.features import Spans
 from worthline.operators.targets import TARGETS
 from worthline.plans import diagnosis, end_to_end, preparation, scoring, training
@@ -43,6 +45,12 @@ OPTIONS = {
         name: {"type": type(value), "default": value, "help": "default: %(default)s"}
         for name, value in (Spans()._asdict() | Periods()._asdict()).items()
     },
+    **{
+        name: {"type": type(values[0]), "nargs": "+", "default": values, "help": "the values to try"}
+        for name, values in Grid()._asdict().items()
+    },
+    "forest_depth": {"type": int, "default": FOREST_DEPTH, "help": "up to 30; default: %(default)s"},
+    "multi_line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "output": {"required": True, "help": "where the result goes; earlier output is replaced"},
     "folder": {"required": True, "help": "the folder that the job keeps from run to run"},
     "features": {"required": True, "help": "the stored feature table"},
@@ -54,7 +62,8 @@ OPTIONS = {
     "data": {"required": True, "help": "the data folder"},
     "save_to": {"help": "also store the report there, as CSV if the path ends in .csv"},
 }
-LOGS, SPANS, PERIODS = Logs._fields, Spans._fields, Periods._fields
+LOGS, SPANS, PERIODS, GRID = Logs._fields, Spans._fields, Periods._fields, Grid._fields
+RAW_LOGS = (*LOGS, "multi_line")
 
 
 def _group(kind: type, args: Arguments):
@@ -62,14 +71,19 @@ def _group(kind: type, args: Arguments):
     return kind(*(getattr(args, field) for field in kind._fields))
 
 
+def _learners(args: Arguments) -> dict[str, Learner]:
+    return {**BASE_LEARNERS, "rf": random_forest(args.forest_depth)}
+
+
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the first records of the raw CSV logs and profile their fields."""
-    return preparation.profile_raw_logs(spark, _group(Logs, args))
+    return preparation.profile_raw_logs(spark, _group(Logs, args), multi_line=args.multi_line)
 
 
 def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean the raw CSV logs and save them."""
-    return preparation.prepare_logs(spark, _group(Logs, args), args.output, args.strict)
+    paths = _group(Logs, args)
+    return preparation.prepare_logs(spark, paths, args.output, args.strict, args.multi_line)
 
 
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -79,7 +93,8 @@ def _features(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _raw_features(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean the raw CSV logs and build the feature table, resuming after a stop."""
-    return raw_logs_to_features(spark, _group(Logs, args), args.folder, _group(Spans, args))
+    paths, spans = _group(Logs, args), _group(Spans, args)
+    return raw_logs_to_features(spark, paths, args.folder, spans, args.multi_line)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -91,14 +106,14 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 def _merge_orders(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a raw CSV delivery of orders into the stored orders and buyer totals."""
     ledger = OrderLedger(spark, args.folder)
-    ledger.merge(read_raw_csv(spark, args.orders, RAW_FIELDS.orders))
+    ledger.merge(read_raw_csv(spark, args.orders, RAW_FIELDS.orders, args.multi_line))
     return ledger.totals()
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and store seven models of a target and their stack."""
-    periods = _group(Periods, args)
-    return training.train_models(spark, args.features, args.target, args.models, periods)
+    periods, learners = _group(Periods, args), _learners(args)
+    return training.train_models(spark, args.features, args.target, args.models, periods, learners)
 
 
 def _leaderboard(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -109,8 +124,10 @@ def _leaderboard(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     """Search the boosted-tree settings of a target and store the best model."""
-    periods = _group(Periods, args)
-    return training.tune_model(spark, args.features, args.target, args.models, args.output, periods)
+    periods, grid = _group(Periods, args), _group(Grid, args)
+    return training.tune_model(
+        spark, args.features, args.target, args.models, args.output, periods, grid
+    )
 
 
 def _diagnose(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -131,8 +148,9 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _run_all(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run every stage from raw CSV logs to model reports, resuming after a stop."""
+    paths, spans, periods, grid = (_group(kind, args) for kind in (Logs, Spans, Periods, Grid))
     return end_to_end.raw_logs_to_model_reports(
-        spark, _group(Logs, args), args.folder, _group(Spans, args), _group(Periods, args)
+        spark, paths, args.folder, spans, periods, _learners(args), grid, args.multi_line
     )
 
 
@@ -143,18 +161,18 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame], Sequence[str]]] = {
-    "profile": (_profile, LOGS),
-    "prepare": (_prepare, [*LOGS, "output", "strict"]),
+    "profile": (_profile, RAW_LOGS),
+    "prepare": (_prepare, [*RAW_LOGS, "output", "strict"]),
     "features": (_features, [*LOGS, "output", *SPANS]),
-    "raw-features": (_raw_features, [*LOGS, "folder", *SPANS]),
+    "raw-features": (_raw_features, [*RAW_LOGS, "folder", *SPANS]),
     "refresh": (_refresh, [*LOGS, "folder", *SPANS]),
-    "merge-orders": (_merge_orders, ["orders", "folder"]),
-    "train": (_train, ["features", "target", "models", *PERIODS]),
+    "merge-orders": (_merge_orders, ["orders", "folder", "multi_line"]),
+    "train": (_train, ["features", "target", "models", "forest_depth", *PERIODS]),
     "leaderboard": (_leaderboard, ["features", "models", *PERIODS]),
-    "tune": (_tune, ["features", "target", "models", "output", *PERIODS]),
+    "tune": (_tune, ["features", "target", "models", "output", *PERIODS, *GRID]),
     "diagnose": (_diagnose, ["features", "target", "models", "model", "output", *PERIODS]),
     "score": (_score, ["features", "models", "model", "output", *PERIODS]),
-    "run-all": (_run_all, [*LOGS, "folder", *SPANS, *PERIODS]),
+    "run-all": (_run_all, [*RAW_LOGS, "folder", "forest_depth", *SPANS, *PERIODS, *GRID]),
     "report": (_report, ["name", "data", "save_to"]),
 }
 

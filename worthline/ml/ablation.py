@@ -34,7 +34,7 @@ def compare_input_sets(
     (encoding,) = design.encodings.values()
     encodings = {name: encoding.without(inputs) for name, inputs in left_out.items()}
     rows = design.rows.withColumn("input_set", F.explode(F.lit(list(left_out))))
-    encoded = encode_each(rows, "input_set", encodings).withColumn("n_slots", F.size("features"))
+    encoded = encode_each(rows, "input_set", encodings)
     models = learner.fit(TrainingSets(encoded.where(design.periods.is_train()), "input_set"))
-    scored = predict_each(encoded, "input_set", models)
+    scored = predict_each(encoded, "input_set", models).withColumn("n_slots", F.col("features.size"))
     return error_metrics(scored, "input_set", "split", "n_slots")

@@ -1,175 +1,107 @@
-"""Squared-error gradient boosting in few passes over the rows.
+"""Squared-error gradient boosting with MLlib: every tree is grown on what all earlier ones left."""
 
-The rows stay spread over the cluster as blocks of bin numbers and residuals. Tasks sum them into
-histograms, Spark adds those up by key, and only splits and leaf values come back.
-
-Growing one tree at a time, as MLlib does, takes a pass per tree level: 6,000 passes for 1,000
-trees of depth 6, and that again for every fold and setting. Two things cut this down:
-
-* All the models of a job, whatever their training set and settings, share each pass.
-* Trees grow in batches. A batch's splits are chosen together, from the residuals at its start.
-  Its leaf values are then fitted one tree after the other, exactly, so every tree is a true
-  boosting step over all the rows and the training error never rises.
-
-A batch of one tree is textbook boosting. Larger batches give up a little accuracy per tree for
-proportionally fewer passes.
-"""
-
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from worthline.ml.array_sums import sum_arrays
-from worthline.ml.binning import Bins, learn_bins
-from worthline.ml.training_sets import TrainingSets, sets_in
-from worthline.ml.tree_batches import FittedLeaves, TreeBatch
-from worthline.ml.trees import TreeEnsemble, Trees
-from worthline.sources.storage import pin
-
-# A model is known by the name of its training set and its place among that set's models.
-ModelKey = tuple[str, int]
-Batches = Mapping[ModelKey, TreeBatch]
-
-BLOCK_SCHEMA = "name string, n_rows bigint, bins binary, residuals binary"
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import SparkSession
+
+from worthline.concurrency import run_together
+from worthline.ml.splits import SEED
+from worthline.ml.training_sets import TrainingSets
+from worthline.ml.trees import NO_SPLIT, TreeEnsemble, Trees
+from worthline.sources.storage import temporary_folder
+
+# A variance below this share of the squared mean is not worth a split.
+ROUNDING_NOISE = 1e-14
+
+# The fields of a node in the table that MLlib saves a model as.
+NODE_FIELDS = (
+    "treeID",
+    "nodeData.id",
+    "nodeData.leftChild",
+    "nodeData.rightChild",
+    "nodeData.split.featureIndex",
+    "get(nodeData.split.leftCategoriesOrThreshold, 0)",
+    "nodeData.prediction",
+    "nodeData.rawCount",
+)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The settings of a boosted model. Nothing in the fit is random, so it takes no seed."""
+    """The settings of a boosted model.
+
+    The first tree is the starting prediction and counts in full; the others are shrunk by
+    ``learning_rate``. Thresholds are chosen among ``max_bins`` quantiles of each slot.
+    """
 
     n_trees: int
     max_depth: int
     learning_rate: float
-    trees_per_batch: int = 20
+    max_bins: int = 128
+    seed: int = SEED
 
     def __post_init__(self):
-        if min(self.n_trees, self.max_depth, self.trees_per_batch) < 1:
-            raise ValueError("n_trees, max_depth and trees_per_batch must be at least 1.")
+        if min(self.n_trees, self.max_depth) < 1:
+            raise ValueError("n_trees and max_depth must be at least 1.")
         if not 0 < self.learning_rate <= 1:
             raise ValueError("learning_rate must be above 0 and at most 1.")
 
     def fit(self, sets: TrainingSets) -> dict[str, TreeEnsemble]:
         """One model per training set."""
-        fitted = fit_boosted(sets, {name: [self] for name in sets.summaries})
-        return {name: models[0] for name, models in fitted.items()}
-
-
-def fit_boosted(
-    sets: TrainingSets, settings: Mapping[str, Sequence[BoostedTrees]]
-) -> dict[str, list[TreeEnsemble]]:
-    """Fit, for every training set, one model for each of the settings listed under its name."""
-    bins, summaries = learn_bins(sets), sets.summaries
-    models = {(name, i): each for name in summaries for i, each in enumerate(settings[name])}
-    rmse = {(name, i): summaries[name].label_deviation for name, i in models}
-    grown = {key: [] for key in models}
-
-    def next_batch(key: ModelKey) -> TreeBatch:
-        (name, _), model = key, models[key]
-        size = min(model.trees_per_batch, model.n_trees - len(grown[key]))
-        residual_bound = summaries[name].n_rows * rmse[key]
-        return TreeBatch(bins[name], model.learning_rate, residual_bound, np.empty((size, 0), int))
-
-    def too_shallow(batches: Batches) -> Batches:
-        return {key: b for key, b in batches.items() if b.n_leaves < 2 ** models[key].max_depth}
-
-    blocks = _first_blocks(sets, bins, {name: len(settings[name]) for name in summaries})
-    while unfinished := [key for key in models if len(grown[key]) < models[key].n_trees]:
-        blocks = pin(blocks)
-        batches = {key: next_batch(key) for key in unfinished}
-        while growing := too_shallow(batches):
-            batches |= _grow_level(blocks, sets.n_tasks, growing)
-        leaves = _fit_leaves(blocks, sets.n_tasks, batches)
-        for key, batch in batches.items():
-            values, counts, rmse[key] = leaves[key]
-            grown[key] += zip(batch.slots, batch.thresholds(), values, counts)
-        blocks = _subtract(blocks, batches, leaves)
-
-    fitted = {name: [] for name in summaries}
-    for (name, _), trees in grown.items():
-        arrays = map(np.array, zip(*trees))
-        fitted[name].append(TreeEnsemble.of(Trees(summaries[name].label_mean, *arrays)))
-    return fitted
-
-
-def _first_blocks(
-    sets: TrainingSets, bins: Mapping[str, Bins], n_models: Mapping[str, int]
-) -> DataFrame:
-    """Pack the rows into blocks, each with a line of residuals from the mean for every model."""
-    summaries = sets.summaries
-
-    def pack(batches):
-        for batch in batches:
-            for name, features, labels in sets_in(batch):
-                block = {
-                    "name": name,
-                    "n_rows": len(labels),
-                    "bins": bins[name].of(features).tobytes(),
-                    "residuals": (labels - summaries[name].label_mean).tobytes() * n_models[name],
-                }
-                yield pa.RecordBatch.from_pylist([block])
-
-    return sets.spread_rows().mapInArrow(pack, BLOCK_SCHEMA)
-
-
-def _unpack(
-    blocks: Iterable[dict], batches: Batches
-) -> Iterator[tuple[ModelKey, np.ndarray, np.ndarray]]:
-    """Each block's bin numbers and residuals, for each of the given models that learns from it."""
-    for block in blocks:
-        if keys := [(name, index) for name, index in batches if name == block["name"]]:
-            within_slot = np.frombuffer(block["bins"], np.uint8).reshape(-1, block["n_rows"])
-            binned = within_slot + batches[keys[0]].bins.first[:, None]
-            residuals = np.frombuffer(block["residuals"]).reshape(-1, block["n_rows"])
-            for name, index in keys:
-                yield (name, index), binned, residuals[index]
-
-
-def _grow_level(blocks: DataFrame, n_tasks: int, batches: Batches) -> dict[ModelKey, TreeBatch]:
-    """One pass: sum the histograms of every model's trees and give each tree another level."""
-
-    def add(tally, arrow_batch):
-        for key, binned, residuals in _unpack(arrow_batch.to_pylist(), batches):
-            batch, groups = batches[key], range(len(batches[key].twins))
-            totals = [tally.array((*key, group), batch.histogram_shape) for group in groups]
-            batch.add_histograms(totals, binned, residuals)
-
-    def choose(key, histogram):
-        name, index, group = key
-        return batches[name, index].choose_cuts(histogram, group)
-
-    chosen = sum_arrays(blocks, n_tasks, add, choose)
-    return {
-        key: batch.deepened([chosen[(*key, group)] for group in range(len(batch.twins))])
-        for key, batch in batches.items()
-    }
-
-
-def _fit_leaves(blocks: DataFrame, n_tasks: int, batches: Batches) -> dict[ModelKey, FittedLeaves]:
-    """One pass: sum how the leaves of every model's trees overlap, and fit their values."""
-
-    def add(tally, arrow_batch):
-        for key, binned, residuals in _unpack(arrow_batch.to_pylist(), batches):
-            totals = tally.array(key, batches[key].overlap_shape)
-            batches[key].add_overlaps(totals, binned, residuals)
-
-    return sum_arrays(blocks, n_tasks, add, lambda key, totals: batches[key].fit_leaves(totals))
-
-
-def _subtract(
-    blocks: DataFrame, batches: Batches, leaves: Mapping[ModelKey, FittedLeaves]
-) -> DataFrame:
-    """The blocks with the batches' predictions taken off their residuals."""
-
-    def update(arrow_batches):
-        for arrow_batch in arrow_batches:
-            for block in arrow_batch.to_pylist():
-                block["residuals"] = bytearray(block["residuals"])
-                for key, binned, residuals in _unpack([block], batches):
-                    for tree, values in enumerate(leaves[key].values):
-                        residuals -= values[batches[key].leaves(binned, tree)]
-                yield pa.RecordBatch.from_pylist([block], arrow_batch.schema)
-
-    return blocks.mapInArrow(update, BLOCK_SCHEMA)
+        return fit_boosted(sets, dict.fromkeys(sets.summaries, self))
+
+    def fit_set(self, sets: TrainingSets, name: str) -> TreeEnsemble:
+        """The model of one training set."""
+        model = GBTRegressor(
+            featuresCol="feature_vector",
+            maxIter=self.n_trees,
+            maxDepth=self.max_depth,
+            # MLlib fits its trees to twice the residual.
+            stepSize=self.learning_rate / 2,
+            maxBins=self.max_bins,
+            minInfoGain=ROUNDING_NOISE * sets.summaries[name].label_mean ** 2,
+            seed=self.seed,
+        ).fit(sets.vectors(name))
+        return TreeEnsemble.of(self._as_trees(_read_nodes(sets.spark, model)))
+
+    def _as_trees(self, nodes: Mapping[tuple[int, int], Sequence]) -> Trees:
+        n_leaves = 2**self.max_depth
+        slots = np.full((self.n_trees, n_leaves - 1), NO_SPLIT)
+        thresholds = np.full(slots.shape, np.inf)
+        values, counts = np.zeros((2, self.n_trees, n_leaves))
+
+        def fill(tree: int, node: int, place: int) -> None:
+            left, right, slot, threshold, value, count = nodes[tree, node]
+            if left >= 0:
+                slots[tree, place], thresholds[tree, place] = slot, threshold
+                fill(tree, left, 2 * place + 1)
+                fill(tree, right, 2 * place + 2)
+            elif place < n_leaves - 1:
+                fill(tree, node, 2 * place + 1)
+            else:
+                leaf = place - (n_leaves - 1)
+                values[tree, leaf], counts[tree, leaf] = value, count
+
+        for tree in range(self.n_trees):
+            fill(tree, 0, 0)
+        values[1:] *= self.learning_rate / 2
+        rates = np.append(1.0, np.full(self.n_trees - 1, self.learning_rate))
+        return Trees(rates, slots, thresholds, values, counts)
+
+
+def fit_boosted(sets: TrainingSets, settings: Mapping[str, BoostedTrees]) -> dict[str, TreeEnsemble]:
+    """Fit, side by side, every training set at the settings listed under its name."""
+    fits = {name: partial(settings[name].fit_set, sets, name) for name in sets.summaries}
+    return run_together(sets.spark, fits)
+
+
+def _read_nodes(spark: SparkSession, model: GBTRegressionModel) -> dict[tuple[int, int], list]:
+    """A model's nodes by tree and id. Python sees them only in the model's saved form."""
+    with temporary_folder(spark, "trees") as folder:
+        model.save(f"{folder}/model")
+        nodes = spark.read.parquet(f"{folder}/model/data").selectExpr(*NODE_FIELDS).collect()
+    return {(tree, node): fields for tree, node, *fields in nodes}

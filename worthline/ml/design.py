@@ -47,7 +47,7 @@ class Design:
 
     @cached_property
     def encoded(self) -> DataFrame:
-        """The labelled rows of every split with their ``features``."""
+        """The labelled rows of every split with their sparse ``features``."""
         return encode_each(self.rows, "target", self.encodings)
 
     @cached_property
@@ -56,7 +56,7 @@ class Design:
         return TrainingSets(self.encoded.where(self.periods.is_train()), "target")
 
     def slot_names(self) -> DataFrame:
-        """``target``, ``slot_index`` and ``slot`` of every element of ``features``."""
+        """``target``, ``slot_index`` and ``slot``, the name, of every slot."""
         slots = [
             (target, index, name)
             for target, encoding in self.encodings.items()
@@ -78,8 +78,8 @@ class Design:
         self, settings: Mapping[str, BoostedTrees] = TUNED_BOOSTING
     ) -> dict[str, PipelineModel]:
         """Boosted trees at its own settings for each target that has train rows."""
-        fitted = fit_boosted(self.training_sets, {name: [each] for name, each in settings.items()})
-        return {target: self.with_encoding(target, *models) for target, models in fitted.items()}
+        fitted = fit_boosted(self.training_sets, settings)
+        return {target: self.with_encoding(target, model) for target, model in fitted.items()}
 
     def predict(self, models: Mapping[str, PipelineModel]) -> DataFrame:
         """The labelled rows of every split, each with its own target's ``prediction``."""

@@ -5,34 +5,26 @@ The statistics are learned for many groups of rows at once, such as targets or f
 sample deviation where the exact median and the population deviation are wanted.
 """
 
-import json
-import statistics
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from worthline.concurrency import run_all
 from worthline.functions.aggregates import total
-from worthline.ml.stored_params import StoredTransformer, param
+from worthline.ml.sparse import as_vector, sparse_row
+from worthline.ml.stored_params import StoredTransformer, literal, param
 from worthline.operators.joins import Lookup
 from worthline.operators.ordering import exact_medians, with_position
 from worthline.operators.sketches import QUANTILE_ACCURACY
 
 ROLES = ("numeric", "categorical")
-CONSTANTS_TYPE = (
-    "struct<numbers: array<double>, fills: array<string>, categories: array<array<string>>>"
-)
 NUMERIC_SLOT = "num__%s"
 CATEGORY_SLOT = "cat__%s_%s"
 
-# The categories are part of the fitted models, so there is a limit to them over all groups.
-MAX_CATEGORIES = 20_000
-
 
 def column_roles(rows: DataFrame, inputs: Sequence[str]) -> tuple[list[str], list[str]]:
     """The numeric and the categorical inputs, told apart by type. Other types are not used."""
@@ -164,7 +156,7 @@ def category_slots(train: DataFrame, by: str, inputs: Sequence[str]) -> DataFram
 
 
 class Encoding(StoredTransformer):
-    """Adds ``features``, the inputs as an array of numbers, and ``feature_vector`` for MLlib.
+    """Adds ``features``, the inputs as a sparse row, and ``feature_vector`` for MLlib.
 
     Inputs are matched by name. A category that training did not see sets none of its input's slots.
     """
@@ -177,7 +169,7 @@ class Encoding(StoredTransformer):
         self._setDefault(numeric=[], categorical=[])
 
     def slot_names(self) -> list[str]:
-        """The names of the elements of ``features``, in order."""
+        """The names of the slots, in order."""
         names = [NUMERIC_SLOT % name for name, *_ in self.getOrDefault("numeric")]
         for name, _, categories in self.getOrDefault("categorical"):
             names += [CATEGORY_SLOT % (name, category) for category in categories]
@@ -196,17 +188,8 @@ class Encoding(StoredTransformer):
         numeric, categorical = (self.getOrDefault(role) for role in ROLES)
         return tuple(entry[0] for entry in numeric), tuple(entry[0] for entry in categorical)
 
-    def constants(self) -> dict[str, list]:
-        """What was learned, in the form of ``CONSTANTS_TYPE``."""
-        numeric, categorical = (self.getOrDefault(role) for role in ROLES)
-        return {
-            "numbers": [number for _, *numbers in numeric for number in numbers],
-            "fills": [fill for _, fill, _ in categorical],
-            "categories": [categories for *_, categories in categorical],
-        }
-
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return _encode(rows, *self.inputs(), _literal(self.constants(), CONSTANTS_TYPE))
+        return _encode(rows, F.lit(""), {"": self})
 
 
 def encode_each(rows: DataFrame, by: str, encodings: Mapping[str, Encoding]) -> DataFrame:
@@ -216,62 +199,70 @@ def encode_each(rows: DataFrame, by: str, encodings: Mapping[str, Encoding]) ->
     """
     alike = defaultdict(dict)
     for name, encoding in encodings.items():
-        alike[encoding.inputs()][name] = encoding.constants()
+        alike[encoding.inputs()][name] = encoding
     parts = [
-        _encode(
-            rows.where(F.col(by).isin(*constants)),
-            *inputs,
-            _literal(constants, f"map<string, {CONSTANTS_TYPE}>")[F.col(by)],
-        )
-        for inputs, constants in alike.items()
+        _encode(rows.where(F.col(by).isin(*group)), F.col(by), group) for group in alike.values()
     ]
     return reduce(DataFrame.unionByName, parts) if parts else Encoding().transform(rows.limit(0))
 
 
-def _literal(value: dict, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _encode(rows: DataFrame, chosen: Column, encodings: Mapping[str, Encoding]) -> DataFrame:
+    """Apply the ``chosen`` one of several encodings of the same inputs."""
 
+    def learned(role: str, pick: Callable[[list], object], data_type: str) -> Column:
+        values = {name: pick(each.getOrDefault(role)) for name, each in encodings.items()}
+        return literal(values, f"map<string, {data_type}>")[chosen]
 
-def _encode(
-    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], constants: Column
-) -> DataFrame:
+    numeric, categorical = next(iter(encodings.values())).inputs()
+    most = max(len(encoding.slot_names()) for encoding in encodings.values())
+    size, indices = F.lit(len(numeric)), list(map(F.lit, range(len(numeric))))
+    for place, name in enumerate(categorical):
+        fill = learned("categorical", lambda entries: entries[place][1], "string")
+        categories = learned("categorical", lambda entries: entries[place][2], "array<string>")
+        indices.append(size + _place_in(categories, F.coalesce(_category(rows, name), fill), most))
+        size += learned("categorical", lambda entries: len(entries[place][2]), "int")
+
+    scaling = learned("numeric", lambda entries: [e[1:] for e in entries], "array<array<double>>")
     numbers = F.array(*map(_standardised, range(len(numeric)), numeric)).cast("array<double>")
-    indicators = [
-        _indicators(
-            F.coalesce(_category(rows, name), F.col("_learned.fills")[place]),
-            F.col("_learned.categories")[place],
-        )
-        for place, name in enumerate(categorical)
-    ]
+    ones = F.array_repeat(F.lit(1.0), F.size("_indices") - len(numeric))
+    known = F.array_compact(F.array(*indices).cast("array<int>"))
     return (
-        rows.withColumn("_learned", constants)
-        .withColumn("features", F.concat(numbers, *indicators))
-        .withColumn("feature_vector", array_to_vector(F.col("features")))
-        .drop("_learned")
+        rows.withColumns({"_scaling": scaling, "_indices": known})
+        .withColumn("features", sparse_row(size, F.col("_indices"), F.concat(numbers, ones)))
+        .withColumn("feature_vector", as_vector())
+        .drop("_scaling", "_indices")
     )
 
 
 def _standardised(place: int, name: str) -> Column:
-    fill, centre, scale = (f"_learned.numbers[{3 * place + offset}]" for offset in range(3))
+    fill, centre, scale = (f"_scaling[{place}][{offset}]" for offset in range(3))
     return F.expr(f"(coalesce({_number(name)}, {fill}) - {centre}) / {scale}")
 
 
-def _indicators(value: Column, categories: Column) -> Column:
-    return F.transform(categories, lambda category: (value == category).cast("double"))
+def _place_in(categories: Column, value: Column, most: int) -> Column:
+    """Binary search: the index of ``value`` among at ``most`` sorted categories, or null."""
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(categories, place + step) <= value, place + step).otherwise(place)
+
+    steps = F.lit([1 << power for power in reversed(range(most.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), advance, lambda place: F.when(F.get(categories, place) == value, place)
+    )
 
 
 def fit_encodings(
     train: DataFrame, by: str, inputs: Sequence[str], exact: bool = True
 ) -> dict[str, Encoding]:
-    """Learn an encoding for each value of ``by``. An input without a value there gets no slot."""
+    """Learn an encoding for each value of ``by``. An input without a value there gets no slot.
+
+    The categories are part of the model, so their names, and nothing larger, are collected.
+    """
     numeric_rows, category_rows = run_all(
         train.sparkSession,
         lambda: numeric_stats(train, by, inputs, exact).collect(),
-        lambda: category_counts(train, by, inputs).take(MAX_CATEGORIES + 1),
+        lambda: category_counts(train, by, inputs).collect(),
     )
-    if len(category_rows) > MAX_CATEGORIES:
-        name = statistics.mode(row.input_name for row in category_rows)
-        raise ValueError(f"{name} has too many categories for a slot each; group or drop it.")
     numeric, seen, fills = defaultdict(dict), defaultdict(list), {}
     for row in numeric_rows:
         numeric[row[by]][row.input_name] = [row.input_name, row.median, row.mean, row.scale]

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.concurrency import run_together
-from worthline.ml.training_sets import sets_in
 from worthline.ml.trees import TreeEnsemble
 from worthline.shipping import ship_package
 from worthline.sources.storage import pin
@@ -20,9 +19,7 @@ from worthline.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 SCORE_SCHEMA = "model string, n_rows bigint, n_nonzero bigint, mae double, rmse double, mape double"
-STAGE_SCHEMA = (
-    "name string, model bigint, n_trees bigint, n_rows bigint, absolute double, squared double"
-)
+STAGE_SCHEMA = "n_trees bigint, n_rows bigint, absolute double, squared double"
 
 
 def absolute_error() -> Column:
@@ -95,39 +92,30 @@ def worst_segments(scored: DataFrame, dimensions: Sequence[str], n_worst: int =
     )
 
 
-def staged_errors(
-    encoded: DataFrame, by: str, ensembles: Mapping[str, Sequence[TreeEnsemble]]
-) -> DataFrame:
-    """``mae`` and ``rmse`` of boosted models cut off after every number of trees, in one pass.
-
-    Each row is scored by the ensembles listed under its ``by`` value, which comes back as
-    ``name``; ``model`` is an ensemble's place in its list.
-    """
+def staged_errors(encoded: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """``mae`` and ``rmse`` of a boosted model cut off after every number of trees, in one pass."""
     ship_package(encoded.sparkSession)
-    trees = {name: [model.trees() for model in models] for name, models in ensembles.items()}
+    trees = model.trees()
 
     def error_sums(batches):
         for batch in batches:
-            for name, features, labels in sets_in(batch):
-                for index, model in enumerate(trees.get(name, [])):
-                    errors = (np.abs(labels - each) for each in model.staged_predictions(features))
-                    absolute, squared = np.array([(e.sum(), e @ e) for e in errors]).T
-                    n_trees = len(absolute)
-                    yield pa.record_batch(
-                        {
-                            "name": [name] * n_trees,
-                            "model": [index] * n_trees,
-                            "n_trees": np.arange(1, n_trees + 1),
-                            "n_rows": [len(labels)] * n_trees,
-                            "absolute": absolute,
-                            "squared": squared,
-                        }
-                    )
+            for rows, stages in trees.staged_slices(batch["features"]):
+                labels = batch["label"].to_numpy()[rows]
+                errors = (np.abs(labels - predictions) for predictions in stages)
+                absolute, squared = np.array([(each.sum(), each @ each) for each in errors]).T
+                yield pa.record_batch(
+                    {
+                        "n_trees": np.arange(1, len(absolute) + 1),
+                        "n_rows": np.full(len(absolute), len(labels)),
+                        "absolute": absolute,
+                        "squared": squared,
+                    }
+                )
 
     return (
-        encoded.select(F.col(by).alias("name"), "features", "label")
+        encoded.select("features", "label")
         .mapInArrow(error_sums, STAGE_SCHEMA)
-        .groupBy("name", "model", "n_trees")
+        .groupBy("n_trees")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             (F.sum("absolute") / F.sum("n_rows")).alias("mae"),

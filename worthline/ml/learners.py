@@ -7,20 +7,19 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.ml import Predictor, Transformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from worthline.concurrency import run_together
-from worthline.ml.boosting import BoostedTrees, fit_boosted
+from worthline.ml.boosting import BoostedTrees
 from worthline.ml.linear import LeastSquares, LinearModel
 from worthline.ml.splits import SEED
-from worthline.ml.training_sets import SetSummary, TrainingSets, task_count
+from worthline.ml.training_sets import SetSummary, TrainingSets
 from worthline.operators.targets import CAC, LTV
 
 # A growing forest holds all its nodes and split statistics in memory.
 MLLIB_FITS_AT_ONCE = 4
+FOREST_DEPTH = 8
 
 
 class Learner(Protocol):
@@ -33,20 +32,10 @@ class Learner(Protocol):
 def _fit_each(
     sets: TrainingSets, fit: Callable[[DataFrame, SetSummary], Transformer]
 ) -> dict[str, Transformer]:
-    """Call ``fit`` on the ``feature_vector`` and ``label`` of every training set.
-
-    The rows are laid out by ``uid``, so that seeded resampling draws the same ones on every run.
-    """
+    """Call ``fit`` on the ``feature_vector`` and ``label`` of every training set."""
 
     def fit_one(name: str, summary: SetSummary) -> Transformer:
-        rows = (
-            sets.spread_rows()
-            .where(F.col("name") == name)
-            .repartition(task_count(sets.spark, summary.n_rows), "uid")
-            .sortWithinPartitions("uid")
-            .select(array_to_vector(F.col("features")).alias("feature_vector"), "label")
-        )
-        return fit(rows, summary)
+        return fit(sets.vectors(name), summary)
 
     fits = {name: partial(fit_one, name, summary) for name, summary in sets.summaries.items()}
     return run_together(sets.spark, fits, at_once=MLLIB_FITS_AT_ONCE)
@@ -97,17 +86,19 @@ class MLlibLearner:
         return _fit_each(sets, lambda rows, _: create().fit(rows))
 
 
-RIDGE = LeastSquares(penalty=1.0)
+def random_forest(max_depth: int = FOREST_DEPTH) -> MLlibLearner:
+    """A forest of 100 trees that try every slot at every split. MLlib's greatest depth is 30."""
+    params = {"numTrees": 100, "maxBins": 64, "featureSubsetStrategy": "all", "seed": SEED}
+    return MLlibLearner(RandomForestRegressor, {**params, "maxDepth": max_depth})
 
-RANDOM_FOREST = MLlibLearner(
-    RandomForestRegressor,
-    {"numTrees": 100, "maxDepth": 8, "maxBins": 64, "featureSubsetStrategy": "all", "seed": SEED},
-)
+
+RIDGE = LeastSquares(penalty=1.0)
+RANDOM_FOREST = random_forest()
 
 BOOSTING_PRESETS = {
-    "boost_fast": BoostedTrees(n_trees=100, max_depth=6, learning_rate=0.3, trees_per_batch=5),
-    "boost_medium": BoostedTrees(n_trees=100, max_depth=5, learning_rate=0.1, trees_per_batch=5),
-    "boost_long": BoostedTrees(n_trees=1000, max_depth=6, learning_rate=0.05, trees_per_batch=50),
+    "boost_fast": BoostedTrees(n_trees=100, max_depth=6, learning_rate=0.3),
+    "boost_medium": BoostedTrees(n_trees=100, max_depth=5, learning_rate=0.1),
+    "boost_long": BoostedTrees(n_trees=1000, max_depth=6, learning_rate=0.05),
 }
 
 BASE_LEARNERS: Mapping[str, Learner] = {
@@ -128,13 +119,5 @@ TUNED_BOOSTING = {
 def fit_learners(
     sets: TrainingSets, learners: Mapping[str, Learner]
 ) -> dict[str, Mapping[str, Transformer]]:
-    """Fit every learner to every training set. The boosted ones share their passes."""
-    boosted = {name: each for name, each in learners.items() if isinstance(each, BoostedTrees)}
-    fits = {name: partial(each.fit, sets) for name, each in learners.items() if name not in boosted}
-    if boosted:
-        settings = dict.fromkeys(sets.summaries, list(boosted.values()))
-        fits[BoostedTrees] = partial(fit_boosted, sets, settings)
-    fitted = run_together(sets.spark, fits)
-    for index, name in enumerate(boosted):
-        fitted[name] = {part: models[index] for part, models in fitted[BoostedTrees].items()}
-    return {name: fitted[name] for name in learners}
+    """Fit every learner to every training set, side by side."""
+    return run_together(sets.spark, {name: partial(it.fit, sets) for name, it in learners.items()})

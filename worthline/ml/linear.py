@@ -1,19 +1,23 @@
-"""Least squares and ridge regression, solved exactly from one pass of cross products."""
+"""Least squares and ridge regression, solved exactly from one pass of sparse cross products."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.ml.array_sums import sum_arrays
-from worthline.ml.stored_params import StoredTransformer, param
-from worthline.ml.training_sets import TrainingSets, sets_in
+from worthline.ml.sparse import as_sparse
+from worthline.ml.stored_params import StoredTransformer, literal, param
+from worthline.ml.training_sets import TrainingSets
 
-# Directions with less than this share of the largest variance are rounding noise.
+# Directions that keep less than this share of their variance are rounding noise.
 RANK_TOLERANCE = 1e-12
+# The terms of the cross products: a constant 1, the label, and then the slots.
+ONE, LABEL, FIRST_SLOT = range(3)
 
 
 class LinearModel(StoredTransformer, HasFeaturesCol, HasPredictionCol):
@@ -29,19 +33,13 @@ class LinearModel(StoredTransformer, HasFeaturesCol, HasPredictionCol):
         return {**weights, "intercept": self.getOrDefault("intercept")}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        slots = self.getFeaturesCol()
-        weights = enumerate(self.getOrDefault("weights"))
-        terms = [f"double('{weight}') * `{slots}`[{index}]" for index, weight in weights]
-        formula = _balanced_sum([f"double('{self.getOrDefault('intercept')}')", *terms])
-        return rows.withColumn(self.getPredictionCol(), F.expr(formula))
-
-
-def _balanced_sum(terms: list[str]) -> str:
-    """A chain of a thousand additions would overflow the planner's stack; a balanced tree won't."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
+        prediction = F.lit(float(self.getOrDefault("intercept")))
+        if self.getOrDefault("weights"):
+            weights = literal(self.getOrDefault("weights"), "array<double>")
+            slots = as_sparse(rows, self.getFeaturesCol())
+            terms = F.zip_with(slots["indices"], slots["values"], lambda at, x: weights[at] * x)
+            prediction = F.aggregate(terms, prediction, lambda total, term: total + term)
+        return rows.withColumn(self.getPredictionCol(), prediction)
 
 
 @dataclass(frozen=True)
@@ -57,29 +55,86 @@ class LeastSquares:
 
     def fit(self, sets: TrainingSets) -> dict[str, LinearModel]:
         """One model per training set."""
-
-        def add_cross_products(tally, batch):
-            for name, features, labels in sets_in(batch):
-                columns = np.column_stack([np.ones(len(labels)), features, labels])
-                width = columns.shape[1]
-                products = tally.array((name, width), (width, width))
-                products += columns.T @ columns
-
-        def solve(key, products):
-            return self._solve(products.reshape(key[1], key[1]))
-
-        solutions = sum_arrays(sets.rows, sets.n_tasks, add_cross_products, solve)
+        products = cross_products(sets.rows).toArrow().sort_by("part")
         return {
-            name: LinearModel(intercept=float(terms[0]), weights=terms[1:].tolist())
-            for (name, _), terms in sorted(solutions.items())
+            name: self._solve(products.filter(pc.field("part").isin(parts)))
+            for name, parts in sets.parts.items()
         }
 
-    def _solve(self, products: np.ndarray) -> np.ndarray:
-        """The intercept and weights, from the cross products of ones, slots and label."""
-        means = products[0, 1:] / products[0, 0]
-        centred = products[1:, 1:] - np.outer(means, products[0, 1:])
-        varying = np.flatnonzero(np.diag(centred)[:-1] > 0)
-        system = centred[np.ix_(varying, varying)] + self.penalty * np.eye(len(varying))
-        weights = np.zeros(len(means) - 1)
-        weights[varying] = np.linalg.lstsq(system, centred[varying, -1], RANK_TOLERANCE)[0]
-        return np.concatenate([[means[-1] - means[:-1] @ weights], weights])
+    def _solve(self, products: pa.Table) -> LinearModel:
+        """Solve the normal equations, after eliminating the input with the most slots.
+
+        No row has two slots of one input, so their block of the equations is diagonal. Only the
+        other, narrow terms make a dense system, however many categories that input has.
+        """
+        n_terms = FIRST_SLOT + products["size"][0].as_py()
+        row, column, place, total = (
+            products[name].to_numpy() for name in ("row", "column", "place", "total")
+        )
+        wide = _widest_input(row, column, place)
+        narrow = np.setdiff1d(row, wide)
+        with_narrow = np.zeros((n_terms, len(narrow)))
+        for one, other, amount in ((row, column, total), (column, row, total * (row != column))):
+            known = np.isin(other, narrow)
+            np.add.at(with_narrow, (one[known], np.searchsorted(narrow, other[known])), amount[known])
+        diagonal = np.bincount(row, total * (row == column), n_terms)[wide] + self.penalty
+
+        # Centring changes the intercept only, and shows which slots are constant.
+        centring = np.eye(len(narrow))
+        centring[ONE, LABEL:] = -with_narrow[ONE, LABEL:] / with_narrow[ONE, ONE]
+        square, side = centring.T @ with_narrow[narrow] @ centring, with_narrow[wide] @ centring
+        varies = np.diag(square) > RANK_TOLERANCE * np.diag(with_narrow[narrow])
+        free = np.flatnonzero(varies & (narrow != LABEL))
+        eliminated = side / diagonal[:, None]
+        system = square - side.T @ eliminated + self.penalty * np.diag(narrow >= FIRST_SLOT)
+
+        def all_terms(solutions: np.ndarray, label_weight: float) -> np.ndarray:
+            centred = np.zeros((len(narrow), solutions.shape[1]))
+            centred[free], centred[LABEL] = solutions, label_weight
+            terms = np.zeros((n_terms, solutions.shape[1]))
+            terms[narrow], terms[wide] = centring @ centred, -eliminated @ centred
+            return terms
+
+        solution, idle = _solve_symmetric(
+            system[np.ix_(free, free)], system[free][:, [LABEL]], np.sqrt(np.diag(square)[free])
+        )
+        terms, idle = all_terms(solution, -1.0)[:, 0], all_terms(idle, 0.0)
+        terms -= idle @ np.linalg.lstsq(idle[FIRST_SLOT:], terms[FIRST_SLOT:])[0]
+        return LinearModel(intercept=float(terms[ONE]), weights=terms[FIRST_SLOT:].tolist())
+
+
+def cross_products(rows: DataFrame) -> DataFrame:
+    """Per ``part`` and pair of terms that occur together: the ``total`` of their products.
+
+    The terms are ``row`` and ``column``, the lower one first. ``place`` is where ``row`` stands
+    among a sparse row's entries, which is the same for the slots of one input.
+    """
+    slots = F.transform("features.indices", lambda index: index + FIRST_SLOT)
+    terms = F.concat(F.array(F.lit(ONE), F.lit(LABEL)), slots)
+    values = F.concat(F.array(F.lit(1.0), "label"), "features.values")
+    product = F.col("values")[F.col("place")] * F.col("values")[F.col("other_place")]
+    return (
+        rows.select("part", "features.size", terms.alias("terms"), values.alias("values"))
+        .select("*", F.posexplode_outer("terms").alias("place", "row"))
+        .select("*", F.posexplode_outer("terms").alias("other_place", "column"))
+        .where(F.col("place") <= F.col("other_place"))
+        .groupBy("part", "size", "place", "row", "column")
+        .agg(F.sum(product).alias("total"))
+    )
+
+
+def _widest_input(row: np.ndarray, column: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The largest group of terms that take turns at one place, and so never occur together."""
+    terms = max((np.unique(row[place == each]) for each in np.unique(place)), key=len)
+    meet = (row != column) & np.isin(row, terms) & np.isin(column, terms)
+    return terms if len(terms) > 1 and not meet.any() else terms[:0]
+
+
+def _solve_symmetric(
+    system: np.ndarray, wanted: np.ndarray, scales: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One solution of a system that may be singular, and the directions that it leaves open."""
+    strengths, directions = np.linalg.eigh(system / np.outer(scales, scales))
+    directions, is_firm = directions / scales[:, None], strengths > RANK_TOLERANCE
+    firm = directions[:, is_firm]
+    return firm @ (firm.T @ wanted / strengths[is_firm, None]), directions[:, ~is_firm]

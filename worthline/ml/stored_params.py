@@ -1,8 +1,12 @@
 """The base of fitted transformers whose whole state is their parameters."""
 
+import json
+
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def param(name: str, doc: str) -> Param:
@@ -10,6 +14,11 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
+def literal(value: list | dict, data_type: str) -> Column:
+    """Nested parameters as one constant, however many values they hold."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 class StoredTransformer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Takes its parameters as keywords, and is saved and loaded by Spark ML as JSON."""
 

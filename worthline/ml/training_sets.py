@@ -1,23 +1,20 @@
-"""Several training sets in one table, so that one pass over the rows serves every fit."""
+"""Several training sets in one table, such as the targets of a job or the folds of a target."""
 
 import math
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.shipping import ship_package
+from worthline.ml.sparse import as_sparse, as_vector
 from worthline.sources.storage import pin
 
-MIN_ROWS_PER_TASK = 1_000
-MAX_ROWS_PER_TASK = 1_000_000
+# MLlib seeds its sampling per partition, so their number must follow from the rows alone.
+ROWS_PER_TASK = 100_000
 
 
 class SetSummary(NamedTuple):
@@ -28,61 +25,54 @@ class SetSummary(NamedTuple):
     label_deviation: float
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """The tasks for a fit: one per core, unless that gives each too few or too many rows."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return max(1, busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-
-
 class TrainingSets:
-    """Encoded rows, each under the ``name`` of its training set: the value of ``by``.
+    """Encoded rows with ``uid`` and ``label``, divided into parts by the column ``by``.
 
-    ``rows`` also has ``uid``, ``features`` and ``label``. A row that several sets use appears
-    once for each.
+    Each part is a training set, unless ``unions`` names sets and the parts that they consist of.
+    Sets may then overlap without any row being copied. A set without rows is left out.
     """
 
-    def __init__(self, encoded: DataFrame, by: str):
+    def __init__(
+        self, encoded: DataFrame, by: str, unions: Mapping[str, Sequence[str]] | None = None
+    ):
         self.spark = encoded.sparkSession
-        ship_package(self.spark)
-        self.rows = encoded.select(F.col(by).alias("name"), "uid", "features", "label")
-        figures = self.rows.groupBy("name").agg(F.count("*"), F.avg("label"), F.stddev_pop("label"))
-        self.summaries = {name: SetSummary(*rest) for name, *rest in sorted(figures.collect())}
-        self.n_rows = sum(summary.n_rows for summary in self.summaries.values())
-        self.n_tasks = task_count(self.spark, self.n_rows)
-        self._spread = None
-        self._lock = threading.Lock()
-
-    def spread_rows(self) -> DataFrame:
-        """``rows`` for learners that read them often: checkpointed in ``n_tasks`` equal parts.
-
-        The sets lie one after the other, so that a task works for as few models as possible.
+        features = as_sparse(encoded).alias("features")
+        self.rows = pin(encoded.select(F.col(by).alias("part"), "uid", features, "label"))
+        figures = self.rows.groupBy("part").agg(F.count("*"), F.avg("label"), F.stddev_pop("label"))
+        found = {part: SetSummary(*rest) for part, *rest in sorted(figures.collect())}
+        wanted = {part: [part] for part in found} if unions is None else unions
+        self.parts = {
+            name: present
+            for name, parts in wanted.items()
+            if (present := [part for part in parts if part in found])
+        }
+        self.summaries = {
+            name: reduce(_pooled, map(found.get, parts)) for name, parts in self.parts.items()
+        }
+        self._vectors: dict[str, DataFrame] = {}
+        self._locks = {name: threading.Lock() for name in self.parts}
+
+    def vectors(self, name: str) -> DataFrame:
+        """A set's ``feature_vector`` and ``label`` for MLlib, checkpointed once for all learners.
+
+        The rows are laid out by ``uid``, so that a seed draws the same ones on every cluster.
         """
-        with self._lock:
-            if self._spread is None:
-                self._spread = pin(self.rows.repartitionById(self.n_tasks, self._task()))
-            return self._spread
-
-    def _task(self) -> Column:
-        within_set = F.xxhash64("uid") / 2.0**64 + 0.5
-        place, before = F.lit(0.0), 0
-        for name, summary in self.summaries.items():
-            own_place = before + within_set * summary.n_rows
-            place = F.when(F.col("name") == name, own_place).otherwise(place)
-            before += summary.n_rows
-        return (place * self.n_tasks / max(self.n_rows, 1)).cast("int")
-
-
-def as_matrix(features: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix with one row each."""
-    values = features.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(features), len(values) // max(len(features), 1))
-
-
-def sets_in(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """The name, feature matrix and labels of each training set with rows in an Arrow batch."""
-    for name in pc.unique(batch["name"]):
-        rows = batch.filter(pc.equal(batch["name"], name))
-        yield name.as_py(), as_matrix(rows["features"]), rows["label"].to_numpy()
+        with self._locks[name]:
+            if name not in self._vectors:
+                self._vectors[name] = pin(
+                    self.rows.where(F.col("part").isin(self.parts[name]))
+                    .repartition(math.ceil(self.summaries[name].n_rows / ROWS_PER_TASK), "uid")
+                    .sortWithinPartitions("uid")
+                    .select(as_vector().alias("feature_vector"), "label")
+                )
+            return self._vectors[name]
+
+
+def _pooled(one: SetSummary, other: SetSummary) -> SetSummary:
+    share, gap = other.n_rows / (one.n_rows + other.n_rows), other.label_mean - one.label_mean
+    within = (1 - share) * one.label_deviation**2 + share * other.label_deviation**2
+    deviation = math.sqrt(within + share * (1 - share) * gap**2)
+    return SetSummary(one.n_rows + other.n_rows, one.label_mean + share * gap, deviation)
 
 
 def predict_each(rows: DataFrame, by: str, models: Mapping[str, Transformer]) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.ml.param.shared import HasPredictionCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthline.ml.sparse import as_sparse, slot_matrix
 from worthline.ml.stored_params import StoredTransformer, param
-from worthline.ml.training_sets import as_matrix
 from worthline.shipping import ship_package
 
 NO_SPLIT = -1
+CELLS_PER_SLICE = 4_000_000
 
 
 def find_leaves(columns: np.ndarray, slots: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -31,13 +32,14 @@ def find_leaves(columns: np.ndarray, slots: np.ndarray, thresholds: np.ndarray)
 
 
 class Trees(NamedTuple):
-    """Trees of one depth, a line each, whose leaf values add up on top of ``base``.
+    """Trees of one depth, a line each, whose leaf values add up to the prediction.
 
     Node ``i`` has the children ``2i + 1`` and ``2i + 2``, and a row goes right if its slot is
     above the threshold. A node without a split has an infinite threshold and sends all rows left.
+    A leaf's value is the mean residual of its train rows times its tree's learning rate.
     """
 
-    base: float
+    rates: np.ndarray
     slots: np.ndarray
     thresholds: np.ndarray
     leaf_values: np.ndarray
@@ -46,22 +48,32 @@ class Trees(NamedTuple):
     def staged_predictions(self, features: np.ndarray) -> Iterator[np.ndarray]:
         """The predictions after the first tree, after the second, and so on."""
         columns = np.ascontiguousarray(features.T)
-        predictions = np.full(len(features), self.base)
+        predictions = np.zeros(len(features))
         for slots, thresholds, values in zip(self.slots, self.thresholds, self.leaf_values):
             predictions = predictions + values.take(find_leaves(columns, slots, thresholds))
             yield predictions
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The predictions of all the trees together."""
-        return deque(self.staged_predictions(features), maxlen=1).pop()
+        return _last(self.staged_predictions(features))
+
+    def staged_slices(self, features: pa.StructArray) -> Iterator[tuple[slice, Iterator]]:
+        """``staged_predictions`` for sparse rows, of which only the slots in use are filled in."""
+        used = np.unique(self.slots[self.slots != NO_SPLIT])
+        lines = np.where(self.slots == NO_SPLIT, NO_SPLIT, np.searchsorted(used, self.slots))
+        narrow, step = self._replace(slots=lines), CELLS_PER_SLICE // (len(used) + 1) + 1
+        for start in range(0, len(features), step):
+            rows = slice(start, start + step)
+            yield rows, narrow.staged_predictions(slot_matrix(features[rows], used).T)
 
     def mean_train_prediction(self) -> float:
         """The mean prediction over the rows that the trees were fitted to."""
-        return self.base + float(np.average(self.leaf_values, 1, self.leaf_counts).sum())
+        return float(np.average(self.leaf_values, 1, self.leaf_counts).sum())
 
     def split_gains(self) -> np.ndarray:
-        """The fall in squared error that each node's split brings, up to a common factor."""
-        counts, sums, levels = self.leaf_counts, self.leaf_counts * self.leaf_values, []
+        """The fall in squared error that each node's split brings to its tree's fit."""
+        counts, levels = self.leaf_counts, []
+        sums = counts * self.leaf_values / self.rates[:, None]
         while counts.shape[1] > 1:
             means = sums / np.maximum(counts, 1)
             left, right = counts[:, ::2], counts[:, 1::2]
@@ -71,6 +83,10 @@ class Trees(NamedTuple):
         return np.hstack(levels[::-1])
 
 
+def _last(stages: Iterator[np.ndarray]) -> np.ndarray:
+    return deque(stages, maxlen=1).pop()
+
+
 class TreeEnsemble(StoredTransformer, HasPredictionCol):
     """Predicts from ``features`` with boosted trees, an Arrow batch at a time."""
 
@@ -79,24 +95,28 @@ class TreeEnsemble(StoredTransformer, HasPredictionCol):
     @classmethod
     def of(cls, trees: Trees) -> "TreeEnsemble":
         """Wrap fitted trees."""
-        return cls(arrays=[np.asarray(field).tolist() for field in trees])
+        return cls(arrays=[field.tolist() for field in trees])
 
     @classmethod
     def constant(cls, value: float) -> "TreeEnsemble":
         """A model that predicts ``value`` for every row."""
-        return cls(arrays=[value, [[NO_SPLIT]], [[np.inf]], [[0.0, 0.0]], [[1.0, 0.0]]])
+        return cls(arrays=[[1.0], [[NO_SPLIT]], [[np.inf]], [[value, 0.0]], [[1.0, 0.0]]])
 
     def trees(self) -> Trees:
         """The fitted trees."""
-        base, *fields = self.getOrDefault("arrays")
-        return Trees(base, *map(np.array, fields))
+        trees = Trees(*map(np.array, self.getOrDefault("arrays")))
+        if trees.rates.ndim == 0:
+            raise ValueError("This model was stored by an earlier version; train it again.")
+        return trees
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         ship_package(rows.sparkSession)
         trees = self.trees()
 
         @F.arrow_udf("double")
-        def boosted_prediction(features: pa.Array) -> pa.Array:
-            return pa.array(trees.predict(as_matrix(features)))
+        def boosted_prediction(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for features in batches:
+                for _, stages in trees.staged_slices(features):
+                    yield pa.array(_last(stages))
 
-        return rows.withColumn(self.getPredictionCol(), boosted_prediction("features"))
+        return rows.withColumn(self.getPredictionCol(), boosted_prediction(as_sparse(rows)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from worthline.ml import encoding, splits
 from worthline.ml.design import Design
+from worthline.ml.sparse import as_dense
 from worthline.queries.inputs import stored_features
 
 
@@ -52,7 +53,7 @@ def category_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row as numbers. ``slot_names`` tells what the numbers are."""
     encoded = Design(stored_features(spark, data_dir)).encoded
-    return encoded.select("target", "uid", "split", "label", "features")
+    return encoded.select("target", "uid", "split", "label", as_dense().alias("features"))
 
 
 def slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
