@@ -11,7 +11,7 @@ from tests.llm.samples import ODD_TEXTS, column, documents, jumbles
 from worthline.llm import queries, token_counts
 from worthline.llm.bpe import PrefixEncoder, decode_documents, encode_documents
 from worthline.llm.token_counts import count_tokens
-from worthline.llm.tokenizer_files import tokenizer_path
+from worthline.llm.tokenizer_files import TokenizerFile, WordSplitter, byte_symbols, tokenizer_path
 from worthline.sources.tables import small_table
 
 WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -43,6 +43,17 @@ def test_ids_decodings_and_counts_equal_the_librarys(spark, tmp_path, name):
     assert column(counts, "n_tokens") == list(map(len, ids))
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_every_character_is_split_as_by_the_library(name):
+    splitter = WordSplitter(TokenizerFile.read(tokenizer_path(name)))
+    library = Tokenizer.from_file(tokenizer_path(name))
+    normalize = library.normalizer.normalize_str if library.normalizer else str
+    for point in [*range(0xD800), *range(0xE000, 0x10000), *range(0x1F000, 0x1FB00)]:
+        text = "a{0} {0}1{0}!{0}\u0323".format(chr(point))
+        expected = [word for word, _ in library.pre_tokenizer.pre_tokenize_str(normalize(text))]
+        assert list(map(byte_symbols, splitter.words(text))) == expected, hex(point)
+
+
 def test_byte_level_ids_decode_to_the_text_and_unknown_ids_to_nothing(spark):
     path = tokenizer_path(BYTE_BPE)
     encoded = encode_documents(documents(spark, ODD_TEXTS).coalesce(1), path)

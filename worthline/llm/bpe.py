@@ -6,14 +6,11 @@ each prefix of a word has one last token: the token that ends there and is compa
 last token of what precedes it. An automaton lists the tokens that end at each position, and
 back-pointers from the end of the word give its ids. No merge is ever carried out, and the work is
 linear in the length of the word.
-
-The tokenizers library only normalises text and splits it into words, as the file prescribes.
 """
 
 import functools
 import json
 import math
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -23,16 +20,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from worthline.llm.columns import as_string, map_slices, text_of, with_fields
 from worthline.llm.memo import Memo
-from worthline.llm.tokenizer_files import PIECE, TokenizerFile
+from worthline.llm.tokenizer_files import TokenizerFile, WordSplitter, byte_symbols, require
 from worthline.shipping import ship_package
 
 # Moves a word's last byte symbol to a private-use character, where the model marks word ends.
 WORD_END_SHIFT = 0xE000
 UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+REMEMBERED_PAIRS = 1 << 18
 DECODED_ROWS = 256
 
 
@@ -102,6 +99,7 @@ class PrefixEncoder:
         for token, spelling in self._spellings.items():
             self._suffixes.add_word(spelling, (token, len(spelling)))
         self._suffixes.make_automaton()
+        self._can_follow = functools.lru_cache(REMEMBERED_PAIRS)(self._compatible)
 
     def encode(self, word: str) -> list[int]:
         """The ids of a non-empty word."""
@@ -109,7 +107,7 @@ class PrefixEncoder:
         for position, (token, length) in self._suffixes.iter(self._mark_end(word)):
             end = position + 1
             if last_tokens[end] is None and (
-                length == end or self._compatible(last_tokens[end - length], token)
+                length == end or self._can_follow(last_tokens[end - length], token)
             ):
                 last_tokens[end] = token
 
@@ -146,27 +144,25 @@ class Codec:
     """Encodes and decodes whole texts, remembering the ids of the words that it has met."""
 
     def __init__(self, file: TokenizerFile):
-        config = json.loads(file.content)
-        model = config["model"]
-        steps = Tokenizer.from_str(json.dumps(config | {"model": model | {"vocab": {}, "merges": []}}))
-        self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
-        self._split = steps.pre_tokenizer.pre_tokenize_str
-        self._decoder = steps.decoder
-
-        self._specials = {token["content"]: token["id"] for token in config["added_tokens"]}
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        names = {number: name for name, number in (model["vocab"] | self._specials).items()}
+        self._splitter = WordSplitter(file)
+        self._decoder = self._splitter.library.decoder
+        model, added = json.loads(file.content)["model"], self._splitter.added_tokens
+        require(model["type"] == "BPE", "a BPE model")
+        require(not any(map(model.get, UNSUPPORTED_OPTIONS)), f"none of {UNSUPPORTED_OPTIONS}")
+        names = {number: name for name, number in (model["vocab"] | added).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 1)])
-
         encoder = PrefixEncoder(model)
-        self._words = Memo(lambda word: array("i", encoder.encode(word)).tobytes())
-        self._pieces = Memo(self._encode_piece)
+
+        def packed_ids(word: str) -> bytes:
+            ids = [added[word]] if word in added else encoder.encode(byte_symbols(word))
+            return array("i", ids).tobytes()
+
+        self._packed_ids = Memo(packed_ids).__getitem__
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        look_up = self._pieces.__getitem__
-        packed = [b"".join(map(look_up, PIECE.findall(as_string(text)))) for text in texts]
+        split = (self._splitter.words(as_string(text)) for text in texts)
+        packed = [b"".join(map(self._packed_ids, words)) for words in split]
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
         return pa.ListArray.from_arrays(offsets, ids)
@@ -183,15 +179,6 @@ class Codec:
             return pc.binary_join(tokens, " ")
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
-    def _encode_piece(self, piece: str) -> bytes:
-        packed = []
-        for part in self._special_pattern.split(piece):
-            if part in self._specials:
-                packed.append(array("i", [self._specials[part]]).tobytes())
-            else:
-                packed += [self._words[word] for word, _ in self._split(self._normalize(part))]
-        return b"".join(packed)
-
 
 @functools.lru_cache(maxsize=1)
 def _codec(file: TokenizerFile) -> Codec:
@@ -200,18 +187,7 @@ def _codec(file: TokenizerFile) -> Codec:
 
 
 def _read_supported(path: str) -> TokenizerFile:
+    """Read a tokenizer and build its codec once, so that an unfit one fails before any task."""
     file = TokenizerFile.read(path)
-    if file.works_piecewise:
-        config = json.loads(file.content)
-        model = config["model"]
-        if (
-            model["type"] == "BPE"
-            and "ByteLevel" in json.dumps(config["pre_tokenizer"])
-            and not any(map(model.get, UNSUPPORTED_OPTIONS))
-            and not any(
-                token["lstrip"] or (token["normalized"] and config["normalizer"])
-                for token in config["added_tokens"]
-            )
-        ):
-            return file
-    raise ValueError(f"{path} is not a plain byte-level BPE tokenizer that splits at white space.")
+    _codec(file)
+    return file

@@ -18,7 +18,12 @@ from tokenizers import Tokenizer
 from worthline.llm.columns import as_string, digest_of, map_texts, text_of
 from worthline.llm.memo import Memo
 from worthline.llm.tables import is_small
-from worthline.llm.tokenizer_files import PIECE, TokenizerFile
+from worthline.llm.tokenizer_files import (
+    TokenizerFile,
+    UnsupportedTokenizerError,
+    WordSplitter,
+    byte_symbols,
+)
 from worthline.sources.storage import is_written, pin
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
@@ -93,11 +98,10 @@ def _counter(file: TokenizerFile) -> Callable[[str], int]:
     tokenizer = Tokenizer.from_buffer(file.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def count(text: str) -> int:
-        return len(tokenizer.encode(text, add_special_tokens=False))
-
-    if not file.works_piecewise:
-        return count
-    look_up = Memo(count).__getitem__
-    return lambda text: sum(map(look_up, PIECE.findall(text)))
+    try:
+        splitter = WordSplitter(file)
+    except UnsupportedTokenizerError:
+        return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+    tokenize, added = tokenizer.model.tokenize, splitter.added_tokens
+    counts = Memo(lambda word: 1 if word in added else len(tokenize(byte_symbols(word))))
+    return lambda text: sum(map(counts.__getitem__, splitter.words(text)))

@@ -1,21 +1,29 @@
-"""Tokenizer files, and cutting texts into pieces that can be tokenized one by one."""
+"""Tokenizer files, and splitting texts into the words that a byte-level model encodes one by one."""
 
 import functools
 import hashlib
 import json
 import os
 import re
+import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-# A word with the white space before it, or the white space that ends a text.
-PIECE = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+import regex
+from tokenizers import Tokenizer
 
-# Steps of a tokenizer that never look from a word into the white space after it.
-LOCAL_NORMALIZERS = ("NFC", "NFD", "Lowercase")
-LOCAL_PATTERNS = (r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# How the ByteLevel step of the tokenizers library splits a text.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# In a byte-level vocabulary, the bytes that do not print are spelled as the characters from 256 on.
+UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+STAND_INS = {byte: 256 + place for place, byte in enumerate(UNPRINTABLE)}
+BYTE_SYMBOLS = "".join(map(chr, range(256))).translate(STAND_INS)
+EMOJI = "\U0001f000-\U0001f0ff\U0001f1e6-\U0001f1ff\U0001f300-\U0001faff"
+
+
+class UnsupportedTokenizerError(ValueError):
+    """A tokenizer has a step that only its own library can carry out."""
 
 
 @dataclass(frozen=True)
@@ -35,44 +43,98 @@ class TokenizerFile:
         content = file.read_bytes()
         return cls(file.suffix, hashlib.sha256(content).hexdigest(), content)
 
-    @functools.cached_property
-    def works_piecewise(self) -> bool:
-        """Whether a text's tokens are sure to be those of its ``PIECE``s, one after the other."""
-        if self.suffix != ".json":
-            return False
-        config = json.loads(self.content)
-        plain_specials = all(
-            not (token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"]))
-            for token in config["added_tokens"]
-        )
-        normalizer, splitter = config["normalizer"], config["pre_tokenizer"]
-        return (
-            plain_specials
-            and (normalizer is None or _is_local(normalizer))
-            and splitter is not None
-            and _is_local(splitter)
-            and _splits_words(splitter)
-        )
-
-
-def _is_local(step: dict) -> bool:
-    if step["type"] == "Sequence":
-        return all(map(_is_local, step.get("normalizers", step.get("pretokenizers"))))
-    if step["type"] == "ByteLevel":
-        return not step["add_prefix_space"]
-    if step["type"] == "Replace":
-        return step["pattern"] == {"Regex": r"\s+"} and step["content"] == " "
-    if step["type"] == "Split":
-        return step["pattern"].get("Regex") in LOCAL_PATTERNS and step["behavior"] == "Removed"
-    return step["type"] in LOCAL_NORMALIZERS
-
-
-def _splits_words(step: dict) -> bool:
-    if step["type"] == "Sequence":
-        return any(map(_splits_words, step["pretokenizers"][:1]))
-    return step["type"] == "Split" or step.get("use_regex", True)
-
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_symbols(word: str) -> str:
+    """A word as a byte-level vocabulary spells it: one character per UTF-8 byte."""
+    return word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+
+
+def require(condition: object, what: str) -> None:
+    """Refuse a tokenizer that does not have ``what``."""
+    if not condition:
+        raise UnsupportedTokenizerError(f"This is not a plain byte-level BPE: it needs {what}.")
+
+
+class WordSplitter:
+    """The steps of a byte-level tokenizer before its model: added tokens, normalising, splitting.
+
+    The library tracks an offset per character through them, which costs ten times the steps
+    themselves. So they are done here, except for a text with characters recent enough for the
+    library's Unicode tables to differ from Python's.
+    """
+
+    def __init__(self, file: TokenizerFile):
+        require(file.suffix == ".json", "a .json file")
+        config = json.loads(file.content)
+        self._normalizers = list(map(_normalizer, _steps(config["normalizer"], "normalizers")))
+        self._pattern = _word_pattern(_steps(config["pre_tokenizer"], "pretokenizers"))
+        for token in config["added_tokens"]:
+            is_changed = token["normalized"] and self._normalizers
+            is_bounded = token["lstrip"] or token["rstrip"] or token["single_word"]
+            require(not (is_changed or is_bounded), "added tokens that match as they are written")
+
+        self.added_tokens = {token["content"]: token["id"] for token in config["added_tokens"]}
+        longest_first = sorted(self.added_tokens, key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        self.library = Tokenizer.from_str(json.dumps(config | {"model": no_model}))
+
+    def words(self, text: str) -> list[str]:
+        """The normalised words of a text, and the added tokens between them."""
+        words = []
+        for part in self._added.split(text):
+            words += [part] if part in self.added_tokens else self._split(part)
+        return words
+
+    def _split(self, text: str) -> list[str]:
+        if _recent_character().search(text):
+            if self.library.normalizer:
+                text = self.library.normalizer.normalize_str(text)
+            pieces = self.library.pre_tokenizer.pre_tokenize_str(text)
+            return [text[start:end] for _, (start, end) in pieces]
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return self._pattern.findall(text, concurrent=False)
+
+
+@functools.cache
+def _recent_character() -> re.Pattern:
+    """Matches any character but emoji and those of Unicode 3.2's basic plane."""
+    plane = map(chr, range(0x10000))
+    settled = "".join(each for each in plane if unicodedata.ucd_3_2_0.category(each) != "Cn")
+    return re.compile(f"[^{re.escape(settled)}{EMOJI}]")
+
+
+def _steps(step: dict | None, key: str) -> list[dict]:
+    if step is None:
+        return []
+    return step[key] if step["type"] == "Sequence" else [step]
+
+
+def _normalizer(step: dict) -> Callable[[str], str]:
+    if step["type"] == "Lowercase":
+        # The library lower-cases one character at a time, so it never writes a final sigma.
+        return lambda text: text.replace("Σ", "σ").lower()
+    if step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+        return functools.partial(regex.compile(r"\s{2,}|[^\S ]").sub, " ", concurrent=False)
+    require(step["type"] in ("NFC", "NFD", "NFKC", "NFKD"), "a Unicode normaliser")
+    return functools.partial(unicodedata.normalize, step["type"])
+
+
+def _word_pattern(steps: list[dict]) -> regex.Pattern:
+    kinds = [step["type"] for step in steps]
+    require(kinds in (["ByteLevel"], ["Split", "ByteLevel"]), "a byte-level pre-tokenizer")
+    require(not steps[-1]["add_prefix_space"], "texts without an added space")
+    require(steps[-1].get("use_regex", True) == (len(steps) == 1), "exactly one word pattern")
+    if len(steps) == 1:
+        return regex.compile(BYTE_LEVEL_PATTERN)
+    split = steps[0]
+    require(split["behavior"] == "Removed" and split["invert"], "a pattern that matches words")
+    pattern = regex.compile(split["pattern"].get("Regex") or re.escape(split["pattern"]["String"]))
+    require(not pattern.groups and not pattern.match(""), "a pattern without groups or empty words")
+    return pattern
