@@ -20,6 +20,9 @@ MAX_TERMS = 50_000
 
 # A learned insult is this many times more frequent in toxic text than in clean text, at least.
 MIN_RATE_RATIO = 20
+# It occurs in this many toxic documents, and is this many times likelier than by chance, at least.
+MIN_DOCUMENTS = 3
+MIN_LIKELIHOOD_RATIO = 500
 # One document vouches for a term this many times at most.
 USES_PER_DOCUMENT = 2
 # A built-in insult goes if clean texts use it this often, and no less than toxic texts do.
@@ -116,11 +119,12 @@ def _features(reading: Column) -> list[Column]:
 def _learn_lexicon(examples: DataFrame) -> Lexicon:
     """The words and stems that toxic texts use far more often than chance allows.
 
-    The log-likelihood ratio of a term must exceed the logarithm of the number of terms tried.
+    A stem counts only where toxic words branch off from it, so "pathetic" does not make an insult
+    of "path". The few rare words that pass by chance are too rare to sway a score.
     """
     terms = pin(_term_uses(examples))
     in_words = [F.sum(F.when(~F.col("is_stem"), F.col(uses))) for uses in ("toxic", "clean")]
-    n_terms, all_toxic, all_clean = terms.agg(F.count("*"), *in_words).first()
+    all_toxic, all_clean = terms.agg(*in_words).first()
     if not all_toxic or not all_clean:
         return Lexicon()
 
@@ -134,7 +138,10 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     strength = surprise(toxic, all_toxic) + surprise(clean, all_clean)
     toxic_rate, clean_rate = toxic / all_toxic, clean / all_clean
     learned = (
-        terms.where((toxic_rate > MIN_RATE_RATIO * clean_rate) & (strength > np.log(n_terms)))
+        terms.where(~F.col("is_stem") | F.col("branches"))
+        .where(toxic_rate > MIN_RATE_RATIO * clean_rate)
+        .where(F.col("n_toxic_docs") >= MIN_DOCUMENTS)
+        .where(strength > np.log(MIN_LIKELIHOOD_RATIO))
         .orderBy(strength.desc(), "term", "is_stem")
         .limit(MAX_TERMS)
         .collect()
@@ -151,7 +158,7 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
 
 
 def _term_uses(examples: DataFrame) -> DataFrame:
-    """Per word and stem: its ``toxic`` and ``clean`` uses, and its ``n_toxic_docs``.
+    """Per word and stem: its ``toxic`` and ``clean`` uses, ``n_toxic_docs``, and if it ``branches``.
 
     A use is a distinct pair of neighbours, so near copies and boilerplate count once.
     """
@@ -175,6 +182,7 @@ def _term_uses(examples: DataFrame) -> DataFrame:
         for length in STEM_LENGTHS
     ]
     is_clean = F.col("toxic_doc").isNull()
+    next_letter = F.when(~is_clean, F.ascii(F.substring(word, F.length("term") + 1, 1)))
     return (
         examples.select(toxic_doc, bind(words, in_context).alias("uses"))
         .select("toxic_doc", F.inline_outer("uses"))
@@ -183,12 +191,13 @@ def _term_uses(examples: DataFrame) -> DataFrame:
         .groupBy("word", "toxic_doc")
         .count()
         .where(word.isNotNull())
-        .select("toxic_doc", "count", F.inline(F.array_compact(F.array(*forms))))
+        .select("*", F.inline(F.array_compact(F.array(*forms))))
         .groupBy("term", "is_stem")
         .agg(
             F.sum(F.when(is_clean, 0).otherwise(F.col("count"))).alias("toxic"),
             F.sum(F.when(is_clean, F.col("count")).otherwise(0)).alias("clean"),
             F.count_distinct("toxic_doc").alias("n_toxic_docs"),
+            (F.min(next_letter) != F.max(next_letter)).alias("branches"),
         )
     )
 

@@ -40,7 +40,7 @@ SYMBOLS = {word: symbol for symbol, words in WORD_CLASSES.items() for word in wo
     mark: symbol for symbol, marks in PUNCTUATION.items() for mark in marks
 }
 TOKEN = re.compile(rf"[^\W\d_]+|[{''.join(PUNCTUATION.values())}]")
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
 
 # How many words a target, a violent verb and a negation reach ahead within their clause.
 TARGET_REACH, VIOLENCE_REACH, NEGATION_REACH = 5, 2, 3
