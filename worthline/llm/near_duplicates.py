@@ -13,14 +13,16 @@
 No link that would change a group is lost, and nothing is capped or sampled.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from worthline.llm.columns import digest_of, map_texts, text_of, with_fields
 from worthline.llm.components import connected_components, with_roots
-from worthline.llm.parity_sketches import SKETCH_TYPE, Similarity, block_sketches, merge_labels
+from worthline.llm.parity_sketches import SKETCH_TYPE, Similarity, Tile, block_sketches
 from worthline.llm.tables import Store, workspace
 from worthline.sources.storage import pin
 
@@ -29,6 +31,17 @@ CHUNK_TEXTS = 128
 CHUNK_BYTES = 2 << 20
 
 
+class SimilarPairs(NamedTuple):
+    """All links between different texts, and the documents that have each text.
+
+    ``pairs`` has ``digest``, the larger ``other_digest`` and their ``jaccard`` similarity.
+    ``membership`` has a row of ``doc_id`` and ``digest`` per document.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable through links.
 
@@ -63,6 +76,30 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return firsts.join(leaders, "digest", "left_semi").select("row.*").union(docs.where(~has_words))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """The join itself, for when groups are not enough. Texts without words are in no pair.
+
+    Exact copies are not expanded, but n near copies of one text do have up to n * (n - 1) / 2
+    links. Tasks stay bounded; the result does not.
+    """
+
+    def list_links(tile: pa.Table) -> pa.Table:
+        digests, labels = np.unique(tile["digest"].to_numpy(), return_inverse=True)
+        links = Tile(tile["text"].to_pylist(), similarity).links(labels)
+        rows = [(digests[low], digests[high], jaccard) for low, high, jaccard in links]
+        fields = {"digest": pa.binary(), "other_digest": pa.binary(), "jaccard": pa.float64()}
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
+
+    with workspace(docs.sparkSession) as store:
+        _, members, contents = _candidates(docs, similarity, store)
+        tiles = _chunks_with_strays(members.withColumn("root", F.col("node")), store)
+        links = _with_texts(tiles, contents).applyInArrow(
+            list_links, "digest binary, other_digest binary, jaccard double"
+        )
+        membership = docs.select("doc_id", digest_of(text_of()).alias("digest"))
+        return SimilarPairs(pin(links.distinct()), membership)
+
+
 def _by_id(tie_break: Column) -> Column:
     """A sort key: by id, with null last, and then by ``tie_break``."""
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", tie_break.alias("tie_break"))
@@ -70,25 +107,9 @@ def _by_id(tie_break: Column) -> Column:
 
 def _groups_of_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per distinct text: ``digest``, ``n_shingles``, ``component_id`` and ``is_leader``."""
-    texts = (
-        docs.select("doc_id", text_of().alias("text"))
-        .groupBy(digest_of(F.col("text")).alias("digest"))
-        .agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
-    )
-    sketch = map_texts(F.col("text"), lambda text: block_sketches(text, similarity), SKETCH_TYPE)
-    share_of_chunk = F.greatest(F.lit(1 / CHUNK_TEXTS), F.octet_length("text") / CHUNK_BYTES)
-
     with workspace(docs.sparkSession) as store:
-        nodes = store(
-            with_fields(texts, sketch)
-            .withColumn("node", F.monotonically_increasing_id())
-            .withColumn("load", F.least(share_of_chunk, F.lit(1.0)))
-            .drop("text")
-        )
-        neighbours = _neighbourhoods(_rarest_blocks(nodes, store), store)
-        members = store(neighbours.join(nodes.select("node", "digest", "load"), "node"))
-        components = _connect(members, texts, similarity, store)
-
+        nodes, members, contents = _candidates(docs, similarity, store)
+        components = _connect(members, contents, similarity, store)
         labelled = with_roots(nodes.select("node", "digest", "doc_id", "n_shingles"), components)
         leaders = store(labelled.groupBy("root").agg(F.min(_by_id(F.col("digest"))).alias("leader")))
         return pin(
@@ -101,6 +122,28 @@ def _groups_of_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
 
+def _candidates(
+    docs: DataFrame, similarity: Similarity, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A ``node`` for each distinct text, the members of the neighbourhoods, and their texts."""
+    texts = (
+        docs.select("doc_id", text_of().alias("text"))
+        .groupBy(digest_of(F.col("text")).alias("digest"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
+    )
+    sketch = map_texts(F.col("text"), lambda text: block_sketches(text, similarity), SKETCH_TYPE)
+    share_of_chunk = F.greatest(F.lit(1 / CHUNK_TEXTS), F.octet_length("text") / CHUNK_BYTES)
+    nodes = store(
+        with_fields(texts, sketch)
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("load", F.least(share_of_chunk, F.lit(1.0)))
+        .drop("text")
+    )
+    neighbours = _neighbourhoods(_rarest_blocks(nodes, store), store)
+    members = store(neighbours.join(nodes.select("node", "digest", "load"), "node"))
+    return nodes, members, store(texts.join(members, "digest", "left_semi").drop("doc_id"))
+
+
 def _rarest_blocks(nodes: DataFrame, store: Store) -> DataFrame:
     """The blocks that each node is joined on, and how ``typical`` its blocks are of the corpus.
 
@@ -129,9 +172,10 @@ def _neighbourhoods(blocks: DataFrame, store: Store) -> DataFrame:
     return blocks.join(pivots, "block").select("pivot", "node").distinct()
 
 
-def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store):
+def _connect(
+    members: DataFrame, contents: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
     """The connected components of all links inside the neighbourhoods."""
-    contents = store(texts.join(members, "digest", "left_semi").select("digest", "text"))
     sizes = store(members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_chunks")))
 
     tiles = _chunks_with_pivot(members.join(sizes, "pivot"))
@@ -197,14 +241,14 @@ def _verify(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> Da
 
     def link_tile(tile: pa.Table) -> pa.Table:
         roots = tile["root"].to_numpy()
-        merged = merge_labels(tile["text"].to_pylist(), roots, similarity)
+        merged = Tile(tile["text"].to_pylist(), similarity).merged(roots)
         _, firsts = np.unique(roots, return_index=True)
         changed = firsts[roots[firsts] != merged[firsts]]
         return pa.table({"node": roots[changed], "root": merged[changed]})
 
-    return (
-        tiles.join(contents, "digest")
-        .select("pivot", "tile", "root", F.col("text").cast("binary"))
-        .groupBy("pivot", "tile")
-        .applyInArrow(link_tile, "node long, root long")
-    )
+    return _with_texts(tiles, contents).applyInArrow(link_tile, "node long, root long")
+
+
+def _with_texts(tiles: DataFrame, contents: DataFrame) -> GroupedData:
+    filled = tiles.join(contents, "digest").withColumn("text", F.col("text").cast("binary"))
+    return filled.groupBy("pivot", "tile")

@@ -7,7 +7,7 @@ per place, whole sketches are cheap to compare.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,34 +86,46 @@ def _band_sketch(hashes: np.ndarray, band: int, similarity: Similarity) -> tuple
     return band, must_match, (blocks + np.uint64(band)).view(np.int64)
 
 
-def merge_labels(texts: Sequence[bytes], labels: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Give texts that are connected, by links or by their labels, the smallest of their labels.
+class Tile:
+    """A bounded number of texts, each with words, to be compared with each other.
 
-    A pair is verified, on its actual words, only if it is not connected yet and the Hamming
-    distance of its bit sketches allows a link.
+    A pair is verified, on its actual words, only if the Hamming distance of its bit sketches
+    allows a link.
     """
-    hashes = [similarity.shingle_hashes(text) for text in texts]
-    sizes = np.array([len(each) for each in hashes])
-    n_bits = 64 * (BITS_PER_SHINGLE * int(sizes.max()) // 64 + 1)
-    sketches = np.stack([_bit_sketch(each, n_bits) for each in hashes])
-    shingles = functools.cache(lambda place: similarity.shingles(texts[place]))
-
-    labels = labels.copy()
-    for own in range(len(texts) - 1):
-        others = own + 1 + np.flatnonzero(labels[own + 1 :] != labels[own])
-        distances = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1)
-        for other in others[distances <= similarity.max_difference(sizes[own], sizes[others])]:
-            low, high = sorted((labels[own], labels[other]))
-            if low != high and _links(shingles(own), shingles(other), similarity.percent):
-                labels[labels == high] = low
-    return labels
+
+    def __init__(self, texts: Sequence[bytes], similarity: Similarity):
+        hashes = [similarity.shingle_hashes(text) for text in texts]
+        self._similarity = similarity
+        self._sizes = np.array([len(each) for each in hashes])
+        n_bits = 64 * (BITS_PER_SHINGLE * int(self._sizes.max()) // 64 + 1)
+        self._sketches = np.stack([_bit_sketch(each, n_bits) for each in hashes])
+        self._shingles = functools.cache(lambda place: similarity.shingles(texts[place]))
+
+    def links(self, labels: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The labels, smaller first, and the Jaccard similarity of linked texts.
+
+        Texts with the same label are not compared, and labels may change along the way.
+        """
+        for own in range(len(labels) - 1):
+            others = own + 1 + np.flatnonzero(labels[own + 1 :] != labels[own])
+            distances = np.bitwise_count(self._sketches[others] ^ self._sketches[own]).sum(axis=1)
+            limits = self._similarity.max_difference(self._sizes[own], self._sizes[others])
+            for other in others[distances <= limits]:
+                if labels[own] != labels[other]:
+                    one, two = self._shingles(own), self._shingles(int(other))
+                    n_shared = len(one & two)
+                    n_all = len(one) + len(two) - n_shared
+                    if 100 * n_shared >= self._similarity.percent * n_all:
+                        yield *sorted(labels[[own, other]].tolist()), n_shared / n_all
+
+    def merged(self, labels: np.ndarray) -> np.ndarray:
+        """For each text, the smallest label that links, or equal labels, connect it to."""
+        labels = labels.copy()
+        for low, high, _ in self.links(labels):
+            labels[labels == high] = low
+        return labels
 
 
 def _bit_sketch(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     counts = np.bincount((hashes % np.uint64(n_bits)).astype(np.intp), minlength=n_bits)
     return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
-
-
-def _links(shingles: set, others: set, percent: int) -> bool:
-    n_shared = len(shingles & others)
-    return 100 * n_shared >= percent * (len(shingles) + len(others) - n_shared)
