@@ -70,7 +70,7 @@ def test_a_thousand_categories_are_encoded_and_scored(spark):
 
 
 def test_design_matrix_equals_a_direct_encoding(design, labelled):
-    encoded = by_key(design.encoded.select("target", "uid", as_dense().alias("features")), "target", "uid")
+    encoded = by_key(design.encoded.withColumn("features", as_dense()), "target", "uid")
     for target, rows in labelled.items():
         expected = plain_models.encode(rows[rows.split == "train"], rows, design.inputs)
         found = [encoded[target, uid].features for uid in rows.uid]

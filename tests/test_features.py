@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, by_key
+from worthline.operators import features as feature_operators
 from worthline.operators.features import Spans, feature_table
 from worthline.operators.targets import SpendWindows
 from worthline.queries.inputs import typed_logs
@@ -125,3 +126,14 @@ def test_spend_windows_equal_a_direct_sum_at_every_edge(spark, odd_data, spend_d
 
     priced = SpendWindows(costs, spend_days).price(starts, "source_id", "start")
     assert_same_rows(priced.collect(), [(*row, spent(*row)) for row in starts.collect()])
+
+
+def test_first_visits_come_from_the_session_summary_even_with_a_busy_key(
+    spark, odd_data, as_if_huge, monkeypatch, capsys
+):
+    pin = feature_operators.pin
+    monkeypatch.setattr(feature_operators, "pin", lambda rows: rows.explain() or pin(rows))
+    feature_operators.visitor_profiles(*typed_logs(spark, odd_data)[:2]).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    # One scan for the ordinary visitors, and one for the busy ones.
+    assert sum("start_ts" in scan for scan in scans) == 2

@@ -71,7 +71,9 @@ def test_overlapping_sets_are_summarised_without_copying_their_rows(spark):
     sets = TrainingSets(small_table(spark, rows, SET_SCHEMA), "name", unions)
     labels = {"ab": np.arange(5) ** 2, "bc": np.arange(2, 6) ** 2}
     assert sets.rows.count() == 6
-    assert sets.summaries == {n: pytest.approx((len(y), y.mean(), y.std())) for n, y in labels.items()}
+    assert sets.summaries == {
+        name: pytest.approx((len(y), y.mean(), y.std())) for name, y in labels.items()
+    }
 
 
 def test_ridge_is_exact_with_fifty_thousand_categories(spark):
@@ -91,5 +93,6 @@ def test_ridge_is_exact_with_fifty_thousand_categories(spark):
     # At the minimum, the errors sum to zero and, times a slot, to that slot's weight.
     by_device = errors.groupby("device").error.sum()
     assert len(weights) == 50_004 and errors.error.sum() == pytest.approx(0, abs=1e-6)
-    np.testing.assert_allclose([weights[f"cat__device_{d}"] for d in by_device.index], by_device, atol=1e-8)
+    device_weights = [weights[f"cat__device_{device}"] for device in by_device.index]
+    np.testing.assert_allclose(device_weights, by_device, atol=1e-8)
     assert errors.error @ errors.x / errors.x.std(ddof=0) == pytest.approx(weights["num__x"])

@@ -46,10 +46,10 @@ OPTIONS = {
         for name, value in (Spans()._asdict() | Periods()._asdict()).items()
     },
     **{
-        name: {"type": type(values[0]), "nargs": "+", "default": values, "help": "the values to try"}
+        name: {"type": type(values[0]), "nargs": "+", "default": values, "help": "values to try"}
         for name, values in Grid()._asdict().items()
     },
-    "forest_depth": {"type": int, "default": FOREST_DEPTH, "help": "up to 30; default: %(default)s"},
+    "forest_depth": {"type": int, "default": FOREST_DEPTH, "help": "default: %(default)s"},
     "multi_line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "output": {"required": True, "help": "where the result goes; earlier output is replaced"},
     "folder": {"required": True, "help": "the folder that the job keeps from run to run"},

@@ -36,5 +36,6 @@ def compare_input_sets(
     rows = design.rows.withColumn("input_set", F.explode(F.lit(list(left_out))))
     encoded = encode_each(rows, "input_set", encodings)
     models = learner.fit(TrainingSets(encoded.where(design.periods.is_train()), "input_set"))
-    scored = predict_each(encoded, "input_set", models).withColumn("n_slots", F.col("features.size"))
-    return error_metrics(scored, "input_set", "split", "n_slots")
+    scored = predict_each(encoded, "input_set", models)
+    sized = scored.withColumn("n_slots", F.col("features.size"))
+    return error_metrics(sized, "input_set", "split", "n_slots")

@@ -93,7 +93,9 @@ class BoostedTrees:
         return Trees(rates, slots, thresholds, values, counts)
 
 
-def fit_boosted(sets: TrainingSets, settings: Mapping[str, BoostedTrees]) -> dict[str, TreeEnsemble]:
+def fit_boosted(
+    sets: TrainingSets, settings: Mapping[str, BoostedTrees]
+) -> dict[str, TreeEnsemble]:
     """Fit, side by side, every training set at the settings listed under its name."""
     fits = {name: partial(settings[name].fit_set, sets, name) for name in sets.summaries}
     return run_together(sets.spark, fits)

@@ -76,7 +76,8 @@ class LeastSquares:
         with_narrow = np.zeros((n_terms, len(narrow)))
         for one, other, amount in ((row, column, total), (column, row, total * (row != column))):
             known = np.isin(other, narrow)
-            np.add.at(with_narrow, (one[known], np.searchsorted(narrow, other[known])), amount[known])
+            cells = one[known], np.searchsorted(narrow, other[known])
+            np.add.at(with_narrow, cells, amount[known])
         diagonal = np.bincount(row, total * (row == column), n_terms)[wide] + self.penalty
 
         # Centring changes the intercept only, and shows which slots are constant.

@@ -46,8 +46,8 @@ class OrderLedger:
         """Clean a delivery of raw order records, store the unseen ones and update their buyers."""
         batch = self._totals.changes.next_batch()
         orders = pin(clean_orders(delivery))
-        stored = self._orders.read(before=batch, near=orders)
-        unseen = self._orders.write(batch, orders.join(stored, stored.drop("batch").columns, "anti"))
+        stored = self._orders.read(before=batch, near=orders).drop("batch")
+        unseen = self._orders.write(batch, orders.join(stored, stored.columns, "left_anti"))
         added = order_totals(unseen).drop("avg_order_value")
         updated = (
             self._totals.read(before=batch, near=unseen)

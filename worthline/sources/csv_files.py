@@ -55,7 +55,9 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     return reader.csv(path, schema, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
 
 
-def read_raw_logs(spark: SparkSession, paths: Logs[str], multi_line: bool = False) -> Logs[DataFrame]:
+def read_raw_logs(
+    spark: SparkSession, paths: Logs[str], multi_line: bool = False
+) -> Logs[DataFrame]:
     """Read the three raw exports with ``read_raw_csv``."""
     return Logs(*(read_raw_csv(spark, *source, multi_line) for source in zip(paths, RAW_FIELDS)))
 
