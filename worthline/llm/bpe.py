@@ -29,7 +29,7 @@ from worthline.shipping import ship_package
 # Moves a word's last byte symbol to a private-use character, where the model marks word ends.
 WORD_END_SHIFT = 0xE000
 UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 1_000_000
 DECODED_ROWS = 256
 
 
@@ -95,28 +95,38 @@ class PrefixEncoder:
                 self._origins[token] = rank, left, right
                 self._spellings[token] = self._spellings[left] + self._spellings[right]
 
+        # With each token goes what is known so far about the tokens that it can follow.
         self._suffixes = ahocorasick.Automaton()
         for token, spelling in self._spellings.items():
-            self._suffixes.add_word(spelling, (token, len(spelling)))
+            self._suffixes.add_word(spelling, (token, len(spelling), {}))
         self._suffixes.make_automaton()
-        self._can_follow = functools.lru_cache(REMEMBERED_PAIRS)(self._compatible)
+        self._n_remembered = 0
 
     def encode(self, word: str) -> list[int]:
         """The ids of a non-empty word."""
         last_tokens: list[int | None] = [None] * (len(word) + 1)
-        for position, (token, length) in self._suffixes.iter(self._mark_end(word)):
+        starts = [0] * len(last_tokens)
+        for position, (token, length, follows) in self._suffixes.iter(self._mark_end(word)):
             end = position + 1
-            if last_tokens[end] is None and (
-                length == end or self._can_follow(last_tokens[end - length], token)
-            ):
-                last_tokens[end] = token
+            if last_tokens[end] is None:
+                before = last_tokens[end - length]
+                fits = follows.get(before)
+                if fits or (fits is None and self._test_pair(before, token, follows)):
+                    last_tokens[end], starts[end] = token, end - length
 
         ids, end = [], len(word)
         while end:
             ids.append(last_tokens[end])
-            end -= len(self._spellings[ids[-1]])
+            end = starts[end]
         return ids[::-1]
 
+    def _test_pair(self, before: int | None, token: int, follows: dict) -> bool:
+        fits = before is None or self._compatible(before, token)
+        if self._n_remembered < REMEMBERED_PAIRS:
+            self._n_remembered += 1
+            follows[before] = fits
+        return fits
+
     def _mark_end(self, word: str) -> str:
         return word[:-1] + chr(ord(word[-1]) + WORD_END_SHIFT) if self._word_end else word
 

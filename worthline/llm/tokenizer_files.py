@@ -1,4 +1,4 @@
-"""Tokenizer files, and splitting texts into the words that a byte-level model encodes one by one."""
+"""Tokenizer files, and splitting texts into the words that a byte-level model encodes."""
 
 import functools
 import hashlib
@@ -19,7 +19,9 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 STAND_INS = {byte: 256 + place for place, byte in enumerate(UNPRINTABLE)}
 BYTE_SYMBOLS = "".join(map(chr, range(256))).translate(STAND_INS)
-EMOJI = "\U0001f000-\U0001f0ff\U0001f1e6-\U0001f1ff\U0001f300-\U0001faff"
+EMOJI = (*range(0x1F1E6, 0x1F200), *range(0x1F300, 0x1FB00))
+# A character class in a pattern (1), or any other escape.
+CHARACTER_CLASS = re.compile(r"(\[(?:\\.|[^\]\\])*\]|\\[pP]\{\w+\}|\\[sSdDwW])|\\.")
 
 
 class UnsupportedTokenizerError(ValueError):
@@ -63,7 +65,7 @@ def require(condition: object, what: str) -> None:
 class WordSplitter:
     """The steps of a byte-level tokenizer before its model: added tokens, normalising, splitting.
 
-    The library tracks an offset per character through them, which costs ten times the steps
+    The library tracks an offset per character through them, which costs more than the steps
     themselves. So they are done here, except for a text with characters recent enough for the
     library's Unicode tables to differ from Python's.
     """
@@ -81,6 +83,7 @@ class WordSplitter:
         self.added_tokens = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._recent = re.compile(f"[^{re.escape(_settled_characters())}]")
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         self.library = Tokenizer.from_str(json.dumps(config | {"model": no_model}))
 
@@ -92,22 +95,38 @@ class WordSplitter:
         return words
 
     def _split(self, text: str) -> list[str]:
-        if _recent_character().search(text):
+        if self._recent.search(text):
             if self.library.normalizer:
                 text = self.library.normalizer.normalize_str(text)
             pieces = self.library.pre_tokenizer.pre_tokenize_str(text)
             return [text[start:end] for _, (start, end) in pieces]
         for normalize in self._normalizers:
             text = normalize(text)
-        return self._pattern.findall(text, concurrent=False)
+        return self._pattern.findall(text)
 
 
 @functools.cache
-def _recent_character() -> re.Pattern:
-    """Matches any character but emoji and those of Unicode 3.2's basic plane."""
-    plane = map(chr, range(0x10000))
-    settled = "".join(each for each in plane if unicodedata.ucd_3_2_0.category(each) != "Cn")
-    return re.compile(f"[^{re.escape(settled)}{EMOJI}]")
+def _settled_characters() -> str:
+    """In order, the characters of the basic plane that Unicode 3.2 had in both cases, and emoji."""
+    old = {chr(n) for n in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(n)) != "Cn"}
+    settled = sorted(each for each in old if old.issuperset(each.lower()))
+    return "".join([*settled, *map(chr, EMOJI)])
+
+
+def _compile(pattern: str) -> re.Pattern:
+    """A pattern for settled characters, with its Unicode classes spelled out as ranges.
+
+    Python's own engine lacks those classes, but is twice as fast as the one that has them.
+    """
+
+    def as_ranges(found: re.Match) -> str:
+        if not found[1]:
+            return found[0]
+        runs = regex.findall(f"{found[1]}+", _settled_characters())
+        ranges = "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+        return f"[{ranges}]" if ranges else "(?:(?!))"
+
+    return re.compile(CHARACTER_CLASS.sub(as_ranges, pattern))
 
 
 def _steps(step: dict | None, key: str) -> list[dict]:
@@ -121,20 +140,20 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         # The library lower-cases one character at a time, so it never writes a final sigma.
         return lambda text: text.replace("Σ", "σ").lower()
     if step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-        return functools.partial(regex.compile(r"\s{2,}|[^\S ]").sub, " ", concurrent=False)
+        return functools.partial(_compile(r"\s(?:\s+|(?<! ))").sub, " ")
     require(step["type"] in ("NFC", "NFD", "NFKC", "NFKD"), "a Unicode normaliser")
     return functools.partial(unicodedata.normalize, step["type"])
 
 
-def _word_pattern(steps: list[dict]) -> regex.Pattern:
+def _word_pattern(steps: list[dict]) -> re.Pattern:
     kinds = [step["type"] for step in steps]
     require(kinds in (["ByteLevel"], ["Split", "ByteLevel"]), "a byte-level pre-tokenizer")
     require(not steps[-1]["add_prefix_space"], "texts without an added space")
     require(steps[-1].get("use_regex", True) == (len(steps) == 1), "exactly one word pattern")
     if len(steps) == 1:
-        return regex.compile(BYTE_LEVEL_PATTERN)
+        return _compile(BYTE_LEVEL_PATTERN)
     split = steps[0]
     require(split["behavior"] == "Removed" and split["invert"], "a pattern that matches words")
-    pattern = regex.compile(split["pattern"].get("Regex") or re.escape(split["pattern"]["String"]))
+    pattern = _compile(split["pattern"].get("Regex") or re.escape(split["pattern"]["String"]))
     require(not pattern.groups and not pattern.match(""), "a pattern without groups or empty words")
     return pattern
