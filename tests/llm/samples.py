@@ -5,7 +5,7 @@ import random
 from worthline.sources.tables import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "\x00", "Ünï 😀 ΣΑΣ x y", "﻿a\r\nb"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "\x00", "Ünï 😀 ΣΑΣ\xa0x\u2028y", "\ufeffa\r\nb"]
 
 
 def documents(spark, texts, source="site"):

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from tests.helpers import write_parquet
@@ -45,7 +46,7 @@ def test_each_stage_works_on_what_the_last_kept_and_a_stopped_run_resumes(
     stored = [spark.read.parquet(f"{work}/{name}") for name, _ in stages[:-1]]
     kept = [[1, 1, 2, 3, 4, 5, 6], [1, 3, 4, 5, 6], [1, 4, 5, 6], [1, 4, 5, 6]]
     assert [column(docs, "doc_id") for docs in stored] == kept
-    assert {docs.schema for docs in stored} == {spark.read.parquet(f"{data}/documents.parquet").schema}
+    assert {docs.schema for docs in stored} == {StructType.fromDDL(SCHEMA)}
     texts = [ARTICLE, "log in with password: <SECRET> today", "", None]
     assert column(stored[-1], "text") == texts
     assert column(stored[-1], "n_chars") == [None, len(texts[1]), None, None]

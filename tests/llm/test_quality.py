@@ -19,7 +19,7 @@ SPOILED = {
     "shouting": prose(20, 7).upper(),
     "bullet_list": "\n".join(f"- {prose(5, seed)}" for seed in range(8, 14)),
     "cut_lines": "\n".join(f"{prose(5, seed)}…" for seed in range(14, 18)),
-    "damaged_encoding": prose(20, 18) + " ���",
+    "damaged_encoding": prose(20, 18) + " \ufffd\ufffd\ufffd",
 }
 TEXTS = [*SPOILED.values(), prose(10, 19), "# ".join(words(20, 20)).upper(), None, ""]
 

@@ -15,7 +15,8 @@ from worthline.llm.tokenizer_files import TokenizerFile, WordSplitter, byte_symb
 from worthline.sources.tables import small_table
 
 WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
-PARTS = [*"  \n\t\r\x1c\x85\xa0 ​᠎　aaeE'!1٣²İΣßǅ中😀́", "'s", "'LL"]
+PARTS = [*"  \n\t\r\x1c\x85\xa0\u2003\u200b\u180e\u3000"]
+PARTS += [*"aaeE'!1٣²İΣßǅ中😀\u0301\ue000", "'s", "'LL"]
 PARTS += ["the", "ing", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
 
 
@@ -87,7 +88,8 @@ def test_other_tokenizers_are_counted_whole_but_not_encoded(spark, tmp_path):
     (tmp_path / "spaced.json").write_text(json.dumps(config))
     spaced = Tokenizer.from_str(json.dumps(config))
     pieces = SentencePieceProcessor(model_file=tokenizer_path(PIECE_BPE))
-    for path, tokenizer in ((tmp_path / "spaced.json", spaced), (tokenizer_path(PIECE_BPE), pieces)):
+    others = {tmp_path / "spaced.json": spaced, tokenizer_path(PIECE_BPE): pieces}
+    for path, tokenizer in others.items():
         counts = count_tokens(docs, path, str(tmp_path / "cache"))
         assert column(counts, "n_tokens") == [len(tokenizer.encode(text or "")) for text in texts]
         with pytest.raises(ValueError, match="not a plain byte-level BPE"):
@@ -119,7 +121,8 @@ def test_the_reports_equal_the_library(spark, small_data, corpus):
         (len(ids), plain.sha256(" ".join(map(str, ids))), plain.sha256(decoded))
         for ids, decoded in zip(*library_ids(WORD_BPE, corpus))
     ]
-    assert [row[1:] for row in sorted(queries.bpe_round_trip(spark, small_data).collect())] == digests
+    rows = queries.bpe_round_trip(spark, small_data).collect()
+    assert [row[1:] for row in sorted(rows)] == digests
     sizes = [
         (len(text.encode()), len(ids), len(ids) > 512)
         for text, ids in zip(corpus, library_ids(BYTE_BPE, corpus)[0])

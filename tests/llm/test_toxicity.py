@@ -37,7 +37,7 @@ def test_clauses_are_weighed_by_their_grammar(text, n_clauses, evidence):
 
 def test_composition_chains_outputs_and_multiplies_weights():
     alternate = Transducer(False, lambda up, s: Arc(not up, s.upper() if up else s, 2.0))
-    reward = Transducer(None, lambda _, symbol: Arc(None, symbol * 2, 3.0 if symbol == "A" else 1.0))
+    reward = Transducer(None, lambda _, s: Arc(None, s * 2, 3.0 if s == "A" else 1.0))
     assert alternate.compose(reward).tabulate("a") == [{"a": (1, "aa", 2)}, {"a": (0, "AA", 6)}]
 
 

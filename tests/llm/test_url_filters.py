@@ -8,7 +8,9 @@ from tests.helpers import assert_same_rows
 from worthline.llm.url_filters import judge_captures, validity_intervals
 from worthline.sources.tables import small_table
 
-ENTRIES = "list_name string, verdict string, pattern string, action string, effective_at timestamp_ntz"
+ENTRIES = (
+    "list_name string, verdict string, pattern string, action string, effective_at timestamp_ntz"
+)
 CAPTURES = "page_id bigint, url string, fetched_at timestamp_ntz"
 HOSTS = ["a.test", "www.a.test", "x.www.a.test", "ba.test", "b.test"]
 PATHS = ["", "/p", "/pq", "/p/q", "/p/q/r"]
@@ -18,6 +20,11 @@ def day(number):
     return datetime(2024, 3, 1, 2, 30) + timedelta(days=number)
 
 
+def judge(spark, captures, entries):
+    tables = small_table(spark, captures, CAPTURES), small_table(spark, entries, ENTRIES)
+    return judge_captures(*tables)
+
+
 def replayed(entries, host, path, moment):
     """Whether a capture is blocked, its number of rules and the deciding one, by replay."""
     listed = {}
@@ -42,8 +49,8 @@ def test_verdicts_equal_a_replay_of_the_log(spark, either_join):
         for _ in range(200)
     ]
     cases = list(product(HOSTS, PATHS, map(day, range(-1, 13)))) * 2
-    captures = [(n, f"https://{host}{path}?q=/p", time) for n, (host, path, time) in enumerate(cases)]
-    judged = judge_captures(small_table(spark, captures, CAPTURES), small_table(spark, entries, ENTRIES))
+    captures = [(n, f"https://{host}{path}?q=/p", at) for n, (host, path, at) in enumerate(cases)]
+    judged = judge(spark, captures, entries)
     assert [row[3:7] for row in sorted(judged.collect())] == [replayed(entries, *c) for c in cases]
 
 
@@ -63,7 +70,7 @@ def test_spellings_of_a_host_match_and_broken_captures_pass(spark):
     passed = ["http://a.test@b.test/", "http://b.test/a.test", "not a url", "://", "", None]
     captures = [(n, url, day(1)) for n, url in enumerate(blocked + passed)] + [(99, "a.test", None)]
     entries = [("x", "block", pattern, "add", day(0)) for pattern in ("a.test", "[::1]")]
-    judged = judge_captures(small_table(spark, captures, CAPTURES), small_table(spark, entries, ENTRIES))
+    judged = judge(spark, captures, entries)
     assert [row.blocked for row in sorted(judged.collect())] == [True] * 4 + [False] * 7
     unlisted = judge_captures(judged, small_table(spark, [], ENTRIES))
     assert unlisted.columns == judged.columns and not any(row.blocked for row in unlisted.collect())

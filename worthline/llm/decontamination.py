@@ -57,9 +57,8 @@ def find_contamination(
     Null and wordless texts neither hit nor are hit. An item with a null id hits but is not listed.
     """
     scanned, hits = _search(docs, benchmark, winnowing)
-    positions = F.transform(
-        F.collect_set(F.struct("start", "end")), lambda run: F.sequence(run["start"], run["end"] - 1)
-    )
+    runs = F.collect_set(F.struct("start", "end"))
+    positions = F.transform(runs, lambda run: F.sequence(run["start"], run["end"] - 1))
     summaries = (
         hits.groupBy("row")
         .agg(
@@ -90,7 +89,9 @@ def drop_contaminated(
     return join_back(docs, hits.select("key"), "left_anti")
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing):
+def _search(
+    docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing
+) -> tuple[DataFrame, DataFrame]:
     """A table with a numbered ``row`` per document, and the runs that they share with items."""
     item_marks = map_texts(
         text_of(), lambda text: _mark_item(text, winnowing), f"length int, marks {MARKS_TYPE}"

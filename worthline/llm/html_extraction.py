@@ -115,7 +115,7 @@ class PageTree(HTMLParser):
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = {}
         # The parser rejects some marked sections, which browsers read as comments.
-        self.feed(page.removeprefix("﻿").replace("<![", "<! ["))
+        self.feed(page.removeprefix("\ufeff").replace("<![", "<! ["))
         self.close()
 
     def handle_starttag(self, tag, attrs):

@@ -111,7 +111,8 @@ def _groups_of_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes, members, contents = _candidates(docs, similarity, store)
         components = _connect(members, contents, similarity, store)
         labelled = with_roots(nodes.select("node", "digest", "doc_id", "n_shingles"), components)
-        leaders = store(labelled.groupBy("root").agg(F.min(_by_id(F.col("digest"))).alias("leader")))
+        leader = F.min(_by_id(F.col("digest"))).alias("leader")
+        leaders = store(labelled.groupBy("root").agg(leader))
         return pin(
             labelled.join(leaders, "root").select(
                 "digest",

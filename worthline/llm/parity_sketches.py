@@ -14,7 +14,7 @@ import numpy as np
 
 from worthline.llm.hashing import gram_hashes, word_hashes
 
-SKETCH_TYPE = "n_shingles long, bands array<struct<band: int, must_match: int, blocks: array<long>>>"
+SKETCH_TYPE = "n_shingles long, bands array<struct<band int, must_match int, blocks array<long>>>"
 
 MIN_BLOCKS = 64
 # Blocks per difference allowed. The surplus lets a text leave its commonest blocks out of the join.

@@ -196,7 +196,7 @@ def measure(text: bytes) -> Measurements:
         n_echo_words=sum(map(operator.eq, words, words[1:])),
         n_capitals=count(CAPITALS),
         n_small_letters=count(SMALL_LETTERS),
-        n_damaged_chars=characters.count("�"),
+        n_damaged_chars=characters.count("\ufffd"),
     )
 
 

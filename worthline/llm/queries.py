@@ -131,7 +131,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stem from the benchmark, and from which items."""
-    found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    found = find_contamination(docs, benchmark)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",

@@ -202,7 +202,7 @@ def _running_sum(numbers: Column) -> Column:
 
     def widen(sums: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.ifnull(F.get(sums, at - reach), F.lit(0)))
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), values, widen)

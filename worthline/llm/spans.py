@@ -42,7 +42,8 @@ def redact(text: Column, starts: Column, ends: Column, placeholder: str) -> Colu
             wide = F.substring(parts["wide"], 4 * begin + 1, 4 * length)
             is_outer = (place == 0) | (place == F.size(parts["stops"]) - 1)
             # The decoder swallows one byte order mark, which must not be the text's own.
-            return F.when((length > 0) | is_outer, F.decode(F.concat(F.lit(UTF32_MARK), wide), "UTF-32"))
+            narrow = F.decode(F.concat(F.lit(UTF32_MARK), wide), "UTF-32")
+            return F.when((length > 0) | is_outer, narrow)
 
         return F.array_join(F.transform(parts["begins"], piece), placeholder)
 

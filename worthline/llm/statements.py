@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what some corpus reports compute, against which the tests check them."""
+"""Plain DuckDB statements of what some corpus reports compute, for the tests to check them by."""
 
 BENCHMARK_OVERLAP = r"""
 WITH texts AS (
@@ -10,7 +10,8 @@ WITH texts AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), items AS (
-    SELECT id, words, least(len(words), 10) AS size FROM split WHERE side = 'item' AND len(words) > 0
+    SELECT id, words, least(len(words), 10) AS size
+    FROM split WHERE side = 'item' AND len(words) > 0
 ), item_windows AS (
     SELECT id AS item_id, unnest([
         array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)

@@ -28,7 +28,7 @@ USES_PER_DOCUMENT = 2
 # A built-in insult goes if clean texts use it this often, and no less than toxic texts do.
 MIN_CLEAN_USES = 10
 
-# The intercept and the slopes of the two features without labels, and how firmly a fit is held there.
+# The coefficients of the features without labels, and how firmly a fit is held there.
 PRIOR = (-4.0, 4.0, 0.5)
 PRIOR_STRENGTH = 0.5
 FIT_STEPS = 2000
@@ -158,7 +158,7 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
 
 
 def _term_uses(examples: DataFrame) -> DataFrame:
-    """Per word and stem: its ``toxic`` and ``clean`` uses, ``n_toxic_docs``, and if it ``branches``.
+    """Per word and stem: ``toxic`` and ``clean`` uses, ``n_toxic_docs``, and if it ``branches``.
 
     A use is a distinct pair of neighbours, so near copies and boilerplate count once.
     """

@@ -70,7 +70,8 @@ def _insult(state: None, symbol: str) -> Arc:
 def _threat(state: tuple[bool, int], symbol: str) -> Arc:
     is_intended, left = state
     if left and symbol == TARGET:
-        return Arc((is_intended, 0), MATCH, INTENDED_THREAT_WEIGHT if is_intended else THREAT_WEIGHT)
+        weight = INTENDED_THREAT_WEIGHT if is_intended else THREAT_WEIGHT
+        return Arc((is_intended, 0), MATCH, weight)
     is_intended = symbol == INTENT or (is_intended and symbol not in ENDS)
     return Arc((is_intended, _reach(left, symbol, VIOLENCE, VIOLENCE_REACH)), symbol)
 

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from worthline.llm.columns import bind, spare_name, with_fields
 from worthline.llm.tables import lookup_side
 
-# An optional scheme and login, the host (1), an optional port, and the path (2).
-URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^\s/?#:]*)[^/?#]*([^\s?#]*)"
+URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and login
+    r"(\[[^\]]*\]|[^\s/?#:]*)[^/?#]*"  # host (1) and port
+    r"([^\s?#]*)"  # path (2)
+)
 RULE = ("list_name", "verdict", "pattern")
 
 
@@ -28,9 +31,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     labels, segments = _host_labels(F.col("pattern")), _path_segments(F.col("pattern"))
     changes = (
-        entries.where(F.col("verdict").isin("block", "allow") & F.col("action").isin("add", "remove"))
+        entries.where("verdict IN ('block', 'allow') AND action IN ('add', 'remove')")
         .where(F.col("effective_at").isNotNull() & (F.size(labels) > 0))
-        .select("list_name", "verdict", _spell(labels, segments).alias("pattern"), "effective_at", "action")
+        .withColumn("pattern", _spell(labels, segments))
         .groupBy(*RULE, "effective_at")
         .agg(F.bool_and(F.col("action") == "add").alias("is_listed"))
     )
