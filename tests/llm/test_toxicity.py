@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_TEXTS, column, documents, words
 from worthline.llm import queries
 from worthline.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
-from worthline.llm.toxicity_grammar import INSULTS, Lexicon, matcher_for
+from worthline.llm.toxicity_grammar import INSULTS, ClauseMatcher, Lexicon
 from worthline.llm.transducers import Arc, Transducer
 from worthline.sources.tables import small_table
 
@@ -32,7 +32,7 @@ LABELS = "doc_id bigint, toxic int"
     ],
 )
 def test_clauses_are_weighed_by_their_grammar(text, n_clauses, evidence):
-    assert matcher_for(Lexicon()).read(text)[1:] == (n_clauses, pytest.approx(evidence))
+    assert ClauseMatcher(Lexicon()).read(text)[1:] == (n_clauses, pytest.approx(evidence))
 
 
 def test_composition_chains_outputs_and_multiplies_weights():

@@ -8,7 +8,6 @@ back-pointers from the end of the word give its ids. No merge is ever carried ou
 linear in the length of the word.
 """
 
-import functools
 import json
 import math
 from array import array
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.llm.columns import as_string, map_slices, text_of, with_fields
-from worthline.llm.memo import Memo
+from worthline.llm.memo import Memo, kept
 from worthline.llm.tokenizer_files import TokenizerFile, WordSplitter, byte_symbols, require
 from worthline.shipping import ship_package
 
@@ -43,7 +42,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     file = _read_supported(tokenizer_path)
 
     def convert(texts: list[bytes]) -> pa.StructArray:
-        codec = _codec(file)
+        codec = kept(Codec, file)
         fields = {"token_ids": codec.encode(texts)}
         if decode:
             fields["decoded"] = codec.decode(fields["token_ids"])
@@ -65,7 +64,7 @@ def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), DECODED_ROWS):
-                yield _codec(file).decode(batch[start : start + DECODED_ROWS])
+                yield kept(Codec, file).decode(batch[start : start + DECODED_ROWS])
 
     return rows.withColumn("decoded", decode_ids(F.coalesce("token_ids", F.array())))
 
@@ -190,14 +189,8 @@ class Codec:
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
 
-@functools.lru_cache(maxsize=1)
-def _codec(file: TokenizerFile) -> Codec:
-    """A worker keeps its codec, and the words in it, from task to task."""
-    return Codec(file)
-
-
 def _read_supported(path: str) -> TokenizerFile:
     """Read a tokenizer and build its codec once, so that an unfit one fails before any task."""
     file = TokenizerFile.read(path)
-    _codec(file)
+    kept(Codec, file)
     return file

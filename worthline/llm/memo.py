@@ -1,11 +1,27 @@
 """Remembering per-word results in a worker, within a fixed amount of memory."""
 
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Hashable
+from typing import Any, TypeVar
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 340_000
 MEMO_KEY_LENGTH = 64
 
+T = TypeVar("T")
+
+_kept: dict[tuple, Any] = {}
+
+
+def kept(build: Callable[[Any], T], settings: Hashable) -> T:
+    """``build(settings)``, which a worker keeps, with the words in it, from task to task.
+
+    It keeps one such thing at a time, so that the stages of a pipeline do not pile theirs up.
+    """
+    value = _kept.get((build, settings))
+    if value is None:
+        _kept.clear()
+        value = _kept[build, settings] = build(settings)
+    return value
+
 
 class Memo(dict):
     """The results of ``compute`` for short strings. It starts afresh when it is full."""

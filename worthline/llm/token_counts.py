@@ -5,7 +5,6 @@ tokenizer file and its library's version. It only ever grows. A run that stops m
 files or none, and a count that was appended twice does no harm.
 """
 
-import functools
 import hashlib
 from collections.abc import Callable
 from importlib.metadata import version
@@ -16,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from worthline.llm.columns import as_string, digest_of, map_texts, text_of
-from worthline.llm.memo import Memo
+from worthline.llm.memo import Memo, kept
 from worthline.llm.tables import is_small
 from worthline.llm.tokenizer_files import (
     TokenizerFile,
@@ -62,7 +61,9 @@ def count_tokens(
     counts = looked_up.where(F.col("n_tokens").isNotNull()).withColumn("was_cached", F.lit(True))
     misses = looked_up.where(F.col("n_tokens").isNull()).select("digest")
     if not misses.isEmpty():
-        n_tokens = map_texts(F.col("content"), lambda text: _counter(file)(as_string(text)), "long")
+        n_tokens = map_texts(
+            F.col("content"), lambda text: kept(_counter, file)(as_string(text)), "long"
+        )
         fresh = pin(_texts_of(misses, texts).select("digest", n_tokens.alias("n_tokens")))
         fresh.write.mode("append").parquet(folder)
         counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
@@ -88,9 +89,8 @@ def _texts_of(misses: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["digest"]).join(misses.hint("merge"), "digest", "left_semi")
 
 
-@functools.lru_cache(maxsize=1)
 def _counter(file: TokenizerFile) -> Callable[[str], int]:
-    """A worker keeps its tokenizer, and the counts of the words it has met, from task to task."""
+    """A function that counts the tokens of a text, word by word where that gives the same."""
     if file.suffix == ".model":
         processor = SentencePieceProcessor(model_proto=file.content)
         return lambda text: len(processor.encode(text))

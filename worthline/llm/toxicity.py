@@ -10,13 +10,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthline.llm.columns import as_string, bind, map_texts, spare_name, text_of, with_fields
-from worthline.llm.toxicity_grammar import INSULTS, STEM_LENGTHS, Lexicon, matcher_for
+from worthline.llm.columns import as_string, bind, map_slices, spare_name, text_of, with_fields
+from worthline.llm.memo import kept
+from worthline.llm.toxicity_grammar import INSULTS, STEM_LENGTHS, ClauseMatcher, Lexicon
 from worthline.sources.storage import pin
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 50_000
+EXAMPLES_PER_TASK = 600
 
 # A learned insult is this many times more frequent in toxic text than in clean text, at least.
 MIN_RATE_RATIO = 20
@@ -89,9 +91,11 @@ def fit_toxicity(
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
     )
-    if examples.select("toxic").distinct().count() < 2:
+    counts = dict(examples.groupBy("toxic").count().collect())
+    if len(counts) < 2:
         return ToxicityModel()
-    lexicon = _learn_lexicon(examples)
+    # A text becomes a row per word, so its task needs far more memory than its size suggests.
+    lexicon = _learn_lexicon(examples.repartition(sum(counts.values()) // EXAMPLES_PER_TASK + 1))
     table = (
         examples.select("toxic", F.xxhash64("text").alias("order"), _reading(lexicon).alias("read"))
         .orderBy("order")
@@ -103,11 +107,10 @@ def fit_toxicity(
 
 
 def _reading(lexicon: Lexicon) -> Column:
-    return map_texts(
-        text_of(),
-        lambda text: matcher_for(lexicon).read(as_string(text)),
-        "n_words long, n_clauses long, evidence double",
-    )
+    def read(texts: list[bytes]) -> list[tuple]:
+        return list(map(kept(ClauseMatcher, lexicon).read, map(as_string, texts)))
+
+    return map_slices(text_of(), read, "n_words long, n_clauses long, evidence double")
 
 
 def _features(reading: Column) -> list[Column]:

@@ -6,7 +6,6 @@ reported-speech transducers discount matches in their scope. So "you are an idio
 "you are not an idiot" 0.25, and "kill the process" nothing.
 """
 
-import functools
 import re
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -156,9 +155,3 @@ class ClauseMatcher:
             elif output == CLAUSE_END:
                 weights.append(0.0)
         return weights
-
-
-@functools.lru_cache(maxsize=1)
-def matcher_for(lexicon: Lexicon) -> ClauseMatcher:
-    """A worker keeps its matcher, and the words in it, from task to task."""
-    return ClauseMatcher(lexicon)
