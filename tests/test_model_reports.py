@@ -50,6 +50,10 @@ COLUMNS = {
     "fit_random_forest": ("uid bigint", SCORED),
     "fit_boosted_trees": ("target string, uid bigint", SCORED),
     "fit_boosted_presets": ("model string, uid bigint", SCORED),
+    "forecast_ltv": (
+        "uid bigint",
+        "cohort_month date, n_train bigint, forecast double, baseline double, actual double",
+    ),
     "out_of_fold_predictions": (
         "target string, uid bigint",
         "fold int, label double, prediction double",

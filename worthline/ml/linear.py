@@ -1,13 +1,13 @@
 """Least squares and ridge regression, solved exactly from one pass of sparse cross products."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.ml.sparse import as_sparse
@@ -36,12 +36,26 @@ class LinearModel(StoredTransformer, HasFeaturesCol, HasPredictionCol):
         prediction = F.lit(float(self.getOrDefault("intercept")))
         if self.getOrDefault("weights"):
             weights = literal(self.getOrDefault("weights"), "array<double>")
-            slots = as_sparse(rows, self.getFeaturesCol())
-            terms = F.zip_with(slots["indices"], slots["values"], lambda at, x: weights[at] * x)
-            prediction = F.aggregate(terms, prediction, lambda total, term: total + term)
+            prediction = _weighted_sum(as_sparse(rows, self.getFeaturesCol()), weights, prediction)
         return rows.withColumn(self.getPredictionCol(), prediction)
 
 
+def chosen_prediction(chosen: Column, models: Mapping[str, LinearModel]) -> Column:
+    """What the ``chosen`` one of several models predicts from ``features``; null if none is."""
+
+    def learned(name: str, data_type: str) -> Column:
+        values = {key: model.getOrDefault(name) for key, model in models.items()}
+        return literal(values, f"map<string, {data_type}>")[chosen]
+
+    weights, intercept = learned("weights", "array<double>"), learned("intercept", "double")
+    return _weighted_sum(F.col("features"), weights, intercept)
+
+
+def _weighted_sum(slots: Column, weights: Column, intercept: Column) -> Column:
+    terms = F.zip_with(slots["indices"], slots["values"], lambda at, x: weights[at] * x)
+    return F.aggregate(terms, intercept, lambda total, term: total + term)
+
+
 @dataclass(frozen=True)
 class LeastSquares:
     """Minimises the sum of squared errors plus ``penalty`` times the sum of squared weights.

@@ -1,6 +1,6 @@
-"""Ranks over groups of any size, without sorting a group in one task."""
+"""Ranks and running totals over groups of any size, without sorting a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +69,38 @@ def _add_offsets(blocks: DataFrame, sizes: DataFrame, by: Sequence[str]) -> Data
     )
 
 
+def with_earlier(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    fold: Callable[[str], Column],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Add ``earlier_NAME`` for some columns: their ``fold`` over the group's earlier rows.
+
+    ``fold`` is an aggregate that also combines its own results, such as ``F.sum`` or ``F.min``.
+    A group is cut into ordered ranges, and each starts with one row that stands for all before it.
+    ``order`` must leave no ties.
+    """
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = before.partitionBy(*by).orderBy("_block")
+    earlier_rows = before.partitionBy(*by, "_block").orderBy(F.asc_nulls_first("_is_own"), *order)
+    blocks = in_ranges(rows, [*by, *order])
+    carried = (
+        blocks.groupBy(*by, "_block")
+        .agg(*(fold(name).alias(name) for name in columns))
+        .withColumns({name: fold(name).over(earlier_blocks) for name in columns})
+        .dropna("all", subset=list(columns))
+    )
+    return (
+        blocks.withColumn("_is_own", F.lit(True))
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns({f"earlier_{name}": fold(name).over(earlier_rows) for name in columns})
+        .where("_is_own")
+        .drop("_block", "_is_own")
+    )
+
+
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
@@ -106,3 +138,15 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         for middle in (_quotient(F.col("n_total") - 1, 2), _quotient(F.col("n_total"), 2))
     )
     return ranked_values(rows, by, value).groupBy(*by).agg(((lower + upper) / 2).alias("median"))
+
+
+def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, n_parts: int) -> DataFrame:
+    """Each group's ascending ``quantiles``: the values that close all but its last equal part."""
+    place = _quotient(F.col("_part") * F.col("n_total") - 1, n_parts)
+    return (
+        ranked_values(rows, by, value)
+        .withColumn("_part", F.explode(F.lit(list(range(1, n_parts)))))
+        .where(place.between(F.col("position"), F.col("position") + F.col("count") - 1))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(value)).alias("quantiles"))
+    )

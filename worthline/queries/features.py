@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import channels, features, targets, visitors
+from worthline.operators.early_features import early_features
 from worthline.queries.inputs import stored_features, typed_logs
 
 
@@ -43,3 +44,8 @@ def cac_source_30(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valued customer, the mean targets and conversion rate of their monthly cohort."""
     return features.cohort_features(*typed_logs(spark, data_dir))
+
+
+def early_ltv_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's inputs as they stood a week after the first visit, beside lifetime value."""
+    return early_features(*typed_logs(spark, data_dir))

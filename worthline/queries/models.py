@@ -9,14 +9,16 @@ from worthline.ml import stacking, tuning
 from worthline.ml.ablation import ORDER_INPUTS, compare_input_sets
 from worthline.ml.design import Design
 from worthline.ml.evaluation import error_metrics
+from worthline.ml.forecasting import forecast_by_cohort
 from worthline.ml.learners import BASE_LEARNERS, BOOSTING_PRESETS, RIDGE, fit_learners
 from worthline.ml.training_sets import predict_each
 from worthline.operators.targets import CAC, LTV, TARGETS
 from worthline.plans import scoring, training
 from worthline.plans.diagnosis import boosted_models
+from worthline.queries.features import early_ltv_features
 from worthline.queries.inputs import stored_features, stored_features_path
 from worthline.sources.storage import scratch_folder
-from worthline.sources.tables import small_table
+from worthline.sources.tables import small_table, write_table
 
 PREDICTION_COLUMNS = ("uid", "split", "label", "prediction")
 
@@ -107,6 +109,12 @@ def fit_ltv_without_order_inputs(spark: SparkSession, data_dir: str) -> DataFram
     return errors.drop("n_nonzero", "mape")
 
 
+def forecast_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visitor's lifetime value forecast from their first week, retrained month by month."""
+    early = write_table(early_ltv_features(spark, data_dir), scratch_folder(spark, "early"))
+    return forecast_by_cohort(early)
+
+
 def score_all_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's lifetime value and acquisition cost by the stored ridge models."""
     features, folder = stored_features_path(spark, data_dir), scratch_folder(spark, "scoring")
