@@ -22,6 +22,7 @@ ON_LOGS = [
     features.ltv_180,
     features.cac_source_30,
     features.cohort_features,
+    features.early_ltv_features,
     marketing.last_touch_attribution,
     marketing.order_attribution,
     marketing.visitor_sources,
@@ -41,6 +42,7 @@ ON_LOGS = [
     customers.monthly_churn_snapshots,
     customers.conversion_by_weekday_hour,
     customers.ltv_deciles,
+    model_inputs.input_drift,
 ]
 ON_FEATURES = [
     model_inputs.modelling_splits,

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.ml import encoding, splits
+from worthline.ml import encoding, screening, splits
 from worthline.ml.design import Design
 from worthline.ml.sparse import as_dense
 from worthline.queries.inputs import stored_features
@@ -67,3 +67,13 @@ def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = design.holdout.select("target", "uid", "first_session", "label")
     samples = [splits.draw_sample(holdout.where(F.col("target") == t)) for t in design.targets]
     return reduce(DataFrame.unionByName, samples)
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input's distribution has moved from the train rows in every later month."""
+    return screening.input_drift(Design(stored_features(spark, data_dir)))
+
+
+def input_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which numeric inputs repeat the others, and which may give the label away."""
+    return screening.input_collinearity(Design(stored_features(spark, data_dir)))
