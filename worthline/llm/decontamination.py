@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from worthline.llm.columns import document_key, map_texts, text_of
 from worthline.llm.hashing import gram_hashes, word_hashes
-from worthline.llm.tables import join_back, lookup_side
+from worthline.llm.tables import join_back, join_lookup
 from worthline.sources.storage import pin
 
 # Lower-cases A-Z and turns every other ASCII character but digits into a space.
@@ -96,7 +96,7 @@ def _search(
     item_marks = map_texts(
         text_of(), lambda text: _mark_item(text, winnowing), f"length int, marks {MARKS_TYPE}"
     )
-    items = lookup_side(
+    items = pin(
         benchmark.select("item_id", item_marks.alias("item"))
         .select("item_id", "item.length", F.inline("item.marks"))
         .drop("position")
@@ -119,8 +119,7 @@ def _search(
         )
     )
     hits = (
-        scanned.select("row", "key", F.inline("marks"))
-        .join(items, "fingerprint")
+        join_lookup(scanned.select("row", "key", F.inline("marks")), items, "fingerprint")
         .withColumn("start", F.col("position") - _n_common_words("before", "item_before"))
         .withColumn("end", F.col("position") + _n_common_words("after", "item_after"))
         .where(F.col("end") - F.col("start") >= F.col("length"))

@@ -24,6 +24,7 @@ from worthline.llm.columns import digest_of, map_texts, text_of, with_fields
 from worthline.llm.components import connected_components, with_roots
 from worthline.llm.parity_sketches import SKETCH_TYPE, Similarity, Tile, block_sketches
 from worthline.llm.tables import Store, workspace
+from worthline.operators.joins import salted_join
 from worthline.sources.storage import pin
 
 # A chunk holds about this many texts, or fewer if they are long. A task holds two chunks at most.
@@ -51,11 +52,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     groups = _groups_of_texts(docs, similarity)
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (
-        docs.select("doc_id", digest_of(text_of()).alias("digest"))
-        .join(groups, "digest")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
-    )
+    membership = pin(docs.select("doc_id", digest_of(text_of()).alias("digest")))
+    grouped = salted_join(membership, groups, ["digest"])
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

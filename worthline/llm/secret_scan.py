@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from worthline.llm.columns import bind, digest_of, document_key, spare_name, text_of
 from worthline.llm.spans import redact
-from worthline.llm.tables import join_back, lookup_side
+from worthline.llm.tables import join_back, join_lookup
 from worthline.sources.storage import pin
 
 
@@ -99,12 +99,12 @@ def scan_secrets(
         )
     )
     candidates = scanned.select("row", "key", "owner", "repository", F.inline("candidates"))
-    ownership = lookup_side(_ownership(candidates, widely_copied))
+    ownership = pin(_ownership(candidates, widely_copied))
 
     span = F.struct("start", "kind", "end", "secret_start", "verdict", "n_owners", "n_repositories")
     is_reported = F.col("kind").isin(*BASE_KINDS) | F.col("verdict").isin(*AT_RISK)
     judged = (
-        candidates.join(ownership, "secret_hash")
+        join_lookup(candidates, ownership, "secret_hash")
         .groupBy("row", "key")
         .agg(F.sort_array(F.collect_list(F.when(is_reported, span))).alias("spans"))
     )

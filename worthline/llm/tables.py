@@ -3,7 +3,7 @@
 Besides outliving any executor, a stored table is what lets Spark split a hot key. Adaptive
 execution cuts an oversized join partition into many tasks only if both sides come straight from a
 shuffle, which an aggregate on the join key does not. So the operators aggregate, store the result
-and then join.
+and then join. A join that runs later, under the caller's own settings, is salted instead.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.llm.columns import document_key, spare_name
+from worthline.operators.joins import salted_join
 from worthline.sources.storage import pin, temporary_folder
 
 MAX_BROADCAST_BYTES = 16 << 20
@@ -21,7 +22,9 @@ MAX_BROADCAST_BYTES = 16 << 20
 STEP_SETTINGS = {
     # Once a step is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Split a hot key even where that costs another shuffle.
+    # Split a hot key in any session, and even where that costs another shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -58,8 +61,15 @@ def is_small(table: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def join_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join a stored ``table`` on a key that may be hot in ``rows``: by broadcast, or with salt."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), key)
+    return salted_join(rows, table.hint("merge"), [key])
+
+
 def lookup_side(table: DataFrame) -> DataFrame:
-    """Store ``table`` for a join: broadcast if it is small, else shuffled with hot keys split."""
+    """Store ``table`` for a join on each row's own key: broadcast if small, else shuffled."""
     stored = pin(table)
     return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
 

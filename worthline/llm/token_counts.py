@@ -23,6 +23,7 @@ from worthline.llm.tokenizer_files import (
     WordSplitter,
     byte_symbols,
 )
+from worthline.operators.joins import salted_join
 from worthline.sources.storage import is_written, pin
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
@@ -67,7 +68,8 @@ def count_tokens(
         fresh = pin(_texts_of(misses, texts).select("digest", n_tokens.alias("n_tokens")))
         fresh.write.mode("append").parquet(folder)
         counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
-    return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", "was_cached")
+    counted = salted_join(rows, counts, ["digest"])
+    return counted.select("doc_id", "n_bytes", "n_tokens", "was_cached")
 
 
 def tokenizer_version(file: TokenizerFile) -> str:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.llm.columns import bind, spare_name, with_fields
-from worthline.llm.tables import lookup_side
+from worthline.llm.tables import join_lookup, lookup_side
+from worthline.sources.storage import pin
 
 URL = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and login
@@ -58,7 +59,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     lacks a host or a time, is not blocked and has nulls for the rule.
     """
     pattern = F.col("pattern")
-    rules = lookup_side(
+    rules = pin(
         validity_intervals(entries).withColumns(
             {"n_labels": F.size(_host_labels(pattern)), "depth": F.size(_path_segments(pattern))}
         )
@@ -75,11 +76,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         *("list_name", "pattern", "valid_from", "valid_to"),
     )
     name = spare_name(captures, "decision")
+    distinct = captures.select(capture.alias("capture")).distinct()
     decisions = (
-        captures.select(capture.alias("capture"))
-        .distinct()
-        .select("capture", F.explode(patterns).alias("pattern"))
-        .join(rules, "pattern")
+        join_lookup(distinct.withColumn("pattern", F.explode(patterns)), rules, "pattern")
         .where(fetched_at >= F.col("valid_from"))
         .where(F.col("valid_to").isNull() | (fetched_at < F.col("valid_to")))
         .groupBy("capture")
