@@ -7,6 +7,8 @@ is carried along, and an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,11 @@ from worthline.llm.near_duplicates import drop_near_duplicates
 from worthline.llm.queries import ENCODING_TOKENIZER, read_table, token_summary, toxicity_model
 from worthline.llm.secret_scan import redact_secrets, scan_secrets
 from worthline.llm.tokenizer_files import tokenizer_path
+from worthline.plans.stages import run_stage
 from worthline.session import build_session
-from worthline.sources.storage import is_written, scratch_folder
+from worthline.sources.storage import fingerprint, scratch_folder
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,14 +65,18 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply the stages to the documents, storing each result as Parquet for the next to read.
 
     Results go to a new place in the shared folder. Given a ``folder`` of its own instead, a run
-    resumes after the last stage that is complete there, so use one folder per input.
+    resumes at the first stage that is unfinished there, and starts over if an input file changed.
     """
+
+    def store(stage: Callable, docs: DataFrame, path: str) -> None:
+        stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+
     folder = folder or scratch_folder(spark, "corpus")
+    version = fingerprint(spark, [f"{sf_dir}/{table}.parquet" for table in INPUT_TABLES])
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
         path = f"{folder}/{name}"
-        if not is_written(spark, path):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+        version = run_stage(spark, folder, name, version, partial(store, stage, docs, path), [path])
         docs = spark.read.parquet(path)
     return docs
 
