@@ -53,5 +53,13 @@ def test_each_stage_works_on_what_the_last_kept_and_a_stopped_run_resumes(
     assert column(encoded, "token_ids") == library_ids(WORD_BPE, texts)[0]
 
 
+def test_stored_stages_are_not_reused_for_changed_documents(spark, tmp_path, monkeypatch):
+    copying = [(name, lambda spark, docs, data: docs) for name in ("first", "second")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", copying)
+    for texts in (["old"], ["new", "newer"]):
+        data = data_folder(tmp_path, list(enumerate(texts)))
+        assert column(corpus_pipeline.run(spark, data, str(tmp_path / "work")), "text") == texts
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).collect() == []
