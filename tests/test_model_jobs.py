@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import RandomForestRegressor
 
 from tests.helpers import assert_matches_sql, assert_same_rows, by_key, connect
 from tests.plain_models import linear_predictions
 from worthline.ml.boosting import BoostedTrees
 from worthline.ml.design import Design
+from worthline.ml.evaluation import predict_with_all, score_models
 from worthline.ml.learners import RIDGE, IterativeLinear, MLlibLearner
 from worthline.ml.splits import Periods
 from worthline.ml.stacking import fit_stacks
@@ -63,6 +65,31 @@ def test_the_leaderboard_uses_stored_models_and_skips_a_damaged_one(
     assert {row.model: row.mae for row in rows} == expected
 
 
+def test_models_with_equal_encodings_share_a_scan(features, store, report):
+    rows = Design(features, [CAC]).rows
+    models = store.load_all(CAC, list(report))
+    models["no_device"] = Design(features.drop("device"), [CAC]).fit(RIDGE)[CAC]
+    together = predict_with_all(rows, models).select("model", "uid", "prediction")
+    assert together._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
+    apart = [
+        (name, *row)
+        for name, model in models.items()
+        for row in model.transform(rows).select("uid", "prediction").collect()
+    ]
+    assert_same_rows(together.collect(), apart)
+
+
+def test_a_model_that_fails_on_the_rows_does_not_take_the_others_with_it(features, store, report):
+    design = Design(features, [CAC])
+    failing = SQLTransformer(statement="SELECT *, double(device) AS prediction FROM __THIS__")
+    loaders = {
+        "ridge": lambda: store.load(CAC, "ridge"),
+        "failing": lambda: design.with_encoding(CAC, failing),
+    }
+    assert list(by_key(score_models(design.rows, loaders), "model")) == ["ridge"]
+    assert score_models(design.rows, {}).isEmpty()
+
+
 def test_only_boosted_models_are_explained(spark, features_path, store, report, tmp_path):
     with pytest.raises(ValueError, match="ridge is not one"):
         diagnosis.diagnose_model(

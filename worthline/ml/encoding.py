@@ -188,6 +188,10 @@ class Encoding(StoredTransformer):
         numeric, categorical = (self.getOrDefault(role) for role in ROLES)
         return tuple(entry[0] for entry in numeric), tuple(entry[0] for entry in categorical)
 
+    def signature(self) -> str:
+        """A text that is the same for encodings that give the same slots and values."""
+        return repr([self.getOrDefault(role) for role in ROLES])
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         return _encode(rows, F.lit(""), {"": self})
 

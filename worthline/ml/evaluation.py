@@ -1,13 +1,15 @@
 """How far predictions are from their labels: overall, per segment and tree by tree."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worthline.concurrency import run_together
@@ -21,6 +23,8 @@ log = logging.getLogger(__name__)
 SCORE_SCHEMA = "model string, n_rows bigint, n_nonzero bigint, mae double, rmse double, mape double"
 STAGE_SCHEMA = "n_trees bigint, n_rows bigint, absolute double, squared double"
 
+V = TypeVar("V")
+
 
 def absolute_error() -> Column:
     """The distance between ``label`` and ``prediction``."""
@@ -42,20 +46,57 @@ def error_metrics(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def score_models(rows: DataFrame, loaders: Mapping[str, Callable[[], Transformer]]) -> DataFrame:
+def predict_with_all(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
+    """Every row once per ``model``, with that model's ``prediction``. There must be a model.
+
+    Each model starts with its encoding. Those trained together have equal ones, and share one scan
+    in which the rows are encoded once.
+    """
+    alike = defaultdict(list)
+    for name, model in models.items():
+        alike[model.stages[0].signature()].append(name)
+
+    def predict(names: list[str]) -> DataFrame:
+        scored, answers = models[names[0]].stages[0].transform(rows), []
+        for place, name in enumerate(names):
+            column = f"_prediction_{place}"
+            predicted = PipelineModel(models[name].stages[1:]).transform(scored)
+            scored = predicted.select(*scored.columns, F.col("prediction").alias(column))
+            answers.append(F.struct(F.lit(name).alias("model"), F.col(column).alias("prediction")))
+        return scored.select(*rows.columns, F.inline_outer(F.array(*answers)))
+
+    return reduce(DataFrame.unionByName, map(predict, alike.values()))
+
+
+def score_models(rows: DataFrame, loaders: Mapping[str, Callable[[], PipelineModel]]) -> DataFrame:
     """``error_metrics`` of each model. One that fails to load or score is logged and skipped."""
+    spark = rows.sparkSession
+    models = _skipping_failures(spark, loaders)
+
+    def score(*names: str) -> DataFrame:
+        scored = predict_with_all(rows, {name: models[name] for name in names})
+        return pin(error_metrics(scored, "model"))
+
+    try:
+        scores = [score(*models)] if models else []
+    except Exception:
+        log.warning("Scoring the models one by one, to find the one that fails")
+        scores = _skipping_failures(spark, {name: partial(score, name) for name in models}).values()
+    return reduce(DataFrame.unionByName, scores, small_table(spark, [], SCORE_SCHEMA))
+
+
+def _skipping_failures(spark: SparkSession, actions: Mapping[str, Callable[[], V]]) -> dict[str, V]:
+    """Run an action per model, side by side, and leave out the models for which it raises."""
 
-    def score(name: str) -> DataFrame | None:
+    def attempt(name: str) -> V | None:
         try:
-            scored = loaders[name]().transform(rows).withColumn("model", F.lit(name))
-            return pin(error_metrics(scored, "model"))
+            return actions[name]()
         except Exception:
-            log.exception("Skipping model %s, which could not be scored", name)
+            log.exception("Skipping model %s, which could not be loaded or scored", name)
             return None
 
-    results = run_together(rows.sparkSession, {name: partial(score, name) for name in loaders})
-    scores = [result for result in results.values() if result is not None]
-    return reduce(DataFrame.unionByName, scores, small_table(rows.sparkSession, [], SCORE_SCHEMA))
+    results = run_together(spark, {name: partial(attempt, name) for name in actions})
+    return {name: result for name, result in results.items() if result is not None}
 
 
 def rank_models(scores: DataFrame) -> DataFrame:
