@@ -1,10 +1,13 @@
+import math
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tests.helpers import write_parquet
 from tests.sample_logs import odd_logs
 from worthline.ml.design import Design
+from worthline.ml.histograms import BinnedRows
 from worthline.operators import joins
 from worthline.queries.inputs import stored_features_path
 from worthline.session import build_session
@@ -67,6 +70,36 @@ def labelled(design):
     return {target: part.reset_index(drop=True) for target, part in rows.groupby("target")}
 
 
+class Passes(list):
+    """The requests of the passes that boosting has made."""
+
+    limit = math.inf
+
+    @contextmanager
+    def stopping_after(self, n_passes):
+        """Within the block, a further pass raises ``InterruptedError``. Counting then restarts."""
+        self.limit = len(self) + n_passes
+        try:
+            yield
+        finally:
+            self.limit = math.inf
+            self.clear()
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    made, tally = Passes(), BinnedRows.tally
+
+    def counted(rows, requests):
+        if len(made) >= made.limit:
+            raise InterruptedError
+        made.append(requests)
+        return tally(rows, requests)
+
+    monkeypatch.setattr(BinnedRows, "tally", counted)
+    return made
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Let a few rows make a key busy, a table too large to broadcast, and a task of their own."""

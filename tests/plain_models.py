@@ -58,6 +58,16 @@ def rows_by_node(trees, tree, features):
     return reached
 
 
+def staged_predictions(trees, features):
+    """The predictions after the first tree, after the second, and so on, a line each."""
+    n_nodes = trees.slots.shape[1]
+    each = [
+        values @ np.array(rows_by_node(trees, tree, features)[n_nodes:])
+        for tree, values in enumerate(trees.leaf_values)
+    ]
+    return np.cumsum(each, axis=0)
+
+
 def shapley_values(trees, train_features, row):
     """The worth of no slot, and each slot's Shapley value by going through every set of slots."""
     n_nodes, n_slots = trees.slots.shape[1], len(row)

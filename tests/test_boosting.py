@@ -1,17 +1,19 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from tests import plain_models
 from tests.helpers import by_key
-from worthline.ml import shapley, training_sets
-from worthline.ml.boosting import BoostedTrees
-from worthline.ml.encoding import Encoding
-from worthline.ml.evaluation import staged_errors
+from tests.plain_models import staged_predictions
+from worthline.ml import boosting, histograms, shapley
+from worthline.ml.binning import learn_bins
+from worthline.ml.boosting import BoostedTrees, Fit, boost
+from worthline.ml.encoding import Encoding, fit_encodings
 from worthline.ml.importance import gain_importance
 from worthline.ml.learners import RANDOM_FOREST, MLlibLearner, fit_learners
 from worthline.ml.training_sets import TrainingSets
+from worthline.ml.trees import TreeEnsemble
 from worthline.sources.tables import small_table
 
 INPUTS = ["a", "b", "c", "d", "unused"]
@@ -52,7 +54,8 @@ def fitted(spark, rows):
     flat = as_rows(spark, FEATURES[:20], np.full(20, 0.1), "flat")
     single = as_rows(spark, FEATURES[:1], [7.0], "single")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(training_sets, "ROWS_PER_TASK", 150)
+        patch.setattr(histograms, "MAX_RESIDUALS_PER_TASK", 300)
+        patch.setattr(histograms, "MIN_RESIDUALS_PER_TASK", 300)
         sets = as_sets(rows.union(flat).union(single))
         return fit_learners(sets, {"longer": LONGER, "shorter": SHORTER})
 
@@ -68,12 +71,12 @@ def model(fitted):
 
 
 def residuals_before_each_tree(trees):
-    return [LABELS - each for each in [0, *trees.staged_predictions(FEATURES)]][:-1]
+    return [LABELS - each for each in [0, *staged_predictions(trees, FEATURES)]][:-1]
 
 
 def test_every_tree_is_the_best_for_the_residuals_of_all_earlier_trees(trees):
     expected = np.zeros(len(LABELS))
-    for rate, found in zip([1] + [0.1] * 29, trees.staged_predictions(FEATURES), strict=True):
+    for rate, found in zip([1] + [0.1] * 29, staged_predictions(trees, FEATURES), strict=True):
         expected += rate * plain_models.greedy_tree(FEATURES, LABELS - expected, depth=3)
         np.testing.assert_allclose(found, expected, atol=1e-9)
 
@@ -92,16 +95,124 @@ def test_a_shorter_model_is_the_start_of_a_longer_one(fitted, trees):
     assert np.array_equal(shorter.leaf_values, trees.leaf_values[:11])
 
 
-def test_the_model_does_not_depend_on_how_rows_are_divided(rows, fitted):
-    alone, shared = SHORTER.fit(as_sets(rows.repartition(3)))["set"], fitted["shorter"]["set"]
-    assert np.array_equal(alone.trees().slots, shared.trees().slots)
-    np.testing.assert_allclose(alone.trees().leaf_values, shared.trees().leaf_values, atol=1e-12)
+def assert_same_trees(one, other):
+    assert all(map(np.array_equal, one.trees(), other.trees()))
+
+
+def test_the_model_does_not_depend_on_how_rows_are_divided(rows, fitted, monkeypatch):
+    assert_same_trees(SHORTER.fit(as_sets(rows.repartition(3)))["set"], fitted["shorter"]["set"])
+    # So many tasks that their histograms are merged on the executors first.
+    monkeypatch.setattr(histograms, "MAX_RESIDUALS_PER_TASK", 75)
+    monkeypatch.setattr(histograms, "MERGED_AT_ONCE", 3)
+    found = BoostedTrees(2, 3, 0.1).fit(as_sets(rows))["set"].trees()
+    assert np.array_equal(found.leaf_values, fitted["shorter"]["set"].trees().leaf_values[:2])
 
 
 def test_nothing_to_learn_gives_the_mean(fitted):
-    assert fitted["shorter"]["flat"].trees().predict(FEATURES) == pytest.approx(0.1)
-    assert fitted["shorter"]["single"].trees().predict(FEATURES) == pytest.approx(7)
-    assert not fitted["shorter"]["flat"].trees().split_gains().any()
+    flat, single = (fitted["shorter"][name].trees() for name in ("flat", "single"))
+    assert staged_predictions(flat, FEATURES) == pytest.approx(0.1)
+    assert staged_predictions(single, FEATURES) == pytest.approx(7)
+    assert not flat.split_gains().any()
+
+
+def test_settings_of_any_depth_and_length_cost_the_passes_of_the_largest(rows, fitted, passes):
+    others = BoostedTrees(4, 1, 0.5), BoostedTrees(7, 2, 0.3)
+    sets = as_sets(rows)
+    together = boost(sets, [Fit("set", settings) for settings in (*others, SHORTER)])
+    assert len(passes) == 11 * 3 + 1
+    assert_same_trees(together["set", SHORTER].model(), fitted["shorter"]["set"])
+    for settings in others:
+        assert_same_trees(together["set", settings].model(), settings.fit(sets)["set"])
+
+
+def test_fits_beyond_the_memory_limit_wait_for_another_wave(rows, fitted, passes, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_HISTOGRAM_BYTES", 1)
+    found = boost(as_sets(rows), [Fit("set", BoostedTrees(4, 1, 0.5)), Fit("set", SHORTER)])
+    assert len(passes) == (4 + 1) + (11 * 3 + 1)
+    assert_same_trees(found["set", SHORTER].model(), fitted["shorter"]["set"])
+
+
+def test_a_masked_fold_neither_teaches_nor_is_left_unscored(spark, rows, fitted):
+    features, labels = planted(200, seed=3)
+    encoded = AS_THEY_ARE.transform(rows.union(as_rows(spark, features, labels + 50, "fold")))
+    sets = TrainingSets(encoded, "name", {"without": ["set"], "all": ["set", "fold"]})
+    growths = boost(sets, [Fit(name, SHORTER) for name in sets.summaries])
+    assert len(sets.group_sizes) == 1
+    assert_same_trees(growths["without", SHORTER].model(), fitted["shorter"]["set"])
+    errors = labels + 50 - staged_predictions(fitted["shorter"]["set"].trees(), features)
+    found = [stage[2:4] for stage in growths["without", SHORTER].stages]
+    expected = np.abs(errors).mean(1), np.sqrt((errors**2).mean(1))
+    np.testing.assert_allclose(np.transpose(found), expected)
+
+
+def test_a_stopped_fit_goes_on_from_its_stored_trees(rows, fitted, passes, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 10)
+    sets, fit = as_sets(rows), Fit("set", LONGER)
+    with pytest.raises(InterruptedError), passes.stopping_after(25 * 3):
+        boost(sets, [fit], str(tmp_path))
+    # An entry whose writing was cut short.
+    (tmp_path / "torn").mkdir()
+    (tmp_path / "torn" / "part-00000.parquet").write_bytes(b"PAR1")
+
+    resumed = boost(sets, [fit], str(tmp_path))[fit]
+    assert len(passes) == 10 * 3 + 1 and len(resumed.stages) == 30
+    assert_same_trees(resumed.model(), fitted["longer"]["set"])
+    shorter = boost(sets, [Fit("set", SHORTER)], str(tmp_path))["set", SHORTER]
+    assert len(passes) == 10 * 3 + 1
+    assert_same_trees(shorter.model(), fitted["shorter"]["set"])
+
+
+def test_a_fit_survives_losing_all_its_cached_blocks(spark, rows, fitted, monkeypatch):
+    def lose_blocks(_):
+        for number in spark.sparkContext._jsc.getPersistentRDDs():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(number, True)
+
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 7)
+    found = boost(as_sets(rows), [Fit("set", LONGER)], report=lose_blocks)
+    assert_same_trees(found["set", LONGER].model(), fitted["longer"]["set"])
+
+
+def test_bins_are_exact_quantiles_and_a_common_value_has_its_own(spark):
+    features = np.zeros((1000, 5))
+    features[:, 0], features[:400, 1] = np.arange(1000) ** 2, np.arange(-200, 200)
+    sets = as_sets(as_rows(spark, features, np.zeros(1000)))
+    bins = learn_bins(sets.rows, ["set"], max_bins=10)["set"]
+    edges = np.arange(100, 1000, 100)
+    assert bins.thresholds[bins.slots == 0][1:].tolist() == list(((edges - 1) ** 2 + edges**2) / 2)
+    assert {-0.5, 0.5} < set(bins.thresholds[bins.slots == 1])
+    assert bins.n_columns == 5
+
+
+def test_many_categories_share_a_column_and_split_as_indicators_do(spark):
+    rng = np.random.default_rng(4)
+    kinds, x = rng.integers(0, 300, 900), rng.integers(0, 9, 900)
+    labels = x + 30 * (kinds % 100 == 7) + rng.normal(size=900)
+    values = zip(range(900), x.tolist(), (f"k{kind:03}" for kind in kinds), labels.tolist())
+    rows = small_table(spark, values, "uid bigint, x int, kind string, label double")
+    rows = rows.selectExpr("'set' AS name", "*")
+    encoded = fit_encodings(rows, "name", ["x", "kind"])["set"].transform(rows)
+    (growth,) = boost(TrainingSets(encoded, "name"), [Fit("set", BoostedTrees(2, 3, 1))]).values()
+    assert growth.bins.n_columns == 2
+
+    slots, expected = np.column_stack([x, kinds[:, None] == np.unique(kinds)]), np.zeros(900)
+    for _ in range(2):
+        expected += plain_models.greedy_tree(slots, labels - expected, depth=3)
+    scored = growth.model().transform(encoded).orderBy("uid").select("prediction")
+    np.testing.assert_allclose(np.ravel(scored.collect()), expected, atol=1e-9)
+
+
+def test_trees_are_scored_in_the_jvm_and_can_be_exported_to_mllib(spark, rows, model, tmp_path):
+    scored = model.transform(rows).orderBy("uid").select("prediction")
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+    expected = staged_predictions(model.stages[-1].trees(), FEATURES)[-1]
+    np.testing.assert_allclose(np.ravel(scored.collect()), expected)
+
+    model.stages[-1].export(spark, str(tmp_path))
+    exported = PipelineModel([AS_THEY_ARE, GBTRegressionModel.load(str(tmp_path))])
+    again = exported.transform(rows).orderBy("uid").select("prediction")
+    assert again.collect() == scored.collect()
+    constant = PipelineModel([Encoding(), TreeEnsemble.constant(2.5)])
+    assert constant.transform(rows).first().prediction == 2.5
 
 
 def test_unseen_rows_are_predicted_as_by_mllibs_own_model(spark, rows, model):
@@ -116,10 +227,10 @@ def test_unseen_rows_are_predicted_as_by_mllibs_own_model(spark, rows, model):
     assert error(RANDOM_FOREST.fit(as_sets(rows))["set"]) < 0.2 * LABELS.std()
 
 
-def test_staged_errors_match_the_predictions_and_never_rise(rows, fitted, trees):
-    stages = staged_errors(AS_THEY_ARE.transform(rows), fitted["longer"]["set"])
-    found = np.array(stages.orderBy("n_trees").select("mae", "rmse").collect())
-    errors = LABELS - np.array(list(trees.staged_predictions(FEATURES)))
+def test_staged_errors_match_the_predictions_and_never_rise(rows, trees):
+    stages = boost(as_sets(rows), [Fit("set", LONGER)])["set", LONGER].stages
+    found = np.array([(stage.train_mae, stage.train_rmse) for stage in stages])
+    errors = LABELS - staged_predictions(trees, FEATURES)
     np.testing.assert_allclose(found.T, [np.abs(errors).mean(1), np.sqrt((errors**2).mean(1))])
     assert (np.diff([LABELS.std(), *found[:, 1]]) <= 0).all()
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, by_key
 from worthline.ml import evaluation
+from worthline.ml.comparison import compare_predictors
 from worthline.ml.encoding import Encoding
 from worthline.ml.importance import permutation_importance
 from worthline.ml.linear import LinearModel
@@ -38,6 +39,37 @@ def test_models_are_ranked_and_a_failing_one_is_reported_and_skipped(spark, capl
     assert "Skipping model broken" in caplog.text
 
 
+def test_predictors_of_every_kind_are_compared_and_failures_are_named(spark):
+    class InMemory:
+        def __init__(self, column):
+            self.column = column
+
+        def predict(self, inputs):
+            return inputs[[self.column]].to_numpy() + 4
+
+    values = [(1, "a", 2, 2), (2, "a", 4, 4), (3, "b", 10, 10)]
+    rows = small_table(spark, values, "uid bigint, split string, x double, label double")
+    predictors = {
+        "transformer": predicting("x"),
+        "column": F.col("x") + 1,
+        "sql": "int(x + 2)",
+        "function": lambda rows: rows.withColumn("prediction", rows.x + 3),
+        "in_memory": InMemory("x"),
+        "peeks_at_the_label": InMemory("label"),
+        "leaves_a_gap": "nullif(x, 4)",
+        "no_predictor": 7,
+    }
+    scores, failures = compare_predictors(rows, predictors, by=["split"])
+    assert failures.keys() == set(list(predictors)[5:])
+    assert "null or NaN" in str(failures["leaves_a_gap"])
+    expected = [
+        (split, name, n_rows, float(off), float(off), off * percent, off + 1)
+        for split, n_rows, percent in (("a", 2, 37.5), ("b", 1, 10.0))
+        for off, name in enumerate(list(predictors)[:5])
+    ]
+    assert_same_rows(scores.collect(), expected)
+
+
 def test_worst_segments_skip_nulls_and_absent_columns(spark):
     rows = [("t", "b", 1, 0, 2), ("t", "a", 1, 0, 2), ("t", "c", 2, 0, 1), ("t", None, 2, 0, 9)]
     schema = "target string, device string, source_id bigint, label double, prediction double"

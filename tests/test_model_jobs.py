@@ -7,20 +7,22 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from tests.helpers import assert_matches_sql, assert_same_rows, by_key, connect
 from tests.plain_models import linear_predictions
+from worthline.ml import boosting
 from worthline.ml.boosting import BoostedTrees
 from worthline.ml.design import Design
 from worthline.ml.evaluation import predict_with_all, score_models
-from worthline.ml.learners import RIDGE, IterativeLinear, MLlibLearner
+from worthline.ml.learners import RIDGE, IterativeLinear, MLlibLearner, SetBySet
 from worthline.ml.splits import Periods
 from worthline.ml.stacking import fit_stacks
 from worthline.ml.store import ModelStore
+from worthline.ml.training_sets import TrainingSets
 from worthline.ml.tuning import TIMINGS, Grid
 from worthline.operators.targets import CAC, LTV, TARGETS
 from worthline.plans import diagnosis, end_to_end, scoring, training
 from worthline.queries.sql import statement
 from worthline.sources.csv_files import write_csv
 from worthline.sources.schemas import Logs
-from worthline.sources.tables import read_exports, read_features
+from worthline.sources.tables import read_exports, read_features, write_table
 
 BOOSTED = BoostedTrees(n_trees=10, max_depth=2, learning_rate=0.3)
 LEARNERS = {
@@ -112,6 +114,52 @@ def test_a_stack_predicts_the_same_after_saving_over_an_older_model(spark, featu
     assert store.names(LTV) == []
 
 
+def test_stopped_training_fits_only_what_is_missing(
+    spark, features_path, report, passes, tmp_path, monkeypatch
+):
+    def train():
+        return training.train_models(spark, features_path, CAC, str(tmp_path), learners=LEARNERS)
+
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 4)
+    with pytest.raises(InterruptedError), passes.stopping_after(9 * 2):
+        train()
+    assert ModelStore(spark, str(tmp_path)).names(CAC) == []
+    monkeypatch.delattr(SetBySet, "fit")
+    monkeypatch.delattr(TrainingSets, "only")
+    assert_same_rows(train().collect(), report.values())
+    assert len(passes) == 2 * 2 + 1
+
+
+def test_progress_is_not_shared_with_other_rows_or_splits(spark, features, tmp_path):
+    def folder(periods=Periods()):
+        return training.progress_folder(spark, str(tmp_path), "models", periods)
+
+    write_table(features, str(tmp_path))
+    first = folder()
+    assert folder() == first != folder(NO_TRAIN_ROWS)
+    write_table(features.limit(100), str(tmp_path))
+    assert folder() != first
+
+
+def test_the_best_model_is_stored_even_if_its_refit_is_stopped(
+    spark, features, features_path, passes, tmp_path, monkeypatch
+):
+    def tune():
+        paths, grid = (f"{tmp_path}/models", f"{tmp_path}/results"), Grid((0.3,), (2,), (10,))
+        return training.tune_model(spark, features_path, CAC, *paths, grid=grid)
+
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 4)
+    with pytest.raises(InterruptedError), passes.stopping_after((10 * 2 + 1) + 5 * 2):
+        tune()
+    assert tune().count() == 1 and len(passes) == 6 * 2 + 1
+    stored = ModelStore(spark, f"{tmp_path}/models").load(CAC, training.BEST)
+    found, expected = (
+        model.transform(features).select("uid", "prediction").collect()
+        for model in (stored, Design(features, [CAC]).fit(BOOSTED)[CAC])
+    )
+    assert_same_rows(found, expected)
+
+
 def test_every_visitor_is_scored_by_both_stored_models(
     spark, features, features_path, design, labelled, tmp_path
 ):

@@ -1,7 +1,8 @@
 """Every model and explanation report: its settings, its columns, and its agreement with the others.
 
-Ensembles stop after two trees here, and the settings that they were asked for are checked instead.
-With FULL_SIZE_MODELS=1 they grow in full, on the larger data folder, which takes over an hour.
+The reports in ``FULL_SIZE`` grow all their trees. The ensembles of the others stop early, and the
+settings that they were asked for are checked instead. With FULL_SIZE_MODELS=1 every report grows in
+full, on the larger data folder, which takes about 25 minutes.
 """
 
 import functools
@@ -16,9 +17,8 @@ from pyspark.sql.types import StructType
 
 from tests.plain_models import least_squares
 from worthline.cli import REPORTS
-from worthline.ml.boosting import BoostedTrees
+from worthline.ml.boosting import Growth
 from worthline.ml.learners import RANDOM_FOREST, random_forest
-from worthline.ml.trees import NO_SPLIT, TreeEnsemble, Trees
 from worthline.queries import explanations, inputs, models
 from worthline.sources.tables import write_table
 
@@ -88,6 +88,10 @@ COLUMNS = {
         "target string, model string",
         "n_rows bigint, mae double, rmse double, mape double, position int",
     ),
+    "compare_supplied_models": (
+        "target string, split string, model string",
+        "n_rows bigint, mae double, rmse double, mape double, position int",
+    ),
     "tune_ltv_model": TUNED,
     "tune_cac_model": TUNED,
     "segment_error": (
@@ -131,15 +135,8 @@ BOOSTED_FITS = {
         [TUNED_CAC],
     ),
 }
-
-
-def padded(trees, n_trees):
-    """The trees, followed by as many idle ones as make ``n_trees``."""
-    fields = (
-        np.concatenate([field, np.full((n_trees - len(field), *field.shape[1:]), idle)])
-        for field, idle in zip(trees, Trees(1.0, NO_SPLIT, np.inf, 0.0, 1.0))
-    )
-    return TreeEnsemble.of(Trees(*fields))
+FULL_SIZE = {"training_curve", "tune_ltv_model", "tune_cac_model"}
+TREES_OTHERWISE = 8
 
 
 @pytest.fixture(scope="module")
@@ -150,17 +147,18 @@ def requested():
 
 @pytest.fixture(scope="module")
 def result(spark, small_data, medium_data, features, requested):
-    is_full_size, fit_set = os.environ.get("FULL_SIZE_MODELS"), BoostedTrees.fit_set
+    is_full_size, begin = os.environ.get("FULL_SIZE_MODELS"), Growth.__init__
 
     @functools.cache
     def run(name):
-        def fit_briefly(settings, *training_set):
-            requested[name].append(settings)
-            brief = settings if is_full_size else replace(settings, n_trees=2)
-            return padded(fit_set(brief, *training_set).trees(), settings.n_trees)
+        def note_settings(growth, fit, *rest):
+            requested[name].append(fit.settings)
+            if not is_full_size and name not in FULL_SIZE:
+                fit = fit._replace(settings=replace(fit.settings, n_trees=TREES_OTHERWISE))
+            begin(growth, fit, *rest)
 
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(BoostedTrees, "fit_set", fit_briefly)
+            patch.setattr(Growth, "__init__", note_settings)
             if not is_full_size:
                 patch.setitem(RANDOM_FOREST.params, "numTrees", 2)
                 patch.setattr(inputs, "build_features", lambda *job: write_table(features, job[-1]))
@@ -190,7 +188,6 @@ def test_a_report_has_its_columns_key_and_boosting_settings(result, requested, n
         assert sorted(candidates) == GRID
         expected = GRID[-9:] * 5 + [candidates[rows.is_best.argmax()]]
     assert Counter(astuple(settings)[:3] for settings in requested[name]) == Counter(expected)
-    assert all(settings.seed == 42 for settings in requested[name])
 
 
 def test_the_forest_has_100_seeded_trees_that_try_every_slot():
@@ -254,10 +251,10 @@ def test_the_stack_blends_out_of_fold_predictions(result):
     np.testing.assert_allclose(rows.prediction, blend(bases), rtol=1e-7, atol=1e-6)
 
 
-def test_the_training_curve_never_rises(result):
+def test_the_training_curve_falls_with_each_of_1000_trees(result):
     curve = result("training_curve")
     assert curve.iteration.tolist() == list(range(1000))
-    assert (np.diff([curve.baseline_rmse[0], *curve.train_rmse]) <= 0).all()
+    assert (np.diff([curve.baseline_rmse[0], *curve.train_rmse]) < 0).all()
 
 
 def test_separate_fits_explain_the_same_model(result):
@@ -310,3 +307,19 @@ def test_the_leaderboard_agrees_with_training(result):
     for name, target in (("train_ltv_models", LTV), ("train_cac_models", CAC)):
         trained = result(name).set_index("model").validation_mae
         np.testing.assert_allclose(scores[target][trained.index], trained, atol=1e-4, rtol=0)
+
+
+@pytest.mark.parametrize("target", [LTV, CAC])
+@pytest.mark.parametrize("split", ["validation", "test"])
+def test_ridge_is_compared_with_three_rules_of_thumb(result, labelled, target, split):
+    found = result("compare_supplied_models").query("target == @target and split == @split")
+    train, rows = (labelled[target].query(f"split == '{name}'") for name in ("train", split))
+    by_source = rows.source_id.map(train.groupby("source_id").label.mean())
+    expected = {
+        "ridge": ridge_metric(result, target, split, "mae"),
+        "train_mean": (rows.label - train.label.mean()).abs().mean(),
+        "source_mean": (rows.label - by_source.fillna(train.label.mean())).abs().mean(),
+        "one_order": (rows.label - rows.avg_order_value).abs().mean(),
+    }
+    assert dict(zip(found.model, found.mae)) == pytest.approx(expected)
+    assert found.sort_values("mape").position.tolist() == [1, 2, 3, 4]

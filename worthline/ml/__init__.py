@@ -1,5 +1,5 @@
 """Models of lifetime value and acquisition cost: splits, encoding, learners and explanations.
 
-Rows carry ``uid``, a ``label`` and, once encoded, a ``features`` array. Every fitted object is a
+Rows carry ``uid``, a ``label`` and, once encoded, sparse ``features``. Every fitted object is a
 ``pyspark.ml`` transformer, so it can be chained in a ``PipelineModel`` and saved with it.
 """

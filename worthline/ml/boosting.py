@@ -1,32 +1,50 @@
-"""Squared-error gradient boosting with MLlib: every tree is grown on what all earlier ones left."""
+"""Squared-error gradient boosting of many models at once, in one distributed pass per tree level.
 
-from collections.abc import Mapping, Sequence
+Every tree is the greedy one for the residuals of all earlier trees, on all of its fit's rows, as
+in MLlib. But where MLlib passes over the rows for each model, here all the targets, folds and
+settings of a job share their passes. A job costs as many as its longest, deepest fit alone.
+
+Residuals are kept as whole multiples of a tiny unit, so that their sums are exact. A model is then
+the same however the rows are divided, whatever is fitted beside it, and wherever it was resumed.
+"""
+
+import math
+import time
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import SparkSession
 
-from worthline.concurrency import run_together
-from worthline.ml.splits import SEED
+from worthline.ml.binning import Bins, learn_bins
+from worthline.ml.growing import GrowingTrees
+from worthline.ml.histograms import (
+    ABSOLUTE,
+    HELD_OUT,
+    OWN,
+    SECONDS,
+    SQUARED,
+    BinnedRows,
+    Round,
+    Routes,
+    Start,
+    in_units,
+)
 from worthline.ml.training_sets import TrainingSets
-from worthline.ml.trees import NO_SPLIT, TreeEnsemble, Trees
-from worthline.sources.storage import temporary_folder
-
-# A variance below this share of the squared mean is not worth a split.
-ROUNDING_NOISE = 1e-14
-
-# The fields of a node in the table that MLlib saves a model as.
-NODE_FIELDS = (
-    "treeID",
-    "nodeData.id",
-    "nodeData.leftChild",
-    "nodeData.rightChild",
-    "nodeData.split.featureIndex",
-    "get(nodeData.split.leftCategoriesOrThreshold, 0)",
-    "nodeData.prediction",
-    "nodeData.rawCount",
+from worthline.ml.trees import TreeEnsemble, Trees
+from worthline.sources.journal import Journal
+
+# The most that the histograms of one pass may take. Fits beyond it wait for a later wave.
+MAX_HISTOGRAM_BYTES = 48 << 20
+# Progress is stored when a fit ends, and after this many rounds or seconds.
+ROUNDS_PER_SAVE = 50
+SECONDS_PER_SAVE = 300
+
+TREE_SCHEMA = (
+    "fit string, number int, cuts array<int>, leaf_values array<double>,"
+    " leaf_counts array<double>, stage array<double>"
 )
 
 
@@ -35,14 +53,14 @@ class BoostedTrees:
     """The settings of a boosted model.
 
     The first tree is the starting prediction and counts in full; the others are shrunk by
-    ``learning_rate``. Thresholds are chosen among ``max_bins`` quantiles of each slot.
+    ``learning_rate``. Thresholds are chosen among ``max_bins`` exact quantiles of each slot.
+    Nothing is drawn at random, so there is no seed.
     """
 
     n_trees: int
     max_depth: int
     learning_rate: float
     max_bins: int = 128
-    seed: int = SEED
 
     def __post_init__(self):
         if min(self.n_trees, self.max_depth) < 1:
@@ -54,56 +72,187 @@ class BoostedTrees:
         """One model per training set."""
         return fit_boosted(sets, dict.fromkeys(sets.summaries, self))
 
-    def fit_set(self, sets: TrainingSets, name: str) -> TreeEnsemble:
-        """The model of one training set."""
-        model = GBTRegressor(
-            featuresCol="feature_vector",
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            # MLlib fits its trees to twice the residual.
-            stepSize=self.learning_rate / 2,
-            maxBins=self.max_bins,
-            minInfoGain=ROUNDING_NOISE * sets.summaries[name].label_mean ** 2,
-            seed=self.seed,
-        ).fit(sets.vectors(name))
-        return TreeEnsemble.of(self._as_trees(_read_nodes(sets.spark, model)))
-
-    def _as_trees(self, nodes: Mapping[tuple[int, int], Sequence]) -> Trees:
-        n_leaves = 2**self.max_depth
-        slots = np.full((self.n_trees, n_leaves - 1), NO_SPLIT)
-        thresholds = np.full(slots.shape, np.inf)
-        values, counts = np.zeros((2, self.n_trees, n_leaves))
-
-        def fill(tree: int, node: int, place: int) -> None:
-            left, right, slot, threshold, value, count = nodes[tree, node]
-            if left >= 0:
-                slots[tree, place], thresholds[tree, place] = slot, threshold
-                fill(tree, left, 2 * place + 1)
-                fill(tree, right, 2 * place + 2)
-            elif place < n_leaves - 1:
-                fill(tree, node, 2 * place + 1)
-            else:
-                leaf = place - (n_leaves - 1)
-                values[tree, leaf], counts[tree, leaf] = value, count
-
-        for tree in range(self.n_trees):
-            fill(tree, 0, 0)
-        values[1:] *= self.learning_rate / 2
-        rates = np.append(1.0, np.full(self.n_trees - 1, self.learning_rate))
-        return Trees(rates, slots, thresholds, values, counts)
+
+class Fit(NamedTuple):
+    """A training set, by its name, and the settings to fit to it."""
+
+    name: str
+    settings: BoostedTrees
+
+
+class Stage(NamedTuple):
+    """A model cut off after some tree: its errors, and the task seconds spent on it until then.
+
+    Held out are the rows of the set's group that are not in the set; without any, their errors are
+    0. ``score_seconds`` is the time that went into them.
+    """
+
+    train_mae: float
+    train_rmse: float
+    held_out_mae: float
+    held_out_rmse: float
+    fit_seconds: float
+    score_seconds: float
+
+
+class Growth:
+    """A fit's trees so far, and the ``stages`` that the passes measured after each of them."""
+
+    def __init__(self, fit: Fit, sets: TrainingSets, bins: Bins):
+        self.fit, self.bins, self.stages = fit, bins, []
+        name, settings = fit
+        # The number of trees is no part of it, so a longer fit goes on from a shorter one.
+        self.key = f"{name} {settings.max_depth} {settings.learning_rate} {settings.max_bins}"
+        self._trees, self._n_saved, self._seconds = [], 0, np.zeros(2)
+        self._parts, (n_rows, mean, deviation) = sets.parts[name], sets.summaries[name]
+        self._sizes = np.maximum([n_rows, sets.group_sizes[sets.groups[name]] - n_rows], 1)
+        # The squared error never rises, which bounds every sum of residuals that a split needs.
+        largest_sum = n_rows * (deviation + 1e-9 * abs(mean)) * bins.n_columns
+        self.unit = math.ulp(2 * largest_sum or 1.0)
+        self._constant = float(in_units(mean, self.unit))
+
+    @property
+    def is_done(self) -> bool:
+        return len(self._trees) >= self.fit.settings.n_trees
+
+    def model(self) -> TreeEnsemble:
+        """The trees as a model."""
+        cuts, values, counts = map(np.array, zip(*self._trees))
+        values[0] += self._constant * (counts[0] > 0)
+        rates = np.append(1.0, np.full(len(cuts) - 1, self.fit.settings.learning_rate))
+        splits = self.bins.slots[cuts], self.bins.thresholds[cuts]
+        return TreeEnsemble(Trees(rates, *splits, values, counts))
+
+    def start(self) -> Start:
+        """What a task needs to work out the present residuals."""
+        cuts, values = (np.array([tree[field] for tree in self._trees]) for field in (0, 1))
+        return Start(self._parts, self._constant, self.unit, cuts, values)
+
+    def add_tree(self, cuts: np.ndarray, counts: np.ndarray, means: np.ndarray) -> np.ndarray:
+        """Keep a tree, which may be filled up to a greater depth; returns its leaf values."""
+        settings = self.fit.settings
+        values = in_units(means * (settings.learning_rate if self._trees else 1), self.unit)
+        n_leaves = 2**settings.max_depth
+        step = len(values) // n_leaves
+        self._trees.append((cuts[: n_leaves - 1], values[::step], counts[::step]))
+        return values
+
+    def note(self, figures: np.ndarray) -> None:
+        """Take in a pass's figures. The first pass after a tree has measured its errors."""
+        self._seconds += figures[:, SECONDS]
+        if len(self.stages) < len(self._trees):
+            mae = figures[:, ABSOLUTE] / self._sizes
+            rmse = np.sqrt(figures[:, SQUARED] / self._sizes)
+            errors = mae[OWN], rmse[OWN], mae[HELD_OUT], rmse[HELD_OUT]
+            self.stages.append(Stage(*map(float, (*errors, *self._seconds))))
+
+    def take_unsaved(self) -> list[tuple]:
+        """The measured trees that no earlier call returned, as rows of ``TREE_SCHEMA``."""
+        numbers, self._n_saved = range(self._n_saved, len(self.stages)), len(self.stages)
+        return [(self.key, n, *self._trees[n], list(self.stages[n])) for n in numbers]
+
+    def restore(self, saved: Mapping[int, Sequence]) -> None:
+        """Go on from saved trees, given by their numbers."""
+        while not self.is_done and self._n_saved in saved:
+            *tree, stage = saved[self._n_saved]
+            self._trees.append(tree)
+            self.stages.append(Stage(*stage))
+            self._n_saved, self._seconds = self._n_saved + 1, np.array(stage[-2:])
+
+
+def boost(
+    sets: TrainingSets,
+    fits: Iterable[Fit],
+    folder: str | None = None,
+    report: Callable[[Sequence[Growth]], None] = lambda growths: None,
+) -> dict[Fit, Growth]:
+    """Grow all the fits together.
+
+    With a ``folder``, new trees are stored there at intervals, and a later call for the same rows
+    goes on from them. ``report`` is called at the same intervals with the fits that are running.
+    """
+    fits = list(dict.fromkeys(fits))
+    parts = {part for parts in sets.parts.values() for part in parts}
+    bins = {n: learn_bins(sets.rows, parts, n) for n in {fit.settings.max_bins for fit in fits}}
+    growths = [Growth(it, sets, bins[it.settings.max_bins][sets.groups[it.name]]) for it in fits]
+    journal, saved = Journal(sets.spark, folder, TREE_SCHEMA), defaultdict(dict)
+    for key, number, *tree in journal.read():
+        saved[key][number] = tree
+    for growth in growths:
+        growth.restore(saved[growth.key])
+
+    def save(running: Sequence[Growth]) -> None:
+        journal.append([tree for growth in running for tree in growth.take_unsaved()])
+        report(running)
+
+    for wave in _waves([growth for growth in growths if not growth.is_done], sets):
+        _grow(wave, sets, save)
+    return dict(zip(fits, growths))
 
 
 def fit_boosted(
-    sets: TrainingSets, settings: Mapping[str, BoostedTrees]
+    sets: TrainingSets, settings: Mapping[str, BoostedTrees], folder: str | None = None
 ) -> dict[str, TreeEnsemble]:
-    """Fit, side by side, every training set at the settings listed under its name."""
-    fits = {name: partial(settings[name].fit_set, sets, name) for name in sets.summaries}
-    return run_together(sets.spark, fits)
+    """Fit every training set at the settings listed under its name; see ``boost``."""
+    growths = boost(sets, (Fit(name, settings[name]) for name in sets.summaries), folder)
+    return {fit.name: growth.model() for fit, growth in growths.items()}
+
+
+def _waves(growths: Sequence[Growth], sets: TrainingSets) -> Iterator[dict[str, list[Growth]]]:
+    """The fits that can share their passes, by group: equally binned, and few enough."""
+    wave, n_bytes, max_bins = defaultdict(list), 0, None
+    for growth in sorted(growths, key=lambda each: each.fit.settings.max_bins):
+        settings = growth.fit.settings
+        n_histograms = 2 ** max(settings.max_depth - 2, 0)
+        needs = n_histograms * growth.bins.n_cells * np.dtype(complex).itemsize
+        if wave and (n_bytes + needs > MAX_HISTOGRAM_BYTES or settings.max_bins != max_bins):
+            yield wave
+            wave, n_bytes = defaultdict(list), 0
+        wave[sets.groups[growth.fit.name]].append(growth)
+        n_bytes, max_bins = n_bytes + needs, settings.max_bins
+    if wave:
+        yield wave
+
+
+def _grow(
+    teams: Mapping[str, list[Growth]], sets: TrainingSets, save: Callable[[list[Growth]], None]
+) -> None:
+    """Add a tree to every unfinished fit, round after round. A team is the fits of one group."""
+    starts = {group: (team[0].bins, [it.start() for it in team]) for group, team in teams.items()}
+    n_residuals = sum(sets.group_sizes[group] * len(team) for group, team in teams.items())
+    with BinnedRows(sets.rows, starts, n_residuals) as rows:
+        due = time.monotonic() + SECONDS_PER_SAVE
+        for n_rounds in count():
+            trees = _grow_round(rows, teams)
+            running = [growth for team in teams.values() for growth in team]
+            is_due = n_rounds % ROUNDS_PER_SAVE == 0 or time.monotonic() > due
+            if is_due or any(growth.is_done for growth in running):
+                save(running)
+                due = time.monotonic() + SECONDS_PER_SAVE
+            ended = {group: _end_round(team, trees[group]) for group, team in teams.items()}
+            rounds = {group: added for group, added in ended.items() if len(added.lines)}
+            if not rounds:
+                return
+            teams = {group: [teams[group][n] for n in rounds[group].lines] for group in rounds}
+            rows.advance(rounds)
+
+
+def _grow_round(rows: BinnedRows, teams: Mapping[str, list[Growth]]) -> dict[str, GrowingTrees]:
+    """One pass per level. A finished fit stays for the first, which measures its last tree."""
+    trees = {}
+    for group, team in teams.items():
+        depths = [0 if growth.is_done else growth.fit.settings.max_depth for growth in team]
+        trees[group] = GrowingTrees(team[0].bins, np.array(depths))
+    while requests := {group: each.request() for group, each in trees.items() if each.is_open}:
+        for group, tally in rows.tally(requests).items():
+            trees[group].split(tally.histograms)
+            for growth, figures in zip(teams[group], tally.figures):
+                growth.note(figures)
+    return trees
 
 
-def _read_nodes(spark: SparkSession, model: GBTRegressionModel) -> dict[tuple[int, int], list]:
-    """A model's nodes by tree and id. Python sees them only in the model's saved form."""
-    with temporary_folder(spark, "trees") as folder:
-        model.save(f"{folder}/model")
-        nodes = spark.read.parquet(f"{folder}/model/data").selectExpr(*NODE_FIELDS).collect()
-    return {(tree, node): fields for tree, node, *fields in nodes}
+def _end_round(team: Sequence[Growth], trees: GrowingTrees) -> Round:
+    counts, means = trees.leaves()
+    lines = np.flatnonzero([not growth.is_done for growth in team])
+    values = [team[n].add_tree(trees.cuts[n], counts[n], means[n]) for n in lines]
+    return Round(lines, Routes.of(team[0].bins, trees.cuts[lines]), np.array(values))

@@ -75,10 +75,15 @@ class Design:
         return {target: self.with_encoding(target, model) for target, model in fitted.items()}
 
     def fit_tuned(
-        self, settings: Mapping[str, BoostedTrees] = TUNED_BOOSTING
+        self,
+        settings: Mapping[str, BoostedTrees] = TUNED_BOOSTING,
+        progress_folder: str | None = None,
     ) -> dict[str, PipelineModel]:
-        """Boosted trees at its own settings for each target that has train rows."""
-        fitted = fit_boosted(self.training_sets, settings)
+        """Boosted trees at its own settings for each target that has train rows.
+
+        With a ``progress_folder``, a fit that was stopped goes on from its last stored tree.
+        """
+        fitted = fit_boosted(self.training_sets, settings, progress_folder)
         return {target: self.with_encoding(target, model) for target, model in fitted.items()}
 
     def predict(self, models: Mapping[str, PipelineModel]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How far predictions are from their labels: overall, per segment and tree by tree."""
+"""How far predictions are from their labels: overall, per model and per segment."""
 
 import logging
 from collections import defaultdict
@@ -6,22 +6,18 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import TypeVar
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worthline.concurrency import run_together
-from worthline.ml.trees import TreeEnsemble
-from worthline.shipping import ship_package
+from worthline.ml.encoding import Encoding
 from worthline.sources.storage import pin
 from worthline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-SCORE_SCHEMA = "model string, n_rows bigint, n_nonzero bigint, mae double, rmse double, mape double"
-STAGE_SCHEMA = "n_trees bigint, n_rows bigint, absolute double, squared double"
+SCORES = "model string, n_rows bigint, n_nonzero bigint, mae double, rmse double, mape double"
 
 V = TypeVar("V")
 
@@ -46,63 +42,85 @@ def error_metrics(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def predict_with_all(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
+def predict_with_all(rows: DataFrame, models: Mapping[str, Transformer]) -> DataFrame:
     """Every row once per ``model``, with that model's ``prediction``. There must be a model.
 
-    Each model starts with its encoding. Those trained together have equal ones, and share one scan
-    in which the rows are encoded once.
+    A model is any transformer that adds ``prediction``. Pipelines that start with equal encodings,
+    as those trained together do, share one scan in which the rows are encoded once.
     """
-    alike = defaultdict(list)
+    alike, parts = defaultdict(dict), []
     for name, model in models.items():
-        alike[model.stages[0].signature()].append(name)
-
-    def predict(names: list[str]) -> DataFrame:
-        scored, answers = models[names[0]].stages[0].transform(rows), []
-        for place, name in enumerate(names):
-            column = f"_prediction_{place}"
-            predicted = PipelineModel(models[name].stages[1:]).transform(scored)
-            scored = predicted.select(*scored.columns, F.col("prediction").alias(column))
-            answers.append(F.struct(F.lit(name).alias("model"), F.col(column).alias("prediction")))
-        return scored.select(*rows.columns, F.inline_outer(F.array(*answers)))
-
-    return reduce(DataFrame.unionByName, map(predict, alike.values()))
+        first = model.stages[0] if isinstance(model, PipelineModel) and model.stages else None
+        if isinstance(first, Encoding):
+            alike[first.signature()][name] = model
+        else:
+            prediction = F.col("prediction").cast("double")
+            answer = F.lit(name).alias("model"), prediction.alias("prediction")
+            parts.append(model.transform(rows).select(*rows.columns, *answer))
+    parts += [_predict_in_one_scan(rows, pipelines) for pipelines in alike.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _predict_in_one_scan(rows: DataFrame, pipelines: Mapping[str, PipelineModel]) -> DataFrame:
+    scored, answers = next(iter(pipelines.values())).stages[0].transform(rows), []
+    for place, (name, pipeline) in enumerate(pipelines.items()):
+        column = f"_prediction_{place}"
+        predicted = PipelineModel(pipeline.stages[1:]).transform(scored)
+        scored = predicted.select(*scored.columns, F.col("prediction").alias(column))
+        answers.append(F.struct(F.lit(name).alias("model"), F.col(column).alias("prediction")))
+    return scored.select(*rows.columns, F.inline_outer(F.array(*answers)))
+
+
+def score_models(
+    rows: DataFrame,
+    loaders: Mapping[str, Callable[[], Transformer]],
+    by: Sequence[str] = (),
+    on_failure: Callable[[str, Exception], None] = lambda name, error: None,
+) -> DataFrame:
+    """``error_metrics`` of each model, per group of ``by``.
+
+    A model that fails to load, raises on the rows, or leaves one of them without a number, is
+    logged, passed to ``on_failure`` and skipped.
+    """
 
+    def attempt(name: str, action: Callable[[], V]) -> V | None:
+        try:
+            return action()
+        except Exception as error:
+            log.exception("Skipping model %s, which could not be loaded or scored", name)
+            on_failure(name, error)
+            return None
 
-def score_models(rows: DataFrame, loaders: Mapping[str, Callable[[], PipelineModel]]) -> DataFrame:
-    """``error_metrics`` of each model. One that fails to load or score is logged and skipped."""
-    spark = rows.sparkSession
-    models = _skipping_failures(spark, loaders)
+    def skipping_failures(actions: Mapping[str, Callable[[], V]]) -> dict[str, V]:
+        attempts = {name: partial(attempt, name, action) for name, action in actions.items()}
+        results = run_together(rows.sparkSession, attempts)
+        return {name: result for name, result in results.items() if result is not None}
 
     def score(*names: str) -> DataFrame:
         scored = predict_with_all(rows, {name: models[name] for name in names})
-        return pin(error_metrics(scored, "model"))
+        missing = F.raise_error("A prediction is null or NaN.")
+        checked = F.coalesce(F.nanvl("prediction", F.lit(None)), missing)
+        return pin(error_metrics(scored.withColumn("prediction", checked), *by, "model"))
 
+    models = skipping_failures(loaders)
     try:
         scores = [score(*models)] if models else []
     except Exception:
         log.warning("Scoring the models one by one, to find the one that fails")
-        scores = _skipping_failures(spark, {name: partial(score, name) for name in models}).values()
-    return reduce(DataFrame.unionByName, scores, small_table(spark, [], SCORE_SCHEMA))
-
-
-def _skipping_failures(spark: SparkSession, actions: Mapping[str, Callable[[], V]]) -> dict[str, V]:
-    """Run an action per model, side by side, and leave out the models for which it raises."""
+        scores = skipping_failures({name: partial(score, name) for name in models}).values()
+    groups = "".join(f"`{name}` {dict(rows.dtypes)[name]}, " for name in by)
+    return reduce(DataFrame.unionByName, scores, small_table(rows.sparkSession, [], groups + SCORES))
 
-    def attempt(name: str) -> V | None:
-        try:
-            return actions[name]()
-        except Exception:
-            log.exception("Skipping model %s, which could not be loaded or scored", name)
-            return None
 
-    results = run_together(spark, {name: partial(attempt, name) for name in actions})
-    return {name: result for name, result in results.items() if result is not None}
+def with_rank(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each model's ``position`` in its group, by ascending percentage error and then name."""
+    best_first = Window.partitionBy(*by).orderBy(F.asc_nulls_last("mape"), "model")
+    return scores.withColumn("position", F.row_number().over(best_first))
 
 
 def rank_models(scores: DataFrame) -> DataFrame:
     """Each target's models by ascending percentage error, with the errors to four places."""
-    best_first = Window.partitionBy("target").orderBy(F.asc_nulls_last("mape"), "model")
-    return scores.withColumn("position", F.row_number().over(best_first)).select(
+    return with_rank(scores, ["target"]).select(
         "target",
         "model",
         "n_rows",
@@ -131,35 +149,3 @@ def worst_segments(scored: DataFrame, dimensions: Sequence[str], n_worst: int =
         .withColumn("position", F.row_number().over(worst_first))
         .where(F.col("position") <= n_worst)
     )
-
-
-def staged_errors(encoded: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """``mae`` and ``rmse`` of a boosted model cut off after every number of trees, in one pass."""
-    ship_package(encoded.sparkSession)
-    trees = model.trees()
-
-    def error_sums(batches):
-        for batch in batches:
-            for rows, stages in trees.staged_slices(batch["features"]):
-                labels = batch["label"].to_numpy()[rows]
-                errors = (np.abs(labels - predictions) for predictions in stages)
-                absolute, squared = np.array([(each.sum(), each @ each) for each in errors]).T
-                yield pa.record_batch(
-                    {
-                        "n_trees": np.arange(1, len(absolute) + 1),
-                        "n_rows": np.full(len(absolute), len(labels)),
-                        "absolute": absolute,
-                        "squared": squared,
-                    }
-                )
-
-    return (
-        encoded.select("features", "label")
-        .mapInArrow(error_sums, STAGE_SCHEMA)
-        .groupBy("n_trees")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            (F.sum("absolute") / F.sum("n_rows")).alias("mae"),
-            F.sqrt(F.sum("squared") / F.sum("n_rows")).alias("rmse"),
-        )
-    )

@@ -1,59 +1,62 @@
 """The regressors that are trained for each target, and fitting several of them side by side."""
 
+import hashlib
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.ml import Predictor, Transformer
+from pyspark.ml import PipelineModel, Predictor, Transformer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from worthline.concurrency import run_together
-from worthline.ml.boosting import BoostedTrees
+from worthline.concurrency import run_all, run_together
+from worthline.ml.boosting import BoostedTrees, Fit, boost
 from worthline.ml.linear import LeastSquares, LinearModel
 from worthline.ml.splits import SEED
+from worthline.ml.store import ModelStore
 from worthline.ml.training_sets import SetSummary, TrainingSets
 from worthline.operators.targets import CAC, LTV
 
-# A growing forest holds all its nodes and split statistics in memory.
-MLLIB_FITS_AT_ONCE = 4
+# A growing forest holds all its nodes in memory, and its long tasks delay the passes of boosting.
+MLLIB_FITS_AT_ONCE = 2
 FOREST_DEPTH = 8
 
 
 class Learner(Protocol):
-    """Settings that know how to fit themselves."""
+    """Settings that know how to fit themselves. Their ``repr`` tells them from other settings."""
 
     def fit(self, sets: TrainingSets) -> Mapping[str, Transformer]:
         """One model per training set; each adds ``prediction`` to encoded rows."""
 
 
-def _fit_each(
-    sets: TrainingSets, fit: Callable[[DataFrame, SetSummary], Transformer]
-) -> dict[str, Transformer]:
-    """Call ``fit`` on the ``feature_vector`` and ``label`` of every training set."""
+class SetBySet:
+    """The base of the learners that make their own passes for every training set."""
 
-    def fit_one(name: str, summary: SetSummary) -> Transformer:
-        return fit(sets.vectors(name), summary)
+    def fit(self, sets: TrainingSets) -> dict[str, Transformer]:
+        """One model per training set."""
+
+        def fit_set(name: str) -> Transformer:
+            return self.fit_rows(sets.vectors(name), sets.summaries[name])
 
-    fits = {name: partial(fit_one, name, summary) for name, summary in sets.summaries.items()}
-    return run_together(sets.spark, fits, at_once=MLLIB_FITS_AT_ONCE)
+        fits = {name: partial(fit_set, name) for name in sets.summaries}
+        return run_together(sets.spark, fits, at_once=MLLIB_FITS_AT_ONCE)
+
+    def fit_rows(self, rows: DataFrame, summary: SetSummary) -> Transformer:
+        """The model of one set's ``feature_vector`` and ``label``."""
+        raise NotImplementedError
 
 
 @dataclass(frozen=True)
-class IterativeLinear:
+class IterativeLinear(SetBySet):
     """Minimises the mean squared error plus ``penalty`` times the squared weights, by L-BFGS."""
 
     penalty: float = 1e-4
     max_iterations: int = 1000
     tolerance: float = 1e-3
 
-    def fit(self, sets: TrainingSets) -> dict[str, Transformer]:
-        """One model per training set."""
-        return _fit_each(sets, self._fit_one)
-
-    def _fit_one(self, rows: DataFrame, summary: SetSummary) -> LinearModel:
+    def fit_rows(self, rows: DataFrame, summary: SetSummary) -> LinearModel:
         if summary.label_deviation == 0:
             return LinearModel(intercept=summary.label_mean, weights=[], iterations=0)
         # MLlib divides its penalty by the sample deviation of the labels.
@@ -74,16 +77,14 @@ class IterativeLinear:
 
 
 @dataclass(frozen=True)
-class MLlibLearner:
+class MLlibLearner(SetBySet):
     """Any ``pyspark.ml`` regressor, given as its class and the parameters to create it with."""
 
     regressor: type[Predictor]
     params: Mapping[str, object]
 
-    def fit(self, sets: TrainingSets) -> dict[str, Transformer]:
-        """One model per training set."""
-        create = partial(self.regressor, featuresCol="feature_vector", **self.params)
-        return _fit_each(sets, lambda rows, _: create().fit(rows))
+    def fit_rows(self, rows: DataFrame, summary: SetSummary) -> Transformer:
+        return self.regressor(featuresCol="feature_vector", **self.params).fit(rows)
 
 
 def random_forest(max_depth: int = FOREST_DEPTH) -> MLlibLearner:
@@ -117,7 +118,48 @@ TUNED_BOOSTING = {
 
 
 def fit_learners(
-    sets: TrainingSets, learners: Mapping[str, Learner]
+    sets: TrainingSets, learners: Mapping[str, Learner], folder: str | None = None
 ) -> dict[str, Mapping[str, Transformer]]:
-    """Fit every learner to every training set, side by side."""
-    return run_together(sets.spark, {name: partial(it.fit, sets) for name, it in learners.items()})
+    """Fit every learner to every training set, side by side. All boosted fits share their passes.
+
+    With a ``folder``, each fit is stored there as it ends, and boosted ones also while they run.
+    A later call for the same rows then fits only what is missing.
+    """
+    boosted = [learner for learner in learners.values() if isinstance(learner, BoostedTrees)]
+    fits = [Fit(name, settings) for settings in boosted for name in sets.summaries]
+    others = {
+        name: partial(_load_or_fit, learner, sets, folder) if folder else partial(learner.fit, sets)
+        for name, learner in learners.items()
+        if learner not in boosted
+    }
+    growths, fitted = run_all(
+        sets.spark,
+        partial(boost, sets, fits, folder and f"{folder}/trees"),
+        partial(run_together, sets.spark, others),
+    )
+    for name in learners.keys() - others:
+        fitted[name] = {part: growths[part, learners[name]].model() for part in sets.summaries}
+    return {name: fitted[name] for name in learners}
+
+
+def _load_or_fit(learner: Learner, sets: TrainingSets, folder: str) -> dict[str, Transformer]:
+    store = ModelStore(sets.spark, f"{folder}/fits")
+    settings = hashlib.sha256(repr(learner).encode()).hexdigest()[:16]
+
+    def load(name: str) -> Mapping[str, Transformer]:
+        return {name: store.load(name, settings).stages[0]}
+
+    def fit(*names: str) -> Mapping[str, Transformer]:
+        models = learner.fit(sets.only(names))
+        for name, model in models.items():
+            store.save(name, settings, PipelineModel([model]))
+        return models
+
+    missing = [name for name in sets.summaries if not store.has(name, settings)]
+    steps = [partial(load, name) for name in sets.summaries if name not in missing]
+    if isinstance(learner, SetBySet):
+        steps += [partial(fit, name) for name in missing]
+    elif missing:
+        steps.append(partial(fit, *missing))
+    done = run_together(sets.spark, dict(enumerate(steps)), at_once=MLLIB_FITS_AT_ONCE)
+    return {name: model for models in done.values() for name, model in models.items()}

@@ -4,8 +4,6 @@ A sparse row is a struct of the number of slots (``size``), ascending slot ``ind
 ``values``, with one entry per input at most.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -34,14 +32,3 @@ def as_vector(column: str = "features") -> Column:
 def as_dense(column: str = "features") -> Column:
     """Sparse rows as arrays with an element for every slot, for output."""
     return vector_to_array(as_vector(column))
-
-
-def slot_matrix(features: pa.StructArray, slots: np.ndarray) -> np.ndarray:
-    """An Arrow column of sparse rows as a matrix with a line for each of some ascending slots."""
-    indices, values = features.field("indices"), features.field("values")
-    rows = np.repeat(np.arange(len(features)), np.diff(indices.offsets.to_numpy()))
-    indices, values = indices.flatten().to_numpy(), values.flatten().to_numpy()
-    is_wanted = np.isin(indices, slots)
-    matrix = np.zeros((len(slots), len(features)))
-    matrix[np.searchsorted(slots, indices[is_wanted]), rows[is_wanted]] = values[is_wanted]
-    return matrix

@@ -1,16 +1,20 @@
 """Several training sets in one table, such as the targets of a job or the folds of a target."""
 
+import copy
 import math
 import threading
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthline.concurrency import run_all
 from worthline.ml.sparse import as_sparse, as_vector
+from worthline.ml.stored_params import literal
 from worthline.sources.storage import pin
 
 # MLlib seeds its sampling per partition, so their number must follow from the rows alone.
@@ -30,15 +34,23 @@ class TrainingSets:
 
     Each part is a training set, unless ``unions`` names sets and the parts that they consist of.
     Sets may then overlap without any row being copied. A set without rows is left out.
+
+    A *group* is the rows that are encoded alike and so can share a copy in whatever form a learner
+    needs. Parts that are in a set together form a group, and ``held_out`` may name further parts
+    of a set's group, which it is judged on.
     """
 
     def __init__(
-        self, encoded: DataFrame, by: str, unions: Mapping[str, Sequence[str]] | None = None
+        self,
+        encoded: DataFrame,
+        by: str,
+        unions: Mapping[str, Sequence[str]] | None = None,
+        held_out: Mapping[str, Sequence[str]] | None = None,
     ):
         self.spark = encoded.sparkSession
         features = as_sparse(encoded).alias("features")
-        self.rows = pin(encoded.select(F.col(by).alias("part"), "uid", features, "label"))
-        figures = self.rows.groupBy("part").agg(F.count("*"), F.avg("label"), F.stddev_pop("label"))
+        rows = pin(encoded.select(F.col(by).alias("part"), "uid", features, "label"))
+        figures = rows.groupBy("part").agg(F.count("*"), F.avg("label"), F.stddev_pop("label"))
         found = {part: SetSummary(*rest) for part, *rest in sorted(figures.collect())}
         wanted = {part: [part] for part in found} if unions is None else unions
         self.parts = {
@@ -49,23 +61,48 @@ class TrainingSets:
         self.summaries = {
             name: reduce(_pooled, map(found.get, parts)) for name, parts in self.parts.items()
         }
+        linked = [[*parts, *(held_out or {}).get(name, ())] for name, parts in self.parts.items()]
+        group_of = _groups(found, linked)
+        self.groups = {name: group_of[parts[0]] for name, parts in self.parts.items()}
+        self.group_sizes = Counter()
+        for part, summary in found.items():
+            self.group_sizes[group_of[part]] += summary.n_rows
+        group = literal(group_of, "map<string, string>")[F.col("part")]
+        self.rows = rows.withColumn("group", group)
         self._vectors: dict[str, DataFrame] = {}
-        self._locks = {name: threading.Lock() for name in self.parts}
+        self._locks = {group: threading.Lock() for group in self.group_sizes}
+
+    def only(self, names: Collection[str]) -> "TrainingSets":
+        """Some of the sets, on the same stored rows."""
+        chosen = copy.copy(self)
+        chosen.parts = {name: self.parts[name] for name in names}
+        chosen.summaries = {name: self.summaries[name] for name in names}
+        return chosen
 
     def vectors(self, name: str) -> DataFrame:
-        """A set's ``feature_vector`` and ``label`` for MLlib, checkpointed once for all learners.
+        """A set's ``feature_vector`` and ``label`` for MLlib, from one stored copy of its group.
 
         The rows are laid out by ``uid``, so that a seed draws the same ones on every cluster.
         """
-        with self._locks[name]:
-            if name not in self._vectors:
-                self._vectors[name] = pin(
-                    self.rows.where(F.col("part").isin(self.parts[name]))
-                    .repartition(math.ceil(self.summaries[name].n_rows / ROWS_PER_TASK), "uid")
+        group = self.groups[name]
+        with self._locks[group]:
+            if group not in self._vectors:
+                self._vectors[group] = pin(
+                    self.rows.where(F.col("group") == group)
+                    .repartition(math.ceil(self.group_sizes[group] / ROWS_PER_TASK), "uid")
                     .sortWithinPartitions("uid")
-                    .select(as_vector().alias("feature_vector"), "label")
+                    .select("part", as_vector().alias("feature_vector"), "label")
                 )
-            return self._vectors[name]
+        return self._vectors[group].where(F.col("part").isin(self.parts[name])).drop("part")
+
+
+def _groups(parts: Collection[str], linked: Sequence[Sequence[str]]) -> dict[str, str]:
+    """For each part, the first of the parts that the lists connect it to."""
+    group_of = {part: part for part in parts}
+    for together in linked:
+        merged = {group_of[part] for part in together if part in parts}
+        group_of |= {part: min(merged) for part, group in group_of.items() if group in merged}
+    return group_of
 
 
 def _pooled(one: SetSummary, other: SetSummary) -> SetSummary:
@@ -79,5 +116,5 @@ def predict_each(rows: DataFrame, by: str, models: Mapping[str, Transformer]) ->
     """Score each row with the model that its ``by`` column names; other rows are left out."""
     if not models:
         return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-    parts = [model.transform(rows.where(F.col(by) == name)) for name, model in models.items()]
-    return reduce(DataFrame.unionByName, parts)
+    parts = (partial(models[name].transform, rows.where(F.col(by) == name)) for name in models)
+    return reduce(DataFrame.unionByName, run_all(rows.sparkSession, *parts))

@@ -1,34 +1,22 @@
-"""A fitted ensemble of regression trees, and the transformer that scores rows with it."""
+"""A fitted ensemble of regression trees, and a transformer that scores rows with it in the JVM."""
 
-from collections import deque
-from collections.abc import Iterator
+import functools
+import json
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Transformer
 from pyspark.ml.param.shared import HasPredictionCol
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.ml.wrapper import JavaTransformer
+from pyspark.sql import DataFrame, SparkSession
 
-from worthline.ml.sparse import as_sparse, slot_matrix
-from worthline.ml.stored_params import StoredTransformer, param
-from worthline.shipping import ship_package
+from worthline.ml.binning import NO_SPLIT
+from worthline.sources.storage import is_written, temporary_folder, write_file
+from worthline.sources.tables import read_small_table, write_small_table
 
-NO_SPLIT = -1
-CELLS_PER_SLICE = 4_000_000
-
-
-def find_leaves(columns: np.ndarray, slots: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """Each row's place in the bottom level of one tree. ``columns`` has one line per slot."""
-    n_rows = columns.shape[1]
-    nodes, rows, values = np.zeros(n_rows, np.intp), np.arange(n_rows), columns.ravel()
-    if not len(slots) or slots[0] == NO_SPLIT:
-        return nodes
-    starts = np.maximum(slots, 0) * n_rows
-    for _ in range(len(slots).bit_length()):
-        goes_right = values.take(starts.take(nodes) + rows) > thresholds.take(nodes)
-        nodes = 2 * nodes + 1 + goes_right
-    return nodes - len(slots)
+SCORE = "_boosted_score"
 
 
 class Trees(NamedTuple):
@@ -45,78 +33,145 @@ class Trees(NamedTuple):
     leaf_values: np.ndarray
     leaf_counts: np.ndarray
 
-    def staged_predictions(self, features: np.ndarray) -> Iterator[np.ndarray]:
-        """The predictions after the first tree, after the second, and so on."""
-        columns = np.ascontiguousarray(features.T)
-        predictions = np.zeros(len(features))
-        for slots, thresholds, values in zip(self.slots, self.thresholds, self.leaf_values):
-            predictions = predictions + values.take(find_leaves(columns, slots, thresholds))
-            yield predictions
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """The predictions of all the trees together."""
-        return _last(self.staged_predictions(features))
-
-    def staged_slices(self, features: pa.StructArray) -> Iterator[tuple[slice, Iterator]]:
-        """``staged_predictions`` for sparse rows, of which only the slots in use are filled in."""
-        used = np.unique(self.slots[self.slots != NO_SPLIT])
-        lines = np.where(self.slots == NO_SPLIT, NO_SPLIT, np.searchsorted(used, self.slots))
-        narrow, step = self._replace(slots=lines), CELLS_PER_SLICE // (len(used) + 1) + 1
-        for start in range(0, len(features), step):
-            rows = slice(start, start + step)
-            yield rows, narrow.staged_predictions(slot_matrix(features[rows], used).T)
-
     def mean_train_prediction(self) -> float:
         """The mean prediction over the rows that the trees were fitted to."""
         return float(np.average(self.leaf_values, 1, self.leaf_counts).sum())
 
     def split_gains(self) -> np.ndarray:
         """The fall in squared error that each node's split brings to its tree's fit."""
-        counts, levels = self.leaf_counts, []
-        sums = counts * self.leaf_values / self.rates[:, None]
-        while counts.shape[1] > 1:
-            means = sums / np.maximum(counts, 1)
-            left, right = counts[:, ::2], counts[:, 1::2]
-            gap = means[:, ::2] - means[:, 1::2]
-            levels.append(gap**2 * left * right / np.maximum(left + right, 1))
-            counts, sums = left + right, sums[:, ::2] + sums[:, 1::2]
-        return np.hstack(levels[::-1])
+        counts, values = self.nodes()
+        left, right = counts[:, 1::2], counts[:, 2::2]
+        gap = (values[:, 1::2] - values[:, 2::2]) / self.rates[:, None]
+        return gap**2 * left * right / np.maximum(left + right, 1)
+
+    def nodes(self) -> tuple[np.ndarray, np.ndarray]:
+        """For the nodes and then the leaves: their train rows, and the mean leaf value of those."""
+        counts, values = [self.leaf_counts], [self.leaf_values]
+        while counts[0].shape[1] > 1:
+            left, right = values[0][:, ::2], values[0][:, 1::2]
+            n_right = counts[0][:, 1::2]
+            counts.insert(0, counts[0][:, ::2] + n_right)
+            values.insert(0, left + (right - left) * n_right / np.maximum(counts[0], 1))
+        return np.hstack(counts), np.hstack(values)
+
+
+class TreeEnsemble(Transformer, HasPredictionCol, MLReadable, MLWritable):
+    """Predicts from ``feature_vector`` with boosted trees. It is stored as a table of trees."""
+
+    def __init__(self, trees: Trees):
+        super().__init__()
+        self._trees = trees
+        # Copies of the transformer share this, so the trees are handed to the JVM once.
+        self._scorer = functools.cache(functools.partial(_jvm_scorer, trees))
 
+    @classmethod
+    def constant(cls, value: float) -> "TreeEnsemble":
+        """A model that predicts ``value`` for every row."""
+        fields = [1.0], [[NO_SPLIT]], [[np.inf]], [[value, 0.0]], [[1.0, 0.0]]
+        return cls(Trees(*map(np.array, fields)))
 
-def _last(stages: Iterator[np.ndarray]) -> np.ndarray:
-    return deque(stages, maxlen=1).pop()
+    def trees(self) -> Trees:
+        """The fitted trees."""
+        return self._trees
 
+    def export(self, spark: SparkSession, path: str) -> None:
+        """Store the trees in a new folder that MLlib's ``GBTRegressionModel.load`` can read."""
+        _export(self._trees, spark, path)
 
-class TreeEnsemble(StoredTransformer, HasPredictionCol):
-    """Predicts from ``features`` with boosted trees, an Arrow batch at a time."""
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        scored = self._scorer(rows.sparkSession).transform(rows)
+        return scored.withColumn(self.getPredictionCol(), scored[SCORE]).drop(SCORE)
 
-    arrays = param("arrays", "the fields of Trees as nested lists")
+    def write(self) -> DefaultParamsWriter:
+        return _Writer(self)
 
     @classmethod
-    def of(cls, trees: Trees) -> "TreeEnsemble":
-        """Wrap fitted trees."""
-        return cls(arrays=[field.tolist() for field in trees])
+    def read(cls) -> DefaultParamsReader:
+        return _Reader(cls)
 
-    @classmethod
-    def constant(cls, value: float) -> "TreeEnsemble":
-        """A model that predicts ``value`` for every row."""
-        return cls(arrays=[[1.0], [[NO_SPLIT]], [[np.inf]], [[value, 0.0]], [[1.0, 0.0]]])
 
-    def trees(self) -> Trees:
-        """The fitted trees."""
-        trees = Trees(*map(np.array, self.getOrDefault("arrays")))
-        if trees.rates.ndim == 0:
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        columns = {name: list(field) for name, field in self.instance.trees()._asdict().items()}
+        write_small_table(self.sparkSession, pa.table(columns), f"{path}/trees")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> TreeEnsemble:
+        if not is_written(self.sparkSession, f"{path}/trees"):
             raise ValueError("This model was stored by an earlier version; train it again.")
-        return trees
+        table = read_small_table(self.sparkSession, f"{path}/trees")
+        model = TreeEnsemble(Trees(*(np.stack(table[name].to_numpy()) for name in Trees._fields)))
+        metadata = self.loadMetadata(path, self.sparkSession)
+        self.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
+        return model
 
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        ship_package(rows.sparkSession)
-        trees = self.trees()
 
-        @F.arrow_udf("double")
-        def boosted_prediction(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for features in batches:
-                for _, stages in trees.staged_slices(features):
-                    yield pa.array(_last(stages))
+def _jvm_scorer(trees: Trees, spark: SparkSession) -> Transformer:
+    """Python can make an MLlib model only by loading one, so the trees pass through its format.
 
-        return rows.withColumn(self.getPredictionCol(), boosted_prediction(as_sparse(rows)))
+    The model's own Python class is passed over, as it takes seconds to wrap a thousand trees.
+    """
+    with temporary_folder(spark, "trees") as folder:
+        _export(trees, spark, folder)
+        model = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel.load(folder)
+    return JavaTransformer(model.setPredictionCol(SCORE))
+
+
+def _export(trees: Trees, spark: SparkSession, folder: str) -> None:
+    def metadata(kind: str, **fields) -> str:
+        names = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": kind}
+        origin = {"timestamp": 0, "sparkVersion": spark.version, "defaultParamMap": {}}
+        params = {"featuresCol": "feature_vector", "impurity": "variance"}
+        return json.dumps({**names, **origin, "paramMap": params, **fields})
+
+    n_trees, n_slots = len(trees.rates), int(trees.slots.max()) + 1
+    per_tree = {
+        "treeID": np.arange(n_trees, dtype=np.int32),
+        "metadata": [metadata("DecisionTreeRegressionModel")] * n_trees,
+        "weights": np.ones(n_trees),
+    }
+    whole = metadata("GBTRegressionModel", numFeatures=n_slots, numTrees=n_trees)
+    write_file(spark, f"{folder}/metadata/part-00000", whole.encode())
+    write_small_table(spark, pa.table(per_tree), f"{folder}/treesMetadata")
+    write_small_table(spark, _node_table(trees), f"{folder}/data")
+
+
+def _node_table(trees: Trees) -> pa.Table:
+    """The nodes that rows can reach, with the fields of a saved MLlib ensemble."""
+    counts, values = trees.nodes()
+
+    def with_leaves(field: np.ndarray, fill: float) -> np.ndarray:
+        return np.hstack([field, np.full(trees.leaf_values.shape, fill, field.dtype)])
+
+    slots = with_leaves(trees.slots, NO_SPLIT)
+    is_reached = np.insert(np.repeat(trees.slots != NO_SPLIT, 2, axis=1), 0, True, axis=1)
+    ids = np.cumsum(is_reached, axis=1, dtype=np.int32) - 1
+    tree, node = at = np.nonzero(is_reached)
+    splits, count, value = slots[at] != NO_SPLIT, counts[at], values[at]
+    left = np.where(splits, ids[tree, (2 * node + 1) * splits], -1)
+
+    def record(**fields) -> pa.StructArray:
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    def lists(*items: np.ndarray) -> pa.ListArray:
+        offsets = np.arange(len(tree) + 1, dtype=np.int32) * len(items)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(items).ravel())
+
+    nodes = record(
+        id=ids[at],
+        prediction=value,
+        impurity=np.zeros(len(tree)),
+        impurityStats=lists(count, count * value, count * value**2),
+        rawCount=count.astype(np.int64),
+        gain=with_leaves(trees.split_gains(), 0)[at] / count,
+        leftChild=left,
+        rightChild=left + splits,
+        split=record(
+            featureIndex=slots[at].astype(np.int32),
+            leftCategoriesOrThreshold=lists(with_leaves(trees.thresholds, np.inf)[at]),
+            numCategories=np.full(len(tree), -1, np.int32),
+        ),
+    )
+    return pa.table({"treeID": tree.astype(np.int32), "nodeData": nodes})

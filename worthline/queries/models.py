@@ -1,12 +1,14 @@
 """Fitting, comparing and tuning the models of lifetime value and acquisition cost."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.ml import stacking, tuning
+from worthline.concurrency import run_all
+from worthline.ml import baselines, stacking, tuning
 from worthline.ml.ablation import ORDER_INPUTS, compare_input_sets
+from worthline.ml.comparison import compare_predictors
 from worthline.ml.design import Design
 from worthline.ml.evaluation import error_metrics
 from worthline.ml.forecasting import forecast_by_cohort
@@ -149,6 +151,31 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.model_leaderboard(spark, features, scratch_folder(spark, "models"))
 
 
+def compare_supplied_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's ridge model against three rules of thumb, on the validation and test rows.
+
+    A fifth predictor always raises, to show that such a one is reported and costs the rest nothing.
+    """
+    design = Design(stored_features(spark, data_dir))
+    ridge = design.fit(RIDGE)
+
+    def compare(target: str) -> DataFrame:
+        rows, is_train = design.rows.where(F.col("target") == target), design.periods.is_train()
+        predictors = {}
+        if target in ridge:
+            predictors = {
+                "ridge": ridge[target],
+                "train_mean": baselines.overall_mean(rows.where(is_train)),
+                "source_mean": baselines.mean_by(rows.where(is_train), "source_id"),
+                "one_order": F.col("avg_order_value"),
+                "faulty": F.raise_error("This predictor cannot score a row."),
+            }
+        return compare_predictors(rows.where(~is_train), predictors, ["target", "split"]).scores
+
+    per_target = run_all(spark, *(partial(compare, target) for target in TARGETS))
+    return reduce(DataFrame.unionByName, per_target)
+
+
 def tune_ltv_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fold scores of 27 boosted-tree settings for lifetime value; the best one is stored."""
     return _tune(spark, data_dir, LTV)

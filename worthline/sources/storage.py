@@ -54,13 +54,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
-    # Spark itself reads the setting only when it starts.
+def use_shared_folder(spark: SparkSession) -> None:
+    """Send checkpoints to the shared folder. Spark itself reads the setting only when it starts."""
+    context, folder = spark.sparkContext, shared_folder(spark)
     current = context.getCheckpointDir()
     if current is None or urlparse(folder).path not in current:
         context.setCheckpointDir(folder)
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    use_shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -100,6 +104,13 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def mark_written(spark: SparkSession, path: str) -> None:
     """Leave the marker that ``is_written`` looks for, in a folder filled by several writes."""
     write_file(spark, f"{path}/_SUCCESS", b"")

@@ -1,8 +1,10 @@
 """Whole tables: the input logs, the feature table and job results."""
 
+import io
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,7 +18,9 @@ from worthline.sources.schemas import (
     feature_schema,
     raw_schema,
 )
+from worthline.sources.storage import mark_written, read_file, write_file
 
+SMALL_TABLE_FILE = "part-00000.parquet"
 LOG_TABLES = Logs("visit_log", "order_log", "cost_log")
 EXPORT_TABLES = Logs("visit_export", "order_export", "cost_export")
 
@@ -67,6 +71,24 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
     Passed through Arrow, it is part of the plan and is read without starting Python workers.
     """
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Values held in Python as an Arrow table with a Spark schema."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def write_small_table(spark: SparkSession, table: pa.Table, path: str) -> None:
+    """Store a table of a model's size as a new Parquet folder, without running a Spark job."""
+    content = io.BytesIO()
+    pq.write_table(table, content)
+    write_file(spark, f"{path}/{SMALL_TABLE_FILE}", content.getvalue())
+    mark_written(spark, path)
+
+
+def read_small_table(spark: SparkSession, path: str) -> pa.Table:
+    """What ``write_small_table`` stored."""
+    return pq.ParquetFile(io.BytesIO(read_file(spark, f"{path}/{SMALL_TABLE_FILE}"))).read()
