@@ -3,7 +3,9 @@
 import hashlib
 import re
 import string
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, groupby
+from os.path import commonprefix
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 WORD = r"[^\x20\x09-\x0D]+"
@@ -95,3 +97,81 @@ def contamination(text, items, window=10):
                 hit.update(range(at, at + size))
                 found.add(item_id)
     return len(words), sorted(hit), sorted(found - {None})
+
+
+def letter_runs(text):
+    """The runs of Latin-1 letters, with A-Z lower-cased."""
+    return re.findall("[a-z\xc0-\xff]+", (text or "").translate(LOWER))
+
+
+def are_one_edit_apart(one, other):
+    if abs(len(one) - len(other)) > 1 or one == other:
+        return False
+    same = len(commonprefix([one, other]))
+    one, other = one[same:], other[same:]
+    return one[1:] == other or one == other[1:] or (len(one) == len(other) and one[1:] == other[1:])
+
+
+def spelling_groups(counts, min_ratio=5):
+    """The rows of ``group_spellings``, by holding every word against every other."""
+    near = {word: [other for other in counts if are_one_edit_apart(word, other)] for word in counts}
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=word)
+        forms[word] = best if counts[best] >= min_ratio * counts[word] else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [
+        (word, form, root(word), counts[word], len(near[word]), counts.get(form))
+        for word, form in forms.items()
+    ]
+
+
+def conversations(rows):
+    """Rows of conv_id, turn, role and text as each conversation's pairs of role and text."""
+    ordered = sorted(
+        (conv_id, turn is not None, turn or 0, role or "", text or "")
+        for conv_id, turn, role, text in rows
+        if conv_id is not None
+    )
+    return {key: tuple(row[3:] for row in own) for key, own in groupby(ordered, lambda r: r[0])}
+
+
+def trie_nodes(turns_by_id):
+    """The rows of ``trie_summary``, from a dictionary of every prefix."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(turns_by_id.items()):
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(conv_id)
+            if depth:
+                children[turns[: depth - 1]].add(turns[:depth])
+
+    def subtree(node):
+        return [node, *(below for child in children[node] for below in subtree(child))]
+
+    return [
+        (
+            ids[0],
+            len(node),
+            members[node[:-1]][0] if node else None,
+            len(ids),
+            len(children[node]),
+            sum(not children[below] for below in subtree(node)),
+            sum((len(members[n]) - 1) * len(n[-1][1].encode().split()) for n in subtree(node) if n),
+            sha256(",".join(str(each) for each in ids if turns_by_id[each] == node)),
+        )
+        for node, ids in members.items()
+    ]
+
+
+def mix_targets(sizes, weights, epochs=1.5, max_copies=2):
+    """Each source's target, by sharing out the excess again and again."""
+    full = {}
+    while rest := [source for source in sizes if source not in full and weights.get(source)]:
+        left = epochs * sum(sizes.values()) - sum(full.values())
+        shares = {source: left * weights[source] / sum(map(weights.get, rest)) for source in rest}
+        over = {s: max_copies * sizes[s] for s in rest if shares[s] > max_copies * sizes[s]}
+        full |= over or shares
+    return {source: full.get(source, 0) for source in sizes}

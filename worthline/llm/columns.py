@@ -23,6 +23,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def count_words(text: Column) -> Column:
+    """The number of runs of anything but ASCII white space."""
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
 def digest_of(text: Column) -> Column:
     """The SHA-256 of a text, as 32 bytes."""
     return F.unhex(F.sha2(text, 256))
