@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from worthline.llm import quality
+from worthline.llm import mixing, quality, spelling
 from worthline.llm.bpe import decode_documents, encode_documents
+from worthline.llm.conversation_trie import conversation_paths, prefix_trie
 from worthline.llm.decontamination import Winnowing, drop_contaminated
 from worthline.llm.html_extraction import extract_main_text
 from worthline.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -31,6 +32,11 @@ OPTIONS = {
     "repository": {"default": "source", "help": "the column that holds owner/name"},
     "tokenizer": {"required": True, "help": "the tokenizer's file"},
     "cache": {"required": True, "help": "the folder of stored counts, which new ones are added to"},
+    "min_count": {"type": int, "default": spelling.MIN_COUNT, "help": "rarer words are left out"},
+    "weights": {"required": True, "help": "source and weight of the sources to mix"},
+    "epochs": {"type": float, "default": mixing.Recipe.epochs, "help": "the mix over the corpus"},
+    "max_copies": {"type": int, "default": mixing.Recipe.max_copies},
+    "seed": {"type": int, "default": mixing.Recipe.seed},
 }
 
 
@@ -93,6 +99,24 @@ def _decode(rows: DataFrame, args: Arguments) -> DataFrame:
     return decode_documents(rows, args.tokenizer).drop("token_ids")
 
 
+def _group_spellings(docs: DataFrame, args: Arguments) -> DataFrame:
+    """List the documents' words, each with the usual spelling that it is a variant of."""
+    words = spelling.words_of(docs)
+    return spelling.group_spellings(spelling.vocabulary(words, min_count=args.min_count))
+
+
+def _share_prefixes(turns: DataFrame, args: Arguments) -> DataFrame:
+    """List the distinct openings of conversations, and the words that sharing them saves."""
+    return prefix_trie(conversation_paths(turns)).nodes.drop("ending")
+
+
+def _mix(docs: DataFrame, args: Arguments) -> DataFrame:
+    """Leave out and repeat documents so that each source has its weight in words."""
+    recipe = mixing.Recipe(args.epochs, args.max_copies, args.seed)
+    weights = docs.sparkSession.read.parquet(args.weights)
+    return mixing.take_mix(docs, mixing.draw_mix(mixing.measure_documents(docs), weights, recipe))
+
+
 COMMANDS = {
     "judge-urls": (_judge_urls, ["lists"]),
     "extract": (_extract, []),
@@ -105,6 +129,9 @@ COMMANDS = {
     "count-tokens": (_count_tokens, ["tokenizer", "cache"]),
     "encode": (_encode, ["tokenizer"]),
     "decode": (_decode, ["tokenizer"]),
+    "group-spellings": (_group_spellings, ["min_count"]),
+    "share-prefixes": (_share_prefixes, []),
+    "mix": (_mix, ["weights", "epochs", "max_copies", "seed"]),
 }
 
 

@@ -1,7 +1,7 @@
 """Corpus reports as functions of ``(spark, data_dir)``.
 
-A data folder holds ``documents``, ``pages``, ``benchmark`` and ``labels``, each as
-``NAME.parquet``. Long results are given as SHA-256 digests, so that runs are cheap to compare.
+A data folder holds ``documents``, ``pages``, ``conversations``, ``benchmark`` and ``labels``, each
+as ``NAME.parquet``. Long results are given as SHA-256 digests, so that runs are cheap to compare.
 """
 
 from collections.abc import Sequence
@@ -9,20 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.llm import pii, quality, secret_scan
+from worthline.llm import mixing, pii, quality, secret_scan, spelling
 from worthline.llm.bpe import encode_documents
+from worthline.llm.conversation_trie import PrefixTrie, conversation_paths, prefix_trie
 from worthline.llm.decontamination import find_contamination
 from worthline.llm.html_extraction import extract_main_text
+from worthline.llm.id_lists import digest_id_lists
 from worthline.llm.near_duplicates import near_duplicate_groups
 from worthline.llm.spans import count_spans, list_spans
 from worthline.llm.token_counts import count_tokens
 from worthline.llm.tokenizer_files import tokenizer_path
 from worthline.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
+from worthline.operators.ordering import with_position
 from worthline.sources.storage import scratch_folder
 
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+SOURCE_WEIGHTS = [3, 1, 2]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -150,6 +154,38 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_summary(pii.BASE_KINDS, pii.KINDS))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' words of six letters or more that occur five times, and their usual forms."""
+    words = spelling.words_of(read_table(spark, data_dir))
+    return spelling.group_spellings(spelling.vocabulary(words))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, and the words that sharing it saves."""
+    paths = conversation_paths(read_table(spark, data_dir, "conversations"))
+    return trie_summary(prefix_trie(paths))
+
+
+def trie_summary(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes, each with a digest of the ids of the conversations that end there."""
+    passed = trie.nodes.where(F.isnull("ending")).withColumn("sha256", F.sha2(F.lit(""), 256))
+    ended = trie.nodes.join(digest_id_lists(trie.ends, "ending", "conv_id"), "ending")
+    return passed.unionByName(ended).withColumnRenamed("sha256", "ends_sha256").drop("ending")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document in a mix of 1.5 epochs, with no document more than twice.
+
+    The sources, in the order of their names and with null last, weigh 3, 1, 2, 3 and so on.
+    """
+    measured = mixing.measure_documents(read_table(spark, data_dir))
+    sources = with_position(measured.select("source").distinct(), [F.asc_nulls_last("source")])
+    weight = F.lit(SOURCE_WEIGHTS)[(F.col("position") % len(SOURCE_WEIGHTS)).cast("int")]
+    mix = mixing.draw_mix(measured, sources.withColumn("weight", weight))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mix.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
 def _span_summary(base_kinds: Sequence[str], kinds: Sequence[str]) -> list[Column]:
     """A count per base kind, a digest of the base spans, and all spans as text."""
     spans = F.col("spans")
