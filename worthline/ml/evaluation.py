@@ -7,7 +7,7 @@ from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.concurrency import run_together
@@ -17,7 +17,7 @@ from worthline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-SCORES = "model string, n_rows bigint, n_nonzero bigint, mae double, rmse double, mape double"
+SCORE_SCHEMA = "model string, n_rows bigint, n_nonzero bigint, mae double, rmse double, mape double"
 
 V = TypeVar("V")
 
@@ -109,7 +109,8 @@ def score_models(
         log.warning("Scoring the models one by one, to find the one that fails")
         scores = skipping_failures({name: partial(score, name) for name in models}).values()
     groups = "".join(f"`{name}` {dict(rows.dtypes)[name]}, " for name in by)
-    return reduce(DataFrame.unionByName, scores, small_table(rows.sparkSession, [], groups + SCORES))
+    no_scores = small_table(rows.sparkSession, [], groups + SCORE_SCHEMA)
+    return reduce(DataFrame.unionByName, scores, no_scores)
 
 
 def with_rank(scores: DataFrame, by: Sequence[str]) -> DataFrame:
