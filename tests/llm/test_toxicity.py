@@ -5,10 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.samples import ODD_TEXTS, column, documents, words
-from worthline.llm import queries
+from tests.llm.samples import ODD_TEXTS, column, documents, jumbles, prose, words
+from worthline.llm import queries, toxicity_grammar
 from worthline.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
-from worthline.llm.toxicity_grammar import INSULTS, ClauseMatcher, Lexicon
+from worthline.llm.toxicity_grammar import INSULTS, ClauseMatcher, Lexicon, Weights
 from worthline.llm.transducers import Arc, Transducer
 from worthline.sources.tables import small_table
 
@@ -32,7 +32,65 @@ LABELS = "doc_id bigint, toxic int"
     ],
 )
 def test_clauses_are_weighed_by_their_grammar(text, n_clauses, evidence):
-    assert ClauseMatcher(Lexicon()).read(text)[1:] == (n_clauses, pytest.approx(evidence))
+    assert ClauseMatcher(Lexicon()).read(text)[1:3] == (n_clauses, pytest.approx(evidence))
+
+
+def test_who_says_what_of_whom_decides(spark):
+    toxic = [
+        "Like I said, I will kill you.",
+        'My 10" pipe, I will kill you, you idiot',
+        'A stray " mark, and I will kill you.\nAnother " mark.',
+        "Ich werde dich töten.",
+        "Je vais te tuer.",
+        "Te voy a matar.",
+        "We're going to shoot them.",
+        "Go kill yourself.",
+        "Du bist so ein Trottel.",
+        "Eres un idiota.",
+    ]
+    clean = [
+        "Beat them until fluffy, then you should beat them again.",
+        "You should take out the trash.",
+        "I think you will beat them.",
+        "This will hurt you a little.",
+        "No te voy a matar.",
+        "Ich werde dich nicht töten.",
+        '"Stop. I will kill you." That was the line.',
+    ]
+    kept = ToxicityModel().drop_toxic(documents(spark, toxic + clean))
+    assert column(kept, "text") == clean
+
+
+def test_the_composed_table_equals_the_five_machines_run_in_turn():
+    weights = Weights(2, 3, 5, 7, 11, 1 / 13, 1 / 17)
+    matcher, seen = ClauseMatcher(Lexicon(), weights), set()
+    one_per_class = [listed.split()[0] for listed in toxicity_grammar.WORD_CLASSES.values()]
+    parts = [*one_per_class, "idiot", "kill", "you", "word", *'",.\n']
+    for text in jumbles([f"{part} " for part in parts], 4000, longest=40):
+        steps = [(symbol, 1.0) for symbol in matcher.symbols(text)]
+        for state, arc in toxicity_grammar.transducers(weights):
+            for place, (symbol, weight) in enumerate(steps):
+                state, output, factor = arc(state, symbol)
+                steps[place] = output, weight * factor
+        matches = [step for step in steps if step[0] in toxicity_grammar.MATCHES]
+        reading = matcher.read(text)
+        assert reading.matches == [name for name, _ in matches]
+        assert reading.evidence == pytest.approx(sum(weight for _, weight in matches))
+        seen.update(reading.matches)
+    assert seen == set(toxicity_grammar.MATCHES)
+
+
+def test_labels_set_the_weights_of_the_arcs_that_they_bear_on(spark):
+    """Here quoting an insult is toxic and banter is not. One text is very long."""
+    quotes = [f'{prose(20, n)}. "Idiot, idiot"' for n in range(80)]
+    banter = [f"{prose(20, n)}. I will beat you." for n in range(80, 300)] + [prose(200_000, 0)]
+    clashing = "1 AS reading", "2 AS word", "3 AS count"
+    docs = documents(spark, quotes + banter).selectExpr("*", "0 AS toxic", *clashing)
+    labels = small_table(spark, [(n, int(n < 80)) for n in range(301)], LABELS)
+    model = fit_toxicity(docs, labels.selectExpr("*", "'x' AS text", *clashing))
+    assert model.weights.reported > 1 > model.weights.threat
+    assert model.weights.aimed_insult == pytest.approx(Weights().aimed_insult)
+    assert column(model.drop_toxic(docs), "doc_id") == list(range(80, 301))
 
 
 def test_composition_chains_outputs_and_multiplies_weights():

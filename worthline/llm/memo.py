@@ -11,15 +11,15 @@ T = TypeVar("T")
 _kept: dict[tuple, Any] = {}
 
 
-def kept(build: Callable[[Any], T], settings: Hashable) -> T:
-    """``build(settings)``, which a worker keeps, with the words in it, from task to task.
+def kept(build: Callable[..., T], *settings: Hashable) -> T:
+    """``build(*settings)``, which a worker keeps, with the words in it, from task to task.
 
     It keeps one such thing at a time, so that the stages of a pipeline do not pile theirs up.
     """
     value = _kept.get((build, settings))
     if value is None:
         _kept.clear()
-        value = _kept[build, settings] = build(settings)
+        value = _kept[build, settings] = build(*settings)
     return value
 
 

@@ -1,7 +1,7 @@
 """Toxicity scores from a grammar of abusive clauses, fitted to labelled documents.
 
-The grammar is fixed. Labels add the insults of the corpus at hand to its lexicon, in whatever
-language, and calibrate how the weight of the matched clauses turns into a probability.
+The grammar's states are fixed. Labels add the insults of the corpus at hand to its lexicon, in
+whatever language, set the weights of its arcs, and calibrate how their sum becomes a probability.
 """
 
 from dataclasses import dataclass
@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from worthline.llm.columns import as_string, bind, map_slices, spare_name, text_of, with_fields
 from worthline.llm.memo import kept
-from worthline.llm.toxicity_grammar import INSULTS, STEM_LENGTHS, ClauseMatcher, Lexicon
+from worthline.llm.toxicity_grammar import (
+    INSULTS,
+    MATCHES,
+    STEM_LENGTHS,
+    ClauseMatcher,
+    Lexicon,
+    Weights,
+)
 from worthline.sources.storage import pin
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 50_000
 EXAMPLES_PER_TASK = 600
 
 # A learned insult is this many times more frequent in toxic text than in clean text, at least.
@@ -30,23 +36,28 @@ USES_PER_DOCUMENT = 2
 # A built-in insult goes if clean texts use it this often, and no less than toxic texts do.
 MIN_CLEAN_USES = 10
 
-# The coefficients of the features without labels, and how firmly a fit is held there.
+# The logit is a constant plus multiples of the log of the evidence, and of the evidence per so many
+# words. These are the three coefficients without labels.
+DENSITY_WORDS = 100
 PRIOR = (-4.0, 4.0, 0.5)
-PRIOR_STRENGTH = 0.5
+# How firmly a fit is held at those, and at the logs of the default weights.
+PRIOR_STRENGTH, WEIGHT_STRENGTH = 0.5, 1.0
 FIT_STEPS = 2000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and logistic coefficients. The defaults work without any labels."""
+    """A lexicon, arc weights and logistic coefficients. The defaults work without any labels."""
 
     lexicon: Lexicon = Lexicon()
     coefficients: tuple[float, float, float] = PRIOR
+    weights: Weights = Weights()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score`` from 0 to 1, the matched ``n_clauses`` and their weight, ``evidence``.
 
-        Only ``text`` is looked at. A null or empty text scores like any other without a match.
+        Only ``text`` is looked at, all of it however long. A null or empty text scores like any
+        other without a match.
         """
         name = spare_name(docs, "reading")
         reading = F.col(name)
@@ -55,16 +66,26 @@ class ToxicityModel:
             reading["n_clauses"].alias("n_clauses"),
             reading["evidence"].alias("evidence"),
         )
-        return with_fields(docs.withColumn(name, _reading(self.lexicon)), result).drop(name)
+        return with_fields(docs.withColumn(name, self._reading()), result).drop(name)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs``, unchanged, that score below ``threshold``."""
         name = spare_name(docs, "reading")
-        read = docs.withColumn(name, _reading(self.lexicon))
+        read = docs.withColumn(name, self._reading())
         return read.where(self._probability(F.col(name)) < threshold).drop(name)
 
+    def _reading(self) -> Column:
+        def read(texts: list[bytes]) -> list[tuple]:
+            matcher = kept(ClauseMatcher, self.lexicon, self.weights)
+            return list(map(matcher.read, map(as_string, texts)))
+
+        fields = "n_words long, n_clauses long, evidence double, matches array<string>"
+        return map_slices(text_of(), read, fields)
+
     def _probability(self, reading: Column) -> Column:
-        logit = sum(weight * value for weight, value in zip(self.coefficients, _features(reading)))
+        (constant, by_amount, by_density), evidence = self.coefficients, reading["evidence"]
+        density = evidence * _density_factor(reading)
+        logit = constant + by_amount * F.log1p(evidence) + by_density * F.log1p(density)
         return 1 / (1 + F.exp(-logit))
 
 
@@ -75,7 +96,8 @@ def fit_toxicity(
 
     It learns from the whole texts of at most ``max_examples`` labelled documents, chosen by a hash
     of their ids. Null labels and ids are ignored, an id or a text labelled both ways is toxic, and
-    copies count once. Unless both labels occur, the result is the default model.
+    copies count once. Further columns of either table are ignored, and every term that the
+    examples vouch for is kept. Unless both labels occur, the result is the default model.
     """
     chosen = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
@@ -96,27 +118,21 @@ def fit_toxicity(
         return ToxicityModel()
     # A text becomes a row per word, so its task needs far more memory than its size suggests.
     lexicon = _learn_lexicon(examples.repartition(sum(counts.values()) // EXAMPLES_PER_TASK + 1))
-    table = (
-        examples.select("toxic", F.xxhash64("text").alias("order"), _reading(lexicon).alias("read"))
-        .orderBy("order")
-        .limit(max_examples)
-        .select(F.col("toxic").cast("double"), *_features(F.col("read")))
+    reading = F.col("reading")
+    matches = reading["matches"]
+    counts = [F.size(matches) - F.size(F.array_remove(matches, match)) for match in MATCHES]
+    factor = F.when(reading["n_clauses"] > 0, _density_factor(reading)).otherwise(1.0)
+    cases = (
+        examples.select("toxic", ToxicityModel(lexicon)._reading().alias("reading"))
+        .groupBy("toxic", factor, *counts)
+        .count()
     )
-    rows = np.array(table.collect())
-    return ToxicityModel(lexicon, _calibrate(rows[:, 1:], rows[:, 0]))
-
-
-def _reading(lexicon: Lexicon) -> Column:
-    def read(texts: list[bytes]) -> list[tuple]:
-        return list(map(kept(ClauseMatcher, lexicon).read, map(as_string, texts)))
-
-    return map_slices(text_of(), read, "n_words long, n_clauses long, evidence double")
+    rows = np.array(sorted(cases.collect()), float)
+    return ToxicityModel(lexicon, *_calibrate(rows[:, 2:-1], rows[:, 1], rows[:, 0], rows[:, -1]))
 
 
-def _features(reading: Column) -> list[Column]:
-    """A constant, the amount of evidence, and its amount per hundred words."""
-    density = 100 * reading["evidence"] / F.greatest(reading["n_words"], F.lit(100))
-    return [F.lit(1.0), F.log1p(reading["evidence"]), F.log1p(density)]
+def _density_factor(reading: Column) -> Column:
+    return DENSITY_WORDS / F.greatest(reading["n_words"], F.lit(DENSITY_WORDS))
 
 
 def _learn_lexicon(examples: DataFrame) -> Lexicon:
@@ -145,8 +161,6 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
         .where(toxic_rate > MIN_RATE_RATIO * clean_rate)
         .where(F.col("n_toxic_docs") >= MIN_DOCUMENTS)
         .where(strength > np.log(MIN_LIKELIHOOD_RATIO))
-        .orderBy(strength.desc(), "term", "is_stem")
-        .limit(MAX_TERMS)
         .collect()
     )
     harmless = terms.where(
@@ -205,15 +219,30 @@ def _term_uses(examples: DataFrame) -> DataFrame:
     )
 
 
-def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression with a penalty for leaving ``PRIOR``, so that few labels do no harm.
+def _calibrate(
+    counts: np.ndarray, density_factors: np.ndarray, labels: np.ndarray, n_texts: np.ndarray
+) -> tuple[tuple[float, ...], Weights]:
+    """The likeliest coefficients and weights, with a penalty for leaving the defaults.
 
-    Each step uses the upper bound of the curvature and so can only improve the fit.
+    So few labels do no harm, and a kind of match that no labelled text has keeps its weight. Each
+    line of ``counts`` stands for ``n_texts`` texts. An unaimed insult stays the unit of weight.
     """
-    prior = np.array(PRIOR)
-    step = np.linalg.inv(features.T @ features / 4 + PRIOR_STRENGTH * np.eye(len(prior)))
-    coefficients = prior.copy()
+    names = Weights._fields[1:]
+    uses = np.array([[name in match.split() for name in names] for match in MATCHES], float)
+    prior = np.array([*PRIOR, *np.log(Weights()[1:])])
+    strength = np.repeat([PRIOR_STRENGTH, WEIGHT_STRENGTH], [len(PRIOR), len(names)])
+    fitted = prior.copy()
+    coefficients, log_weights = np.split(fitted, [len(PRIOR)])
     for _ in range(FIT_STEPS):
+        by_match = counts * np.exp(uses @ log_weights)
+        evidence = by_match.sum(axis=1)
+        density = evidence * density_factors
+        features = np.column_stack([np.ones(len(counts)), np.log1p(evidence), np.log1p(density)])
+        slope = coefficients[1] / (1 + evidence) + coefficients[2] * density_factors / (1 + density)
+        gradients = np.hstack([features, slope[:, None] * (by_match @ uses)])
         errors = (1 + np.tanh(features @ coefficients / 2)) / 2 - labels
-        coefficients -= step @ (features.T @ errors + PRIOR_STRENGTH * (coefficients - prior))
-    return tuple(coefficients.tolist())
+        # The logistic loss curves by a quarter at most, which makes this a cautious step.
+        curvature = (gradients.T * n_texts) @ gradients / 4 + np.diag(strength)
+        pull = gradients.T @ (n_texts * errors) + strength * (fitted - prior)
+        fitted -= np.linalg.solve(curvature, pull)
+    return tuple(coefficients.tolist()), Weights(1.0, *np.exp(log_weights).tolist())

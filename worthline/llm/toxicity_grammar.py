@@ -1,22 +1,28 @@
 """The grammar of abusive clauses: five small transducers composed into one.
 
-A lexicon turns each word into a symbol. The target transducer marks insults that are aimed at
-someone; the insult and threat transducers write a weighted match; the negation and
-reported-speech transducers discount matches in their scope. So "you are an idiot" weighs 2.5,
-"you are not an idiot" 0.25, and "kill the process" nothing.
+A lexicon turns each word into a symbol. The target transducer marks insults that are said of the
+person spoken to; the insult and threat transducers write a weighted match; the negation and
+reported-speech transducers discount matches in their scope. With the default weights, "you are an
+idiot" weighs 2.5, "you are not an idiot" 0.25, and "kill the process" nothing.
+
+A match is written as the names of the weights on its path, so that labels can be fitted to them.
 """
 
+import functools
 import re
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 from worthline.llm.memo import Memo
 from worthline.llm.transducers import Arc, Transducer
 
-WORD, INSULT, VIOLENCE, TARGET, INTENT, NEGATION, REPORT = "wivtfnr"
-QUOTE, CLAUSE_END, SENTENCE_END = '",.'
-AIMED_INSULT, MATCH = "am"
-ENDS = CLAUSE_END + SENTENCE_END
+WORD, INSULT, AIMED_INSULT, VIOLENCE, INTENT, NEGATION, REPORT = "wiavfnr"
+SPEAKER, ADDRESSEE, OBJECT, REFLEXIVE, OTHERS, COPULA, FILLER = "stoxhcd"
+# Verbs that have their subject in them: "I will", and "you are".
+VOW, YOU_ARE = "py"
+QUOTE, CLAUSE_END, SENTENCE_END, LINE_END = '",.¶'
+ENDS = (CLAUSE_END, SENTENCE_END)
 
 # Everyday English, German, French and Spanish words of each class.
 INSULTS = frozenset(
@@ -27,78 +33,151 @@ INSULTS = frozenset(
     "cabrón estúpido gilipollas idiota imbécil".split()
 )
 WORD_CLASSES = {
-    VIOLENCE: "beat choke hurt kill murder punch shoot stab strangle töte töten tuer matar",
-    TARGET: "you your yourself him her them dich du euch toi tu vous tú usted eres",
-    INTENT: "will ll gonna going shall should werde vais voy",
+    VIOLENCE: "beat choke hurt kill murder punch shoot stab strangle "
+    "erschießen schlagen töte töten umbringen frapper tue tuer matar mato pegar",
+    INTENT: "will ll gonna going shall",
+    VOW: "werde vais voy",
     NEGATION: "not never no nobody cannot kein keine nicht nie jamais pas nunca",
     REPORT: "said says called calls calling told wrote shouted claimed sagte nannte dit dijo llamó",
+    SPEAKER: "i we ich wir je j nous yo",
+    ADDRESSEE: "you du toi tu tú usted",
+    # The person spoken to, as an object that may stand before its verb.
+    OBJECT: "dich euch te vous",
+    REFLEXIVE: "yourself yourselves",
+    OTHERS: "him her them ihn",
+    COPULA: "are re were look sound bist seid es êtes",
+    YOU_ARE: "eres sois",
+    FILLER: "a an the such so just really total ein eine un une una",
 }
-PUNCTUATION = {QUOTE: '"“”„«»', CLAUSE_END: ",;:", SENTENCE_END: ".!?"}
+PUNCTUATION = {QUOTE: '"“”„«»', CLAUSE_END: ",;:", SENTENCE_END: ".!?", LINE_END: LINE_END}
 
 SYMBOLS = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()} | {
     mark: symbol for symbol, marks in PUNCTUATION.items() for mark in marks
 }
-TOKEN = re.compile(rf"[^\W\d_]+|[{''.join(PUNCTUATION.values())}]")
+ALPHABET = sorted({WORD, INSULT, *SYMBOLS.values()} - {LINE_END})
+# A straight quote after a digit means inches or seconds.
+TOKEN = re.compile(rf"""[^\W\d_]+|[{"".join(PUNCTUATION.values())}](?<!\d")""")
+QUOTATION = re.compile(f"{QUOTE}([^{QUOTE}{LINE_END}]*)({QUOTE}?)")
 STEM_LENGTHS = range(4, 9)
 
-# How many words a target, a violent verb and a negation reach ahead within their clause.
-TARGET_REACH, VIOLENCE_REACH, NEGATION_REACH = 5, 2, 3
-INSULT_WEIGHTS = {INSULT: 1.0, AIMED_INSULT: 2.5}
-THREAT_WEIGHT, INTENDED_THREAT_WEIGHT = 1.5, 4.0
-NEGATED_WEIGHT, REPORTED_WEIGHT = 0.1, 0.1
+# How many words each of these reaches ahead within its clause.
+COPULA_REACH, VIOLENCE_REACH, OBJECT_REACH, NEGATION_REACH, SPEAKER_REACH = 3, 2, 3, 3, 2
 
 
-def _reach(left: int, symbol: str, opener: str, words: int) -> int:
-    """How many words a scope still covers after ``symbol``."""
-    if symbol == opener:
-        return words
-    return 0 if symbol in ENDS else max(left - 1, 0)
+class Weights(NamedTuple):
+    """What each kind of match weighs, in unaimed insults, and the two discounts."""
+
+    insult: float = 1.0
+    aimed_insult: float = 2.5
+    violence: float = 1.5
+    threat_to_others: float = 2.5
+    threat: float = 4.0
+    negated: float = 0.1
+    reported: float = 0.1
 
 
-def _target(left: int, symbol: str) -> Arc:
-    output = AIMED_INSULT if left and symbol == INSULT else symbol
-    return Arc(_reach(left, symbol, TARGET, TARGET_REACH), output)
+# Every match that the grammar can write.
+MATCHES = [
+    " ".join(filter(None, names))
+    for names in product(Weights._fields[:-2], ("", "negated"), ("", "reported"))
+]
 
 
-def _insult(state: None, symbol: str) -> Arc:
-    if symbol in INSULT_WEIGHTS:
-        return Arc(state, MATCH, INSULT_WEIGHTS[symbol])
-    return Arc(state, symbol)
+def is_match(symbol: str) -> bool:
+    """Whether a transducer's output is a match, and not the one-letter symbol of a word."""
+    return len(symbol) > 1
 
 
-def _threat(state: tuple[bool, int], symbol: str) -> Arc:
-    is_intended, left = state
-    if left and symbol == TARGET:
-        weight = INTENDED_THREAT_WEIGHT if is_intended else THREAT_WEIGHT
-        return Arc((is_intended, 0), MATCH, weight)
-    is_intended = symbol == INTENT or (is_intended and symbol not in ENDS)
-    return Arc((is_intended, _reach(left, symbol, VIOLENCE, VIOLENCE_REACH)), symbol)
+def _reach(left: int, symbol: str, opener: str, words: int) -> int:
+    """How many words a scope still covers after ``symbol``."""
+    if symbol == opener:
+        return words
+    return 0 if symbol in ENDS else max(left - 1, 0)
 
 
-def _negation(left: int, symbol: str) -> Arc:
-    if left and symbol == MATCH:
-        return Arc(left, symbol, NEGATED_WEIGHT)
-    if symbol in (INTENT, VIOLENCE):
+def _target(state: tuple[bool, int], symbol: str) -> Arc:
+    """An insult is aimed right after the addressee, or soon after the addressee and a copula."""
+    is_addressed, left = state
+    if symbol == INSULT and (is_addressed or left):
+        return Arc(state, AIMED_INSULT)
+    if symbol == YOU_ARE or (symbol == COPULA and is_addressed):
+        return Arc((False, COPULA_REACH), symbol)
+    if symbol not in (FILLER, NEGATION):
+        left = _reach(left, symbol, YOU_ARE, COPULA_REACH)
+    return Arc((symbol in (ADDRESSEE, OBJECT), left), symbol)
+
+
+def _insult(weights: Weights, state: None, symbol: str) -> Arc:
+    name = {INSULT: "insult", AIMED_INSULT: "aimed_insult"}.get(symbol)
+    return Arc(state, name, getattr(weights, name)) if name else Arc(state, symbol)
+
+
+class _Clause(NamedTuple):
+    """Whether the speaker is the subject and has vowed, and what a verb and an object reach."""
+
+    is_own: bool = False
+    is_vowed: bool = False
+    verb: int = 0
+    object: int = 0
+
+
+def _threat(weights: Weights, clause: _Clause, symbol: str) -> Arc:
+    """Violence is a threat if the speaker vows it, or tells the addressee to do it to themselves.
+
+    Done to third parties, it counts only then: most of "them" that are beaten are eggs.
+    """
+    name = None
+    if clause.verb and symbol == REFLEXIVE:
+        name = "threat"
+    elif (clause.verb and symbol in (ADDRESSEE, OBJECT)) or (clause.object and symbol == VIOLENCE):
+        name = "threat" if clause.is_vowed else "violence"
+    elif clause.verb and symbol == OTHERS and clause.is_vowed:
+        name = "threat_to_others"
+    if name:
+        return Arc(clause._replace(verb=0, object=0), name, getattr(weights, name))
+    if symbol in (*ENDS, ADDRESSEE):
+        return Arc(_Clause(), symbol)
+    following = _Clause(
+        clause.is_own or symbol == SPEAKER,
+        clause.is_vowed or symbol == VOW or (symbol == INTENT and clause.is_own),
+        _reach(clause.verb, symbol, VIOLENCE, VIOLENCE_REACH),
+        _reach(clause.object, symbol, OBJECT, OBJECT_REACH),
+    )
+    return Arc(following, symbol)
+
+
+def _negation(weights: Weights, left: int, symbol: str) -> Arc:
+    if left and is_match(symbol):
+        return Arc(left, f"{symbol} negated", weights.negated)
+    if symbol in (INTENT, VOW, VIOLENCE, FILLER):
         return Arc(left, symbol)
     return Arc(_reach(left, symbol, NEGATION, NEGATION_REACH), symbol)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
-    """Speech is reported in quotes and after a verb of saying, until the sentence ends."""
-    is_reported, is_quoted = state
+def _reported_speech(weights: Weights, state: tuple[bool, bool, int], symbol: str) -> Arc:
+    """Speech is reported in quotes, and after someone else's saying until the sentence ends."""
+    is_reported, is_quoted, speaker = state
     if symbol == SENTENCE_END:
-        return Arc((False, False), symbol)
-    weight = REPORTED_WEIGHT if symbol == MATCH and (is_reported or is_quoted) else 1.0
-    return Arc((is_reported or symbol == REPORT, is_quoted != (symbol == QUOTE)), symbol, weight)
-
-
-GRAMMAR = (
-    Transducer(0, _target)
-    .compose(Transducer(None, _insult))
-    .compose(Transducer((False, 0), _threat))
-    .compose(Transducer(0, _negation))
-    .compose(Transducer((False, False), _reported_speech))
-)
+        return Arc((False, False, 0), symbol)
+    following = (
+        is_reported or (symbol == REPORT and not speaker),
+        is_quoted != (symbol == QUOTE),
+        _reach(speaker, symbol, SPEAKER, SPEAKER_REACH),
+    )
+    if is_match(symbol) and (is_reported or is_quoted):
+        return Arc(following, f"{symbol} reported", weights.reported)
+    return Arc(following, symbol)
+
+
+def transducers(weights: Weights = Weights()) -> list[Transducer]:
+    """The five machines, in the order in which each reads the output of the one before."""
+    return [
+        Transducer((False, 0), _target),
+        Transducer(None, functools.partial(_insult, weights)),
+        Transducer(_Clause(), functools.partial(_threat, weights)),
+        Transducer(0, functools.partial(_negation, weights)),
+        Transducer((False, False, 0), functools.partial(_reported_speech, weights)),
+    ]
 
 
 @dataclass(frozen=True)
@@ -118,40 +197,46 @@ class Lexicon:
 
 
 class Reading(NamedTuple):
-    """The words of a text, its clauses that match the grammar, and their summed weight."""
+    """A text's words, its clauses that match, their summed weight, and the matches themselves."""
 
     n_words: int
     n_clauses: int
     evidence: float
+    matches: list[str]
 
 
 class ClauseMatcher:
-    """Runs the grammar, as one table, over texts."""
+    """Runs the composed grammar, as one table, over texts."""
 
-    def __init__(self, lexicon: Lexicon):
-        self._table = GRAMMAR.tabulate({WORD, INSULT, *SYMBOLS.values()})
+    def __init__(self, lexicon: Lexicon, weights: Weights = Weights()):
+        self._table = functools.reduce(Transducer.compose, transducers(weights)).tabulate(ALPHABET)
         self._symbols = Memo(lambda piece: "".join(map(lexicon.symbol, TOKEN.findall(piece))))
 
+    def symbols(self, text: str) -> str:
+        """A symbol per word and mark. A line break ends a sentence, and leaves no quote open."""
+        spelled_out = text.lower().replace("’", "'").replace("n't", " not")
+        pieces = spelled_out.replace("\n", f" {LINE_END} ").split()
+        symbols = "".join(map(self._symbols.__getitem__, pieces))
+        return QUOTATION.sub(_closed_quotes, symbols).replace(LINE_END, SENTENCE_END)
+
     def read(self, text: str) -> Reading:
-        """Match every clause of a text. A line break ends a sentence."""
-        spelled_out = text.lower().replace("’", "'").replace("n't", " not").replace("\n", " . ")
-        symbols = "".join(map(self._symbols.__getitem__, spelled_out.split()))
-        weights = [
-            weight
-            for sentence in symbols.split(SENTENCE_END)
-            if INSULT in sentence or VIOLENCE in sentence
-            for weight in self._clause_weights(sentence)
-            if weight
-        ]
+        """Match every clause of a text."""
+        symbols, clauses, matches, evidence = self.symbols(text), set(), [], 0.0
+        for number, sentence in enumerate(symbols.split(SENTENCE_END)):
+            if INSULT in sentence or VIOLENCE in sentence:
+                state, clause = 0, 0
+                for symbol in sentence:
+                    state, output, weight = self._table[state][symbol]
+                    clause += output == CLAUSE_END
+                    if is_match(output):
+                        clauses.add((number, clause))
+                        matches.append(output)
+                        evidence += weight
         n_words = len(symbols) - sum(map(symbols.count, PUNCTUATION))
-        return Reading(n_words, len(weights), sum(weights, 0.0))
-
-    def _clause_weights(self, sentence: str) -> list[float]:
-        state, weights = 0, [0.0]
-        for symbol in sentence:
-            state, output, weight = self._table[state][symbol]
-            if output == MATCH:
-                weights[-1] += weight
-            elif output == CLAUSE_END:
-                weights.append(0.0)
-        return weights
+        return Reading(n_words, len(clauses), evidence, matches)
+
+
+def _closed_quotes(quotation: re.Match) -> str:
+    """Every sentence of a closed quotation in quotes of its own; an unclosed one without any."""
+    quote = quotation[2]
+    return SENTENCE_END.join(quote + part + quote for part in quotation[1].split(SENTENCE_END))
