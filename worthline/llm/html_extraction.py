@@ -1,9 +1,12 @@
 """The main text of web pages, by scoring the document tree.
 
-Page furniture is cut first, by its tag, role or class. Each remaining paragraph then earns points
-for its length and its commas and passes them up to its ancestors, fewer with every level. An
-element's points are discounted by the share of its text that lies in links. The best element is
-the article, together with those of its siblings that read like a part of it.
+Each paragraph earns points for its length and its commas and passes them up to its ancestors, fewer
+with every level. An element's points are discounted by the share of its text that lies in links,
+and by what its tag and class, or those of an ancestor, say against it. The best element is the
+article, together with those of its siblings that score well enough.
+
+Class names only ever lower a score, so a page that is wrapped in ``content-sidebar-wrap`` or in a
+form keeps its article. Furniture is left out afterwards, from below the elements that won.
 """
 
 import re
@@ -33,33 +36,50 @@ IMPLIED_ENDS = {
     "a": (("a",), ()),
 }
 
-# The tags, ARIA roles and class or id words that mark page furniture.
+# The tags and ARIA roles of what is never a part of an article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header iframe label menu nav noscript object "
-    "script select style svg template textarea title video".split()
+    "aside audio button canvas dialog footer iframe label menu nav noscript object script select "
+    "style svg template textarea title video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+# The words of tags, classes and ids that name a part of the layout, and text by someone else.
+LAYOUT_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs footer form header masthead menu modal nav navbar navigation "
+    "pager pagination sidebar toolbar widget".split()
+)
+FOREIGN_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments consent cookie cookies "
+    "disqus gdpr newsletter notice popup promo related replies reply share sharing social sponsor "
+    "sponsored subscribe".split()
+)
+# A name's last word says what it names, these aside: "ad-slot" is an advert, "ad-hoc" is not.
+BOX_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content icons inner item "
+    "left links list panel posts right section signup slot stories text thread top unit wrap "
+    "wrapper".split()
 )
 # Classes such as "has-sidebar" or "tag-cookies" describe an element without naming what it is.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+CONTENT_WORDS = frozenset("article content entry main page post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 COMMAS = ",،、，"
-# The share of a paragraph's points that its parent, grandparent and so on receive.
+# The share of a paragraph's points that its parent, grandparent and so on receive. The nearest
+# <article> declares all beneath it to be one text, and receives them in full.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_FACTOR = 2
-CONTENT_BONUS = 5
-SIBLING_SHARE = 0.2
+CONTENT_FACTOR = 1.25
+ARTICLE_BONUS = 5
+# What is left of a score in an element of each kind, and beneath it. Declared content inside a part
+# of the layout suggests that this is only a wrapper.
+PLAIN, WRAPPED, LAYOUT, FOREIGN, NEVER = 1.0, 0.5, 0.05, 0.01, 0.0
+# An element that is doubted must still score this much, or the page has no article.
+MIN_DOUBTED_SCORE = 0.25
+SIBLING_SHARE = 1 / 3
+MIN_SIBLING_POINTS = 5
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.75
 
@@ -69,7 +89,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
     Character references are decoded, white space shrinks to one space, and blocks are joined by
     one space in page order. Unclosed and stray tags are tolerated at any depth. A null page, or
-    one that is all furniture, gives an empty text. Of equally good elements the first wins.
+    one that is all furniture, gives an empty text, and a very long one is read whole. Of equally
+    good elements the first wins.
     """
     text = map_texts(text_of(html), lambda page: main_text(as_string(page)), "string")
     return pages.withColumn(output, text)
@@ -77,27 +98,44 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A node of the tree, with the totals of all text beneath it that is not furniture."""
+    """A node of the tree, with the totals of the text beneath it that lies in no further box.
+
+    ``kind`` is what the element says of itself. One that is not plain is the ``box`` of all that is
+    beneath it, and ``trust`` is what its ancestors and itself leave of its score.
+    """
 
     tag: str
     parent: "Element | None" = None
-    is_furniture: bool = False
+    kind: float = PLAIN
     is_content: bool = False
+    trust: float = PLAIN
+    box: "Element | None" = None
+    article: "Element | None" = None
     n_chars: int = 0
     n_link_chars: int = 0
     n_links: int = 0
     points: float = 0.0
 
+    def __post_init__(self):
+        if parent := self.parent:
+            self.trust = PLAIN if self.tag == "main" else min(self.kind, parent.trust)
+            if self.kind != PLAIN:
+                self.box = self
+                return
+            self.box, self.article = parent.box, self if self.tag == "article" else parent.article
+            if self.is_content and self.trust == LAYOUT:
+                self.trust = WRAPPED
+
     @property
     def link_density(self) -> float:
         return self.n_link_chars / self.n_chars if self.n_chars else 0.0
 
     @property
     def score(self) -> float:
-        points = self.points
-        if self.is_content and points:
-            points = CONTENT_FACTOR * points + CONTENT_BONUS
-        return points * (1 - self.link_density)
+        points = self.points * (CONTENT_FACTOR if self.is_content else 1)
+        if self.tag == "article" and points:
+            points += ARTICLE_BONUS
+        return points * (1 - self.link_density) * self.trust
 
     @property
     def is_menu(self) -> bool:
@@ -129,7 +167,7 @@ class PageTree(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID and tag not in ("html", "head", "body"):
-            element = Element(tag, self._open[-1], *_classify(tag, dict(attrs)))
+            element = Element(tag, self._open[-1], *self._classify(tag, dict(attrs)))
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append(element)
             self.elements.append(element)
@@ -157,89 +195,93 @@ class PageTree(HTMLParser):
         if self.blocks[-1]:
             self.blocks.append([])
 
-
-def _classify(tag: str, attributes: dict[str, str | None]) -> tuple[bool, bool]:
-    """Whether an element declares itself furniture, and whether content."""
-    is_furniture, is_content = tag in FURNITURE_TAGS, tag in ("article", "main")
-    if not attributes:
-        return is_furniture, is_content
-    words = set()
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        parts = {part.lower() for part in NAME_WORD.findall(name)}
-        if DESCRIBING_WORDS.isdisjoint(parts):
-            words |= parts
-    role = attributes.get("role")
-    is_hidden = (
+    def _classify(self, tag: str, attributes: dict[str, str | None]) -> tuple[float, bool]:
+        """The kind of an element that opens here, and whether it declares itself content."""
+        role = attributes.get("role")
+        if "main" in (tag, role):
+            return PLAIN, True
+        if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or _is_hidden(attributes):
+            return NEVER, False
+        # The id of a heading repeats its words, and the classes inside code are its colours.
+        names = "" if self._depth("pre", "code") else attributes.get("class") or ""
+        if tag not in HEADINGS:
+            names += f" {attributes.get('id') or ''}"
+        nouns = {tag, *map(_noun, names.split())}
+        if self._depth("article", "main"):
+            nouns.discard("header")
+        if nouns & FOREIGN_WORDS:
+            return FOREIGN, False
+        is_content = bool(nouns & CONTENT_WORDS)
+        return LAYOUT if nouns & LAYOUT_WORDS and not is_content else PLAIN, is_content
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(HIDING_STYLE.search(attributes.get("style") or ""))
     )
-    return (
-        is_furniture or is_hidden or role in FURNITURE_ROLES or bool(words & FURNITURE_WORDS),
-        is_content or role == "main" or bool(words & CONTENT_WORDS),
-    )
+
+
+def _noun(name: str) -> str:
+    """The word of a class or id that says what its element is; empty if none does."""
+    words = [word.lower() for word in NAME_WORD.findall(name)]
+    if not words or not DESCRIBING_WORDS.isdisjoint(words):
+        return ""
+    return next((word for word in reversed(words) if word not in BOX_WORDS), words[0])
 
 
 def main_text(page: str) -> str:
     """The article on one page."""
     tree = PageTree(page)
-    _spread_furniture(tree.elements)
-    paragraphs = _score(tree)
-    if not paragraphs:
-        return ""
+    paragraphs = score_elements(tree)
     kept = _article_parts(tree.elements)
     for element in tree.elements:
-        if element.parent in kept and not element.is_menu:
+        if element.parent in kept and element.kind == PLAIN and not element.is_menu:
             kept.add(element)
     return " ".join(text for text, holder in paragraphs if holder in kept)
 
 
-def _spread_furniture(elements: list[Element]) -> None:
-    """Mark all that is inside furniture, except in wrappers around the page's own content."""
-    around_main, around_article = set(), set()
-    for element in reversed(elements):
-        if element.tag == "main" or element in around_main:
-            element.is_furniture = False
-            around_main.add(element.parent)
-        if element.tag == "article" or element in around_article:
-            element.is_furniture &= element.tag != "form"
-            around_article.add(element.parent)
-    for element in elements[1:]:
-        element.is_furniture |= element.parent.is_furniture
-
-
-def _score(tree: PageTree) -> list[tuple[str, Element]]:
+def score_elements(tree: PageTree) -> list[tuple[str, Element]]:
     """Fill in the totals of the elements; return each paragraph and the block that holds it."""
     holders = {}
     for element in tree.elements:
         holders[element] = element if element.tag in BLOCKS else holders[element.parent]
 
     paragraphs = []
-    for block in tree.blocks:
-        runs = [(text, element) for text, element in block if not element.is_furniture]
+    for block in filter(None, tree.blocks):
+        holder = holders[block[0][1]]
+        runs = [(text, element) for text, element in block if element.box is holder.box]
         paragraph = " ".join("".join(text for text, _ in runs).split())
-        if not paragraph:
-            continue
-        for text, element in runs:
-            element.n_chars += len(text.strip())
-        holder = holders[runs[0][1]]
-        paragraphs.append((paragraph, holder))
-        points = _points(paragraph)
-        ancestor = holder.parent if holder.tag in PARAGRAPHS else holder
-        for share in ANCESTOR_SHARES:
-            if ancestor:
-                ancestor.points += share * points
-                ancestor = ancestor.parent
+        if paragraph and holder.trust:
+            for text, element in runs:
+                element.n_chars += len(text.strip())
+            paragraphs.append((paragraph, holder))
+            _pass_up(_points(paragraph), holder)
 
     for element in reversed(tree.elements[1:]):
         if element.tag == "a" and element.n_chars:
             element.n_link_chars, element.n_links = element.n_chars, 1
-        element.parent.n_chars += element.n_chars
-        element.parent.n_link_chars += element.n_link_chars
-        element.parent.n_links += element.n_links
+        if element.kind == PLAIN:
+            element.parent.n_chars += element.n_chars
+            element.parent.n_link_chars += element.n_link_chars
+            element.parent.n_links += element.n_links
     return paragraphs
 
 
+def _pass_up(points: float, holder: Element) -> None:
+    """Give a paragraph's points to its ancestors, but to none outside its box."""
+    ancestor = holder.parent if holder.tag in PARAGRAPHS else holder
+    for share in ANCESTOR_SHARES:
+        if not ancestor or ancestor.box is not holder.box:
+            break
+        if ancestor is not holder.article:
+            ancestor.points += share * points
+        ancestor = ancestor.parent
+    if holder.article:
+        holder.article.points += points
+
+
 def _points(paragraph: str) -> float:
     """Up to one point for being a sentence long, one per comma, and up to three for length."""
     length = len(paragraph)
@@ -247,24 +289,21 @@ def _points(paragraph: str) -> float:
 
 
 def _article_parts(elements: list[Element]) -> set[Element]:
-    """The best element, widened to the article that it is a part of, and its worthy siblings."""
+    """The best element and its worthy siblings, looking through wrappers that hold nothing else."""
     best = max(elements, key=lambda element: element.score)
-    if not best.score or best.is_menu:
+    if best.score <= (0 if best.trust >= WRAPPED else MIN_DOUBTED_SCORE) or best.is_menu:
         return set()
-    threshold = SIBLING_SHARE * best.score
-    ancestor = best
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    best = ancestor or best
-    while best.parent and best.parent.n_chars == best.n_chars:
+    threshold = max(SIBLING_SHARE * best.score, MIN_SIBLING_POINTS * best.trust)
+    is_whole = best.tag == "article"
+    while best.kind == PLAIN and best.parent and best.parent.n_chars == best.n_chars:
         best = best.parent
 
     def belongs(sibling: Element) -> bool:
-        if sibling.link_density > PROSE_LINK_DENSITY:
+        if sibling.kind != PLAIN or sibling.link_density > PROSE_LINK_DENSITY:
             return False
-        if ancestor:
+        if is_whole:
             return sibling.is_content and sibling.score >= threshold
-        return sibling.tag in PARAGRAPHS or sibling.parent.is_content or sibling.score >= threshold
+        return sibling.tag in PARAGRAPHS or sibling.score >= threshold
 
     siblings = (element for element in elements[1:] if element.parent is best.parent)
     return {best, *filter(belongs, siblings)}
