@@ -46,6 +46,26 @@ def test_repetitive_texts_and_a_saturated_filter_change_nothing(spark, monkeypat
     assert_equals_all_windows(spark, texts, list(enumerate([*items, "a " * 15])), winnowing)
 
 
+def test_a_phrase_in_all_items_and_documents_is_joined_in_linear_work(spark, monkeypatch):
+    join, joined = decontamination.join_lookup, []
+
+    def counting(*sides):
+        joined.append(join(*sides).count())
+        return join(*sides)
+
+    def templated(seeds):
+        phrase = "which of the following is most likely"
+        return [f"{prose(12, n)} {phrase} {prose(12, n + 0.5)}" for n in seeds]
+
+    monkeypatch.setattr(decontamination, "join_lookup", counting)
+    for size in (500, 2000):
+        items = small_table(spark, enumerate(templated(range(size))), ITEMS)
+        found = find_contamination(documents(spark, templated(range(size, 2 * size))), items)
+        assert found.where("n_hit > 0").isEmpty()
+        assert size / 2 < sum(joined) < 3 * size
+        joined.clear()
+
+
 def test_winnowing_keeps_one_hash_of_every_window_and_few_in_all():
     chosen = winnow(np.random.default_rng(0).integers(0, 2**63, 20_000), 6)
     assert np.diff([-1, *chosen, 20_000]).max() <= 6

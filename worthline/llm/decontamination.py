@@ -2,8 +2,9 @@
 
 Both sides keep, of every few consecutive k-gram hashes, only the smallest (Schleimer, Wilkerson
 and Aiken, 2003). A shared window has the same smallest k-gram in both texts, so joining these
-fingerprints misses none. Each fingerprint carries the words around it, on which a hit is then
-extended in both directions; hashes alone never decide.
+fingerprints misses none. A hit is extended into the few windows that its fingerprint can stand
+for, and those are looked up word for word; hashes alone never decide. Both joins are to distinct
+keys, so a phrase that thousands of items share costs no more than one that a single item has.
 
 A bit filter of the benchmark's fingerprints stops nearly all others in the scan, so the corpus is
 read once and only the surroundings of likely hits are shuffled.
@@ -29,7 +30,8 @@ WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in
 FILTER_BITS_PER_FINGERPRINT = 4096
 MAX_FILTER_BITS = 1 << 28
 
-MARKS_TYPE = "array<struct<fingerprint: long, position: int, before: binary, after: binary>>"
+WINDOWS_TYPE = "array<struct<window: array<binary>, fingerprint: long, offset: int>>"
+MARKS_TYPE = "array<struct<fingerprint: long, position: int, first: int, context: array<binary>>>"
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ def find_contamination(
     an item; a shorter item is one window. ``spans`` are the runs of hit words, as word positions
     with the end exclusive, and ``item_ids`` are the distinct items that hit, sorted.
 
-    Null and wordless texts neither hit nor are hit. An item with a null id hits but is not listed.
+    Null and wordless texts neither hit nor are hit, and very long ones are searched whole. An item
+    with a null id hits but is not listed.
     """
     scanned, hits = _search(docs, benchmark, winnowing)
     runs = F.collect_set(F.struct("start", "end"))
@@ -63,7 +66,7 @@ def find_contamination(
         hits.groupBy("row")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(positions))).alias("positions"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
         .select(
             "row",
@@ -92,21 +95,20 @@ def drop_contaminated(
 def _search(
     docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing
 ) -> tuple[DataFrame, DataFrame]:
-    """A table with a numbered ``row`` per document, and the runs that they share with items."""
-    item_marks = map_texts(
-        text_of(), lambda text: _mark_item(text, winnowing), f"length int, marks {MARKS_TYPE}"
+    """A table with a numbered ``row`` per document, and the windows that they share with items."""
+    item_windows = map_texts(text_of(), lambda text: _item_windows(text, winnowing), WINDOWS_TYPE)
+    listed = pin(
+        benchmark.select("item_id", F.inline(item_windows))
+        .groupBy("window", "fingerprint", "offset")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    items = pin(
-        benchmark.select("item_id", item_marks.alias("item"))
-        .select("item_id", "item.length", F.inline("item.marks"))
-        .drop("position")
-        .withColumnsRenamed({"before": "item_before", "after": "item_after"})
-        .distinct()
-    )
-    lengths = dict(items.groupBy("length").count().collect())
+    # Where windows lie around their fingerprint. There are few ways, however many windows.
+    shape = F.struct("offset", F.size("window").alias("length"))
+    shapes = pin(listed.groupBy("fingerprint").agg(F.collect_set(shape).alias("shapes")))
+    lengths = [length for (length,) in listed.select(F.size("window")).distinct().collect()]
     # What a window selects, each shorter window inside it selects too, so the shortest will do.
     windows = {min(length, winnowing.gram_words): length for length in sorted(lengths)[::-1]}
-    known = docs.sparkSession.sparkContext.broadcast(_bit_filter(items, sum(lengths.values())))
+    known = docs.sparkSession.sparkContext.broadcast(_bit_filter(shapes))
 
     marks = map_texts(
         text_of(),
@@ -118,13 +120,16 @@ def _search(
             F.monotonically_increasing_id().alias("row"), "key", "scan.*"
         )
     )
-    hits = (
-        join_lookup(scanned.select("row", "key", F.inline("marks")), items, "fingerprint")
-        .withColumn("start", F.col("position") - _n_common_words("before", "item_before"))
-        .withColumn("end", F.col("position") + _n_common_words("after", "item_after"))
-        .where(F.col("end") - F.col("start") >= F.col("length"))
+    start = F.col("position") - F.col("offset")
+    window = F.slice("context", start - F.col("first") + 1, "length")
+    extended = (
+        join_lookup(scanned.select("row", "key", F.inline("marks")), shapes, "fingerprint")
+        .select("*", F.inline("shapes"))
+        .where(start >= 0)
+        .select("row", "key", start.alias("start"), window.alias("window"))
     )
-    return scanned.drop("marks"), hits
+    hits = join_lookup(extended, listed.select("window", "item_ids"), "window")
+    return scanned.drop("marks"), hits.withColumn("end", F.col("start") + F.size("window"))
 
 
 def winnow(grams: np.ndarray, width: int) -> np.ndarray:
@@ -135,14 +140,17 @@ def winnow(grams: np.ndarray, width: int) -> np.ndarray:
     return chosen[np.append(True, chosen[1:] != chosen[:-1])]
 
 
-def _mark_item(text: bytes, winnowing: Winnowing) -> tuple[int, list[tuple]]:
+def _item_windows(text: bytes, winnowing: Winnowing) -> list[tuple]:
+    """Every window of an item, with the fingerprint that winnowing picks in it and its place."""
     words = text.translate(WORD_BYTES).split()
     if not words:
-        return 0, []
+        return []
     length = min(len(words), winnowing.window_words)
     gram_words = min(length, winnowing.gram_words)
     grams = gram_hashes(word_hashes(words), gram_words)
-    return length, list(_marks(words, grams, winnow(grams, length - gram_words + 1), winnowing))
+    offsets = sliding_window_view(grams, length - gram_words + 1).argmin(axis=1).tolist()
+    hashes = grams.view(np.int64).tolist()
+    return [(words[at : at + length], hashes[at + by], by) for at, by in enumerate(offsets)]
 
 
 def _mark_document(
@@ -160,16 +168,16 @@ def _mark_document(
 def _marks(
     words: list[bytes], grams: np.ndarray, chosen: np.ndarray, winnowing: Winnowing
 ) -> Iterator[tuple]:
-    """Each chosen fingerprint, with the words before it (nearest first) and from it on."""
+    """Each chosen fingerprint and its position, and the words of all windows that it lies in."""
     reach = winnowing.window_words
     for fingerprint, at in zip(grams[chosen].view(np.int64).tolist(), chosen.tolist()):
-        before = words[max(at - reach + winnowing.gram_words, 0) : at]
-        yield fingerprint, at, b" ".join(reversed(before)), b" ".join(words[at : at + reach])
+        first = max(at - reach + winnowing.gram_words, 0)
+        yield fingerprint, at, first, words[first : at + reach]
 
 
-def _bit_filter(items: DataFrame, n_fingerprints: int) -> np.ndarray:
+def _bit_filter(items: DataFrame) -> np.ndarray:
     """64-bit cells in which the low bits of every fingerprint name a bit that is set."""
-    wanted = FILTER_BITS_PER_FINGERPRINT * max(n_fingerprints, 1)
+    wanted = FILTER_BITS_PER_FINGERPRINT * max(items.count(), 1)
     cells = np.zeros(min(1 << (wanted - 1).bit_length(), MAX_FILTER_BITS) // 64, np.int64)
     filled = (
         items.groupBy(F.shiftright("fingerprint", 6).bitwiseAND(len(cells) - 1).alias("cell"))
