@@ -3,7 +3,7 @@
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that
 holds ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``,
 whichever they are. A null or empty text passes every stage and ends up with no tokens, a null id
-is carried along, and an empty table stays empty.
+is carried along, and an empty table stays empty. Every stage reads a very long text whole.
 """
 
 import argparse
@@ -42,8 +42,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the credentials that are at risk, and correct ``n_chars`` where a text changed."""
-    return redact_secrets(docs, scan_secrets(docs), length_column="n_chars")
+    """Replace the credentials that are at risk, and correct ``n_chars`` where a text changed.
+
+    Neither that column nor ``source`` has to be there. Without sources, all is one repository.
+    """
+    scan = scan_secrets(docs, "source" if "source" in docs.columns else F.lit(""))
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return redact_secrets(docs, scan, length_column=length_column)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
