@@ -61,5 +61,13 @@ def test_stored_stages_are_not_reused_for_changed_documents(spark, tmp_path, mon
         assert column(corpus_pipeline.run(spark, data, str(tmp_path / "work")), "text") == texts
 
 
+def test_ids_and_texts_are_enough_and_a_very_long_text_passes_whole(spark, tmp_path):
+    data, long = data_folder(tmp_path, []), prose(60_000, seed=4)
+    rows = [(1, f"{long} token=madeUp123"), (2, f"{long} again")]
+    write_parquet(tmp_path / "documents.parquet", rows, "doc_id bigint, text string")
+    expected = library_ids(WORD_BPE, [f"{long} token=<SECRET>"])[0]
+    assert column(corpus_pipeline.run(spark, data), "token_ids") == expected
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).collect() == []

@@ -170,7 +170,8 @@ def find_personal_data(docs: DataFrame, output: str = "spans") -> DataFrame:
     """Add the column ``output``: the (kind, start, end) of all personal data in ``text``, by start.
 
     Spans of one kind are leftmost and do not overlap; those of different kinds may. What fails
-    its validation is passed over whole. A null or empty text has no spans.
+    its validation is passed over whole. A null or empty text has no spans, and a very long one is
+    searched to its end.
     """
     spans = map_texts(text_of(), lambda text: personal_spans(as_string(text)), SPANS_TYPE)
     return docs.withColumn(output, spans)

@@ -103,7 +103,8 @@ POLICIES = (MINIMAL, PROSE, STRICT)
 def quality_ledger(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, its ``Measurements`` and ``failures``, a bit for each failed rule.
 
-    A null or empty text measures zero throughout and fails ``too_short`` only.
+    A null or empty text measures zero throughout and fails ``too_short`` only. A very long one is
+    measured whole.
     """
     fields = ", ".join(f"{name} long" for name in Measurements._fields)
     bits = (F.expr(RULES[rule]).cast("long") * bit for rule, bit in BITS.items())

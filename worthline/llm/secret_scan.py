@@ -18,12 +18,16 @@ from worthline.sources.storage import pin
 
 
 class Detector(NamedTuple):
-    """A pattern that ends with a secret: its ``group``, of ``min_length`` characters or more."""
+    """A pattern that ends with a secret: its ``group``, of ``min_length`` characters or more.
+
+    A shape that harmless values have too ``needs_cue``: a word before it that speaks of a secret.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 0
+    needs_cue: bool = False
 
 
 # Generic shapes of credentials. Their matches are reported whatever the verdict.
@@ -35,7 +39,7 @@ BASE_DETECTORS = (
         min_length=6,
     ),
     Detector("access", r"AKIA[A-Z0-9]{16,}"),
-    Detector("hex", r"[0-9a-f]{24,}"),
+    Detector("hex", r"[0-9a-f]{24,}", needs_cue=True),
 )
 # Published token formats. Their matches are reported only if they are judged to be at risk.
 FORMAT_DETECTORS = (
@@ -50,6 +54,9 @@ KINDS = BASE_KINDS + tuple(detector.kind for detector in FORMAT_DETECTORS)
 # What people write where a real value should go.
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx"
 MIN_DISTINCT_CHARACTERS = 4
+# What is written on the same line, shortly before a credential and not before a checksum.
+CUE = r"(?i)(auth(?!or\b)|bearer|credential|key|passw|secret|session|token)[^\n]*\z"
+CUE_REACH = 40
 AT_RISK = ("live", "shared")
 
 
@@ -82,9 +89,10 @@ def scan_secrets(
     """Find the credentials in every text and judge each by its spread over the corpus.
 
     The verdict is ``example`` for a widely copied value, ``placeholder`` for one that no service
-    would issue, ``live`` if a single owner holds it, and otherwise ``shared``. Without ``owner``,
-    repositories are read as ``owner/name``. Null repositories count as one, as do null owners, so
-    neither they nor repeated rows make a value look public. A null or empty text has no spans.
+    would issue, ``identifier`` for hex digits that nowhere follow a cue, ``live`` if a single owner
+    holds it, and otherwise ``shared``. Without ``owner``, repositories are read as ``owner/name``.
+    Null repositories count as one, as do null owners, so neither they nor repeated rows make a
+    value look public. A null or empty text has no spans, and a very long one is searched whole.
     """
     repository = F.concat_ws("", repository)
     owner = F.substring_index(repository, "/", 1) if owner is None else F.concat_ws("", owner)
@@ -143,20 +151,22 @@ def _ownership(candidates: DataFrame, widely_copied: WidelyCopied) -> DataFrame:
     verdict = (
         F.when(is_public, "example")
         .when(~F.col("looks_live"), "placeholder")
+        .when(~F.col("is_cued"), "identifier")
         .when(F.col("n_owners") == 1, "live")
         .otherwise("shared")
     )
     return (
         candidates.groupBy("secret_hash", "looks_live", "owner", "repository")
-        .count()
+        .agg(F.count("*").alias("count"), F.bool_or("is_cued").alias("is_cued"))
         .groupBy("secret_hash", "looks_live")
         .agg(
+            F.bool_or("is_cued").alias("is_cued"),
             F.sum("count").alias("n_matches"),
             F.count("*").alias("n_repositories"),
             F.count_distinct("owner").alias("n_owners"),
         )
         .withColumn("verdict", verdict)
-        .drop("looks_live")
+        .drop("looks_live", "is_cued")
     )
 
 
@@ -170,6 +180,7 @@ def _matches(text: Column, detector: Detector) -> Column:
 
     def describe(found: Column) -> Column:
         end, secret = found["end"], found["secret"]
+        follows_cue = F.right(found["gap"], F.lit(CUE_REACH)).rlike(CUE)
         return F.struct(
             F.lit(detector.kind).alias("kind"),
             (end - F.length(found["match"])).alias("start"),
@@ -177,14 +188,15 @@ def _matches(text: Column, detector: Detector) -> Column:
             (end - F.length(secret)).alias("secret_start"),
             digest_of(secret).alias("secret_hash"),
             _looks_live(secret).alias("looks_live"),
+            (follows_cue if detector.needs_cue else F.lit(True)).alias("is_cued"),
         )
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         secrets = F.regexp_extract_all(text, pattern, detector.group) if detector.group else matches
-        found = F.arrays_zip(matches, secrets, _running_sum(steps)).cast(
-            "array<struct<match: string, secret: string, end: int>>"
+        found = F.arrays_zip(gaps, matches, secrets, _running_sum(steps)).cast(
+            "array<struct<gap: string, match: string, secret: string, end: int>>"
         )
         passing = F.filter(found, lambda each: F.length(each["secret"]) >= detector.min_length)
         return F.when(F.size(matches) > 0, F.transform(passing, describe)).otherwise(F.array())
