@@ -4,7 +4,8 @@ import random
 from datetime import datetime, timedelta
 from itertools import product
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, write_parquet
+from worthline.llm import queries
 from worthline.llm.url_filters import judge_captures, validity_intervals
 from worthline.sources.tables import small_table
 
@@ -41,7 +42,7 @@ def replayed(entries, host, path, moment):
     return not allows, len(matches), name, pattern
 
 
-def test_verdicts_equal_a_replay_of_the_log(spark, either_join):
+def test_the_reports_verdicts_equal_a_replay_of_the_log(spark, either_join, tmp_path):
     rng = random.Random(0)
     choices = (["x", "y"], ["block", "allow"], [h + p for h in HOSTS[:4] for p in PATHS[:4]])
     entries = [
@@ -50,7 +51,9 @@ def test_verdicts_equal_a_replay_of_the_log(spark, either_join):
     ]
     cases = list(product(HOSTS, PATHS, map(day, range(-1, 13)))) * 2
     captures = [(n, f"https://{host}{path}?q=/p", at) for n, (host, path, at) in enumerate(cases)]
-    judged = judge(spark, captures, entries)
+    write_parquet(tmp_path / "captures.parquet", captures, CAPTURES)
+    write_parquet(tmp_path / "url_lists.parquet", entries, ENTRIES)
+    judged = queries.url_verdicts(spark, str(tmp_path))
     assert [row[3:7] for row in sorted(judged.collect())] == [replayed(entries, *c) for c in cases]
 
 

@@ -1,7 +1,8 @@
 """Corpus reports as functions of ``(spark, data_dir)``.
 
-A data folder holds ``documents``, ``pages``, ``conversations``, ``benchmark`` and ``labels``, each
-as ``NAME.parquet``. Long results are given as SHA-256 digests, so that runs are cheap to compare.
+A data folder holds ``documents``, ``pages``, ``conversations``, ``benchmark``, ``labels``,
+``captures`` and ``url_lists``, each as ``NAME.parquet``, or those that a report needs. Long results
+are given as SHA-256 digests, so that runs are cheap to compare.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from worthline.llm.spans import count_spans, list_spans
 from worthline.llm.token_counts import count_tokens
 from worthline.llm.tokenizer_files import tokenizer_path
 from worthline.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
+from worthline.llm.url_filters import judge_captures
 from worthline.operators.ordering import with_position
 from worthline.sources.storage import scratch_folder
 
@@ -60,6 +62,12 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the ``captures``, with what the ``url_lists`` said of it when it was fetched."""
+    captures, lists = (read_table(spark, data_dir, name) for name in ("captures", "url_lists"))
+    return judge_captures(captures, lists)
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the third whose labels are kept for evaluation."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
