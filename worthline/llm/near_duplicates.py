@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by an exact Jaccard join on parity sketches.
 
-1. Exact copies collapse into one node, which is sketched per size band.
+1. Texts are sketched per size band as they are read. Exact copies then collapse into one node.
 2. Linked texts differ in a bounded number of blocks, so by the pigeonhole principle they share
    one of their rarest. Texts are joined on those alone, which keeps boilerplate out of the join.
 3. A bucket of texts with a block in common is not expanded into pairs. It merges into the
@@ -13,6 +13,7 @@
 No link that would change a group is lost, and nothing is capped or sampled.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 from worthline.llm.columns import digest_of, map_texts, text_of, with_fields
 from worthline.llm.components import connected_components, with_roots
 from worthline.llm.parity_sketches import SKETCH_TYPE, Similarity, Tile, block_sketches
-from worthline.llm.tables import Store, workspace
-from worthline.operators.joins import salted_join
+from worthline.llm.tables import Store, possibly_among, workspace
+from worthline.operators.joins import BusyKeys, salted_join
 from worthline.sources.storage import pin
 
 # A chunk holds about this many texts, or fewer if they are long. A task holds two chunks at most.
 CHUNK_TEXTS = 128
 CHUNK_BYTES = 2 << 20
+N_WAVES = 6
 
 
 class SimilarPairs(NamedTuple):
@@ -46,6 +48,7 @@ class SimilarPairs(NamedTuple):
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable through links.
 
+    Texts of any length are compared whole.
     A document without words, or with a null text, links with nothing and is its own component.
     Rows are linked by their texts alone, whatever ids they have. A null id names a component only
     if that has no other.
@@ -126,40 +129,60 @@ def _candidates(
     docs: DataFrame, similarity: Similarity, store: Store
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A ``node`` for each distinct text, the members of the neighbourhoods, and their texts."""
-    texts = (
-        docs.select("doc_id", text_of().alias("text"))
-        .groupBy(digest_of(F.col("text")).alias("digest"))
-        .agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
-    )
+    texts = docs.select("doc_id", digest_of(text_of()).alias("digest"), text_of().alias("text"))
     sketch = map_texts(F.col("text"), lambda text: block_sketches(text, similarity), SKETCH_TYPE)
     share_of_chunk = F.greatest(F.lit(1 / CHUNK_TEXTS), F.octet_length("text") / CHUNK_BYTES)
-    nodes = store(
-        with_fields(texts, sketch)
-        .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("load", F.least(share_of_chunk, F.lit(1.0)))
-        .drop("text")
-    )
-    neighbours = _neighbourhoods(_rarest_blocks(nodes, store), store)
+    # The sketches are as large as the texts, so they go before any text is fetched.
+    with workspace(docs.sparkSession) as store_briefly:
+        sketched = store_briefly(
+            with_fields(texts, sketch)
+            .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("load", F.least(share_of_chunk, F.lit(1.0)))
+            .drop("text")
+        )
+        firsts = (F.min(name).alias(name) for name in ("node", "doc_id", "n_shingles", "load"))
+        nodes = store(sketched.groupBy("digest").agg(*firsts))
+        shared = _shared_blocks(sketched, store).join(nodes.select("node"), "node", "left_semi")
+    neighbours = _neighbourhoods(store(_rarest_blocks(shared)), store)
     members = store(neighbours.join(nodes.select("node", "digest", "load"), "node"))
-    return nodes, members, store(texts.join(members, "digest", "left_semi").drop("doc_id"))
+    wanted = possibly_among(texts, members, "digest")
+    return nodes, members, store(wanted.groupBy("digest").agg(F.first("text").alias("text")))
 
 
-def _rarest_blocks(nodes: DataFrame, store: Store) -> DataFrame:
+def _shared_blocks(sketched: DataFrame, store: Store) -> DataFrame:
+    """The blocks of each node that another has too, with the ``count`` of those that have it.
+
+    This is the one step that shuffles every block. It takes a range of them at a time, so that the
+    files of one wave are freed before the next. The few busy blocks are counted without a shuffle.
+    """
+    blocks = sketched.select("node", F.inline("bands")).select(
+        "node", "band", "must_match", F.explode("blocks").alias("block")
+    )
+    busy_keys = BusyKeys(blocks, ["block"])
+    ordinary, busy = busy_keys.split(blocks)
+    waves = [
+        ordinary.where(F.pmod(F.shiftright("block", 32), F.lit(N_WAVES)) == wave)
+        .withColumn("count", F.count("*").over(Window.partitionBy("block")))
+        .where(F.col("count") > 1)
+        for wave in range(N_WAVES)
+    ]
+    if busy_keys:
+        waves.append(busy.join(F.broadcast(busy.groupBy("block").count()), "block"))
+    return reduce(DataFrame.unionByName, map(store, waves))
+
+
+def _rarest_blocks(shared: DataFrame) -> DataFrame:
     """The blocks that each node is joined on, and how ``typical`` its blocks are of the corpus.
 
     A link shares ``must_match`` blocks, so the rarest of them is not among the commonest
     ``must_match - 1`` of either end. Most texts share fewer blocks than that and drop out here.
     """
-    blocks = nodes.select("node", F.inline("bands")).select(
-        "node", "band", "must_match", F.explode("blocks").alias("block")
-    )
-    shared = store(blocks.groupBy("block").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("count"), "block")
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = blocks.join(shared, "block").withColumns(
+    ranked = shared.withColumns(
         {"rank": F.row_number().over(commonest_first), "typical": F.sum("count").over(whole)}
     )
-    return store(ranked.where("rank >= must_match").select("block", "node", "typical"))
+    return ranked.where("rank >= must_match").select("block", "node", "typical")
 
 
 def _neighbourhoods(blocks: DataFrame, store: Store) -> DataFrame:
@@ -182,8 +205,8 @@ def _connect(
     components = connected_components(store(_verify(tiles, contents, similarity)), store)
 
     divided = members.join(sizes.where(F.col("n_chunks") > 1), "pivot", "left_semi")
-    tiles = _chunks_with_strays(store(with_roots(divided, components)), store)
-    further_links = store(_verify(tiles, contents, similarity))
+    tiles = store(_chunks_with_strays(store(with_roots(divided, components)), store))
+    further_links = store(_verify(tiles, possibly_among(contents, tiles, "digest"), similarity))
     if further_links.isEmpty():
         return components
     return connected_components(components.unionByName(further_links), store)

@@ -18,6 +18,8 @@ from worthline.operators.joins import salted_join
 from worthline.sources.storage import pin, temporary_folder
 
 MAX_BROADCAST_BYTES = 16 << 20
+# Of 64 bits each, which with their numbers make 16 MB at most.
+FILTER_CELLS = 1 << 20
 
 STEP_SETTINGS = {
     # Once a step is stored, nothing reads its shuffle files again.
@@ -68,6 +70,19 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, table.hint("merge"), [key])
 
 
+def possibly_among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``table``, and a few more, found without shuffling ``rows``.
+
+    The keys are broadcast as a bit filter of fixed size. A fuller one lets more rows through.
+    """
+    hashed = F.xxhash64(key)
+    cell = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    cells = table.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(cells), is_set, "left_semi")
+
+
 def lookup_side(table: DataFrame) -> DataFrame:
     """Store ``table`` for a join on each row's own key: broadcast if small, else shuffled."""
     stored = pin(table)
