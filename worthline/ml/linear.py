@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,7 @@ class LeastSquares:
 
     def fit(self, sets: TrainingSets) -> dict[str, LinearModel]:
         """One model per training set."""
-        products = cross_products(sets.rows).toArrow().sort_by("part")
+        products = cross_products(sets).toArrow().sort_by("part")
         return {
             name: self._solve(products.filter(pc.field("part").isin(parts)))
             for name, parts in sets.parts.items()
@@ -118,23 +119,31 @@ class LeastSquares:
         return LinearModel(intercept=float(terms[ONE]), weights=terms[FIRST_SLOT:].tolist())
 
 
-def cross_products(rows: DataFrame) -> DataFrame:
+def cross_products(sets: TrainingSets) -> DataFrame:
     """Per ``part`` and pair of terms that occur together: the ``total`` of their products.
 
     The terms are ``row`` and ``column``, the lower one first. ``place`` is where ``row`` stands
     among a sparse row's entries, which is the same for the slots of one input.
+
+    Rows with the same categories have the same terms. Their products are summed side by side, and
+    only those sums, not the rows, are spread into pairs.
     """
-    slots = F.transform("features.indices", lambda index: index + FIRST_SLOT)
+    slots = F.transform("indices", lambda index: index + FIRST_SLOT)
     terms = F.concat(F.array(F.lit(ONE), F.lit(LABEL)), slots)
-    values = F.concat(F.array(F.lit(1.0), "label"), "features.values")
-    product = F.col("values")[F.col("place")] * F.col("values")[F.col("other_place")]
+    values = ["1d", "label", *(f"get(`values`, {place})" for place in range(sets.n_entries))]
+    sums = ", ".join(
+        f"struct({one} AS place, {other} AS other, sum({values[one]} * {values[other]}) AS total)"
+        for one, other in combinations_with_replacement(range(len(values)), 2)
+    )
     return (
-        rows.select("part", "features.size", terms.alias("terms"), values.alias("values"))
-        .select("*", F.posexplode_outer("terms").alias("place", "row"))
-        .select("*", F.posexplode_outer("terms").alias("other_place", "column"))
-        .where(F.col("place") <= F.col("other_place"))
+        sets.rows.select("part", "label", "features.*")
+        .groupBy("part", "size", "indices")
+        .agg(F.expr(f"array({sums})").alias("sums"))
+        .select("part", "size", terms.alias("terms"), F.inline_outer("sums"))
+        .withColumns({"row": F.get("terms", "place"), "column": F.get("terms", "other")})
+        .where(F.isnotnull("column"))
         .groupBy("part", "size", "place", "row", "column")
-        .agg(F.sum(product).alias("total"))
+        .agg(F.sum("total").alias("total"))
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.aggregates import total
@@ -76,16 +76,18 @@ def _bin_counts(rows: DataFrame, inputs: Sequence[str], identifiers: Sequence[st
 
     numbers, keys = cells(measured, "double"), ["target", "input_name"]
     edges = Lookup(exact_quantiles(numbers.where(F.isnull("month")), keys, "value", N_BINS), keys)
-    n_exceeded = sum(
-        F.when(F.col("value") - F.col("quantiles")[edge] > EDGE_TOLERANCE, 1).otherwise(0)
-        for edge in range(N_BINS - 1)
-    )
-    bin_name = F.when(F.isnotnull("value"), n_exceeded).cast("string")
+    bin_name = decile_bin(F.col("value"), F.col("quantiles")).cast("string")
     binned = edges.attach(numbers).withColumn("value", bin_name).drop("quantiles")
     named = cells([name for name in inputs if name not in measured], "string")
     return binned.unionByName(named).groupBy(*keys, "month", F.col("value").alias("bin")).count()
 
 
+def decile_bin(value: Column, edges: Column) -> Column:
+    """The number of edges that a value exceeds, or null for null."""
+    exceeds = (value - F.get(edges, edge) > EDGE_TOLERANCE for edge in range(N_BINS - 1))
+    return F.when(value.isNotNull(), sum(F.when(each, 1).otherwise(0) for each in exceeds))
+
+
 def input_collinearity(design: Design) -> DataFrame:
     """Per target and numeric input: how closely it follows the label and the other such inputs.
 
@@ -95,7 +97,7 @@ def input_collinearity(design: Design) -> DataFrame:
     """
     encodings = {name: each.without(each.inputs()[1]) for name, each in design.encodings.items()}
     sets = TrainingSets(encode_each(design.train, "target", encodings), "target")
-    products = cross_products(sets.rows).collect()
+    products = cross_products(sets).collect()
     found = []
     for target, summary in sets.summaries.items():
         names, _ = encodings[target].inputs()

@@ -50,8 +50,10 @@ class TrainingSets:
         self.spark = encoded.sparkSession
         features = as_sparse(encoded).alias("features")
         rows = pin(encoded.select(F.col(by).alias("part"), "uid", features, "label"))
-        figures = rows.groupBy("part").agg(F.count("*"), F.avg("label"), F.stddev_pop("label"))
-        found = {part: SetSummary(*rest) for part, *rest in sorted(figures.collect())}
+        figures = F.count("*"), F.avg("label"), F.stddev_pop("label")
+        per_part = rows.groupBy("part").agg(F.max(F.size("features.values")), *figures).collect()
+        found = {part: SetSummary(*rest) for part, _, *rest in sorted(per_part)}
+        self.n_entries = max((n_entries for _, n_entries, *_ in per_part), default=0)
         wanted = {part: [part] for part in found} if unions is None else unions
         self.parts = {
             name: present
