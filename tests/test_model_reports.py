@@ -98,6 +98,10 @@ COLUMNS = {
         "target string, dimension string, segment string",
         "n_rows bigint, mae double, position int",
     ),
+    "error_slices": (
+        "target string, slice string",
+        "n_conditions int, n_rows bigint, mae double, parent_mae double, error_share double",
+    ),
     "gain_importance": (
         "slot string",
         "slot_index int, n_splits bigint, importance double, position int",

@@ -38,7 +38,8 @@ def _number(name: str) -> str:
     return f"nanvl(double(`{name}`), null)"
 
 
-def _category(rows: DataFrame, name: str) -> Column:
+def category_text(rows: DataFrame, name: str) -> Column:
+    """A categorical input, with flags spelled ``True`` and ``False``."""
     is_flag = isinstance(rows.schema[name].dataType, BooleanType)
     return F.when(F.col(name), "True").when(~F.col(name), "False") if is_flag else F.col(name)
 
@@ -115,7 +116,7 @@ def category_counts(train: DataFrame, by: str, inputs: Sequence[str]) -> DataFra
     Nulls are filled with the commonest category, the lowest on ties.
     """
     _, categorical = column_roles(train, inputs)
-    values = [_category(train, name) for name in categorical]
+    values = [category_text(train, name) for name in categorical]
     counts = _cells(train, by, values, "string").groupBy(by, "place", "value").count()
     is_known = F.isnotnull("value")
     # One row per group and input, whatever the data holds.
@@ -223,7 +224,8 @@ def _encode(rows: DataFrame, chosen: Column, encodings: Mapping[str, Encoding])
     for place, name in enumerate(categorical):
         fill = learned("categorical", lambda entries: entries[place][1], "string")
         categories = learned("categorical", lambda entries: entries[place][2], "array<string>")
-        indices.append(size + _place_in(categories, F.coalesce(_category(rows, name), fill), most))
+        category = F.coalesce(category_text(rows, name), fill)
+        indices.append(size + _place_in(categories, category, most))
         size += learned("categorical", lambda entries: len(entries[place][2]), "int")
 
     scaling = learned("numeric", lambda entries: [e[1:] for e in entries], "array<array<double>>")

@@ -1,10 +1,13 @@
 """Why the models predict what they do, and where they err, on the holdout period."""
 
+from functools import partial, reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.ml import importance, shapley
+from worthline.concurrency import run_all
+from worthline.ml import importance, shapley, slices
 from worthline.ml.design import Design
 from worthline.ml.evaluation import worst_segments
 from worthline.ml.learners import RIDGE, TUNED_BOOSTING, Learner
@@ -33,6 +36,20 @@ def segment_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return worst_segments(predict_each(design.holdout, "target", design.fit(RIDGE)), SEGMENTS)
 
 
+def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of up to three input values on which each target's ridge model errs most."""
+    design = Design(stored_features(spark, data_dir))
+    scored = predict_each(design.holdout, "target", design.fit(RIDGE))
+
+    def search(target: str) -> DataFrame:
+        is_own = F.col("target") == target
+        found = slices.error_slices(design.train.where(is_own), scored.where(is_own), design.inputs)
+        return found.select(F.lit(target).alias("target"), "*")
+
+    searches = (partial(search, target) for target in design.targets)
+    return reduce(DataFrame.union, run_all(spark, *searches))
+
+
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot's share of the error that the boosted acquisition-cost model removes."""
     model, _ = _cost_model(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthline.operators import attribution, channels, sketches, targets
+from worthline.operators import attribution, channels, journeys, sketches, targets
 from worthline.queries.inputs import typed_logs
 
 
@@ -30,6 +30,11 @@ def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.compare_attribution_rules(logs.visits, logs.orders)
 
 
+def journey_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first purchases that rest on each source, by whole visit paths, and their cost."""
+    return journeys.journey_attribution(*typed_logs(spark, data_dir))
+
+
 def conversion_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days and visits buyers take to convert, per last-touch source."""
     logs = typed_logs(spark, data_dir)
