@@ -26,9 +26,9 @@ from worthline.shipping import ship_package
 from worthline.sources.storage import pin
 from worthline.sources.tables import small_table
 
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 2_000
 # What this many blocks leave open makes up one block of the next round.
-BLOCKS_MERGED = 100
+BLOCKS_MERGED = 20
 
 
 @dataclass(frozen=True)
