@@ -56,7 +56,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``pattern``, ``valid_from`` and ``valid_to``. The rule with the longest host decides, then the
     one with the longest path, then a block, then the first list by name. Hosts match in any case;
     scheme, login, port, query and fragment play no part. A capture that no rule covers, or that
-    lacks a host or a time, is not blocked and has nulls for the rule.
+    lacks a host or a time, is not blocked and has nulls for the rule. A URL may be of any length.
     """
     pattern = F.col("pattern")
     rules = pin(
@@ -76,7 +76,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         *("list_name", "pattern", "valid_from", "valid_to"),
     )
     name = spare_name(captures, "decision")
-    distinct = captures.select(capture.alias("capture")).distinct()
+    # A capture becomes many patterns, so its size is no guide to the tasks that it needs.
+    n_tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = captures.select(capture.alias("capture")).distinct().repartition(n_tasks)
     decisions = (
         join_lookup(distinct.withColumn("pattern", F.explode(patterns)), rules, "pattern")
         .where(fetched_at >= F.col("valid_from"))
