@@ -61,7 +61,8 @@ def group_spellings(counts: DataFrame, min_ratio: float = MIN_RATIO) -> DataFram
     ends at its ``root``.
 
     Rows of the same word are added up. Null and empty words, and words whose count is null or not
-    positive, are left out. Further columns are ignored, and no words give no rows.
+    positive, are left out. No word may hold the terminator, U+0000. Further columns are ignored,
+    and no words give no rows.
     """
     if min_ratio <= 1:
         raise ValueError("min_ratio must be above 1, or two words could be each other's form.")
