@@ -1,3 +1,6 @@
+import socket
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -6,6 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from tests import plain_models
 from tests.helpers import by_key
 from tests.plain_models import staged_predictions
+from worthline import short_tasks
 from worthline.ml import boosting, histograms, shapley
 from worthline.ml.binning import learn_bins
 from worthline.ml.boosting import BoostedTrees, Fit, boost
@@ -14,6 +18,7 @@ from worthline.ml.importance import gain_importance
 from worthline.ml.learners import RANDOM_FOREST, MLlibLearner, fit_learners
 from worthline.ml.training_sets import TrainingSets
 from worthline.ml.trees import TreeEnsemble
+from worthline.sources.storage import shared_folder
 from worthline.sources.tables import small_table
 
 INPUTS = ["a", "b", "c", "d", "unused"]
@@ -172,6 +177,24 @@ def test_a_fit_survives_losing_all_its_cached_blocks(spark, rows, fitted, monkey
     assert_same_trees(found["set", LONGER].model(), fitted["longer"]["set"])
 
 
+def test_a_fit_keeps_one_checkpoint_at_a_time_and_leaves_none(spark, rows, monkeypatch):
+    def checkpoints():
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 10)
+    seen = []
+    boost(as_sets(rows), [Fit("set", LONGER)], report=lambda _: seen.append(checkpoints()))
+    assert [len(later - seen[0]) for later in [*seen[1:], checkpoints()]] == [1, 1, 1, 0]
+
+
+def test_shortening_delays_leaves_every_file_open(tmp_path, monkeypatch):
+    with socket.socket() as unconnected, open(tmp_path / "log", "w") as file:
+        monkeypatch.setattr(short_tasks, "FIRST_DESCRIPTORS", [file.fileno(), unconnected.fileno()])
+        short_tasks.shorten_delays()
+        assert unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY)
+        print("still open", file=file, flush=True)
+
+
 def test_bins_are_exact_quantiles_and_a_common_value_has_its_own(spark):
     features = np.zeros((1000, 5))
     features[:, 0], features[:400, 1] = np.arange(1000) ** 2, np.arange(-200, 200)

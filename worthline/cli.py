@@ -130,6 +130,12 @@ def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def _curve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the training error of a target's longest boosted model after each tree."""
+    periods = _group(Periods, args)
+    return training.write_training_curve(spark, args.features, args.target, args.output, periods)
+
+
 def _diagnose(spark: SparkSession, args: Arguments) -> DataFrame:
     """Explain a boosted model on the holdout period."""
     periods = _group(Periods, args)
@@ -170,6 +176,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame], Sequen
     "train": (_train, ["features", "target", "models", "forest_depth", *PERIODS]),
     "leaderboard": (_leaderboard, ["features", "models", *PERIODS]),
     "tune": (_tune, ["features", "target", "models", "output", *PERIODS, *GRID]),
+    "curve": (_curve, ["features", "target", "output", *PERIODS]),
     "diagnose": (_diagnose, ["features", "target", "models", "model", "output", *PERIODS]),
     "score": (_score, ["features", "models", "model", "output", *PERIODS]),
     "run-all": (_run_all, [*RAW_LOGS, "folder", "forest_depth", *SPANS, *PERIODS, *GRID]),

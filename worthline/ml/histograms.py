@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from worthline.ml.binning import Bins
 from worthline.shipping import ship_package
 from worthline.short_tasks import shorten_delays
-from worthline.sources.storage import use_shared_folder
+from worthline.sources.storage import remove_checkpoint, use_shared_folder
 
 # Work is counted in residuals: rows times fits.
 RESIDUALS_PER_BLOCK = 1 << 17
@@ -173,7 +173,7 @@ class BinnedRows:
     def __init__(
         self, rows: DataFrame, starts: Mapping[str, tuple[Bins, Sequence[Start]]], n_residuals: int
     ):
-        spark = rows.sparkSession
+        self._spark = spark = rows.sparkSession
         ship_package(spark)
         use_shared_folder(spark)
         n_cores = spark.sparkContext.defaultParallelism
@@ -184,7 +184,7 @@ class BinnedRows:
         ranges = wanted.repartitionByRange(n_tasks, "group", "uid")
         make_blocks = partial(_first_blocks, spark.sparkContext.broadcast(starts))
         self._depth = max(1, math.ceil(math.log(n_tasks, MERGED_AT_ONCE)))
-        self._n_rounds, self._cached = 0, []
+        self._n_rounds, self._cached, self._checkpointed = 0, [], []
         self._keep(ranges.sortWithinPartitions("group").rdd.mapPartitions(make_blocks))
 
     def __enter__(self) -> "BinnedRows":
@@ -212,11 +212,14 @@ class BinnedRows:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         if self._n_rounds % ROUNDS_PER_CHECKPOINT == 0:
             blocks.checkpoint()
+            self._checkpointed.append(blocks)
         self._n_rounds += 1
 
     def _free(self, n_kept: int) -> None:
         while len(self._cached) > n_kept:
             self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > n_kept:
+            remove_checkpoint(self._spark, self._checkpointed.pop(0))
 
 
 def _first_blocks(starts: Broadcast, rows: Iterable[Row]) -> Iterator[Block]:

@@ -22,6 +22,10 @@ def shorten_delays() -> None:
     """
     _spare_loaded_modules()
     for number in FIRST_DESCRIPTORS:
-        with suppress(OSError), socket.fromfd(number, socket.AF_INET, socket.SOCK_STREAM) as link:
-            for name in PROMPT_OPTIONS:
-                link.setsockopt(socket.IPPROTO_TCP, getattr(socket, name), 1)
+        with suppress(OSError):
+            connection = socket.socket(fileno=number)
+            try:
+                for name in PROMPT_OPTIONS:
+                    connection.setsockopt(socket.IPPROTO_TCP, getattr(socket, name), 1)
+            finally:
+                connection.detach()

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import urlparse
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -68,6 +69,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def remove_checkpoint(spark: SparkSession, rows: RDD) -> None:
+    """Remove the files that an RDD was checkpointed to, if it was. It is of no use afterwards."""
+    if folder := rows.getCheckpointFile():
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path as a Hadoop object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
