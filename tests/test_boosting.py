@@ -188,6 +188,7 @@ def test_a_fit_keeps_one_checkpoint_at_a_time_and_leaves_none(spark, rows, monke
 
 
 def test_shortening_delays_leaves_every_file_open(tmp_path, monkeypatch):
+    monkeypatch.setattr(short_tasks, "_spare_loaded_modules", lambda: None)
     with socket.socket() as unconnected, open(tmp_path / "log", "w") as file:
         monkeypatch.setattr(short_tasks, "FIRST_DESCRIPTORS", [file.fileno(), unconnected.fileno()])
         short_tasks.shorten_delays()
