@@ -86,6 +86,22 @@ def test_captures_are_judged_as_of_their_fetch(spark, table, run):
     assert [row.blocked for row in judged.orderBy("fetched_at").collect()] == [False, True]
 
 
+def test_spellings_openings_and_a_mix(spark, table, run):
+    rows = [(1, "a", "rivers " * 5), (2, "b", "rivets and so on too")]
+    docs = table("docs", rows, "doc_id long, source string, text string")
+    forms = spark.read.parquet(run("group-spellings", docs, "--min-count", "1"))
+    assert dict(forms.select("word", "root").collect()) == {"rivers": "rivers", "rivets": "rivers"}
+
+    weights = table("weights", [("a", 2.0), ("b", 1.0)], "source string, weight double")
+    mixed = spark.read.parquet(run("mix", docs, "--weights", weights))
+    assert sorted(mixed.collect()) == [rows[0], *rows]
+
+    rows = [(1, 0, "user", "Hello there"), (2, 0, "user", "Hello there"), (2, 1, "bot", "Hi")]
+    turns = table("turns", rows, "conv_id long, turn long, role string, text string")
+    nodes = spark.read.parquet(run("share-prefixes", turns)).select("depth", "saved_tokens")
+    assert dict(nodes.collect()) == {0: 2, 1: 2, 2: 0}
+
+
 def test_an_existing_output_is_left_alone(spark, table, run):
     docs = table("output-0", [(1, PROSE)], "doc_id long, text string")
     with pytest.raises(SystemExit):

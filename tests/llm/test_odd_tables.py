@@ -10,6 +10,7 @@ from tests.llm.test_url_filters import ENTRIES
 from worthline.llm import decontamination, near_duplicates, pii, quality, secret_scan, tables
 from worthline.llm.bpe import encode_documents
 from worthline.llm.html_extraction import extract_main_text
+from worthline.llm.mixing import Recipe, draw_mix, measure_documents, take_mix
 from worthline.llm.token_counts import count_tokens
 from worthline.llm.tokenizer_files import tokenizer_path
 from worthline.llm.toxicity import ToxicityModel
@@ -37,6 +38,10 @@ def count(docs):
     return count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), cache)
 
 
+def mix_all_once(docs):
+    return take_mix(docs, draw_mix(measure_documents(docs), {None: 1}, Recipe(epochs=1)))
+
+
 # Each operator, and how many of the odd rows it removes.
 OPERATORS = {
     "scan": (lambda docs: secret_scan.scan_secrets(docs).findings, 0),
@@ -54,6 +59,7 @@ OPERATORS = {
     "decontaminate": (lambda docs: decontamination.drop_contaminated(docs, benchmark(docs)), 1),
     "find": (pii.find_personal_data, 0),
     "anonymise": (pii.redact_personal_data, 0),
+    "mix": (mix_all_once, 0),
 }
 
 

@@ -26,6 +26,10 @@ def is_open(chances: np.ndarray) -> np.ndarray:
     return (chances > 0) & (chances < 1)
 
 
+def _snapped(chances: np.ndarray) -> np.ndarray:
+    return np.where(np.abs(chances - chances.round()) < SETTLED_WITHIN, chances.round(), chances)
+
+
 def draw(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Fly and land, giving 1 for the units that are drawn and 0 for the others.
 
@@ -54,7 +58,7 @@ def fly(
 
     Large units are settled first, so that what is left for the landing is small.
     """
-    chances = chances.astype(float)
+    chances = _snapped(chances)
 
     def open_units() -> np.ndarray:
         units = np.flatnonzero(is_open(chances))
@@ -83,7 +87,7 @@ def _fly_columns(
         forward, backward = _room(now, direction), _room(now, -direction)
         goes_forward = rng.random(len(teams)) * (forward + backward) < backward
         now += np.where(goes_forward, forward, -backward) * direction
-        chances[:, teams] = np.where(np.abs(now - now.round()) < SETTLED_WITHIN, now.round(), now)
+        chances[:, teams] = _snapped(now)
     return chances
 
 
