@@ -11,6 +11,7 @@ from worthline.ml.histograms import BinnedRows
 from worthline.operators import joins
 from worthline.queries.inputs import stored_features_path
 from worthline.session import build_session
+from worthline.sources import batch_tables
 from worthline.sources.schemas import LOG_SCHEMAS
 from worthline.sources.tables import LOG_TABLES, read_features
 
@@ -100,6 +101,22 @@ def passes(monkeypatch):
     return made
 
 
+@pytest.fixture
+def history_reads(monkeypatch):
+    """The number of rows in each read of a customer history, whose buckets are made tiny."""
+    sizes, read = [], batch_tables.BucketedTable.read
+
+    def counted(table, *args, **options):
+        rows = read(table, *args, **options)
+        if table.path.endswith("history"):
+            sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(batch_tables, "ROWS_PER_BUCKET", 40)
+    monkeypatch.setattr(batch_tables.BucketedTable, "read", counted)
+    return sizes
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Let a few rows make a key busy, a table too large to broadcast, and a task of their own."""

@@ -8,6 +8,7 @@ from worthline.plans import refresh
 from worthline.plans.order_ledger import OrderLedger
 from worthline.plans.stages import run_stage
 from worthline.queries.sql import statement
+from worthline.sources import batch_tables
 from worthline.sources.batch_tables import KeyedTable
 from worthline.sources.schemas import RAW_FIELDS, Logs, raw_schema
 from worthline.sources.tables import LOG_TABLES, read_logs, small_table, table_paths
@@ -75,6 +76,37 @@ def test_a_refresh_survives_a_stop_and_a_repeat_and_equals_a_full_build(
         assert_matches_sql(table.read(), connect(odd_data, LOG_TABLES), whole)
 
 
+def test_refreshes_in_time_order_read_no_history_and_a_resent_row_reads_little(
+    spark, small_data, tmp_path, history_reads, monkeypatch
+):
+    monkeypatch.setattr(batch_tables, "ROWS_PER_BUCKET", 100)
+    logs = read_logs(spark, table_paths(small_data))
+    periods = [
+        F.expr(f"int({time} >= '2017-07-01') + int({time} >= '2018-01-01')")
+        for time in ("start_ts", "buy_ts", "dt")
+    ]
+    table = refresh.RefreshableFeatures(spark, str(tmp_path))
+    whole = connect(small_data, LOG_TABLES), statement("feature_dataset")
+    for number in range(3):
+        table.merge(Logs(*(log.where(period == number) for log, period in zip(logs, periods))))
+    assert_matches_sql(table.read().drop("is_new"), *whole)
+    assert sum(history_reads) == 0
+
+    resent = logs.visits.dropna().orderBy("uid", "line_no").limit(1)
+    table.merge(Logs(resent, logs.orders.limit(0), logs.costs.limit(0)))
+    assert_matches_sql(table.read().drop("is_new"), *whole)
+    assert 0 < sum(history_reads) < logs.visits.count() / 4
+
+
+def test_refreshes_in_no_order_equal_a_full_build(spark, small_data, tmp_path):
+    logs = read_logs(spark, table_paths(small_data))
+    table = refresh.RefreshableFeatures(spark, str(tmp_path))
+    for number in range(3):
+        table.merge(Logs(*(log.where(f"pmod(hash(*), 3) = {number}") for log in logs)))
+    whole = connect(small_data, LOG_TABLES), statement("feature_dataset")
+    assert_matches_sql(table.read().drop("is_new"), *whole)
+
+
 def test_the_ledger_counts_resent_orders_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     # Made-up deliveries: the second respells an order of the first and holds a spoiled one.
     first = [(1, "7", "2017-01-02", "10"), (2, "8", "2017-01-03", "1")]

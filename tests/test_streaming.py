@@ -12,6 +12,9 @@ from worthline.sources.tables import small_table
 from worthline.streaming import targets, traffic
 from worthline.streaming.runner import STATE_PROVIDER, read_landing_folder
 
+# Many more customers than a history has buckets under ``history_reads``.
+CROWD = range(400)
+
 
 class Landing:
     """A folder that files arrive in, each of which becomes a batch of ``stream``."""
@@ -112,6 +115,44 @@ def test_late_rows_change_the_source_or_remove_the_buyer(spark, visits, orders,
     assert priced() == [(1, 2, 8.0)]
 
 
+def test_values_read_history_only_for_a_customer_whose_orders_a_late_visit_divides(
+    visits, orders, folder, history_reads
+):
+    def values():
+        job = targets.keep_lifetime_values(visits.stream, orders.stream, folder)
+        return dict(job.when_done().select("uid", "ltv_180").collect())
+
+    visits.deliver([visit(uid, "2017-03-01") for uid in CROWD])
+    orders.deliver([(uid, at("2017-03-02"), 1.0) for uid in CROWD])
+    # Everyone's first visit moves, and they order again, in and after the horizon, and resend one.
+    visits.deliver([visit(uid, "2017-02-27") for uid in CROWD])
+    orders.deliver([(uid, at(day), 1.0) for uid in CROWD for day in ("2017-03-02", "2017-08-01")])
+    orders.deliver([(uid, at("2018-01-01"), 1.0) for uid in CROWD])
+    assert values() == dict.fromkeys(CROWD, 2.0) and sum(history_reads) == 0
+    visits.deliver([visit(7, "2017-01-01"), *(visit(uid, "2018-02-01") for uid in CROWD)])
+    assert values() == dict.fromkeys(CROWD, 2.0) | {7: 1.0}
+    assert 0 < sum(history_reads) < 3 * len(CROWD) / 8
+
+
+def test_costs_read_history_only_for_a_buyer_whose_visits_a_late_order_divides(
+    spark, visits, orders, folder, history_reads
+):
+    costs = small_table(spark, [], LOG_SCHEMAS.costs)
+
+    def sources():
+        job = targets.keep_acquisition_costs(visits.stream, orders.stream, costs, folder)
+        return dict(job.when_done().select("uid", "source_id").collect())
+
+    visits.deliver([visit(uid, f"2017-03-0{day}", day) for uid in CROWD for day in (1, 2, 3)])
+    sources()
+    orders.deliver([(uid, at("2017-03-04"), 1.0) for uid in CROWD])
+    assert sources() == dict.fromkeys(CROWD, 3) and sum(history_reads) == 0
+    visits.deliver([visit(uid, "2017-03-05", 5) for uid in CROWD])
+    orders.deliver([(7, at("2017-03-02"), 1.0)])
+    assert sources() == dict.fromkeys(CROWD, 3) | {7: 2}
+    assert 0 < sum(history_reads) < 3 * len(CROWD) / 8
+
+
 def test_a_late_visit_corrects_its_own_day_once(spark, visits, folder):
     booked = [(1, at("2017-01-01"), 5.0)] * 2 + [(1, at("2017-01-01 09:00"), 1.0)]
     costs = small_table(spark, booked, LOG_SCHEMAS.costs)

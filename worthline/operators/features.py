@@ -2,7 +2,7 @@
 
 It is built in two steps. ``visitor_profiles`` holds all that depends on a visitor's own rows
 alone and does the heavy work. ``features_from_profiles`` adds what depends on everybody else and
-on the costs. An incremental refresh repeats the first step only for visitors with new rows.
+on the costs. An incremental refresh gets its profiles from ``running_profiles`` instead.
 """
 
 from functools import partial

@@ -1,10 +1,8 @@
-"""Everyone's visits and orders so far, for jobs that recompute only the customers with news."""
+"""Everyone's rows so far, for the few customers whose summary cannot take in a late row."""
 
-from collections.abc import Callable
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from worthline.operators.cleaning import distinct_rows
 from worthline.operators.joins import Lookup
@@ -12,60 +10,37 @@ from worthline.sources.batch_tables import BucketedTable
 from worthline.sources.schemas import LINE_NO
 from worthline.sources.storage import pin
 
-Condense = Callable[[DataFrame], DataFrame]
-
 
 def as_events(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Complete visits and orders as one table; the orders are the rows with a ``buy_ts``."""
     return visits.unionByName(orders.drop(LINE_NO), allowMissingColumns=True)
 
 
-class Touched(NamedTuple):
-    """The ``uid`` of each customer in a batch, and all their visits and orders so far."""
-
-    customers: DataFrame
-    visits: DataFrame
-    orders: DataFrame
+def events_like(events: DataFrame, log: DataFrame) -> DataFrame:
+    """The visits or the orders among ``as_events``, whichever ``log`` holds, in its columns."""
+    is_order = F.isnotnull("buy_ts")
+    return events.where(is_order if "buy_ts" in log.columns else ~is_order).select(log.columns)
 
 
 class CustomerHistory:
-    """A stored table of events with the columns of ``visits`` and ``orders``, bucketed by ``uid``.
+    """A stored table of events, bucketed by ``uid``, that every batch adds to and few read."""
 
-    A job that needs less than every distinct row, such as only each customer's earliest, says so
-    with ``keep_visits`` and ``keep_orders``.
-    """
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._events = BucketedTable(
+            spark, path, schema, ["uid"], lambda rows: distinct_rows(rows.drop("batch"))
+        )
 
-    def __init__(
-        self,
-        path: str,
-        visits: DataFrame,
-        orders: DataFrame,
-        keep_visits: Condense = distinct_rows,
-        keep_orders: Condense = distinct_rows,
-    ):
-        self.visit_columns, self.keep_visits = visits.columns, keep_visits
-        self.order_columns, self.keep_orders = orders.drop(LINE_NO).columns, keep_orders
-        schema = as_events(visits, orders).schema
-        self.events = BucketedTable(visits.sparkSession, path, schema, ["uid"], self._condense)
+    def record(self, batch: int, events: DataFrame) -> DataFrame:
+        """Store a batch's distinct events, and return them."""
+        return self._events.write(batch, distinct_rows(events))
 
-    def record(self, batch: int, events: DataFrame) -> Touched:
-        """Store a batch of ``as_events`` and gather the history of the customers in it.
+    def recall(self, customers: DataFrame, before: int) -> DataFrame:
+        """The events of some distinct ``uid`` in earlier batches. An event may come repeatedly.
 
         Only their buckets are read, and only their own rows are shuffled if they are few.
         """
-        theirs = self.events.write(batch, self._condense(events))
-        customers = theirs.select("uid").distinct()
-        if batch:
-            nearby = self.events.read(before=batch, near=theirs).drop("batch")
-            theirs = theirs.unionByName(pin(Lookup(customers, ["uid"]).attach(nearby, "left_semi")))
-        return Touched(customers, *self._split(theirs))
-
-    def _split(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (
-            events.where(F.isnull("buy_ts")).select(self.visit_columns),
-            events.where(F.isnotnull("buy_ts")).select(self.order_columns),
-        )
-
-    def _condense(self, events: DataFrame) -> DataFrame:
-        visits, orders = self._split(events)
-        return as_events(self.keep_visits(visits), self.keep_orders(orders))
+        wanted = customers.select("uid")
+        if before == 0 or wanted.isEmpty():
+            return self._events.read(before=0).drop("batch")
+        nearby = self._events.read(before, near=wanted).drop("batch")
+        return pin(Lookup(wanted, ["uid"]).attach(nearby, "left_semi"))

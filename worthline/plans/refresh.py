@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from worthline.concurrency import run_all
 from worthline.operators.cleaning import complete_rows, distinct_rows
-from worthline.operators.features import Spans, features_from_profiles, visitor_profiles
+from worthline.operators.features import Spans, features_from_profiles
+from worthline.operators.running_profiles import extend_profiles, late_customers, restarted
 from worthline.operators.targets import SpendWindows
-from worthline.plans.history import CustomerHistory, as_events
+from worthline.plans.history import CustomerHistory, as_events, events_like
 from worthline.sources.batch_tables import BucketedTable, batch_folder, written_batches
-from worthline.sources.schemas import FEATURE_COLUMNS, Logs
+from worthline.sources.schemas import FEATURE_COLUMNS, LINE_NO, Logs
+from worthline.sources.storage import pin
 from worthline.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -45,8 +47,9 @@ class RefreshableFeatures:
     def merge(self, new_rows: Logs[DataFrame]) -> DataFrame:
         """Take in more rows of the three typed logs; the first call builds the table.
 
-        Rows that were merged before change nothing. Only visitors with a new row are profiled
-        again, but recency, rates, acquisition cost and cohort values move for everyone.
+        Rows that were merged before change nothing. New rows are folded into the stored profiles,
+        and a customer's earlier rows are read only if a new one is no later than the last of them.
+        Recency, rates, acquisition cost and cohort values move for everyone.
         """
         version = max(self._versions(), default=-1) + 1
         visits, orders, new_costs = map(complete_rows, new_rows)
@@ -67,18 +70,22 @@ class RefreshableFeatures:
         return stored
 
     def _update_profiles(self, version: int, visits: DataFrame, orders: DataFrame) -> DataFrame:
-        history = CustomerHistory(f"{self.folder}/history", visits, orders)
-        touched = history.record(version, as_events(visits, orders))
-        profiles = visitor_profiles(touched.visits, touched.orders, self.spans.horizon_days)
-        path = f"{self.folder}/profiles"
+        """Store the next version of the running profiles, and return those of visitors."""
+        events, path = as_events(visits, orders), f"{self.folder}/profiles"
+        history = CustomerHistory(self.spark, f"{self.folder}/history", events.schema)
+        events, kept = history.record(version, events), None
+
+        def logs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return events_like(rows, visits), events_like(rows, orders.drop(LINE_NO))
+
+        if version:
+            previous = self.spark.read.parquet(batch_folder(path, version - 1))
+            late = pin(late_customers(previous, *logs(events)))
+            events = events.union(history.recall(late, before=version))
+            kept = restarted(previous, late, keep=["was_in_first"])
+        profiles = extend_profiles(kept, *logs(events), self.spans.horizon_days)
+        is_visitor = F.isnotnull("n_sessions")
         if version == 0:
-            return write_table(profiles.withColumn("is_new", F.lit(False)), batch_folder(path, 0))
-        previous = self.spark.read.parquet(batch_folder(path, version - 1))
-        profile = F.struct(*profiles.drop("uid").columns)
-        merged = (
-            previous.select("uid", profile.alias("old"), "is_new")
-            .join(profiles.select("uid", profile.alias("new")), "uid", "full")
-            .select("uid", F.coalesce("new", "old").alias("profile"), "is_new")
-            .select("uid", "profile.*", F.coalesce("is_new", F.lit(True)).alias("is_new"))
-        )
-        return write_table(merged, batch_folder(path, version))
+            profiles = profiles.withColumn("was_in_first", is_visitor)
+        stored = write_table(profiles, batch_folder(path, version))
+        return stored.where(is_visitor).withColumn("is_new", F.expr("was_in_first IS NOT TRUE"))

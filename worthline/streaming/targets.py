@@ -1,17 +1,24 @@
 """Lifetime value and acquisition cost, kept current from the visit and order streams.
 
-A late row can move a customer's first visit or first purchase back by any amount, so their earlier
-rows must stay at hand. These are kept in tables rather than in per-key streaming state, where one
-busy id would have to fit a single task. Each batch recomputes just the customers that it touches,
+A streaming aggregation keeps a summary of fixed size for each customer. It lives in Spark's state
+store, which looks up a batch's customers by key, and a busy id's rows are combined before they get
+there. The summary nearly always settles the customer's value, so a batch costs what it holds.
+
+It falls short only where news reaches back before a customer's horizon or first purchase, and they
+have rows on both sides of that moment. Those customers alone are recomputed from a stored history,
 with the operators of the batch jobs.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from worthline.concurrency import run_all
+from worthline.functions.times import days
 from worthline.operators.attribution import last_touches
 from worthline.operators.cleaning import complete_rows, distinct_rows
 from worthline.operators.targets import (
@@ -22,9 +29,29 @@ from worthline.operators.targets import (
     SpendWindows,
     lifetime_values,
 )
-from worthline.plans.history import Condense, CustomerHistory, as_events
+from worthline.operators.visitors import latest_visit
+from worthline.plans.history import CustomerHistory, as_events, events_like
 from worthline.sources.batch_tables import KeyedTable
-from worthline.streaming.runner import LiveTable, start
+from worthline.sources.storage import pin, temporary_folder
+from worthline.streaming.runner import LiveTable, first_arrivals, start
+
+Recall = Callable[[DataFrame], DataFrame]
+
+
+class Upkeep(NamedTuple):
+    """How a table with the ``columns`` after ``uid`` follows the streams.
+
+    ``summaries`` is the streaming aggregation, and ``details`` the stream whose rows are stored.
+    ``may_change`` picks the summaries to act on. It can use ``new_visit`` and ``new_order``, the
+    earliest times in the batch, and ``n_new_visits``. ``compute`` takes those summaries, the
+    batch's details, and a function that recalls some customers' earlier details.
+    """
+
+    columns: str
+    summaries: DataFrame
+    details: DataFrame
+    may_change: Column
+    compute: Callable[[DataFrame, DataFrame, Recall], DataFrame]
 
 
 def keep_lifetime_values(
@@ -35,15 +62,33 @@ def keep_lifetime_values(
     horizon_days: int = HORIZON_DAYS,
 ) -> LiveTable:
     """Keep each customer's first visit, and the number and revenue of orders in the horizon."""
-    return _keep_per_customer(
-        complete_rows(visits).select("uid", "start_ts"),
-        complete_rows(orders),
-        lambda *history: lifetime_values(*history, horizon_days),
-        f"first_session timestamp_ntz, n_orders bigint, {LTV} double",
-        folder,
-        every,
-        keep_visits=_earliest("start_ts"),
+    visits = complete_rows(visits).select("uid", "start_ts")
+    orders = complete_rows(orders).select("uid", "buy_ts", "revenue")
+    summaries = (
+        as_events(visits, first_arrivals(orders))
+        .groupBy("uid")
+        .agg(
+            F.min("start_ts").alias("first_session"),
+            F.count("buy_ts").alias("n_orders"),
+            F.sum("revenue").alias("revenue_total"),
+            F.min("buy_ts").alias("first_order"),
+            F.max("buy_ts").alias("last_order"),
+        )
     )
+    end = F.col("first_session") + days(horizon_days + 1)
+    is_news = (F.col("new_visit") == F.col("first_session")) | (F.col("new_order") < end)
+    all_count = F.col("last_order") < end
+
+    def compute(changed: DataFrame, new_orders: DataFrame, recall: Recall) -> DataFrame:
+        settled = changed.where(all_count).withColumnRenamed("revenue_total", LTV)
+        divided = changed.where(~all_count & (F.col("first_order") < end))
+        first_visits = divided.select("uid", F.col("first_session").alias("start_ts"))
+        values = lifetime_values(first_visits, new_orders.union(recall(divided)), horizon_days)
+        return values.union(settled.select(values.columns))
+
+    columns = f"first_session timestamp_ntz, n_orders bigint, {LTV} double"
+    upkeep = Upkeep(columns, summaries, orders, is_news & (F.col("n_orders") > 0), compute)
+    return _keep_per_customer(as_events(visits, orders), upkeep, folder, every)
 
 
 def keep_acquisition_costs(
@@ -56,42 +101,63 @@ def keep_acquisition_costs(
 ) -> LiveTable:
     """Keep each buyer's first purchase, its last-touch source and that source's spend after it.
 
-    ``costs`` is a table, read when the job starts. A buyer is priced whenever they get a new row.
+    ``costs`` is a table, read when the job starts. A buyer is priced whenever their first
+    purchase, or a visit up to it, arrives.
     """
     spend = SpendWindows(distinct_rows(complete_rows(costs)), spend_days)
-    return _keep_per_customer(
-        complete_rows(visits).select("uid", "start_ts", "source_id", "device"),
-        complete_rows(orders).select("uid", "buy_ts"),
-        lambda *history: spend.price(last_touches(*history), "source_id", "conversion_ts"),
-        f"conversion_ts timestamp_ntz, source_id bigint, {CAC} double",
-        folder,
-        every,
-        keep_orders=_earliest("buy_ts"),
+    visits = complete_rows(visits).select("uid", "start_ts", "source_id", "device")
+    events = as_events(visits, complete_rows(orders).select("uid", "buy_ts"))
+    summaries = events.groupBy("uid").agg(
+        F.min("buy_ts").alias("first_order"),
+        F.min("start_ts").alias("first_session"),
+        F.count("start_ts").alias("n_visits"),
+        latest_visit().alias("latest"),
     )
+    conversion = F.col("first_order")
+    is_news = (F.col("new_order") == conversion) | (F.col("new_visit") <= conversion)
+    is_divided = (F.col("first_session") <= conversion) & (F.col("latest.start_ts") > conversion)
 
+    def compute(changed: DataFrame, new_visits: DataFrame, recall: Recall) -> DataFrame:
+        earlier = recall(changed.where(is_divided & (F.col("n_visits") > F.col("n_new_visits"))))
+        candidates = new_visits.union(changed.select("uid", "latest.*")).union(earlier)
+        touches = last_touches(candidates, changed.select("uid", conversion.alias("buy_ts")))
+        return spend.price(touches, "source_id", "conversion_ts")
 
-def _earliest(time: str) -> Condense:
-    return lambda rows: rows.groupBy("uid").agg(F.min(time).alias(time))
+    columns = f"conversion_ts timestamp_ntz, source_id bigint, {CAC} double"
+    upkeep = Upkeep(columns, summaries, visits, is_news, compute)
+    return _keep_per_customer(events, upkeep, folder, every)
 
 
 def _keep_per_customer(
-    visits: DataFrame,
-    orders: DataFrame,
-    compute: Callable[[DataFrame, DataFrame], DataFrame],
-    result_columns: str,
-    folder: str,
-    every: str | None,
-    **kept: Condense,
+    events: DataFrame, upkeep: Upkeep, folder: str, every: str | None
 ) -> LiveTable:
-    """Maintain ``compute(visits, orders)``, whose row for a customer rests on their rows alone."""
-    spark = visits.sparkSession
-    history = CustomerHistory(f"{folder}/history", visits, orders, **kept)
-    schema = StructType([visits.schema["uid"], *StructType.fromDDL(result_columns)])
+    """Run one query that yields each batch's events and the summaries that they have updated."""
+    spark = events.sparkSession
+    history = CustomerHistory(spark, f"{folder}/history", upkeep.details.schema)
+    schema = StructType([events.schema["uid"], *StructType.fromDDL(upkeep.columns)])
     table = KeyedTable(spark, f"{folder}/table", schema, ["uid"])
+    is_summary = F.isnull("start_ts") & F.isnull("buy_ts")
+
+    def changed_summaries(rows: DataFrame) -> DataFrame:
+        news = rows.groupBy("uid").agg(
+            F.min("start_ts").alias("new_visit"),
+            F.min("buy_ts").alias("new_order"),
+            F.count("start_ts").alias("n_new_visits"),
+        )
+        return pin(rows.where(is_summary).join(news, "uid").where(upkeep.may_change))
 
-    def apply(events: DataFrame, batch: int) -> None:
-        touched = history.record(batch, events)
-        table.upsert(batch, compute(touched.visits, touched.orders), touched.customers)
+    def apply(output: DataFrame, batch: int) -> None:
+        # Read back in the caller's session: that of a stateful query has no adaptive execution.
+        with temporary_folder(spark, "batch") as scratch:
+            output.write.parquet(f"{scratch}/rows")
+            rows = spark.read.schema(output.schema).parquet(f"{scratch}/rows")
+            arrived = events_like(rows.where(~is_summary), upkeep.details)
+            changed, details = run_all(
+                spark, partial(changed_summaries, rows), partial(history.record, batch, arrived)
+            )
+            values = upkeep.compute(changed, details, partial(history.recall, before=batch))
+            table.upsert(batch, values, changed.select("uid"))
 
-    writer = as_events(visits, orders).writeStream.foreachBatch(apply)
+    both = upkeep.summaries.unionByName(events, allowMissingColumns=True)
+    writer = both.writeStream.outputMode("update").foreachBatch(apply)
     return LiveTable(start(spark, writer, folder, every), table.read)

@@ -4,7 +4,6 @@ Each job takes a streaming DataFrame and a folder for its table and checkpoint.
 watermark: a visit counts once, however late or often it arrives.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,35 +12,20 @@ from worthline.operators.cleaning import complete_rows, distinct_rows, valid_vis
 from worthline.operators.visitors import session_aggregates, summarise_visits, with_minutes
 from worthline.sources.batch_tables import KeyedTable
 from worthline.sources.schemas import LINE_NO
-from worthline.streaming.runner import LiveTable, start
-
-
-def _first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, when it first arrives.
-
-    Streaming deduplication sends every copy of a row to one task without combining any first. So
-    copies are thinned out where they are read, or a flood of one record would stall the batch.
-    """
-
-    def thin_out(batches):
-        for batch in batches:
-            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from alike.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).distinct()
+from worthline.streaming.runner import LiveTable, first_arrivals, start
 
 
 def keep_clean_visits(raw_visits: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Type raw visit records as they arrive and append each session not seen before."""
     spark, path = raw_visits.sparkSession, f"{folder}/table"
-    sessions = _first_arrivals(valid_visits(raw_visits).drop(LINE_NO))
+    sessions = first_arrivals(valid_visits(raw_visits).drop(LINE_NO))
     writer = sessions.writeStream.format("parquet").option("path", path)
     query = start(spark, writer, folder, every)
     return LiveTable(query, lambda: spark.read.schema(sessions.schema).parquet(path))
 
 
 def _new_visits(visits: DataFrame) -> DataFrame:
-    return _first_arrivals(complete_rows(visits).drop(LINE_NO))
+    return first_arrivals(complete_rows(visits).drop(LINE_NO))
 
 
 def keep_session_stats(visits: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -68,7 +52,7 @@ def keep_daily_traffic(
     # A stream cannot count distinct values, but it can count the rows that survive deduplication.
     visitors = complete_rows(visits).select("source_id", visit_day, "uid")
     traffic = (
-        sessions.unionByName(_first_arrivals(visitors), allowMissingColumns=True)
+        sessions.unionByName(first_arrivals(visitors), allowMissingColumns=True)
         .groupBy(day)
         .agg(F.count_if(F.isnull("uid")).alias("n_sessions"), F.count("uid").alias("n_visitors"))
     )
