@@ -58,6 +58,44 @@ def test_nodes_equal_a_plain_tries_however_it_is_sharded(spark, monkeypatch, tur
     assert_trie_is_right(spark, rng.sample(rows, len(rows)))
 
 
+@pytest.mark.parametrize("turns_per_piece, turns_per_shard", [(1, 1 << 15), (3, 11)])
+def test_nodes_equal_a_plain_tries_however_conversations_are_cut(
+    spark, monkeypatch, turns_per_piece, turns_per_shard
+):
+    monkeypatch.setattr(conversation_trie, "TURNS_PER_PIECE", turns_per_piece)
+    monkeypatch.setattr(conversation_trie, "TURNS_PER_SHARD", turns_per_shard)
+    rng = random.Random(turns_per_piece)
+    choices = [("user", "hi there")] * 9 + [("bot", "a b c"), (None, None)]
+    rows = [
+        (conv_id, rng.choice([turn] * 8 + [None, 2]), *rng.choice(choices))
+        for conv_id in rng.sample(range(-300, 3000), 300)
+        for turn in range(rng.choice([1, 2, 3, 4, 6, 7, 9, 12, 20]))
+    ]
+    assert_trie_is_right(spark, [*rows, *[(5000, 0, "user", "hi there")] * 50])
+
+
+def test_one_conversation_with_most_of_the_turns_is_divided_among_shards(spark, monkeypatch):
+    monkeypatch.setattr(conversation_trie, "TURNS_PER_SHARD", 2000)
+    cut, sizes = conversation_trie._shards, []
+
+    def measured(paths):
+        shards = cut(paths)
+        turns = shards.groupBy("shard").agg(F.sum(F.size("tokens")))
+        sizes.extend(n_turns for _, n_turns in turns.collect())
+        return shards
+
+    monkeypatch.setattr(conversation_trie, "_shards", measured)
+    # The second conversation repeats the first 5,000 of the first one's 30,000 turns.
+    place = "id div 30000 AS conv_id", "id % 30000 AS turn"
+    turns = spark.range(35_000).selectExpr(*place, "'a' AS role", "string(id % 30000) AS text")
+    nodes = prefix_trie(conversation_paths(turns)).nodes.drop("ending").where("depth > 0")
+    assert sorted(nodes.collect()) == [
+        (0, depth, 0, 1 + (depth <= 5000), depth < 30_000, 1, max(5001 - depth, 0))
+        for depth in range(1, 30_001)
+    ]
+    assert max(sizes) < 2000 + 2 * (conversation_trie.TURNS_PER_PIECE + 1)
+
+
 def test_nulls_ties_repeats_and_long_texts(spark, either_join):
     long = prose(200_000, seed=0)
     rows = [(1, None, None, None), (1, 0, "a", "b c"), (2, 7, "", ""), (2, 9, "a", "b c")]

@@ -7,6 +7,8 @@
    parentheses, so every figure of it is a difference of ranks or of running totals.
 4. Only the nodes along a shard's first and last path, its spines, can be in other shards too. Each
    shard knows the path before its first, so it counts only what it adds and the parts sum up.
+5. A very long conversation is cut into pieces. The later ones make tries of their own, each below a
+   stem that stands for all earlier turns, and their totals are handed up to where the cuts are.
 """
 
 import hashlib
@@ -21,20 +23,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.llm.columns import count_words, text_of
+from worthline.llm.long_paths import aligned, sorted_into_pieces, with_stems
 from worthline.llm.parentheses import Parentheses
-from worthline.llm.tables import join_lookup, lookup_side, workspace
-from worthline.operators.ordering import with_position
+from worthline.llm.tables import Store, join_lookup, lookup_side, workspace
+from worthline.operators.joins import Lookup
+from worthline.operators.ordering import with_earlier, with_position
 from worthline.shipping import ship_package
 from worthline.sources.storage import pin
 
 DIGEST_BYTES = 16
 TURNS_PER_SHARD = 1 << 15
+TURNS_PER_PIECE = 1 << 10
 
 ADDITIVE = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+# What the trie holds beyond the cut at the end of a piece.
+BELOW = ("children_below", "leaves_below", "saved_below")
 NODE_COLUMNS = ("conv_id", "depth", "parent_conv_id", *ADDITIVE, "ending")
 SHARD_SCHEMA = (
     "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long,"
-    " saved_tokens long, ending binary, spine binary, parent_spine binary"
+    " saved_tokens long, ending binary, spine binary, parent_spine binary, start long"
 )
 
 
@@ -61,6 +68,9 @@ def conversation_paths(turns: DataFrame, n_tokens: Column | None = None) -> Data
     Turns go by ``turn``, null first, and ties by ``role`` and then ``text``. A null role or text
     is an empty one, a repeated row is a further turn, and a row without ``conv_id`` is ignored, as
     are further columns. Texts may have any length. Tokens are words, unless ``n_tokens`` is given.
+
+    A conversation of more than ``TURNS_PER_PIECE`` turns comes as several rows, each with the
+    number of turns before it as its ``start``.
     """
     role, text = text_of("role"), text_of()
     turns = turns.where(F.isnotnull("conv_id"))
@@ -71,43 +81,118 @@ def conversation_paths(turns: DataFrame, n_tokens: Column | None = None) -> Data
     step = F.struct(digest.alias("digest"), size.alias("n_tokens"))
     # A text travels only where it has to break a tie.
     ordered = F.struct("place.turn", F.when(F.isnotnull("count"), F.col("content")), "step")
-    return (
+    steps = (
         turns.select(place, F.struct(role, text).alias("content"), step.alias("step"))
         .join(lookup_side(tied), "place", "left")
-        .groupBy("place.conv_id")
-        .agg(F.sort_array(F.collect_list(ordered))["step"].alias("path"))
+        .select("place.conv_id", ordered.alias("turn"))
     )
 
+    def in_one_piece(rows: DataFrame) -> DataFrame:
+        path = F.sort_array(F.collect_list("turn"))["step"].alias("path")
+        return rows.groupBy("conv_id").agg(F.lit(0).cast("long").alias("start"), path)
+
+    lengths = turns.select(place).groupBy("place.conv_id").count()
+    long_ids = pin(lengths.where(F.col("count") > TURNS_PER_PIECE).select("conv_id"))
+    if long_ids.isEmpty():
+        return in_one_piece(steps)
+    long = Lookup(long_ids, ["conv_id"])
+    pieces = sorted_into_pieces(long.attach(steps, "left_semi"), TURNS_PER_PIECE)
+    return in_one_piece(long.attach(steps, "left_anti")).unionByName(pieces)
+
 
 def prefix_trie(paths: DataFrame) -> PrefixTrie:
     """The trie of ``conversation_paths``.
 
     A conversation with an empty or null path is a member of the root alone, and ends there. Without
-    any conversation there are no nodes, not even a root.
+    any conversation there are no nodes, not even a root. Paths without a ``start`` are whole.
     """
     ship_package(paths.sparkSession)
-    keyed = paths.select(
+    start = F.col("start") if "start" in paths.columns else F.lit(0)
+    with workspace(paths.sparkSession) as store:
+        pieces = store(paths.select("conv_id", start.cast("long").alias("start"), "path"))
+        pieces, is_cut = _keyed_pieces(pieces, store)
+        nodes = _nodes(pieces.where(F.col("start") == 0), store)
+        if is_cut:
+            later = _nodes(pieces.where(F.col("start") > 0), store).where(F.col("depth") > 1)
+            nodes = nodes.union(later.withColumn("depth", F.col("start") + F.col("depth") - 1))
+        ends = pieces.where(F.isnotnull("ending")).select("conv_id", "ending")
+        return PrefixTrie(pin(nodes.select(*NODE_COLUMNS)), pin(ends))
+
+
+def _keyed_pieces(pieces: DataFrame, store: Store) -> tuple[DataFrame, bool]:
+    """The pieces as ``_nodes`` takes them, and whether any conversation has several."""
+    start, length = F.col("start"), F.col("length")
+    key = F.unhex(F.concat_ws("", "path.digest")).alias("key")
+    tokens = F.coalesce("path.n_tokens", F.array()).alias("tokens")
+    ending, end = F.unhex(F.sha2("key", 256)), start + F.array_size("path")
+
+    def uncut(rows: DataFrame) -> DataFrame:
+        added = {"ending": ending} | dict.fromkeys(BELOW, F.lit(0))
+        return rows.select("conv_id", "start", key, tokens).withColumns(added)
+
+    reaching_a_cut = pieces.where(end >= TURNS_PER_PIECE)
+    lengths = store(reaching_a_cut.groupBy("conv_id").agg(F.max(end).alias("length")))
+    if lengths.isEmpty():
+        return uncut(pieces), False
+    long = Lookup(lengths, ["conv_id"])
+    cut = aligned(long.attach(pieces, "inner"), TURNS_PER_PIECE)
+    # A stem goes before its piece as a turn without tokens.
+    below_stem = {
+        "key": F.coalesce(F.concat("stem", "key"), "key"),
+        "tokens": F.when(start > 0, F.array_prepend("tokens", 0)).otherwise(F.col("tokens")),
+    }
+    cut = store(
+        with_stems(cut.select("conv_id", "start", "length", key, tokens))
+        .withColumns(below_stem)
+        .withColumn("ending", F.when(length.between(start + 1, start + TURNS_PER_PIECE), ending))
+        .drop("length", "stem")
+    )
+    whole = uncut(long.attach(pieces, "left_anti"))
+    return store(whole.unionByName(_with_totals_below(cut, store))), True
+
+
+def _with_totals_below(pieces: DataFrame, store: Store) -> DataFrame:
+    """Add the ``BELOW`` columns to the pieces of long conversations.
+
+    The trie under a stem is credited to its smallest member. That conversation passes through
+    every node above the stem, so each of them counts the trie exactly once.
+    """
+    later = pieces.where(F.col("start") > 0).withColumns(dict.fromkeys(BELOW, F.lit(0)))
+    stems = _nodes(later, store).where(F.col("depth") == 1)
+    credits = stems.select(
         "conv_id",
-        F.unhex(F.concat_ws("", "path.digest")).alias("key"),
-        F.coalesce("path.n_tokens", F.array()).alias("tokens"),
+        (F.col("start") - TURNS_PER_PIECE).alias("start"),
+        F.col("n_children").alias("children_below"),
+        # The piece above has counted the node at the cut as a leaf.
+        (F.col("n_leaves") - 1).alias("leaves_below"),
+        F.col("saved_tokens").alias("saved_below"),
+    )
+    place, summed = ["conv_id", "start"], ["leaves_below", "saved_below"]
+    upwards = pieces.select(*place, (-F.col("start")).alias("height")).join(credits, place, "left")
+    totals = with_earlier(upwards.fillna(0), ["conv_id"], ["height"], F.sum, summed).withColumns(
+        {name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in summed}
+    )
+    return pieces.join(totals.select(*place, *BELOW), place)
+
+
+def _nodes(pieces: DataFrame, store: Store) -> DataFrame:
+    """The nodes of the trie of some pieces' keys, each with the ``start`` of its pieces."""
+    distinct = pieces.groupBy("key", "start").agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        F.min("tokens").alias("tokens"),
+        F.max("ending").alias("ending"),
+        *(F.sum(name).alias(name) for name in BELOW),
+    )
+    shards = _shards(store(distinct)).groupBy("shard")
+    nodes = store(shards.applyInArrow(_shard_nodes, SHARD_SCHEMA))
+    spines = store(_merge_spines(nodes.where(F.isnotnull("spine"))))
+    merged = nodes.where(F.isnull("spine")).unionByName(spines, allowMissingColumns=True)
+    parents = spines.selectExpr("spine AS parent_spine", "conv_id AS parent_conv_id")
+    below_spines = merged.where(F.isnotnull("parent_spine")).drop("parent_conv_id")
+    return merged.where(F.isnull("parent_spine")).unionByName(
+        join_lookup(below_spines, parents, "parent_spine")
     )
-    with workspace(paths.sparkSession) as store:
-        keyed = store(keyed.withColumn("ending", F.unhex(F.sha2("key", 256))))
-        distinct = keyed.groupBy("key", "ending").agg(
-            F.min("conv_id").alias("conv_id"),
-            F.count("*").alias("n_convs"),
-            F.min("tokens").alias("tokens"),
-        )
-        shards = _shards(store(distinct)).groupBy("shard")
-        nodes = store(shards.applyInArrow(_shard_nodes, SHARD_SCHEMA))
-        spines = store(_merge_spines(nodes.where(F.isnotnull("spine"))))
-        merged = nodes.where(F.isnull("spine")).unionByName(spines, allowMissingColumns=True)
-        parents = spines.selectExpr("spine AS parent_spine", "conv_id AS parent_conv_id")
-        below_spines = merged.where(F.isnotnull("parent_spine")).drop("parent_conv_id")
-        whole = merged.where(F.isnull("parent_spine")).unionByName(
-            join_lookup(below_spines, parents, "parent_spine")
-        )
-        return PrefixTrie(pin(whole.select(*NODE_COLUMNS)), pin(keyed.select("conv_id", "ending")))
 
 
 def _shards(paths: DataFrame) -> DataFrame:
@@ -125,6 +210,7 @@ def _merge_spines(parts: DataFrame) -> DataFrame:
     return parts.groupBy("spine", "parent_spine", "depth").agg(
         F.min("conv_id").alias("conv_id"),
         F.max("ending").alias("ending"),
+        F.min("start").alias("start"),
         *(F.sum(name).alias(name) for name in ADDITIVE),
     )
 
@@ -155,12 +241,14 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
     last_nodes = np.cumsum(lengths - shared)
     runs = np.searchsorted(last_nodes, np.column_stack([nodes, subtree_ends]))
     smallest = np.minimum.reduceat(np.append(shard["conv_id"], 0), runs.ravel())[::2]
-    n_ending = np.zeros(len(nodes), np.int64)
-    n_ending[last_nodes] = shard["n_convs"]
+    at_ends = np.zeros((1 + len(BELOW), len(nodes)), np.int64)
+    at_ends[:, last_nodes] = [shard[name].to_numpy() for name in ("n_convs", *BELOW)]
+    n_ending, children_below, leaves_below, saved_below = at_ends
     n_convs = over_subtrees(n_ending)
     all_tokens = np.append(0, pc.list_flatten(shard["tokens"]))
     tokens = all_tokens[(np.cumsum(lengths) - lengths)[runs[:, 0]] + depths]
-    n_leaves = tree.rank_leaves(closes) - tree.rank_leaves(opens)
+    n_leaves = tree.rank_leaves(closes) - tree.rank_leaves(opens) + over_subtrees(leaves_below)
+    n_children = np.bincount(parents[max(n_inherited, 1) :], minlength=len(nodes)) + children_below
 
     spines = np.full(len(nodes), None)
     spines[:n_inherited] = _prefix_digests(keys[0])[:n_inherited]
@@ -172,12 +260,13 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
             "depth": depths.astype(np.int64),
             "parent_conv_id": pa.array(smallest).take(parent_places),
             "n_convs": n_convs,
-            "n_children": np.bincount(parents[max(n_inherited, 1) :], minlength=len(nodes)),
+            "n_children": n_children,
             "n_leaves": n_leaves - (is_inherited & extends_a_leaf),
-            "saved_tokens": over_subtrees((n_convs - 1 + is_inherited) * tokens),
+            "saved_tokens": over_subtrees((n_convs - 1 + is_inherited) * tokens + saved_below),
             "ending": shard["ending"].take(pa.array(runs[:, 0], mask=n_ending == 0)),
             "spine": spines,
             "parent_spine": spines.take(parent_places),
+            "start": shard["start"].take(runs[:, 0]),
         }
     )
 
