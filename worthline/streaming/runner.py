@@ -15,6 +15,8 @@ STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
     STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _settings_lock = threading.Lock()
