@@ -8,6 +8,7 @@ from worthline.ml import encoding
 from worthline.ml.encoding import fit_encodings
 from worthline.ml.linear import LinearModel
 from worthline.ml.sparse import as_dense
+from worthline.operators import joins
 from worthline.sources.tables import small_table
 
 SCHEMA = "g string, x double, same double, empty bigint, flag boolean, kind string, day date"
@@ -69,6 +70,31 @@ def test_a_thousand_categories_are_encoded_and_scored(spark):
     assert encoded.where("id = 7").first().feature_vector == SparseVector(1000, {7: 1.0})
 
 
+@pytest.mark.parametrize("max_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_many_categories_are_joined_from_a_table_and_broadcast_only_if_short(
+    spark, monkeypatch, max_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    names = [f"{number:06}" for number in range(30_000)]
+    encodings = {
+        group: encoding.Encoding(categorical=[["kind", names[4], kinds], ["flag", "x", ["w", "x"]]])
+        for group, kinds in (("all", names), ("even", names[::2]))
+    }
+    kinds = "000000", "000007", "029998", "unseen", None
+    given = [(group, kind, "x") for group in encodings for kind in kinds]
+    rows = small_table(spark, given, "part string, kind string, flag string")
+    encoded = encoding.encode_each(rows, "part", encodings)
+    assert encoded.columns == [*rows.columns, "features", "feature_vector"]
+    found = by_key(encoded, "part", "kind")
+    slots = {group: [found[group, kind].features.indices for kind in kinds] for group in encodings}
+    assert slots == {
+        "all": [[0, 30_001], [7, 30_001], [29_998, 30_001], [30_001], [4, 30_001]],
+        "even": [[0, 15_001], [15_001], [14_999, 15_001], [15_001], [2, 15_001]],
+    }
+    plan = encoded._jdf.queryExecution().analyzed().toString()
+    assert "012345" not in plan and ("strategy=broadcast" in plan) == (max_bytes > 0)
+
+
 def test_design_matrix_equals_a_direct_encoding(design, labelled):
     encoded = by_key(design.encoded.withColumn("features", as_dense()), "target", "uid")
     for target, rows in labelled.items():

@@ -20,10 +20,14 @@ from worthline.ml.stored_params import StoredTransformer, literal, param
 from worthline.operators.joins import Lookup
 from worthline.operators.ordering import exact_medians, with_position
 from worthline.operators.sketches import QUANTILE_ACCURACY
+from worthline.sources.storage import scratch_folder
+from worthline.sources.tables import arrow_table, write_small_table
 
 ROLES = ("numeric", "categorical")
 NUMERIC_SLOT = "num__%s"
 CATEGORY_SLOT = "cat__%s_%s"
+# A plan is sent with every task. An input whose categories take more text is joined to a table.
+MAX_CHARACTERS_IN_PLAN = 64 << 10
 
 
 def column_roles(rows: DataFrame, inputs: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -223,9 +227,14 @@ def _encode(rows: DataFrame, chosen: Column, encodings: Mapping[str, Encoding])
     size, indices = F.lit(len(numeric)), list(map(F.lit, range(len(numeric))))
     for place, name in enumerate(categorical):
         fill = learned("categorical", lambda entries: entries[place][1], "string")
-        categories = learned("categorical", lambda entries: entries[place][2], "array<string>")
+        listed = {key: it.getOrDefault("categorical")[place][2] for key, it in encodings.items()}
         category = F.coalesce(category_text(rows, name), fill)
-        indices.append(size + _place_in(categories, category, most))
+        if sum(len(it) + 1 for each in listed.values() for it in each) <= MAX_CHARACTERS_IN_PLAN:
+            rank = _place_in(literal(listed, "map<string, array<string>>")[chosen], category, most)
+        else:
+            rows = _join_ranks(rows, chosen, category, listed, f"_rank_{place}")
+            rank = F.col(f"_rank_{place}")
+        indices.append(size + rank)
         size += learned("categorical", lambda entries: len(entries[place][2]), "int")
 
     scaling = learned("numeric", lambda entries: [e[1:] for e in entries], "array<array<double>>")
@@ -236,10 +245,23 @@ def _encode(rows: DataFrame, chosen: Column, encodings: Mapping[str, Encoding])
         rows.withColumns({"_scaling": scaling, "_indices": known})
         .withColumn("features", sparse_row(size, F.col("_indices"), F.concat(numbers, ones)))
         .withColumn("feature_vector", as_vector())
-        .drop("_scaling", "_indices")
+        .drop("_scaling", "_indices", *(f"_rank_{place}" for place in range(len(categorical))))
     )
 
 
+def _join_ranks(
+    rows: DataFrame, chosen: Column, category: Column, listed: Mapping[str, list[str]], name: str
+) -> DataFrame:
+    """Add the column ``name``: the index of ``category`` in the ``chosen`` list, or null."""
+    spark, schema = rows.sparkSession, f"_list string, _category string, {name} int"
+    ranks = ((key, it, rank) for key, each in listed.items() for rank, it in enumerate(each))
+    path = scratch_folder(spark, "categories")
+    write_small_table(spark, arrow_table(ranks, schema), path)
+    keys = {"_list": chosen, "_category": category}
+    table = Lookup(spark.read.schema(schema).parquet(path), list(keys))
+    return table.attach(rows.withColumns(keys)).drop(*keys)
+
+
 def _standardised(place: int, name: str) -> Column:
     fill, centre, scale = (f"_scaling[{place}][{offset}]" for offset in range(3))
     return F.expr(f"(coalesce({_number(name)}, {fill}) - {centre}) / {scale}")

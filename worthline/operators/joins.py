@@ -8,12 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from worthline.operators.cleaning import distinct_rows
 from worthline.sources.schemas import LINE_NO
 from worthline.sources.storage import pin
 
 MAX_BROADCAST_ROWS = 1_000_000
+# Of texts and nested values, whose size the number of rows does not bound.
+MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SLICE = 100_000
 PROBES_PER_SLICE = 100
 MAX_SLICES = 65_536
@@ -122,13 +125,13 @@ def salted_join(
 class Lookup:
     """A table that should be small, such as one with a row per source or month.
 
-    It is computed and counted now. If it is indeed small, it is broadcast and the rows that it is
+    It is computed and measured now. If it is indeed small, it is broadcast and the rows that it is
     attached to are not shuffled; otherwise they are joined with salt.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], where: Column | None = None):
         self._table = pin(table)
-        self._is_small = self._table.count() <= MAX_BROADCAST_ROWS
+        self._is_small = _fits_a_broadcast(self._table)
         self._keys = keys
         self._where = where
 
@@ -139,6 +142,14 @@ class Lookup:
         return salted_join(rows, self._table, self._keys, how, self._where)
 
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    of_fixed_width = BooleanType, DatetimeType, NumericType
+    others = [it.name for it in table.schema if not isinstance(it.dataType, of_fixed_width)]
+    width = F.octet_length(F.to_json(F.struct(others))) if others else F.lit(0)
+    n_rows, n_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:
