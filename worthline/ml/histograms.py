@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from worthline.ml.binning import Bins
 from worthline.shipping import ship_package
-from worthline.short_tasks import shorten_delays
+from worthline.short_tasks import shorten_delays, shorten_job_starts
 from worthline.sources.storage import remove_checkpoint, use_shared_folder
 
 # Work is counted in residuals: rows times fits.
@@ -176,6 +176,7 @@ class BinnedRows:
         self._spark = spark = rows.sparkSession
         ship_package(spark)
         use_shared_folder(spark)
+        shorten_job_starts(spark.sparkContext)
         n_cores = spark.sparkContext.defaultParallelism
         worth_a_core = min(math.ceil(n_residuals / MIN_RESIDUALS_PER_TASK), n_cores)
         n_tasks = max(math.ceil(n_residuals / MAX_RESIDUALS_PER_TASK), worth_a_core)

@@ -5,13 +5,23 @@ import gc
 import socket
 from contextlib import suppress
 
+from pyspark import SparkContext
+
 # A worker's connection to its executor is among the first files that it opens.
 FIRST_DESCRIPTORS = range(3, 12)
 PROMPT_OPTIONS = [name for name in ("TCP_NODELAY", "TCP_QUICKACK") if hasattr(socket, name)]
+# The JVM classes that PySpark names whenever it starts a job on an RDD.
+JOB_CLASSES = ("PythonRDD", "PythonUtils", "SimplePythonFunction")
 
 _spare_loaded_modules = functools.cache(gc.freeze)
 
 
+def shorten_job_starts(context: SparkContext) -> None:
+    """Call this before the jobs. Py4J otherwise searches the class path anew for every name."""
+    for name in JOB_CLASSES:
+        setattr(context._jvm, name, getattr(context._jvm, name))
+
+
 def shorten_delays() -> None:
     """Call this first in a task. It changes no result, only how long the task waits.
 
