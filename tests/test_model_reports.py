@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tests.plain_models import least_squares
 from worthline.cli import REPORTS
 from worthline.ml.boosting import Growth
+from worthline.ml.forest import RandomForest
 from worthline.ml.learners import RANDOM_FOREST, random_forest
 from worthline.queries import explanations, inputs, models
 from worthline.sources.tables import write_table
@@ -164,7 +165,6 @@ def result(spark, small_data, medium_data, features, requested):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(Growth, "__init__", note_settings)
             if not is_full_size:
-                patch.setitem(RANDOM_FOREST.params, "numTrees", 2)
                 patch.setattr(inputs, "build_features", lambda *job: write_table(features, job[-1]))
             report = REPORTS[name](spark, medium_data if is_full_size else small_data)
         rows = report.toArrow().to_pandas()
@@ -194,9 +194,8 @@ def test_a_report_has_its_columns_key_and_boosting_settings(result, requested, n
     assert Counter(astuple(settings)[:3] for settings in requested[name]) == Counter(expected)
 
 
-def test_the_forest_has_100_seeded_trees_that_try_every_slot():
-    expected = {"numTrees": 100, "featureSubsetStrategy": "all", "seed": 42}
-    assert RANDOM_FOREST == random_forest() and expected.items() <= RANDOM_FOREST.params.items()
+def test_the_forest_has_100_seeded_trees():
+    assert RANDOM_FOREST == random_forest() == RandomForest(n_trees=100, max_depth=8, seed=42)
 
 
 def ridge_metric(result, target, split, metric):

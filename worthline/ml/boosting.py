@@ -8,7 +8,6 @@ Residuals are kept as whole multiples of a tiny unit, so that their sums are exa
 the same however the rows are divided, whatever is fitted beside it, and wherever it was resumed.
 """
 
-import math
 import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -19,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 
 from worthline.ml.binning import Bins, learn_bins
-from worthline.ml.growing import GrowingTrees
+from worthline.ml.growing import MAX_HISTOGRAM_BYTES, GrowingTrees, histogram_bytes
 from worthline.ml.histograms import (
     ABSOLUTE,
     HELD_OUT,
@@ -36,8 +35,6 @@ from worthline.ml.training_sets import TrainingSets
 from worthline.ml.trees import TreeEnsemble, Trees
 from worthline.sources.journal import Journal
 
-# The most that the histograms of one pass may take. Fits beyond it wait for a later wave.
-MAX_HISTOGRAM_BYTES = 48 << 20
 # Progress is stored when a fit ends, and after this many rounds or seconds.
 ROUNDS_PER_SAVE = 50
 SECONDS_PER_SAVE = 300
@@ -104,12 +101,9 @@ class Growth:
         # The number of trees is no part of it, so a longer fit goes on from a shorter one.
         self.key = f"{name} {settings.max_depth} {settings.learning_rate} {settings.max_bins}"
         self._trees, self._n_saved, self._seconds = [], 0, np.zeros(2)
-        self._parts, (n_rows, mean, deviation) = sets.parts[name], sets.summaries[name]
+        n_rows = sets.summaries[name].n_rows
         self._sizes = np.maximum([n_rows, sets.group_sizes[sets.groups[name]] - n_rows], 1)
-        # The squared error never rises, which bounds every sum of residuals that a split needs.
-        largest_sum = n_rows * (deviation + 1e-9 * abs(mean)) * bins.n_columns
-        self.unit = math.ulp(2 * largest_sum or 1.0)
-        self._constant = float(in_units(mean, self.unit))
+        self._start = Start.at_mean(sets.parts[name], sets.summaries[name], bins)
 
     @property
     def is_done(self) -> bool:
@@ -118,7 +112,7 @@ class Growth:
     def model(self) -> TreeEnsemble:
         """The trees as a model."""
         cuts, values, counts = map(np.array, zip(*self._trees))
-        values[0] += self._constant * (counts[0] > 0)
+        values[0] += self._start.constant * (counts[0] > 0)
         rates = np.append(1.0, np.full(len(cuts) - 1, self.fit.settings.learning_rate))
         splits = self.bins.slots[cuts], self.bins.thresholds[cuts]
         return TreeEnsemble(Trees(rates, *splits, values, counts))
@@ -126,12 +120,12 @@ class Growth:
     def start(self) -> Start:
         """What a task needs to work out the present residuals."""
         cuts, values = (np.array([tree[field] for tree in self._trees]) for field in (0, 1))
-        return Start(self._parts, self._constant, self.unit, cuts, values)
+        return self._start._replace(cuts=cuts, leaf_values=values)
 
     def add_tree(self, cuts: np.ndarray, counts: np.ndarray, means: np.ndarray) -> np.ndarray:
         """Keep a tree, which may be filled up to a greater depth; returns its leaf values."""
         settings = self.fit.settings
-        values = in_units(means * (settings.learning_rate if self._trees else 1), self.unit)
+        values = in_units(means * (settings.learning_rate if self._trees else 1), self._start.unit)
         n_leaves = 2**settings.max_depth
         step = len(values) // n_leaves
         self._trees.append((cuts[: n_leaves - 1], values[::step], counts[::step]))
@@ -172,8 +166,8 @@ def boost(
     goes on from them. ``report`` is called at the same intervals with the fits that are running.
     """
     fits = list(dict.fromkeys(fits))
-    parts = {part for parts in sets.parts.values() for part in parts}
-    bins = {n: learn_bins(sets.rows, parts, n) for n in {fit.settings.max_bins for fit in fits}}
+    bin_counts = {fit.settings.max_bins for fit in fits}
+    bins = {n: learn_bins(sets.rows, sets.taught_parts, n) for n in bin_counts}
     growths = [Growth(it, sets, bins[it.settings.max_bins][sets.groups[it.name]]) for it in fits]
     journal, saved = Journal(sets.spark, folder, TREE_SCHEMA), defaultdict(dict)
     for key, number, *tree in journal.read():
@@ -203,8 +197,7 @@ def _waves(growths: Sequence[Growth], sets: TrainingSets) -> Iterator[dict[str,
     wave, n_bytes, max_bins = defaultdict(list), 0, None
     for growth in sorted(growths, key=lambda each: each.fit.settings.max_bins):
         settings = growth.fit.settings
-        n_histograms = 2 ** max(settings.max_depth - 2, 0)
-        needs = n_histograms * growth.bins.n_cells * np.dtype(complex).itemsize
+        needs = histogram_bytes(growth.bins, settings.max_depth)
         if wave and (n_bytes + needs > MAX_HISTOGRAM_BYTES or settings.max_bins != max_bins):
             yield wave
             wave, n_bytes = defaultdict(list), 0

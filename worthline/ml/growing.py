@@ -5,6 +5,14 @@ import numpy as np
 from worthline.ml.binning import NO_SPLIT, Bins
 from worthline.ml.histograms import NOT_WANTED, Request, Routes
 
+# The most that the histograms of one pass may take. Trees beyond it wait for a later wave.
+MAX_HISTOGRAM_BYTES = 48 << 20
+
+
+def histogram_bytes(bins: Bins, max_depth: int) -> int:
+    """The most that one tree asks of a pass."""
+    return 2 ** max(max_depth - 2, 0) * bins.n_cells * np.dtype(complex).itemsize
+
 
 class GrowingTrees:
     """The trees of one round for the fits that share ``bins``; a fit of depth 0 gets none.

@@ -1,4 +1,4 @@
-"""The distributed half of boosting: binned rows with residuals, and passes that total them.
+"""The distributed half of growing trees: binned rows with residuals, and passes that total them.
 
 The rows of a group are kept once, in cached blocks, with a line of residuals for each of its fits
 and a mask of the rows that the fit learns from. A pass is one Spark aggregation of row counts and
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from worthline.ml.binning import Bins
+from worthline.ml.resampling import copies_in
 from worthline.shipping import ship_package
 from worthline.short_tasks import shorten_delays, shorten_job_starts
 from worthline.sources.storage import remove_checkpoint, use_shared_folder
@@ -75,8 +76,22 @@ class Start(NamedTuple):
     parts: Sequence[str]
     constant: float
     unit: float
-    cuts: np.ndarray
-    leaf_values: np.ndarray
+    cuts: np.ndarray = np.empty(0, int)
+    leaf_values: np.ndarray = np.empty(0)
+
+    @classmethod
+    def at_mean(
+        cls, parts: Sequence[str], labels: Sequence[float], bins: Bins, max_copies: int = 1
+    ) -> "Start":
+        """A start without trees, from the count, mean and deviation of the ``labels``.
+
+        Its unit is the finest in which all sums are exact, if no row counts over ``max_copies``.
+        """
+        n_rows, mean, deviation = labels
+        # The squared error never rises, which bounds every sum of residuals that a split needs.
+        largest_sum = n_rows * (deviation + 1e-9 * abs(mean)) * bins.n_columns * max_copies
+        unit = math.ulp(2 * largest_sum or 1.0)
+        return cls(parts, float(in_units(mean, unit)), unit)
 
 
 class Round(NamedTuple):
@@ -88,12 +103,16 @@ class Round(NamedTuple):
 
 
 class Request(NamedTuple):
-    """The nodes to total: per fit on ``lines`` and place below ``routes``, a histogram's number."""
+    """The nodes to total: per fit on ``lines`` and place below ``routes``, a histogram's number.
+
+    With ``resamples``, a fit may be listed several times, each with its own resample of the rows.
+    """
 
     lines: np.ndarray
     routes: Routes
     wanted: np.ndarray
     n_cells: int
+    resamples: np.ndarray | None = None
 
 
 class Tally(NamedTuple):
@@ -131,6 +150,7 @@ class Block(NamedTuple):
     """Some binned rows of one group, with a line of ``is_own`` and of ``residuals`` per fit."""
 
     group: str
+    keys: np.ndarray
     cells: np.ndarray
     is_own: np.ndarray
     residuals: np.ndarray
@@ -141,16 +161,21 @@ class Block(NamedTuple):
         started = time.perf_counter()
         taken = added.leaf_values.take(added.routes.follow(self.cells))
         is_own, residuals = self.is_own[added.lines], self.residuals[added.lines] - taken
-        return Block(self.group, self.cells, is_own, residuals, time.perf_counter() - started)
+        seconds = time.perf_counter() - started
+        return self._replace(is_own=is_own, residuals=residuals, seconds=seconds)
 
     def add_to(self, tally: Tally, request: Request) -> None:
         """Add the rows in the wanted nodes to their histograms, and at the roots their errors."""
         started = time.perf_counter()
         numbers = request.wanted.take(request.routes.follow(self.cells))
         trees, rows = np.nonzero((numbers != NOT_WANTED) & self.is_own[request.lines])
+        copies = 1
+        if request.resamples is not None:
+            copies = copies_in(request.resamples.take(trees), self.keys.take(rows))
+            trees, rows, copies = (each[copies > 0] for each in (trees, rows, copies))
         lines = request.lines.take(trees)
         offsets = numbers[trees, rows] * request.n_cells
-        amounts = 1 + 1j * self.residuals[lines, rows]
+        amounts = copies + 1j * copies * self.residuals[lines, rows]
         for column in self.cells:
             np.add.at(tally.histograms.ravel(), column.take(rows) + offsets, amounts)
         shares = np.bincount(lines, minlength=len(self.residuals)) / max(len(lines), 1)
@@ -171,19 +196,23 @@ class BinnedRows:
     """The blocks of several groups on the cluster. Use it in a ``with`` block to free them."""
 
     def __init__(
-        self, rows: DataFrame, starts: Mapping[str, tuple[Bins, Sequence[Start]]], n_residuals: int
+        self,
+        rows: DataFrame,
+        starts: Mapping[str, tuple[Bins, Sequence[Start]]],
+        n_residuals: int,
+        trees_per_fit: int = 1,
     ):
         self._spark = spark = rows.sparkSession
         ship_package(spark)
         use_shared_folder(spark)
         shorten_job_starts(spark.sparkContext)
-        n_cores = spark.sparkContext.defaultParallelism
+        n_cores, n_residuals = spark.sparkContext.defaultParallelism, n_residuals * trees_per_fit
         worth_a_core = min(math.ceil(n_residuals / MIN_RESIDUALS_PER_TASK), n_cores)
         n_tasks = max(math.ceil(n_residuals / MAX_RESIDUALS_PER_TASK), worth_a_core)
         # In ranges, a task has few groups and returns histograms for those alone.
-        wanted = rows.where(F.col("group").isin(*starts))
+        wanted = rows.where(F.col("group").isin(*starts)).withColumn("key", F.xxhash64("uid"))
         ranges = wanted.repartitionByRange(n_tasks, "group", "uid")
-        make_blocks = partial(_first_blocks, spark.sparkContext.broadcast(starts))
+        make_blocks = partial(_first_blocks, spark.sparkContext.broadcast(starts), trees_per_fit)
         self._depth = max(1, math.ceil(math.log(n_tasks, MERGED_AT_ONCE)))
         self._n_rounds, self._cached, self._checkpointed = 0, [], []
         self._keep(ranges.sortWithinPartitions("group").rdd.mapPartitions(make_blocks))
@@ -223,16 +252,17 @@ class BinnedRows:
             remove_checkpoint(self._spark, self._checkpointed.pop(0))
 
 
-def _first_blocks(starts: Broadcast, rows: Iterable[Row]) -> Iterator[Block]:
+def _first_blocks(starts: Broadcast, trees_per_fit: int, rows: Iterable[Row]) -> Iterator[Block]:
     for group, same_group in groupby(rows, lambda row: row.group):
         bins, fits = starts.value[group]
-        while batch := list(islice(same_group, math.ceil(RESIDUALS_PER_BLOCK / len(fits)))):
+        n_rows = math.ceil(RESIDUALS_PER_BLOCK / (len(fits) * trees_per_fit))
+        while batch := list(islice(same_group, n_rows)):
             started = time.perf_counter()
             cells = bins.cells_of([row.features for row in batch])
-            parts, labels = (np.array([row[name] for row in batch]) for name in ("part", "label"))
+            keys, parts, labels = map(np.array, zip(*((it.key, it.part, it.label) for it in batch)))
             is_own = np.array([np.isin(parts, fit.parts) for fit in fits])
             residuals = np.array([_first_residuals(fit, bins, cells, labels) for fit in fits])
-            yield Block(group, cells, is_own, residuals, time.perf_counter() - started)
+            yield Block(group, keys, cells, is_own, residuals, time.perf_counter() - started)
 
 
 def _first_residuals(fit: Start, bins: Bins, cells: np.ndarray, labels: np.ndarray) -> np.ndarray:

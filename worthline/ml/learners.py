@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 
 from worthline.concurrency import run_all, run_together
 from worthline.ml.boosting import BoostedTrees, Fit, boost
+from worthline.ml.forest import MAX_DEPTH, RandomForest
 from worthline.ml.linear import LeastSquares, LinearModel
 from worthline.ml.splits import SEED
 from worthline.ml.store import ModelStore
 from worthline.ml.training_sets import SetSummary, TrainingSets
 from worthline.operators.targets import CAC, LTV
 
-# A growing forest holds all its nodes in memory, and its long tasks delay the passes of boosting.
+# MLlib holds a growing model in memory, and its long tasks delay the passes of boosting.
 MLLIB_FITS_AT_ONCE = 2
-FOREST_DEPTH = 8
+FOREST_DEPTH = RandomForest.max_depth
 
 
 class Learner(Protocol):
@@ -87,8 +88,13 @@ class MLlibLearner(SetBySet):
         return self.regressor(featuresCol="feature_vector", **self.params).fit(rows)
 
 
-def random_forest(max_depth: int = FOREST_DEPTH) -> MLlibLearner:
-    """A forest of 100 trees that try every slot at every split. MLlib's greatest depth is 30."""
+def random_forest(max_depth: int = FOREST_DEPTH) -> Learner:
+    """A forest of 100 trees that try every slot at every split.
+
+    Forests too deep to share their passes are left to MLlib, whose greatest depth is 30.
+    """
+    if max_depth <= MAX_DEPTH:
+        return RandomForest(max_depth=max_depth)
     params = {"numTrees": 100, "maxBins": 64, "featureSubsetStrategy": "all", "seed": SEED}
     return MLlibLearner(RandomForestRegressor, {**params, "maxDepth": max_depth})
 

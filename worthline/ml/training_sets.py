@@ -58,6 +58,8 @@ class TrainingSets:
             for name, parts in wanted.items()
             if (present := [part for part in parts if part in found])
         }
+        # ``only`` leaves these as they are, so that a resumed job learns the same thresholds.
+        self.taught_parts = {part for parts in self.parts.values() for part in parts}
         self.summaries = {
             name: reduce(_pooled, map(found.get, parts)) for name, parts in self.parts.items()
         }
