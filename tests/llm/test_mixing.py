@@ -105,6 +105,24 @@ def test_odd_rows_are_mixed_and_taken_with_all_their_columns(spark):
     assert nothing.collect() == [] and nothing.dtypes == mix.dtypes
 
 
+def test_rows_that_look_alike_are_taken_exactly_as_often_as_they_were_drawn(spark):
+    counts = {"thinned": 600, None: 100, "unwanted": 50}
+    rows = [(None, "a b", f"l{n % 7}", name, n) for name in counts for n in range(counts[name])]
+    docs = small_table(spark, [*rows, *rows[:200]], DOCUMENTS)
+    docs = docs.selectExpr("*", "1 AS row", "map(1, 2) AS identity", "3 AS n_extra")
+    mix = draw_mix(measure_documents(docs), {"thinned": 2, None: 3}, Recipe(epochs=0.25))
+    drawn = dict(mix.where("copies > 0").groupBy("source").sum("copies").collect())
+    assert drawn == pytest.approx({"thinned": 95, None: 142.5}, abs=1)
+
+    taken = take_mix(docs, mix)
+    assert taken.dtypes == docs.dtypes
+    found = Counter(taken.select("source", "n_chars").collect())
+    assert Counter(row.source for row in found.elements()) == drawn
+    assert {found[None, n] for n in range(100)} == {1, 2}
+    again = take_mix(docs.repartition(5), mix).select("source", "n_chars")
+    assert Counter(again.collect()) == found
+
+
 def test_the_report_gives_each_source_its_share(spark, small_data):
     sizes = Counter()
     for row in queries.read_table(spark, small_data).collect():

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.llm import cube_method
-from worthline.llm.columns import count_words, document_key, spare_name, text_of
-from worthline.llm.tables import Store, join_back, join_lookup, workspace
+from worthline.llm.columns import count_words, document_key, text_of
+from worthline.llm.tables import Store, join_lookup, lookup_side, workspace
 from worthline.operators.ordering import with_earlier
 from worthline.shipping import ship_package
 from worthline.sources.storage import pin
@@ -140,12 +140,29 @@ def _settle(units: DataFrame, seed: int, store: Store) -> DataFrame:
 
 
 def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as ``draw_mix`` chose.
+    """The rows of ``docs`` with all their columns, each as often as ``draw_mix`` chose.
 
-    Rows with the same id and text cannot be told apart, so each is taken as often as the most
-    taken of them.
+    Rows alike in id, text and source share the copies drawn for them as evenly as can be, however
+    many they are. So every source gives exactly what was drawn. Other rows are left out.
     """
-    copies, copy = spare_name(docs, "copies"), spare_name(docs, "copy")
-    taken = mix.where("copies > 0").groupBy("key").agg(F.max("copies").alias(copies))
-    repeats = F.explode(F.sequence(F.lit(1), copies))
-    return join_back(docs, taken, "inner").withColumn(copy, repeats).drop(copies, copy)
+    identity = F.struct(document_key().alias("key"), "source").alias("identity")
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    each = F.min("copies")
+    drawn = mix.groupBy(F.struct("key", "source").alias("identity")).agg(
+        each.alias("copies"), (F.sum("copies") - each * F.count("*")).alias("n_extra")
+    )
+    drawn = pin(drawn)
+    evenly = rows.join(lookup_side(drawn.where("copies > 0")), "identity")
+    taken = evenly.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    uneven = drawn.where("n_extra > 0")
+    if uneven.isEmpty():
+        return taken
+    return taken.union(_taken_once_more(join_lookup(rows, uneven, "identity")).select("row.*"))
+
+
+def _taken_once_more(rows: DataFrame) -> DataFrame:
+    """``n_extra`` rows of each ``identity``, counted off in ranges in an order that reruns keep."""
+    order = {"content": F.xxhash64(F.to_json("row")), "serial": F.monotonically_increasing_id()}
+    numbered = pin(rows.withColumns({**order, "rows": F.lit(1)}))
+    counted = with_earlier(numbered, ["identity"], list(order), F.sum, ["rows"])
+    return counted.where(F.zeroifnull("earlier_rows") < F.col("n_extra"))
