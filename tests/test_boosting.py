@@ -196,6 +196,15 @@ def test_shortening_delays_leaves_every_file_open(tmp_path, monkeypatch):
         print("still open", file=file, flush=True)
 
 
+def test_collecting_promptly_returns_what_collect_does_and_raises_a_tasks_error(spark):
+    short_tasks.shorten_job_starts(spark.sparkContext)
+    numbers = spark.sparkContext.parallelize(range(3), 5)
+    for rows in (numbers, numbers.map(lambda n: bytes(n << 20)), numbers.filter(lambda n: n < 0)):
+        assert short_tasks.collect_promptly(rows) == rows.collect()
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        short_tasks.collect_promptly(numbers.map(lambda n: 1 / n))
+
+
 def test_bins_are_exact_quantiles_and_a_common_value_has_its_own(spark):
     features = np.zeros((1000, 5))
     features[:, 0], features[:400, 1] = np.arange(1000) ** 2, np.arange(-200, 200)

@@ -7,6 +7,8 @@ from worthline.ml.histograms import NOT_WANTED, Request, Routes
 
 # The most that the histograms of one pass may take. Trees beyond it wait for a later wave.
 MAX_HISTOGRAM_BYTES = 48 << 20
+# Few enough for their figures to stay in the processor's cache.
+CUTS_WEIGHED_AT_ONCE = 1 << 14
 
 
 def histogram_bytes(bins: Bins, max_depth: int) -> int:
@@ -52,9 +54,9 @@ class GrowingTrees:
             right = np.concatenate([right, self._parents - right])
         width = self.cuts.shape[1] + 1
         levels_left = self._depths[nodes // width] - (width.bit_length() - 1)
-        gains = _gains(right, self._totals[nodes, None])
-        best = gains.argmax(axis=1)
-        splitting = np.flatnonzero((gains[np.arange(len(nodes)), best] > 0) & (levels_left > 0))
+        best = _best_cuts(right, self._totals[nodes, None])
+        gains = _gains(right[np.arange(len(nodes)), best], self._totals[nodes])
+        splitting = np.flatnonzero((gains > 0) & (levels_left > 0))
         nodes, best = nodes[splitting], best[splitting]
 
         cuts, sent_right = np.full(len(self._totals), NO_SPLIT), np.zeros_like(self._totals)
@@ -78,6 +80,12 @@ class GrowingTrees:
         self._totals = np.column_stack([self._totals - sent_right, sent_right]).ravel()
 
 
+def _best_cuts(right: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    step = max(CUTS_WEIGHED_AT_ONCE // right.shape[1], 1)
+    batches = (slice(first, first + step) for first in range(0, len(right), step))
+    return np.concatenate([_gains(right[nodes], whole[nodes]).argmax(axis=1) for nodes in batches])
+
+
 def _gains(right: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """The fall in squared error, times the node's rows. It is exactly 0 where a side is empty."""
     gains = right.imag * whole.real

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from worthline.ml.binning import Bins
 from worthline.ml.resampling import copies_in
 from worthline.shipping import ship_package
-from worthline.short_tasks import shorten_delays, shorten_job_starts
+from worthline.short_tasks import collect_promptly, shorten_delays, shorten_job_starts
 from worthline.sources.storage import remove_checkpoint, use_shared_folder
 
 # Work is counted in residuals: rows times fits.
 RESIDUALS_PER_BLOCK = 1 << 17
-MIN_RESIDUALS_PER_TASK = 1 << 17
+MIN_RESIDUALS_PER_TASK = 3 << 14
 MAX_RESIDUALS_PER_TASK = 1 << 24
 # No task, nor the application itself, merges the results of more tasks than this.
 MERGED_AT_ONCE = 16
@@ -229,18 +229,20 @@ class BinnedRows:
 
     def tally(self, requests: Mapping[str, Request]) -> dict[str, Tally]:
         """Answer every group's request in one pass."""
-        blocks, tally_blocks = self._cached[-1], partial(_tally_blocks, requests)
-        if self._depth > 1:
-            tallies = blocks.mapPartitions(tally_blocks).treeReduce(_merged, self._depth)
+        per_task = self._cached[-1].mapPartitions(partial(_tally_blocks, requests))
+        if self._depth > 1 or self._is_checkpoint_due:
+            tallies = per_task.treeReduce(_merged, self._depth)
         else:
-            # This is all that ``treeReduce`` does at depth 1, and it starts 5 ms sooner.
-            tallies = reduce(_merged, blocks.context.runJob(blocks, tally_blocks))
+            # This is all that ``treeReduce`` does at depth 1, and it starts sooner.
+            tallies = reduce(_merged, collect_promptly(per_task))
+        self._is_checkpoint_due = False
         self._free(n_kept=1)
         return tallies
 
     def _keep(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        if self._n_rounds % ROUNDS_PER_CHECKPOINT == 0:
+        self._is_checkpoint_due = self._n_rounds % ROUNDS_PER_CHECKPOINT == 0
+        if self._is_checkpoint_due:
             blocks.checkpoint()
             self._checkpointed.append(blocks)
         self._n_rounds += 1
