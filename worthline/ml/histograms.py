@@ -29,7 +29,7 @@ from worthline.sources.storage import remove_checkpoint, use_shared_folder
 
 # Work is counted in residuals: rows times fits.
 RESIDUALS_PER_BLOCK = 1 << 17
-MIN_RESIDUALS_PER_TASK = 3 << 14
+MIN_RESIDUALS_PER_TASK = 50_000
 MAX_RESIDUALS_PER_TASK = 1 << 24
 # No task, nor the application itself, merges the results of more tasks than this.
 MERGED_AT_ONCE = 16
