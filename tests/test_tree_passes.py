@@ -39,3 +39,12 @@ def test_columns_that_follow_from_one_another_are_totalled_once():
     for column in cells:
         np.add.at(expected, (numbers, column[rows]), amounts)
     assert np.array_equal(found, expected)
+
+
+def test_trees_grown_from_bundled_columns_are_the_greedy_ones(spark):
+    features, labels = planted(8000, seed=6)
+    trees = BoostedTrees(2, 4, 1).fit(as_sets(as_rows(spark, features, labels)))["set"].trees()
+    expected = np.zeros(len(labels))
+    for found in plain_models.staged_predictions(trees, features):
+        expected += plain_models.greedy_tree(features, labels - expected, depth=4)
+        np.testing.assert_allclose(found, expected, atol=1e-9)
