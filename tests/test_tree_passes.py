@@ -48,3 +48,14 @@ def test_trees_grown_from_bundled_columns_are_the_greedy_ones(spark):
     for found in plain_models.staged_predictions(trees, features):
         expected += plain_models.greedy_tree(features, labels - expected, depth=4)
         np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_fits_of_several_shapes_get_the_same_splits_from_the_executors(sets, monkeypatch):
+    shapes = BoostedTrees(3, 4, 0.3), BoostedTrees(1, 2, 0.1)
+    fits = [Fit(name, settings) for name in sets.summaries for settings in shapes]
+    expected = boost(sets, fits)
+    monkeypatch.setattr(histograms, "MIN_RESIDUALS_PER_TASK", 100)
+    monkeypatch.delattr(histograms.BinnedRows, "_split_here")
+    for fit, growth in boost(sets, fits).items():
+        assert_same_trees(growth.model(), expected[fit].model())
+        assert growth.stages[-1].train_rmse == pytest.approx(expected[fit].stages[-1].train_rmse)
