@@ -59,3 +59,18 @@ def test_fits_of_several_shapes_get_the_same_splits_from_the_executors(sets, mon
     for fit, growth in boost(sets, fits).items():
         assert_same_trees(growth.model(), expected[fit].model())
         assert growth.stages[-1].train_rmse == pytest.approx(expected[fit].stages[-1].train_rmse)
+
+
+def test_a_pass_of_many_tasks_sends_the_application_less_than_one_histogram(spark, monkeypatch):
+    sizes, collect = [], histograms.collect_promptly
+
+    def measured(results):
+        found = collect(results)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(histograms, "collect_promptly", measured)
+    monkeypatch.setattr(histograms, "MIN_RESIDUALS_PER_TASK", 100)
+    features = np.random.default_rng(0).normal(size=(600, 5))
+    BoostedTrees(2, 3, 0.1).fit(as_sets(as_rows(spark, features, LABELS)))
+    assert 0 < max(sizes) < 5 * 128 * 8
