@@ -1,8 +1,10 @@
+import tracemalloc
+
 import numpy as np
 
 from tests.plain_models import staged_predictions
 from tests.test_boosting import AS_THEY_ARE, FEATURES, LABELS, as_rows
-from worthline.ml import trees
+from worthline.ml import shapley, trees
 from worthline.ml.binning import NO_SPLIT
 from worthline.ml.trees import TreeEnsemble, Trees
 
@@ -24,3 +26,16 @@ def test_a_large_ensemble_is_scored_without_loading_its_nodes_into_the_jvm(spark
         scored = TreeEnsemble(grown).transform(encoded).select("uid", "prediction")
         found = [prediction for _, prediction in sorted(scored.collect())]
         np.testing.assert_allclose(found, staged_predictions(grown, FEATURES)[-1], atol=1e-12)
+
+
+def test_a_leafs_ranges_are_checked_without_copying_their_columns():
+    columns = np.random.default_rng(0).normal(size=(9, 20_000))
+    lower, upper = np.full(9, -0.5), np.array([np.inf, 1.0] * 4 + [0.0])
+    tracemalloc.start()
+    try:
+        found = shapley._pattern(columns, np.arange(9), lower, upper)
+        assert tracemalloc.get_traced_memory()[1] < columns[:2].nbytes
+    finally:
+        tracemalloc.stop()
+    is_met = (columns > lower[:, None]) & (columns <= upper[:, None])
+    assert np.array_equal(found, 2 ** np.arange(9)[::-1] @ is_met)
