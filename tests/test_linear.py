@@ -7,7 +7,7 @@ from worthline.ml.ablation import ORDER_INPUTS, compare_input_sets
 from worthline.ml.design import Design
 from worthline.ml.encoding import fit_encodings
 from worthline.ml.learners import RIDGE, IterativeLinear
-from worthline.ml.linear import LeastSquares
+from worthline.ml.linear import LeastSquares, cross_products
 from worthline.ml.training_sets import TrainingSets
 from worthline.operators.targets import CAC, LTV
 from worthline.sources.tables import small_table
@@ -96,3 +96,17 @@ def test_ridge_is_exact_with_fifty_thousand_categories(spark):
     device_weights = [weights[f"cat__device_{device}"] for device in by_device.index]
     np.testing.assert_allclose(device_weights, by_device, atol=1e-8)
     assert errors.error @ errors.x / errors.x.std(ddof=0) == pytest.approx(weights["num__x"])
+
+
+def test_cross_products_are_summed_without_a_row_for_each_pair_of_entries(spark):
+    given = [([0, 1, 3], [2.0, 1.0, 1.0]), ([0, 2, 4], [-1.0, 1.0, 1.0]), ([0, 4], [5.0, 1.0])]
+    schema = "part string, features struct<size:int,indices:array<int>,values:array<double>>"
+    rows = spark.createDataFrame([("a", (5, *row)) for row in given], schema).coalesce(1)
+    products = cross_products(rows.selectExpr("*", "3d AS label"))
+    dense, found = np.zeros((3, 7)), np.zeros((7, 7))
+    for line, (indices, values) in zip(dense, given):
+        line[[0, 1, *np.add(indices, 2)]] = [1, 3, *values]
+    for each in products.collect():
+        found[each.row, each.column] += each.total
+    assert np.array_equal(found, np.triu(dense.T @ dense))
+    assert "Generate" not in products._jdf.queryExecution().optimizedPlan().toString()
