@@ -7,8 +7,8 @@ from worthline.functions.times import days, month_of
 from worthline.ml.encoding import Encoding, encode_each, fit_encodings
 from worthline.ml.learners import RIDGE
 from worthline.ml.linear import chosen_prediction
+from worthline.ml.recoding import count_and_mean, products_per_set
 from worthline.ml.stored_params import literal
-from worthline.ml.training_sets import TrainingSets
 from worthline.operators.early_features import EARLY_INPUTS
 from worthline.operators.targets import HORIZON_DAYS, LTV
 
@@ -22,29 +22,33 @@ def forecast_by_cohort(early: DataFrame, horizon_days: int = HORIZON_DAYS) -> Da
     A month's encoding and model learn from the ``n_train`` visitors whose horizon had closed when
     the month began. ``baseline`` is their mean value. Without such visitors it is null, and so is
     ``forecast``. ``actual`` is null until the visitor's own horizon closes.
+
+    A visitor is counted and encoded as a train row once, however many months learn from them.
     """
     rows = early.fillna(0, ZERO_WITHOUT_ORDERS).withColumns(
         {"cohort": month_of("first_session").cast("string"), "label": F.col(LTV)}
     )
     cohorts = sorted(row.cohort for row in rows.select("cohort").distinct().collect())
     closed_at = F.col("first_session") + days(horizon_days + 1)
-    taught = F.filter(
-        literal(cohorts, "array<string>"), lambda month: closed_at <= month.cast("timestamp_ntz")
-    )
-    train = rows.withColumn("cohort", F.explode(taught))
-    learned = fit_encodings(train, "cohort", EARLY_INPUTS)
-    sets = TrainingSets(encode_each(train, "cohort", learned), "cohort")
-
-    def of_own_set(figure: str, data_type: str) -> Column:
-        values = {name: getattr(summary, figure) for name, summary in sets.summaries.items()}
+    taught = (F.when(closed_at <= F.lit(month).cast("timestamp_ntz"), month) for month in cohorts)
+    first_taught = F.coalesce(*taught, F.lit(None).cast("string"))
+    train = rows.withColumn("cohort", first_taught).where(F.isnotnull("cohort"))
+    teaches = {cohort: cohorts[place:] for place, cohort in enumerate(cohorts)}
+    learned = fit_encodings(train, "cohort", EARLY_INPUTS, teaches=teaches)
+    products = products_per_set(train, "cohort", teaches, learned)
+    models = {cohort: RIDGE.solve(totals) for cohort, totals in products.items()}
+    summaries = {cohort: count_and_mean(totals) for cohort, totals in products.items()}
+
+    def of_own_set(figure: int, data_type: str) -> Column:
+        values = {cohort: summary[figure] for cohort, summary in summaries.items()}
         return literal(values, f"map<string, {data_type}>")[F.col("cohort")]
 
     encodings = {cohort: learned.get(cohort, Encoding()) for cohort in cohorts}
     return encode_each(rows, "cohort", encodings).select(
         "uid",
         F.col("cohort").cast("date").alias("cohort_month"),
-        F.zeroifnull(of_own_set("n_rows", "bigint")).alias("n_train"),
-        chosen_prediction(F.col("cohort"), RIDGE.fit(sets)).alias("forecast"),
-        of_own_set("label_mean", "double").alias("baseline"),
+        F.zeroifnull(of_own_set(0, "bigint")).alias("n_train"),
+        chosen_prediction(F.col("cohort"), models).alias("forecast"),
+        of_own_set(1, "double").alias("baseline"),
         F.when(F.col("is_mature"), F.col("label")).alias("actual"),
     )
