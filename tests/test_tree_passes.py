@@ -74,3 +74,11 @@ def test_a_pass_of_many_tasks_sends_the_application_less_than_one_histogram(spar
     features = np.random.default_rng(0).normal(size=(600, 5))
     BoostedTrees(2, 3, 0.1).fit(as_sets(as_rows(spark, features, LABELS)))
     assert 0 < max(sizes) < 5 * 128 * 8
+
+
+def test_a_forest_gets_the_same_splits_from_the_executors(sets, monkeypatch):
+    expected = RandomForest(5, 4).fit(sets)
+    monkeypatch.setattr(histograms, "MIN_RESIDUALS_PER_TASK", 100)
+    monkeypatch.delattr(histograms.BinnedRows, "_split_here")
+    for name, model in RandomForest(5, 4).fit(sets).items():
+        assert_same_trees(model, expected[name])
