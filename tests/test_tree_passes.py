@@ -82,3 +82,25 @@ def test_a_forest_gets_the_same_splits_from_the_executors(sets, monkeypatch):
     monkeypatch.delattr(histograms.BinnedRows, "_split_here")
     for name, model in RandomForest(5, 4).fit(sets).items():
         assert_same_trees(model, expected[name])
+
+
+def test_binning_holds_one_block_however_many_rows_a_task_has(sets, monkeypatch):
+    monkeypatch.setattr(histograms, "ROWS_PER_BLOCK", 5000)
+    bins = learn_bins(sets.rows, ["set"], 128)["set"]
+    starts = {"set": (bins, [histograms.Start.at_mean(["set"], sets.summaries["set"], bins)])}
+    rows = sets.rows.where("part = 'set'").withColumnRenamed("uid", "key").toArrow()
+    batch = pa.concat_batches(rows.to_batches())
+
+    def peak_bytes(n_batches):
+        tracemalloc.start()
+        try:
+            binned = histograms.binned_pieces({"set": bins}, [batch] * n_batches)
+            pieces = (Row(**piece) for some in binned for piece in some.to_pylist())
+            blocks = histograms.first_blocks(SimpleNamespace(value=starts), False, pieces)
+            assert sum(block.residuals.size for block in blocks) == n_batches * len(LABELS)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few, many = peak_bytes(30), peak_bytes(300)
+    assert many < min(1.5 * few, 300 * 5000)
