@@ -1,15 +1,17 @@
 """Searching all inputs for the combinations of values on which a model errs most.
 
 A slice is the rows that meet a few conditions, each naming one bin of a different input. The search
-adds a condition at a time, and extends only slices whose every part is large enough to report. It
-takes one pass per number of conditions, and shuffles nothing but the slices' totals.
+adds a condition at a time, and extends only slices that are large enough to report. It takes one
+pass per number of conditions, and shuffles nothing but the slices' totals.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from functools import cache, partial, reduce
+from itertools import combinations, islice
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,13 @@ from worthline.ml.evaluation import absolute_error
 from worthline.ml.screening import N_BINS, decile_bin
 from worthline.ml.stored_params import literal
 from worthline.operators.ordering import exact_quantiles
+from worthline.shipping import ship_package
 from worthline.sources.storage import pin
 
+# Batches are totalled together, so that even a small slice has enough rows to be worth its turn.
+BATCHES_AT_ONCE = 8
+TOTALS_SCHEMA = "parent bigint, condition bigint, n_rows bigint, n_errors bigint, error double"
+
 
 class SliceLimits(NamedTuple):
     """How many conditions a slice may have, how large it must be, and how much worse."""
@@ -56,20 +63,21 @@ def error_slices(
     # tables that are broadcast below.
     singles = rows.select(F.posexplode("met")).groupBy("pos", "col")
     large = sorted(singles.agg(F.count("*").alias("n_rows")).where(is_large).collect())
-    numbered = rows.select("error", _numbers([row[:2] for row in large]).alias("numbers"))
+    numbered = rows.select("error", *_numbers([row[:2] for row in large]))
+    _, columns = np.unique([row.pos for row in large], return_inverse=True)
     names, found, parents = literal([row.col for row in large], "array<string>"), [], None
     for n_conditions in range(1, limits.max_conditions + 1):
         keys = [f"condition_{place}" for place in range(n_conditions)]
+        extended = [()] if parents is None else [row[:-1] for row in parents.collect()]
+        totals = _extensions(numbered, columns, extended, keys).where(is_large)
         slices = pin(
-            _candidates(numbered, keys, parents, all_error / max(n_rows, 1))
-            .groupBy(keys)
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.avg("error").alias("mae"),
-                F.max("parent_mae").alias("parent_mae"),
-                F.try_divide(F.sum("error"), F.lit(all_error)).alias("error_share"),
+            _with_parent_mae(totals, keys, parents, all_error / max(n_rows, 1)).select(
+                *keys,
+                "n_rows",
+                F.try_divide("error", "n_errors").alias("mae"),
+                "parent_mae",
+                F.try_divide("error", F.lit(all_error)).alias("error_share"),
             )
-            .where(is_large)
         )
         parents = slices.select(*keys, F.greatest("mae", "parent_mae"))
         worse = slices.where(F.col("mae") > limits.min_ratio * F.col("parent_mae"))
@@ -96,26 +104,71 @@ def _conditions(train: DataFrame, inputs: list[str], identifiers: Sequence[str])
     return list(map(condition, inputs))
 
 
-def _numbers(conditions: Sequence[tuple[int, str]]) -> Column:
-    """The ascending places, among conditions listed with their input's, of those a row has met."""
+def _numbers(conditions: Sequence[tuple[int, str]]) -> list[Column]:
+    """Per input with conditions: the place of the one that a row meets, or one beyond the last."""
     by_input = {}
     for number, (place, text) in enumerate(conditions):
         by_input.setdefault(place, {})[text] = number
-    found = (literal(own, "map<string, int>")[F.col("met")[at]] for at, own in by_input.items())
-    return F.array_compact(F.array(*found).cast("array<int>"))
+    found = {at: literal(own, "map<string, int>")[F.col("met")[at]] for at, own in by_input.items()}
+    return [F.coalesce(it, F.lit(len(conditions))).alias(f"input_{at}") for at, it in found.items()]
 
 
-def _candidates(
-    rows: DataFrame, keys: Sequence[str], parents: DataFrame | None, overall_mae: float
+def _extensions(
+    numbered: DataFrame, columns: np.ndarray, parents: Sequence[tuple], keys: Sequence[str]
+) -> DataFrame:
+    """The totals of every slice that is one of the ``parents`` and a condition on a later input."""
+    ship_package(numbered.sparkSession)
+    inherited = literal(parents, "array<array<bigint>>")[F.col("parent")]
+    return (
+        numbered.mapInArrow(partial(_batch_totals, columns, parents), TOTALS_SCHEMA)
+        .groupBy("parent", F.col("condition").alias(keys[-1]))
+        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_errors", "error")))
+        .withColumns({key: inherited[place] for place, key in enumerate(keys[:-1])})
+    )
+
+
+def _batch_totals(
+    columns: np.ndarray, parents: Sequence[tuple], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """``columns`` tells, for each condition, which of the ``_numbers`` can hold it."""
+    while some := list(islice(batches, BATCHES_AT_ONCE)):
+        errors, *numbers = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+        is_null = pa.chunked_array(batch["error"].is_null() for batch in some).to_numpy()
+        if numbers and (found := list(_totals(columns, parents, numbers, errors, is_null))):
+            names = [field.split()[0] for field in TOTALS_SCHEMA.split(",")]
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), names)
+
+
+def _totals(
+    columns: np.ndarray,
+    parents: Sequence[tuple],
+    numbers: Sequence[np.ndarray],
+    errors: np.ndarray,
+    is_null: np.ndarray,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per parent, the fields of ``TOTALS_SCHEMA`` for the later conditions that its rows meet."""
+    by_row = np.column_stack(numbers).astype(np.min_scalar_type(len(columns)))
+    errors, has_nulls = np.where(is_null, 0.0, errors), is_null.any()
+    meets = cache(lambda condition: numbers[columns[condition]] == condition)
+    count = partial(np.bincount, minlength=len(columns))
+    for number, parent in enumerate(parents):
+        later = by_row[:, columns[parent[-1]] + 1 :] if parent else by_row
+        if not (width := later.shape[1]):
+            continue
+        rows = np.flatnonzero(reduce(np.logical_and, map(meets, parent), np.ones_like(is_null)))
+        met = by_row.take(rows, axis=0)[:, -width:].astype(np.intp).ravel()
+        sizes, sums = count(met), count(met, errors.take(rows).repeat(width)).astype(float)
+        known = sizes - count(met[is_null.take(rows).repeat(width)]) if has_nulls else sizes
+        seen = np.flatnonzero(sizes[: len(columns)])
+        yield np.full(len(seen), number), seen, sizes[seen], known[seen], sums[seen]
+
+
+def _with_parent_mae(
+    slices: DataFrame, keys: Sequence[str], parents: DataFrame | None, overall_mae: float
 ) -> DataFrame:
-    """Each row once per choice of its conditions that is large without any one of them."""
-    rows = rows.withColumn("parent_mae", F.lit(overall_mae))
-    for place, key in enumerate(keys):
-        rows = rows.withColumn(key, F.explode_outer("numbers"))
-        rows = rows.where(F.col(key) > (F.col(keys[place - 1]) if place else -1))
-        # A part is looked up as soon as its last condition is chosen.
-        for part in combinations(keys, len(keys) - 1):
-            if part and part[-1] == key:
-                rows = rows.join(F.broadcast(parents.toDF(*part, "mae")), list(part))
-                rows = rows.withColumn("parent_mae", F.greatest("parent_mae", "mae")).drop("mae")
-    return rows
+    """Add the highest error of a slice's parts, which are all large if the slice is."""
+    slices = slices.withColumn("parent_mae", F.lit(overall_mae))
+    for part in filter(None, combinations(keys, len(keys) - 1)):
+        slices = slices.join(F.broadcast(parents.toDF(*part, "mae")), list(part))
+        slices = slices.withColumn("parent_mae", F.greatest("parent_mae", "mae")).drop("mae")
+    return slices
