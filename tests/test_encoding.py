@@ -111,3 +111,10 @@ def test_approximate_medians_split_the_values_in_half(design, labelled):
         values = labelled[target].query("split == 'train'")[name].dropna()
         assert n_values == len(values)
         assert max((values < estimate).sum(), (values > estimate).sum()) <= 0.501 * n_values + 1
+
+
+def test_narrow_rows_become_vectors_without_passing_through_text(spark):
+    narrow = encoding.Encoding(numeric=[["x", 0.0, 0.0, 2.0]], categorical=[["k", "a", ["a", "b"]]])
+    rows = small_table(spark, [(1.0, "b"), (4.0, "unseen")], "x double, k string")
+    vectors = [row.feature_vector for row in narrow.transform(rows).collect()]
+    assert [vector.values.tolist() for vector in vectors] == [[0.5, 0, 1], [2, 0, 0]]
