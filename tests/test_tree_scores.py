@@ -15,7 +15,9 @@ def random_trees(n_trees, depth, n_slots, thresholds):
     slots, limits = rng.integers(0, n_slots, shape), rng.choice(thresholds, shape)
     slots[:, -1], limits[:, -1] = NO_SPLIT, np.inf
     values = rng.normal(size=(n_trees, 2**depth))
-    return Trees(np.ones(n_trees), slots, limits, values, np.ones_like(values))
+    counts = np.ones_like(values)
+    counts[:, -1] = 0
+    return Trees(np.ones(n_trees), slots, limits, values, counts)
 
 
 def test_a_large_ensemble_is_scored_without_loading_its_nodes_into_the_jvm(spark, monkeypatch):
