@@ -26,3 +26,8 @@ def assert_same_fits_without(method, sets, shapes, residuals_per_task, monkeypat
 def test_many_fits_of_few_rows_need_no_shuffle(sets, monkeypatch):
     shapes = [BoostedTrees(2, 2, tenths / 10) for tenths in range(1, 8)]
     assert_same_fits_without("_split_in_tasks", sets, shapes, len(LABELS), monkeypatch)
+
+
+def test_fits_of_more_rows_than_a_task_send_the_application_no_histograms(sets, monkeypatch):
+    shapes = [BoostedTrees(1, 3, 0.3), BoostedTrees(1, 2, 0.1), BoostedTrees(4, 3, 0.05)]
+    assert_same_fits_without("_split_here", sets, shapes, len(LABELS) // 2, monkeypatch)
