@@ -29,3 +29,8 @@ def printed_by(program):
 @pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="The setting is one of glibc's.")
 def test_the_next_block_reuses_the_memory_of_the_last():
     assert int(printed_by(PAGES_FETCHED_AGAIN)) < 100
+
+
+def test_a_worker_that_grows_trees_loads_neither_mllib_nor_pandas():
+    loaded = printed_by("import sys, worthline.ml.histograms; print(*sys.modules)").split()
+    assert not {"pandas", "pyspark.ml"} & set(loaded)
