@@ -6,13 +6,16 @@ All their orders count towards its lifetime value, as they will once a later vis
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthline.concurrency import run_all
 from worthline.operators.attribution import up_to_conversion
-from worthline.operators.joins import join_distinct
-from worthline.operators.targets import HORIZON_DAYS, LTV, in_horizon
+from worthline.operators.cleaning import distinct_rows
+from worthline.operators.joins import BusyKeys, join_distinct
+from worthline.operators.targets import HORIZON_DAYS, LTV, horizon_end, in_horizon
 from worthline.operators.visitors import (
     conversions,
     first_logged_source,
@@ -56,27 +59,70 @@ def extend_profiles(
     The profiles of ``late_customers`` must be ``restarted``, and all their rows passed. Further
     columns of ``profiles`` are kept, and are null for customers who had no profile.
     """
-    sessions = pin(
-        summarise_visits(
-            with_minutes(join_distinct(visits, conversions(orders), "left")),
-            *session_aggregates(),
-            first_logged_source(),
-            F.min(LINE_NO).alias("first_line"),
-            latest_visit(up_to_conversion())["source_id"].alias("touch_source"),
-        )
-    )
+    busy = BusyKeys(visits.select("uid").union(orders.select("uid")))
+    kept = (None, None) if profiles is None else busy.split(profiles)
+    ordinary, crowded = zip(kept, busy.split(visits), busy.split(orders))
+    extended = _extend_in_one_shuffle(*ordinary, horizon_days)
+    return extended.unionByName(_extend_in_slices(*crowded, horizon_days)) if busy else extended
+
+
+def _extend_in_one_shuffle(
+    profiles: DataFrame | None, visits: DataFrame, orders: DataFrame, horizon_days: int
+) -> DataFrame:
+    """For ordinary customers, whose rows are few enough to go to one task and stay there."""
+    visits, orders = (distinct_rows(log.repartition("uid")) for log in (visits, orders))
+    listed = F.collect_list(F.struct("buy_ts", "revenue")).alias("_orders")
+    purchases = orders.groupBy("uid").agg(*order_aggregates(), listed)
+    sessions = _sessions(visits.join(conversions(orders), "uid", "left"))
+    added = sessions.join(purchases, "uid", "full")
+
+    def value(first_session: Column) -> Column:
+        end = horizon_end(first_session, horizon_days)
+
+        def plus(so_far: Column, order: Column) -> Column:
+            counts = first_session.isNull() | (order.buy_ts < end)
+            return F.when(counts, F.coalesce(so_far, F.lit(0.0)) + order.revenue).otherwise(so_far)
+
+        return F.aggregate("_orders", F.lit(None).cast("double"), plus)
+
+    if profiles is None:
+        return added.withColumn(LTV, value(F.col("first_session"))).drop("_orders")
+    return _merged(profiles, added, value(F.least(_old("first_session"), _new("first_session"))))
+
+
+def _extend_in_slices(
+    profiles: DataFrame | None, visits: DataFrame, orders: DataFrame, horizon_days: int
+) -> DataFrame:
+    """For busy customers, whose rows are shared among tasks at the cost of more shuffles."""
+    # They are read several times, and finding them takes a scan of everybody's rows.
+    visits, orders = run_all(visits.sparkSession, partial(pin, visits), partial(pin, orders))
+    sessions = pin(_sessions(join_distinct(visits, conversions(orders), "left")))
     starts = sessions.select("uid", "first_session")
     if profiles is not None:
-        known = profiles.select(starts.columns).join(conversions(orders), "uid", "left_semi")
         earliest = F.min("first_session").alias("first_session")
-        starts = starts.union(known).groupBy("uid").agg(earliest)
+        starts = starts.union(profiles.select(starts.columns)).groupBy("uid").agg(earliest)
     counts = F.isnull("first_session") | in_horizon(horizon_days)
     value = F.sum(F.when(counts, F.col("revenue"))).alias(LTV)
     purchases = join_distinct(orders, starts, "left").groupBy("uid").agg(*order_aggregates(), value)
     added = sessions.join(purchases, "uid", "full")
-    if profiles is None:
-        return added
-    merged = _merged_sessions() | _merged_purchases()
+    return added if profiles is None else _merged(profiles, added, _new(LTV))
+
+
+def _sessions(visits: DataFrame) -> DataFrame:
+    """The session figures of distinct visits that carry their visitor's ``conversion_ts``."""
+    return summarise_visits(
+        with_minutes(visits),
+        *session_aggregates(),
+        first_logged_source(),
+        F.min(LINE_NO).alias("first_line"),
+        latest_visit(up_to_conversion())["source_id"].alias("touch_source"),
+    )
+
+
+def _merged(profiles: DataFrame, added: DataFrame, added_value: Column) -> DataFrame:
+    """Each profile together with that of the customer's later rows."""
+    value = F.coalesce(_old(LTV) + added_value, _old(LTV), added_value)
+    merged = _merged_sessions() | _merged_purchases() | {LTV: value}
     both = profiles.alias("old").join(added.alias("new"), "uid", "full")
     return both.select([merged.get(name, F.col(name)).alias(name) for name in profiles.columns])
 
@@ -122,7 +168,7 @@ def _merged_purchases() -> dict[str, Column]:
     converts = F.isnull(_old("first_order")) & F.isnotnull(_new("first_order"))
     touch = F.coalesce(_new("touch_source"), _old("source_id"))
     return {
-        **{name: _sum(name) for name in ("n_orders", "revenue_total", LTV)},
+        **{name: _sum(name) for name in ("n_orders", "revenue_total")},
         "avg_order_value": _sum("revenue_total") / _sum("n_orders"),
         "first_order": F.least(_old("first_order"), _new("first_order")),
         "last_order": F.greatest(_old("last_order"), _new("last_order")),
