@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from worthline.operators.cleaning import distinct_rows
-from worthline.operators.joins import Lookup
+from worthline.operators.joins import BusyKeys, Lookup
 from worthline.sources.batch_tables import BucketedTable
 from worthline.sources.schemas import LINE_NO
 from worthline.sources.storage import pin
@@ -31,8 +31,11 @@ class CustomerHistory:
         )
 
     def record(self, batch: int, events: DataFrame) -> DataFrame:
-        """Store a batch's distinct events, and return them."""
-        return self._events.write(batch, distinct_rows(events))
+        """Store a batch's events, which should be cheap to read again, and return them.
+
+        Only a busy customer's repeats are dropped now. The others go when batches are merged.
+        """
+        return self._events.write(batch, BusyKeys(events).thinned(events), is_stored=True)
 
     def recall(self, customers: DataFrame, before: int) -> DataFrame:
         """The events of some distinct ``uid`` in earlier batches. An event may come repeatedly.

@@ -15,6 +15,8 @@ from worthline.sources.storage import is_written, pin, subfolders
 
 MERGE_EVERY = 4
 ROWS_PER_BUCKET = 1_000_000
+# Ids and times seldom repeat, so a dictionary of them only slows down writing and reading.
+QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#device": "true"}
 
 
 def batch_folder(path: str, batch: int) -> str:
@@ -59,11 +61,16 @@ class BucketedTable:
         """The number after that of the last fully written batch."""
         return max(written_batches(self.spark, self.path), default=-1) + 1
 
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store the batch that follows, or repeats, the last one. Returns its rows, pinned."""
-        new = pin(rows.select(self.schema.names))
-        merged = new.withColumn("batch", F.lit(batch))
+    def write(self, batch: int, rows: DataFrame, is_stored: bool = False) -> DataFrame:
+        """Store the batch that follows, or repeats, the last one. Returns its rows, from storage.
+
+        The rows are counted and then written. Unless they are read from a table that ``is_stored``
+        elsewhere, they are pinned first.
+        """
         absorbed = _current_batches(batch, since=batch + 1 - _span(batch))
+        is_pinned, new = bool(absorbed) or not is_stored, rows.select(self.schema.names)
+        new = pin(new) if is_pinned else new
+        merged = new.withColumn("batch", F.lit(batch))
         if absorbed:
             merged = merged.unionByName(self._scan([batch_folder(self.path, n) for n in absorbed]))
         n_buckets = 1 << (merged.count() // ROWS_PER_BUCKET).bit_length()
@@ -72,10 +79,10 @@ class BucketedTable:
             .select(*self.schema.names, self._bucket(n_buckets).alias("bucket"))
             # Unlike a plain repartition, this splits the bucket of a busy key among tasks.
             .hint("rebalance", F.col("bucket"))
-            .sortWithinPartitions("bucket", *self.keys)
-            .write.parquet(batch_folder(self.path, batch), mode="overwrite", partitionBy="bucket")
+            .write.options(**QUICK_PARQUET)
+            .parquet(batch_folder(self.path, batch), mode="overwrite", partitionBy="bucket")
         )
-        return new
+        return new if is_pinned else self._scan([batch_folder(self.path, batch)]).drop("batch")
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows stored so far, or ``before`` a batch, with the ``batch`` that now holds them.
