@@ -179,3 +179,21 @@ def test_a_session_is_added_once_across_restarts_and_spellings(spark, tmp_path,
     )
     assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.get(STATE_PROVIDER, None) is None
+
+
+def test_only_buyers_who_visit_again_after_buying_have_their_visits_searched(
+    spark, visits, orders, folder, monkeypatch
+):
+    searched, last_touches = [], targets.last_touches
+
+    def noted(candidates, purchases):
+        searched.extend(row.uid for row in purchases.collect())
+        return last_touches(candidates, purchases)
+
+    monkeypatch.setattr(targets, "last_touches", noted)
+    visits.deliver([visit(uid, f"2017-03-0{day}", day) for uid in (1, 2, 3, 4) for day in (2, 4)])
+    orders.deliver([(uid, at(f"2017-03-0{day}"), 1.0) for uid, day in [(1, 1), (2, 3), (3, 5)]])
+    costs = small_table(spark, [], LOG_SCHEMAS.costs)
+    job = targets.keep_acquisition_costs(visits.stream, orders.stream, costs, folder)
+    assert dict(job.when_done().select("uid", "source_id").collect()) == {2: 2, 3: 4}
+    assert searched == [2]

@@ -31,7 +31,7 @@ from worthline.operators.targets import (
 )
 from worthline.operators.visitors import latest_visit
 from worthline.plans.history import CustomerHistory, as_events, events_like
-from worthline.sources.batch_tables import KeyedTable
+from worthline.sources.batch_tables import QUICK_PARQUET, KeyedTable
 from worthline.sources.storage import pin, temporary_folder
 from worthline.streaming.runner import LiveTable, first_arrivals, start
 
@@ -118,13 +118,17 @@ def keep_acquisition_costs(
     is_divided = (F.col("first_session") <= conversion) & (F.col("latest.start_ts") > conversion)
 
     def compute(changed: DataFrame, new_visits: DataFrame, recall: Recall) -> DataFrame:
-        earlier = recall(changed.where(is_divided & (F.col("n_visits") > F.col("n_new_visits"))))
-        candidates = new_visits.union(changed.select("uid", "latest.*")).union(earlier)
-        touches = last_touches(candidates, changed.select("uid", conversion.alias("buy_ts")))
-        return spend.price(touches, "source_id", "conversion_ts")
+        settled = changed.where(F.col("latest.start_ts") <= conversion).select(
+            "uid", conversion.alias("conversion_ts"), "latest.source_id"
+        )
+        divided = changed.where(is_divided)
+        earlier = recall(divided.where(F.col("n_visits") > F.col("n_new_visits")))
+        purchases = divided.select("uid", conversion.alias("buy_ts"))
+        touches = last_touches(new_visits.union(earlier), purchases).select(settled.columns)
+        return spend.price(touches.union(settled), "source_id", "conversion_ts")
 
     columns = f"conversion_ts timestamp_ntz, source_id bigint, {CAC} double"
-    upkeep = Upkeep(columns, summaries, visits, is_news, compute)
+    upkeep = Upkeep(columns, summaries.where(conversion.isNotNull()), visits, is_news, compute)
     return _keep_per_customer(events, upkeep, folder, every)
 
 
@@ -139,7 +143,8 @@ def _keep_per_customer(
     is_summary = F.isnull("start_ts") & F.isnull("buy_ts")
 
     def changed_summaries(rows: DataFrame) -> DataFrame:
-        news = rows.groupBy("uid").agg(
+        arrived = rows.where(~is_summary)
+        news = arrived.groupBy("uid").agg(
             F.min("start_ts").alias("new_visit"),
             F.min("buy_ts").alias("new_order"),
             F.count("start_ts").alias("n_new_visits"),
@@ -149,7 +154,7 @@ def _keep_per_customer(
     def apply(output: DataFrame, batch: int) -> None:
         # Read back in the caller's session: that of a stateful query has no adaptive execution.
         with temporary_folder(spark, "batch") as scratch:
-            output.write.parquet(f"{scratch}/rows")
+            output.write.options(**QUICK_PARQUET).parquet(f"{scratch}/rows")
             rows = spark.read.schema(output.schema).parquet(f"{scratch}/rows")
             arrived = events_like(rows.where(~is_summary), upkeep.details)
             changed, details = run_all(
