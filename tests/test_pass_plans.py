@@ -31,3 +31,8 @@ def test_many_fits_of_few_rows_need_no_shuffle(sets, monkeypatch):
 def test_fits_of_more_rows_than_a_task_send_the_application_no_histograms(sets, monkeypatch):
     shapes = [BoostedTrees(1, 3, 0.3), BoostedTrees(1, 2, 0.1), BoostedTrees(4, 3, 0.05)]
     assert_same_fits_without("_split_here", sets, shapes, len(LABELS) // 2, monkeypatch)
+
+
+def test_a_curve_of_more_rows_than_a_task_is_measured_on_the_executors(sets, monkeypatch):
+    shapes = [BoostedTrees(3, 2, 0.05)]
+    assert_same_fits_without("_split_here", sets, shapes, len(LABELS) // 2, monkeypatch)
