@@ -1,12 +1,18 @@
 """What a Python worker loads and keeps, each case in a process of its own."""
 
+import pickle
 import platform
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from tests.test_boosting import FEATURES, LABELS, as_rows, as_sets
+from worthline.ml.binning import learn_bins
+from worthline.ml.histograms import binned_pieces
+
 PAGES_FETCHED_AGAIN = """
 import resource
 from worthline.short_tasks import shorten_delays
@@ -26,6 +32,13 @@ def printed_by(program):
     return subprocess.check_output([sys.executable, "-c", program], cwd=root, text=True)
 
 
+def loaded_for(pickled_task, folder):
+    """The modules of a new process once it has run a task and gone through its results."""
+    (path := folder / "task").write_bytes(pickled_task)
+    run = f"assert list(pickle.load(open({str(path)!r}, 'rb'))())"
+    return set(printed_by(f"import pickle, sys; {run}; print(*sys.modules)").split())
+
+
 @pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="The setting is one of glibc's.")
 def test_the_next_block_reuses_the_memory_of_the_last():
     assert int(printed_by(PAGES_FETCHED_AGAIN)) < 100
@@ -34,3 +47,15 @@ def test_the_next_block_reuses_the_memory_of_the_last():
 def test_a_worker_that_grows_trees_loads_neither_mllib_nor_pandas():
     loaded = printed_by("import sys, worthline.ml.histograms; print(*sys.modules)").split()
     assert not {"pandas", "pyspark.ml"} & set(loaded)
+
+
+def test_a_worker_that_grows_trees_loads_no_arrow():
+    loaded = printed_by("import sys, worthline.ml.histograms; print(*sys.modules)").split()
+    assert "pyarrow" not in loaded
+
+
+def test_a_worker_that_bins_rows_loads_no_pandas(spark, tmp_path):
+    rows = as_sets(as_rows(spark, FEATURES, LABELS)).rows
+    batches = rows.withColumnRenamed("uid", "key").toArrow().to_batches()
+    task = partial(binned_pieces, dict(learn_bins(rows, ["set"], 128)), batches)
+    assert "pandas" not in loaded_for(pickle.dumps(task), tmp_path)
